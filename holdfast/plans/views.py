@@ -1,0 +1,39 @@
+"""Names for SQL users: one temporary view per table, and the executive dashboard."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from holdfast import tables
+from holdfast.operators.reports import executive_dashboard
+from holdfast.plans.queue import read_queue
+from holdfast.sources.extract import Tables
+
+DASHBOARD_VIEW = "executive_churn_dashboard"
+
+_VIEWED = (
+    tables.CUSTOMERS,
+    tables.PAYMENTS,
+    tables.SESSIONS,
+    tables.TICKETS,
+    tables.RISK_SUMMARY,
+    tables.FEATURES,
+    tables.REVENUE_AT_RISK,
+    tables.AUDIT_LOG,
+    tables.STAGE_LOG,
+)
+
+
+def create_dashboard_view(features: DataFrame) -> DataFrame:
+    """Offer the dashboard over `features` under its name, and return it."""
+    dashboard = executive_dashboard(features)
+    dashboard.createOrReplaceTempView(DASHBOARD_VIEW)
+    return dashboard
+
+
+def create_views(snapshot: Tables) -> None:
+    """Offer the tables of a snapshot under their names, the queue with both writers' rows."""
+    for table in _VIEWED:
+        snapshot.read(table).createOrReplaceTempView(table.name)
+    read_queue(snapshot).createOrReplaceTempView(tables.ACTIONS.name)
+    create_dashboard_view(snapshot.read(tables.FEATURES))
