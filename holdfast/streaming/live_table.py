@@ -1,0 +1,48 @@
+"""A table that a stream keeps current without rewriting it for every micro-batch."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.schema import Field, Table
+from holdfast.sources.warehouse import Change, Snapshot
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """Each batch appends the new rows of the keys it touched, and readers take a key's newest.
+
+    Superseded rows are dropped once `max_batches` have piled up, which also bounds the number
+    of versions that a key can have.
+    """
+
+    table: Table
+    key: tuple[str, ...]
+    max_batches: int = 32
+
+    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or with `only` those of the keys that occur in that frame."""
+        rows = snapshot.read(self._versioned)
+        if only is not None:
+            wanted = only.selectExpr([f"{name} AS wanted_{name}" for name in self.key])
+            same_key = " AND ".join(f"{name} <=> wanted_{name}" for name in self.key)
+            rows = rows.join(wanted.distinct(), F.expr(same_key), "left_semi")
+        if snapshot.folder_count(self.table) > 1:
+            newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY batch_id DESC) = 1"
+            rows = rows.withColumn("_newest", F.expr(newest)).where("_newest")
+        return rows.selectExpr(self.table.columns)
+
+    def update(self, change: Change, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows` the current rows of their keys, and return them as stored."""
+        version = F.lit(batch_id)
+        stored = change.append(self._versioned, rows.withColumn("batch_id", version))
+        if change.folder_count(self.table) > self.max_batches:
+            change.replace(self._versioned, self.read(change).withColumn("batch_id", version))
+        return stored.drop("batch_id")
+
+    @property
+    def _versioned(self) -> Table:
+        return self.table.extended(Field("batch_id", "bigint"))
