@@ -57,6 +57,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later shuffle the rows whose `key` is not in `wanted`, if that is cheap.
+
+    It is when the hashes of the wanted keys fit the session's broadcast threshold. Otherwise all
+    rows are returned, so the caller must still join on the key itself.
+    """
+    hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted").distinct()
+    if estimated_bytes(hashes) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows
+    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of the block. Lineage stays, so lost blocks are recomputed."""

@@ -25,19 +25,20 @@ def inactivity_days(last_activity: Column | str, as_of: Column | date, model: Sc
     return F.coalesce(F.datediff(F.lit(as_of), last_activity), F.lit(model.never_active_days))
 
 
-def signal_points(model: ScoreModel) -> dict[str, Column]:
-    """The points that each signal adds to the score, before the cap."""
-    return {
-        "payments": F.expr(f"failed_payments * {model.failure_weight}BD"),
-        "inactivity": F.expr(f"inactivity_days * {model.inactivity_weight}BD"),
-        "tickets": F.expr(f"support_ticket_count * {model.ticket_weight}BD"),
-    }
+def signal_points(signal: str, model: ScoreModel) -> Column:
+    """The points that one signal adds to the score, before the cap."""
+    return F.expr(f"{signal} * {model.weights[signal]}BD")
 
 
 def churn_score(model: ScoreModel) -> Column:
-    """The signals' points, capped and rounded to two places. There is no floor."""
-    payments, inactivity, tickets = signal_points(model).values()
-    return F.least(payments + inactivity + tickets, F.lit(model.cap)).cast(WIDE_SCORE)
+    """The signals' points, capped and rounded to two places. There is no floor.
+
+    The points are added as whole multiples of the weights' last decimal place, which is as exact
+    as decimal arithmetic and several times faster.
+    """
+    step = Decimal(1).scaleb(-model.decimal_places)
+    steps = " + ".join(f"{name} * {int(weight / step)}L" for name, weight in model.weights.items())
+    return F.expr(f"CAST(least({steps}, {int(model.cap / step)}L) * {step:f}BD AS {WIDE_SCORE})")
 
 
 def risk_level(score: Column, model: ScoreModel) -> Column:

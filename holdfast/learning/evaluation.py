@@ -63,7 +63,10 @@ def accuracy(ratings: DataFrame) -> DataFrame:
     """
     per_value = (
         ratings.groupBy("rater", "probability")
-        .agg(F.expr("double(count_if(churned)) AS lost"), F.expr("double(count_if(NOT churned)) AS kept"))
+        .agg(
+            F.expr("double(count_if(churned)) AS lost"),
+            F.expr("double(count_if(NOT churned)) AS kept"),
+        )
         .withColumn("slice", F.expr(f"floor(probability * {_SLICES})"))
     )
     kept_so_far = "sum(kept) OVER (PARTITION BY rater, slice ORDER BY probability)"

@@ -34,11 +34,11 @@ def churn_outcomes(tables: Tables, cutoff: date, run: Run) -> DataFrame:
         tables.read(CUSTOMERS), facts.dated_through(cutoff), replace(run, as_of=cutoff)
     )
     afterwards = Period.ending(cutoff + timedelta(days=CHURN_DAYS), CHURN_DAYS)
-    stayed = facts.sessions.where(within("activity_date", afterwards)).groupBy("customer_id").count()
+    later_sessions = facts.sessions.where(within("activity_date", afterwards))
     return (
         with_score(summary, run.model)
         .where(within("last_activity_date", Period.ending(cutoff, CHURN_DAYS)))
-        .join(stayed, "customer_id", "left")
+        .join(later_sessions.groupBy("customer_id").count(), "customer_id", "left")
         .selectExpr(
             "customer_id",
             *SIGNALS,

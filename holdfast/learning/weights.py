@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.frames import from_records
 from holdfast.learning.outcomes import CHURN_DAYS
 from holdfast.learning.regression import UNKNOWN, logistic
 
@@ -40,6 +41,12 @@ def fit_weights(outcomes: DataFrame) -> dict[str, float]:
     return dict(zip(TERMS, _minimise(inputs, customers, churners).tolist()))
 
 
+def weights_frame(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
+    """Fitted weights as one row per term."""
+    terms = [{"term": term, "weight": weight} for term, weight in weights.items()]
+    return from_records(spark, terms, "term string, weight double")
+
+
 def price_with_weights(summary: DataFrame, weights: dict[str, float]) -> DataFrame:
     """The learned churn probability and expected loss of each customer who has not left yet."""
     probability = logistic(0, weights.values(), map(TERMS.get, weights)) if weights else UNKNOWN

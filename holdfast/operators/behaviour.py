@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast import labels
 from holdfast.functions.money import money_sum
 from holdfast.operators.interventions import IS_URGENT
-from holdfast.operators.skew import HotKeys
+from holdfast.operators.skew import SkewSplit
 from holdfast.operators.timelines import Timelines
 
 
@@ -27,9 +27,8 @@ def failure_streaks(payments: DataFrame) -> DataFrame:
         f"payment_status = '{labels.FAILED}' AS failed",
     )
     starts_streak = "failed AND after_failure IS NOT TRUE"
-    hot = HotKeys.of(attempts, "customer_id")
     return (
-        Timelines.of(attempts, hot, ["transaction_date", "transaction_sk"])
+        Timelines.of(SkewSplit.of(attempts, "customer_id"), ["transaction_date", "transaction_sk"])
         .with_previous("after_failure", F.col("failed"))
         .where("failed OR after_failure")
         .with_earlier_count("earlier_streaks", F.expr(starts_streak))

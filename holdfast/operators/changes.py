@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import union
 from holdfast.labels import DELETE, INSERT, UPDATE
-from holdfast.operators.skew import HotKeys, join_lookup
+from holdfast.operators.skew import SkewSplit, join_lookup
 from holdfast.operators.timelines import Timelines
 from holdfast.sources.workspace import materialize
 from holdfast.tables import CUSTOMER_FIELDS, CUSTOMER_STATUS
@@ -49,8 +49,9 @@ def apply_effects(customers: DataFrame, latest: DataFrame) -> DataFrame:
     An effect that is no newer than the customer's `last_change_seq` does nothing.
     """
     applies = "effect IS NOT NULL AND (effect.change_seq <= last_change_seq) IS NOT TRUE"
+    packed = latest.selectExpr("customer_id", "struct(*) AS effect")
     return (
-        customers.join(latest.selectExpr("customer_id", "struct(*) AS effect"), "customer_id", "full")
+        customers.join(packed, "customer_id", "full")
         .withColumn("applies", F.expr(applies))
         .where("NOT (applies AND effect.removed)")
         .selectExpr(
@@ -71,9 +72,9 @@ def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     tracked = ("customer_id", "country", "city", "customer_status")
     events = effects(changes).select(*tracked, "change_seq", "changed_at", "removed")
     stored = customers.selectExpr(*tracked, "false AS removed")
-    hot = HotKeys.of(events, "customer_id")
+    split = SkewSplit.of(union([events.distinct(), stored]), "customer_id", sized_by=events)
     return (
-        Timelines.of(union([events.distinct(), stored]), hot, ["change_seq"])
+        Timelines.of(split, ["change_seq"])
         .with_earlier_count("earlier_writes", F.expr("change_seq IS NOT NULL AND NOT removed"))
         .with_next("valid_to", F.col("changed_at"))
         .rows()
@@ -92,14 +93,12 @@ def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
 def follow_ids(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow each stored customer through their id changes, to their last id or their deletion."""
     renames = f"operation_type = '{UPDATE}' AND customer_id != old_customer_id"
-    departures = (
-        changes.where(f"old_customer_id IS NOT NULL AND (operation_type = '{DELETE}' OR {renames})")
-        .selectExpr(
-            "change_seq",
-            "old_customer_id",
-            f"operation_type = '{DELETE}' AS deleted",
-            "IF(deleted, old_customer_id, customer_id) AS final_id",
-        )
+    deletes = f"operation_type = '{DELETE}' AND old_customer_id IS NOT NULL"
+    departures = changes.where(f"{deletes} OR {renames}").selectExpr(
+        "change_seq",
+        "old_customer_id",
+        f"{deletes} AS deleted",
+        f"IF({deletes}, old_customer_id, customer_id) AS final_id",
     )
     first_departures = departures.groupBy(F.expr("old_customer_id AS customer_id")).agg(
         F.expr("min(change_seq) AS change_seq")
@@ -121,8 +120,9 @@ def _link(departures: DataFrame) -> DataFrame:
     leaving = departures.selectExpr("old_customer_id AS id", "change_seq", "false AS arrives")
     arriving = departures.selectExpr("final_id AS id", "change_seq", "true AS arrives", "deleted")
     events = union([leaving, arriving])
+    split = SkewSplit.of(events.distinct(), "id", sized_by=events)
     return (
-        Timelines.of(events.distinct(), HotKeys.of(events, "id"), ["change_seq", "arrives"])
+        Timelines.of(split, ["change_seq", "arrives"])
         .with_next("next_seq", F.expr("IF(arrives, NULL, change_seq)"))
         .rows()
         .where("arrives")
@@ -142,21 +142,20 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
     Each pass joins the unfinished walks to the walks that start where they stop, which doubles
     their length. A chain of a million changes therefore takes twenty passes.
     """
-    finished = []
     while True:
         progress = Observation()
-        links = materialize(links.observe(progress, F.expr("count(next_seq) AS open")), "id-walk")
-        finished.append(links.where("next_seq IS NULL"))
-        if not progress.get["open"]:
-            return union(finished)
-        unfinished = links.where("next_seq IS NOT NULL")
-        onward = union([*finished, unfinished]).selectExpr(
-            "change_seq AS next_seq", "struct(final_id, id_changes, deleted, next_seq) AS onward"
-        )
-        links = join_lookup(unfinished, onward, ["next_seq"], "inner").selectExpr(
-            "change_seq",
-            "onward.final_id",
-            "id_changes + onward.id_changes AS id_changes",
-            "onward.deleted",
-            "onward.next_seq",
+        counted = links.observe(progress, F.expr("count(next_seq) AS unfinished"))
+        links = materialize(counted, "id-walk")
+        if not progress.get["unfinished"]:
+            return links
+        onward = links.selectExpr("change_seq AS next_seq", "struct(*) AS onward")
+        extended = join_lookup(links.where("next_seq IS NOT NULL"), onward, ["next_seq"], "inner")
+        links = links.where("next_seq IS NULL").unionByName(
+            extended.selectExpr(
+                "change_seq",
+                "onward.final_id",
+                "id_changes + onward.id_changes AS id_changes",
+                "onward.deleted",
+                "onward.next_seq",
+            )
         )

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import Feed
+from holdfast.frames import prefilter
 from holdfast.functions.values import any_of, first_label, is_limited, misfits
 from holdfast.operators.constraints import range_rules
-from holdfast.operators.skew import HotKeys, join_lookup
+from holdfast.operators.skew import SkewSplit, join_lookup
 from holdfast.settings import Run
 
 LOADED = "loaded"
@@ -39,19 +40,19 @@ def validate(rows: DataFrame, feed: Feed, run: Run) -> DataFrame:
     return rows.selectExpr(lowered).withColumn("outcome", first_label(faults))
 
 
-def refuse_unknown_customers(validated: DataFrame, customers: DataFrame) -> DataFrame:
-    """Refuse the rows without another fault whose customer is not in the dimension."""
-    known = customers.selectExpr("customer_id", "true AS _known")
-    matched = join_lookup(validated, known, ["customer_id"])
-    return _decide(matched, f"IF(_known, NULL, '{UNKNOWN_CUSTOMER}')").drop("_known")
+def settle_keys(
+    validated: DataFrame, feed: Feed, stored: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
+    """Decide the rows without a fault: the first row of each new key is loaded, the rest not.
 
-
-def settle_keys(validated: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
-    """Decide the rows without a fault: the first row of each new key is loaded, the rest not."""
-    hot = HotKeys.of(validated, feed.key)
-    taken = stored.select(feed.key).distinct().selectExpr("*", "true AS _stored")
-    faultless_first = [F.isnotnull("outcome"), *arrival_order(feed)]
-    ranked = hot.flag_first(hot.join(validated, taken), faultless_first, "_first")
+    With `customers`, rows that name none of them are refused beforehand.
+    """
+    rows = validated if customers is None else _refuse_unknown_customers(validated, customers)
+    split = SkewSplit.of(rows, feed.key, sized_by=validated)
+    stored_keys = prefilter(stored, validated, feed.key).select(feed.key).distinct()
+    taken = stored_keys.selectExpr("*", "true AS _stored")
+    faultless_first = [F.isnotnull("outcome"), *_arrival_order(feed)]
+    ranked = split.join(taken).flag_first(faultless_first, "_first").rows()
     verdict = f"""CASE WHEN _stored THEN '{ALREADY_STORED}'
                        WHEN _first THEN '{LOADED}'
                        ELSE '{DUPLICATE_KEY}' END"""
@@ -70,11 +71,17 @@ def settle_deliveries(validated: DataFrame) -> DataFrame:
     return _decide(matched, verdict).drop("_delivery", "_spoiled")
 
 
-def arrival_order(feed: Feed) -> list[Column]:
+def _arrival_order(feed: Feed) -> list[Column]:
     """The order of one key's rows: by arrival, then by value so that ties break repeatably."""
     others = [field.name for field in feed.delivered if field.name != feed.key]
     return [F.asc_nulls_last(name) for name in ("created_at", *others)]
 
 
+def _refuse_unknown_customers(validated: DataFrame, customers: DataFrame) -> DataFrame:
+    known = customers.selectExpr("customer_id", "true AS _known")
+    matched = join_lookup(validated, known, ["customer_id"])
+    return _decide(matched, f"IF(_known, NULL, '{UNKNOWN_CUSTOMER}')").drop("_known")
+
+
 def _decide(rows: DataFrame, verdict: str) -> DataFrame:
     return rows.withColumn("outcome", F.expr(f"coalesce(outcome, {verdict})"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.frames import union
+from holdfast.frames import prefilter, union
 from holdfast.functions.values import any_of, is_limited, local_time, misfits
 from holdfast.schema import Table
 from holdfast.settings import Run
@@ -111,7 +111,10 @@ def range_violations(rows: DataFrame, rules: Mapping[str, RangeRule]) -> DataFra
 def domain_violations(rows: DataFrame, domains: Mapping[str, Sequence[str]] = DOMAINS) -> DataFrame:
     """Each label that is off its column's list, with the rows and customers that have it."""
     findings = [
-        (~F.col(name).isin(*allowed), F.expr(f"struct('{name}' AS column_name, {name} AS bad_value)"))
+        (
+            ~F.col(name).isin(*allowed),
+            F.expr(f"struct('{name}' AS column_name, {name} AS bad_value)"),
+        )
         for name, allowed in domains.items()
         if name in rows.columns
     ]
@@ -129,8 +132,9 @@ def key_violations(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         present = rows.where(f"{key} IS NOT NULL")
         return present.selectExpr(f"lower({key}) AS record_id", f"{is_new} AS is_new")
 
+    new_keys = keys(new, True)
     return (
-        union([keys(new, True), keys(stored, False)])
+        union([new_keys, prefilter(keys(stored, False), new_keys, "record_id")])
         .groupBy("record_id")
         .agg(F.expr("count_if(is_new) AS feed_rows"), F.expr("count_if(NOT is_new) AS stored_rows"))
         .where("feed_rows > 0 AND feed_rows + stored_rows > 1")

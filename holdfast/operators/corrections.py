@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import union
 from holdfast.operators.interventions import IS_URGENT
-from holdfast.operators.skew import HotKeys, join_lookup
+from holdfast.operators.skew import join_lookup
 
 _TICKET_STATE = ("priority_level", "resolution_status", "resolution_hours")
 _PAYMENT_STATE = ("amount", "payment_status")
@@ -32,8 +32,7 @@ def merge_tickets(stored: DataFrame, inserted: DataFrame, resent: DataFrame) ->
                       ELSE 'unchanged' END"""
     state = {name: F.expr(f"IF(latest IS NULL, {name}, latest.{name})") for name in _TICKET_STATE}
     return (
-        HotKeys.of(stored, "ticket_id")
-        .join(tickets, _latest(resent, "ticket_id", _TICKET_STATE))
+        join_lookup(tickets, _latest(resent, "ticket_id", _TICKET_STATE), ["ticket_id"])
         .withColumns({"action": F.expr(action), **state})
         .drop("is_new", "latest")
     )
@@ -44,9 +43,8 @@ def payment_restatements(payments: DataFrame, resent: DataFrame) -> DataFrame:
 
     A correction with a negative amount is ignored.
     """
-    corrections = resent.where("transaction_id IS NOT NULL AND (amount < 0) IS NOT TRUE").withColumn(
-        "transaction_id", F.lower("transaction_id")
-    )
+    usable = resent.where("transaction_id IS NOT NULL AND (amount IS NULL OR amount >= 0)")
+    corrections = usable.withColumn("transaction_id", F.lower("transaction_id"))
     latest = _latest(corrections, "transaction_id", _PAYMENT_STATE)
     return (
         join_lookup(payments, latest, ["transaction_id"], "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.frames import union
+from holdfast.frames import prefilter, union
 from holdfast.functions.money import money_sum
 from holdfast.operators.behaviour import active_days
 from holdfast.operators.scoring import at_risk
@@ -56,11 +56,12 @@ def action_outcomes(
         "intervention_id", "customer_id", "CAST(created_at AS date) AS action_date"
     )
     paid = (
-        payments.where(f"payment_status = '{labels.SUCCESS}'")
+        prefilter(payments, actions, "customer_id")
+        .where(f"payment_status = '{labels.SUCCESS}'")
         .groupBy("customer_id", F.expr("transaction_date AS day"))
         .agg(F.expr("sum(amount) AS paid"))
     )
-    daily = union([active_days(sessions).withColumnRenamed("activity_date", "day"), paid])
+    daily = union([_daily_sessions(sessions, actions), paid])
     figures = {
         "sessions_before": F.expr("sum(sessions) FILTER (WHERE offset < 0)"),
         "sessions_after": F.expr("sum(sessions) FILTER (WHERE offset > 0)"),
@@ -90,9 +91,10 @@ def past_trials(
     """
     too_recent = as_of - timedelta(days=days - 1)
     earliest = "min(struct(created_at, intervention_id, intervention_status)) AS first"
+    decided = queue.where(F.col("intervention_status").isin(labels.CLOSED, labels.DISMISSED))
     trials = (
-        queue.where(F.col("intervention_status").isin(labels.CLOSED, labels.DISMISSED))
-        .where(f"intervention_type IS NOT NULL AND created_at < TIMESTAMP_NTZ '{too_recent}'")
+        decided.where("intervention_type IS NOT NULL")
+        .where(f"created_at < TIMESTAMP_NTZ '{too_recent}'")
         .groupBy("customer_id", "intervention_type")
         .agg(F.expr(earliest))
         .selectExpr(
@@ -102,7 +104,7 @@ def past_trials(
             f"first.intervention_status = '{labels.CLOSED}' AS treated",
         )
     )
-    daily = active_days(sessions).withColumnRenamed("activity_date", "day")
+    daily = _daily_sessions(sessions, decided)
     returns = days_around(trials, daily, 1, days).groupBy(ACTION_DAY).count()
     return trials.join(returns, ACTION_DAY, "left").selectExpr(
         *trials.columns, "count IS NOT NULL AS returned"
@@ -151,3 +153,8 @@ def assign_arms(features: DataFrame, seed: int = 0) -> DataFrame:
             f"IF({place} % 2 = {coin}, 'offer', 'control') AS arm",
         )
     )
+
+
+def _daily_sessions(sessions: DataFrame, actions: DataFrame) -> DataFrame:
+    days = active_days(prefilter(sessions, actions, "customer_id"))
+    return days.withColumnRenamed("activity_date", "day")

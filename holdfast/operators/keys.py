@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.frames import shuffle_partitions
+from holdfast.frames import prefilter, shuffle_partitions
 from holdfast.operators.skew import salt
 from holdfast.sources.workspace import materialize
 
@@ -54,7 +54,8 @@ def with_gapless_keys(
 def keys_for_new_ids(new: DataFrame, stored: DataFrame, business_id: str, serial: str) -> DataFrame:
     """Each lower-cased id that is not stored yet, keyed in order after the greatest stored key."""
     ids = new.where(f"{business_id} IS NOT NULL").select(F.lower(business_id).alias(business_id))
-    unseen = ids.distinct().join(stored.select(business_id).distinct(), business_id, "left_anti")
+    taken = prefilter(stored, ids, business_id).select(business_id).distinct()
+    unseen = ids.distinct().join(taken, business_id, "left_anti")
     after = stored.selectExpr(f"coalesce(max({serial}), 0)").first()[0]
     return with_gapless_keys(unseen, serial, after, [business_id])
 

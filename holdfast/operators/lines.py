@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.feeds import Feed
 from holdfast.functions.values import any_of, csv_fields, first_label, parse
 from holdfast.operators.conform import BAD_TYPE, DUPLICATE_KEY
-from holdfast.operators.skew import HotKeys
+from holdfast.operators.skew import SkewSplit
 
 STAGED = "staged"
 SKIPPED = "skipped"
@@ -33,14 +33,17 @@ def refuse_repeated_keys(inspected: DataFrame, staged_keys: DataFrame) -> DataFr
     `staged_keys` holds the `feed` and `record_id` of the lines that earlier runs staged.
     """
     is_candidate = f"outcome = '{STAGED}'"
-    # A line that is out of the running gets a key of its own, so that such lines never pile up.
-    key = f"IF({is_candidate}, concat(feed, ':', lower(get(fields, 0))), string(line_id))"
-    keyed = inspected.withColumn("_key", F.expr(key))
+    # A sound line opens with its UUID, quoted or not. Taking the key from there lets the lines be
+    # routed without being parsed for it. Unsound lines may share a key, but they rank last.
+    first_field = F.btrim(F.substring_index("line", ",", 1), F.lit('"'))
+    keyed = inspected.withColumn("_key", F.concat_ws(":", "feed", F.lower(first_field)))
     taken = staged_keys.selectExpr("concat(feed, ':', record_id) AS _key", "true AS _taken")
-    hot = HotKeys.of(keyed, "_key")
     repeated = f"{is_candidate} AND (_taken OR NOT _first)"
     return (
-        hot.flag_first(hot.join(keyed, taken), ["line_id"], "_first")
+        SkewSplit.of(keyed, "_key")
+        .join(taken)
+        .flag_first([F.expr(is_candidate).desc(), "line_id"], "_first")
+        .rows()
         .withColumn("outcome", F.expr(f"IF({repeated}, '{DUPLICATE_KEY}', outcome)"))
         .drop("_key", "_taken", "_first")
     )
@@ -75,7 +78,8 @@ def line_outcomes(inspected: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         )
 
     record = F.when(F.col("outcome") == STAGED, _per_feed(feeds, identity))
-    return inspected.withColumn("record", record).select("line_id", "feed", "outcome", "record.*")
+    described = inspected.withColumn("record", record)
+    return described.select("line_id", "feed", "file_name", "outcome", "record.*")
 
 
 def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.functions.money import annualized, exact_ratio, money_sum
+from holdfast.functions.money import MONEY_TOTAL, annualized, exact_ratio, money_sum
 from holdfast.functions.scoring import STORED_SCORE, WIDE_SCORE
 from holdfast.operators.scoring import at_risk, with_revenue_at_risk
 from holdfast.operators.skew import top_per_group
@@ -85,15 +85,12 @@ def top_revenue_at_risk(features: DataFrame, per_country: int = 100) -> DataFram
     priced = with_revenue_at_risk(at_risk(features)).select(
         "customer_id", "country", "churn_risk_score", loss
     )
-    listed = top_per_group(
-        priced, "country", [F.desc(loss), "customer_id"], per_country, "loss_rank"
-    )
-    totals = priced.groupBy(F.expr("country AS total_of")).agg(money_sum(loss).alias("total"))
-    return listed.join(totals, F.expr("country <=> total_of")).selectExpr(
+    listed = top_per_group(priced, "country", [F.desc(loss), "customer_id"], per_country, loss)
+    return listed.selectExpr(
         "customer_id",
         "country",
-        "loss_rank",
+        "place AS loss_rank",
         f"CAST(churn_risk_score AS {STORED_SCORE})",
         f"CAST({loss} AS decimal(12,2))",
-        "total AS country_loss",
+        f"CAST(total AS {MONEY_TOTAL}) AS country_loss",
     )

@@ -12,10 +12,9 @@ from holdfast.functions import scoring
 from holdfast.functions.money import money_sum
 from holdfast.functions.values import first_label
 from holdfast.operators.calendar import day_calendar, within
-from holdfast.operators.signals import Facts, risk_summary, session_rollup
+from holdfast.operators.signals import Facts, session_rollup, summarize
 from holdfast.settings import Run, ScoreModel
 from holdfast.sources.extract import Tables
-from holdfast.tables import CUSTOMERS
 
 _POINTS = "decimal(18,2)"
 
@@ -40,7 +39,7 @@ def with_revenue_at_risk(features: DataFrame) -> DataFrame:
 
 def score_customers(tables: Tables, run: Run) -> DataFrame:
     """Every customer with their attributes, signals, score and band, straight from the facts."""
-    return with_score(risk_summary(tables.read(CUSTOMERS), Facts.read(tables), run), run.model)
+    return with_score(summarize(tables, run), run.model)
 
 
 def at_risk(features: DataFrame) -> DataFrame:
@@ -50,7 +49,12 @@ def at_risk(features: DataFrame) -> DataFrame:
 
 def explain_scores(features: DataFrame, model: ScoreModel) -> DataFrame:
     """The points behind each at-risk customer's score, and the signal that gave the most."""
-    points = scoring.signal_points(model)
+    # Ties for the main signal go to the earlier one here.
+    points = {
+        "payments": scoring.signal_points("failed_payments", model),
+        "inactivity": scoring.signal_points("inactivity_days", model),
+        "tickets": scoring.signal_points("support_ticket_count", model),
+    }
     total = points["payments"] + points["inactivity"] + points["tickets"]
     largest = F.greatest(*points.values())
     main_signal = first_label({signal: term == largest for signal, term in points.items()})

@@ -19,7 +19,7 @@ from holdfast.functions.money import exact_ratio
 from holdfast.functions.scoring import inactivity_days
 from holdfast.settings import Run, ScoreModel
 from holdfast.sources.extract import Tables
-from holdfast.tables import PAYMENTS, SESSIONS, TICKETS
+from holdfast.tables import CUSTOMERS, PAYMENTS, SESSIONS, TICKETS
 
 SCORE_SIGNALS = ("inactivity_days", "failed_payments", "support_ticket_count")
 SIGNALS = (*SCORE_SIGNALS, "avg_monthly_spend", "avg_session_duration")
@@ -126,6 +126,11 @@ def risk_summary(customers: DataFrame, facts: Facts, run: Run) -> DataFrame:
     return with_signals(totals, run.as_of, run.model)
 
 
+def summarize(tables: Tables, run: Run) -> DataFrame:
+    """The `risk_summary` of all the customers and facts in `tables`."""
+    return risk_summary(tables.read(CUSTOMERS), Facts.read(tables), run)
+
+
 def session_rollup(sessions: DataFrame) -> DataFrame:
     """Each customer id's latest session date and mean session length, null without values."""
     return add_up(_session_contributions(sessions)).select(

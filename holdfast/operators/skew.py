@@ -2,24 +2,24 @@
 
 Aggregations need none of this, because they combine rows before the shuffle. Joins and windows
 send all rows of a key to one task, so the keys that are too large for that are found first and
-their rows spread by a salt. Every row is processed either way; only the plan differs.
+their rows take another route. Every row is processed either way; only the plan differs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import estimated_bytes, shuffle_partitions
 
-# The session setting that says from about how many rows a key is spread, and its default.
+# The session setting that says from about how many rows a key is hot, and its default.
 HOT_ROWS_SETTING = "spark.holdfast.hotKeyRows"
 _DEFAULT_HOT_ROWS = 10_000
 
-# Only the heaviest keys are spread. Any other key holds under a thousandth of the rows.
+# Only the heaviest keys are set apart. Any other key holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 # How often a key of the threshold size shows up in the sample that sizes are estimated from.
 _SIGHTINGS = 100
@@ -28,6 +28,8 @@ _BYTES_PER_ROW = 100
 _SALTS_PER_TASK = 8
 _SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def salt(rows: DataFrame, ways: int) -> Column:
     """A number below `ways` that spreads rows evenly and is the same when a task is retried.
@@ -35,89 +37,114 @@ def salt(rows: DataFrame, ways: int) -> Column:
     The content spreads rows that differ; the partition they are read in spreads exact copies.
     """
     columns = ", ".join(f"`{name}`" for name in rows.columns)
-    return F.expr(f"CAST(pmod(xxhash64(spark_partition_id(), {columns}), {ways}) AS int)")
+    return F.expr(f"pmod(xxhash64(spark_partition_id(), {columns}), {ways})")
+
+
+def hot_keys(rows: DataFrame, key: str) -> tuple:
+    """The values of `key`, possibly null, that have too many rows for one task. At most 1,000."""
+    threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    keys = rows.select(key)
+    if estimated_bytes(keys) < threshold * _BYTES_PER_ROW:
+        return ()
+    sightings = min(_SIGHTINGS, threshold)
+    heaviest = (
+        keys.sample(sightings / threshold, seed=1)
+        .groupBy(key)
+        .count()
+        .where(f"count >= {sightings}")
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return tuple(row[key] for row in heaviest)
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The values of the column `key` that have too many rows for one task. Null may be one."""
+class SkewSplit:
+    """A frame in two parts: the rows of its `hot_keys`, if it has any, and the ordinary rest."""
 
     key: str
-    values: tuple
+    hot_keys: tuple
+    ordinary: DataFrame
+    hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> HotKeys:
-        threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-        keys = rows.select(key)
-        if estimated_bytes(keys) < threshold * _BYTES_PER_ROW:
-            return cls(key, ())
-        sightings = min(_SIGHTINGS, threshold)
-        heaviest = (
-            keys.sample(sightings / threshold, seed=1)
-            .groupBy(key)
-            .count()
-            .where(f"count >= {sightings}")
-            .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
+    def of(cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> SkewSplit:
+        """Split `rows`. `sized_by` is a frame with much the same keys that is cheaper to scan."""
+        values = hot_keys(rows if sized_by is None else sized_by, key)
+        if not values:
+            return cls(key, values, rows, None)
+        listed = _is_one_of(key, values)
+        is_hot = F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
+        return cls(key, values, rows.where(~is_hot), rows.where(is_hot))
+
+    def rows(self) -> DataFrame:
+        """Both parts together again."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def each(self, ordinary: Step, hot: Step) -> SkewSplit:
+        """Apply one step to the ordinary rows and an equivalent one to the hot rows."""
+        return replace(
+            self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot)
         )
-        return cls(key, tuple(row[key] for row in heaviest))
-
-    def __bool__(self) -> bool:
-        return bool(self.values)
 
-    def matches(self) -> Column:
-        """Whether a row has a hot key. Never null."""
-        listed = F.col(self.key).isin([value for value in self.values if value is not None])
-        return F.when(F.col(self.key).isNull(), None in self.values).otherwise(listed)
+    def join(self, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> SkewSplit:
+        """An inner, left, semi or anti join to `lookup`, which has one row per key.
 
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()
-    ) -> DataFrame:
-        """Join `rows` to `lookup`, which has one row per join key: inner, left, semi or anti."""
+        The hot rows are not shuffled. Their lookup rows are broadcast to them: at most 1,000,
+        times the values that the columns `also_on` can take, which must be few, such as dates.
+        """
         on = [self.key, *also_on]
-        if not self:
-            return rows.join(lookup, on, how)
-        last_salt = F.when(self.matches(), self._ways(rows) - 1).otherwise(0)
-        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return self._salted(rows).join(copies, [*on, _SALT], how).drop(_SALT)
 
-    def flag_first(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        def join_in_place(rows: DataFrame) -> DataFrame:
+            needed = lookup.where(_is_one_of(self.key, self.hot_keys))
+            return rows.join(F.broadcast(needed), on, how)
+
+        return self.each(lambda rows: rows.join(lookup, on, how), join_in_place)
+
+    def flag_first(self, order: Sequence[Column | str], name: str) -> SkewSplit:
         """Add the column `name`, true for exactly one row of each key: the first in `order`."""
 
-        def leads(*group: Column | str) -> Column:
+        def leads(*group: str) -> Column:
             return F.row_number().over(Window.partitionBy(self.key, *group).orderBy(*order)) == 1
 
-        if not self:
-            return rows.withColumn(name, leads())
-        # Each salt names its own first row. Only those meet, and the rest stay spread.
-        heats = self._salted(rows).withColumn(name, leads(_SALT))
-        finals = heats.withColumn(_SALT, F.when(F.col(name), -1).otherwise(F.col(_SALT)))
-        return finals.withColumn(name, F.col(name) & leads(_SALT)).drop(_SALT)
-
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        spread = F.when(self.matches(), salt(rows, self._ways(rows))).otherwise(0)
-        return rows.withColumn(_SALT, spread)
+        def in_heats(rows: DataFrame) -> DataFrame:
+            # Each salt names its own first row. Only those meet, and the rest stay spread.
+            heats = _salted(rows).withColumn(name, leads(_SALT))
+            finals = heats.withColumn(_SALT, F.expr(f"IF({name}, -1, {_SALT})"))
+            return finals.withColumn(name, F.col(name) & leads(_SALT)).drop(_SALT)
 
-    @staticmethod
-    def _ways(rows: DataFrame) -> int:
-        return _SALTS_PER_TASK * shuffle_partitions(rows)
+        return self.each(lambda rows: rows.withColumn(name, leads()), in_heats)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to `lookup`, which has one row per key, spreading hot values of `on[0]`."""
-    return HotKeys.of(rows, on[0]).join(rows, lookup, how, on[1:])
+    """Join `rows` to `lookup`, which has one row per key, setting hot values of `on[0]` apart."""
+    return SkewSplit.of(rows, on[0]).join(lookup, how, on[1:]).rows()
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, name: str
+    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, measure: str
 ) -> DataFrame:
-    """The first `limit` rows of each group in `order`, with their place from 1 in `name`."""
+    """The first `limit` rows of each group in `order`.
+
+    Adds each row's `place` from 1, and the `total` of `measure` over its whole group. Groups are
+    ranked in salted pieces first, and only the leaders of the pieces are brought together.
+    """
+
+    def leaders(candidates: DataFrame, summand: str, *within: str) -> DataFrame:
+        ranked = Window.partitionBy(*within).orderBy(*order)
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total, place = F.expr(f"sum({summand})").over(whole), F.row_number().over(ranked)
+        return candidates.withColumns({"total": total, "place": place}).where(f"place <= {limit}")
+
+    pieces = leaders(_salted(rows), measure, group, _SALT)
+    return leaders(pieces, "IF(place = 1, total, NULL)", group).drop(_SALT)
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_SALT, salt(rows, _SALTS_PER_TASK * shuffle_partitions(rows)))
 
-    def leaders(candidates: DataFrame, *within: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
-    spread = rows.withColumn(_SALT, salt(rows, shuffle_partitions(rows)))
-    return leaders(leaders(spread, group, _SALT), group).drop(_SALT)
+def _is_one_of(key: str, values: tuple) -> Column:
+    return F.col(key).isin([value for value in values if value is not None])

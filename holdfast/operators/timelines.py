@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.frames import shuffle_partitions
-from holdfast.operators.skew import HotKeys
+from holdfast.operators.skew import SkewSplit
 from holdfast.sources.workspace import materialize
 
+_BLOCKS_PER_TASK = 4
 _BLOCK = "_block"
 _CARRIED = "_carried"
 
@@ -24,33 +25,30 @@ class Timelines:
     blocks that are scanned separately, and each block is told what the other ones carry over.
     """
 
-    key: str
+    split: SkewSplit
     order: Sequence[str]
-    ordinary: DataFrame
-    blocks: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Timelines:
-        """The timelines of `hot.key`, which must not be null."""
-        key = hot.key
-        if not hot:
-            return cls(key, order, rows)
-        # Stored, so that every later step sees the same cut.
-        ranges = rows.where(hot.matches()).repartitionByRange(
-            4 * shuffle_partitions(rows), key, *order
-        )
-        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
-        return cls(key, order, rows.where(~hot.matches()), blocks)
+    def of(cls, split: SkewSplit, order: Sequence[str]) -> Timelines:
+        """The timelines of the split's key, which must not be null."""
+
+        def cut(rows: DataFrame) -> DataFrame:
+            # Stored, because Spark draws range bounds anew whenever a plan runs.
+            ranges = rows.repartitionByRange(_block_count(rows), split.key, *order)
+            return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
+
+        return cls(split.each(lambda rows: rows, cut), order)
 
     def rows(self) -> DataFrame:
-        if self.blocks is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.blocks.drop(_BLOCK))
+        return self.split.each(lambda rows: rows, lambda rows: rows.drop(_BLOCK)).rows()
 
     def where(self, condition: str) -> Timelines:
         """Keep the rows that meet `condition`; later steps do not see the others."""
-        blocks = None if self.blocks is None else self.blocks.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), blocks=blocks)
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows.where(condition)
+
+        return Timelines(self.split.each(keep, keep), self.order)
 
     def with_previous(self, name: str, value: Column) -> Timelines:
         """Add the nearest non-null `value` among the key's earlier rows."""
@@ -93,25 +91,33 @@ class Timelines:
         over_blocks: Column,
         combine: Callable[[Column, Column], Column],
     ) -> Timelines:
+        key = self.split.key
+
         def passed(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*group).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        ordinary = self.ordinary.withColumn(name, over_rows.over(passed([self.key], self.order)))
-        if self.blocks is None:
-            return replace(self, ordinary=ordinary)
-
-        # One row per block and hot key: bounded by the number of tasks, so safe to broadcast.
-        block = [self.key, _BLOCK]
-        carried = (
-            self.blocks.groupBy(block)
-            .agg(per_block.alias(_CARRIED))
-            .withColumn(_CARRIED, over_blocks.over(passed([self.key], [_BLOCK])))
-        )
-        local = over_rows.over(passed(block, self.order))
-        blocks = (
-            self.blocks.join(F.broadcast(carried), block)
-            .withColumn(name, combine(local, F.col(_CARRIED)))
-            .drop(_CARRIED)
-        )
-        return replace(self, ordinary=ordinary, blocks=blocks)
+        def in_one_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, over_rows.over(passed([key], self.order)))
+
+        def block_by_block(rows: DataFrame) -> DataFrame:
+            # One row per block and hot key: bounded by the number of tasks, so safe to broadcast.
+            carried = (
+                rows.groupBy(key, _BLOCK)
+                .agg(per_block.alias(_CARRIED))
+                .withColumn(_CARRIED, over_blocks.over(passed([key], [_BLOCK])))
+            )
+            local = over_rows.over(passed([key, _BLOCK], self.order))
+            # One key's rows compress so well that Spark would otherwise merge their blocks.
+            return (
+                rows.repartition(_block_count(rows), key, _BLOCK)
+                .join(F.broadcast(carried), [key, _BLOCK])
+                .withColumn(name, combine(local, F.col(_CARRIED)))
+                .drop(_CARRIED)
+            )
+
+        return Timelines(self.split.each(in_one_window, block_by_block), self.order)
+
+
+def _block_count(rows: DataFrame) -> int:
+    return _BLOCKS_PER_TASK * shuffle_partitions(rows)

@@ -35,6 +35,7 @@ def start_experiment(warehouse: Warehouse, name: str, features: DataFrame, run:
     with warehouse.change() as change:
         if not change.mark(mark):
             stamps = {"experiment": F.lit(name), "assigned_on": F.lit(run.as_of)}
-            change.append(TEST_ARMS, assign_arms(features, crc32(name.encode())).withColumns(stamps))
+            arms = assign_arms(features, seed=crc32(name.encode()))
+            change.append(TEST_ARMS, arms.withColumns(stamps))
             change.set_mark(mark, True)
         return change.read(TEST_ARMS).where(F.col("experiment") == name)

@@ -9,9 +9,11 @@ from holdfast import labels
 from holdfast.operators.interventions import waiting
 from holdfast.operators.reports import executive_dashboard
 from holdfast.operators.scoring import at_risk
+from holdfast.plans.queue import read_queue
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.sources.csv_report import write_report
-from holdfast.tables import ACTION_FIELDS
+from holdfast.sources.extract import Tables
+from holdfast.tables import ACTION_FIELDS, FEATURES
 
 EXECUTIVE_SUMMARY = Table(
     "executive_summary",
@@ -41,6 +43,14 @@ WORK_LIST = Table(
 )
 
 
+def export_reports(tables: Tables, folder: str) -> None:
+    """All three reports on the stored features and queue, each in a sub-folder of its name."""
+    features = tables.read(FEATURES)
+    export_executive_summary(features, f"{folder}/{EXECUTIVE_SUMMARY.name}")
+    export_at_risk_customers(features, f"{folder}/{AT_RISK_CUSTOMERS.name}")
+    export_work_list(read_queue(tables), f"{folder}/{WORK_LIST.name}")
+
+
 def export_executive_summary(features: DataFrame, path: str) -> None:
     """The revenue exposure of each band, largest first."""
     summary = executive_dashboard(features).toDF(*EXECUTIVE_SUMMARY.columns)

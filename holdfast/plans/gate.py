@@ -28,10 +28,12 @@ from holdfast.tables import (
     RISK_SUMMARY,
 )
 
+_ATTEMPT_ID = Field("attempt_id", "bigint")
+
 CHECK_REPORTS = Table(
     "quality_reports",
     (
-        Field("attempt_id", "bigint"),
+        _ATTEMPT_ID,
         Field("run_date", "date"),
         Field("check_id", "int"),
         text("check_name"),
@@ -40,8 +42,8 @@ CHECK_REPORTS = Table(
     ),
     serial="attempt_id",
 )
-SET_ASIDE_PAYMENTS = Table("set_aside_transactions", (Field("attempt_id", "bigint"), *PAYMENTS.fields))
-SET_ASIDE_ACTIONS = Table("set_aside_interventions", (Field("attempt_id", "bigint"), *ACTIONS.fields))
+SET_ASIDE_PAYMENTS = Table("set_aside_transactions", (_ATTEMPT_ID, *PAYMENTS.fields))
+SET_ASIDE_ACTIONS = Table("set_aside_interventions", (_ATTEMPT_ID, *ACTIONS.fields))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.feeds import CUSTOMER_FEED, FACT_FEEDS, PAYMENT_FEED, TICKET_FEED, Feed
+from holdfast.feeds import CUSTOMER_FEED, FACT_FEEDS, PAYMENT_FEED, Feed
 from holdfast.frames import cached, concurrently, stack, union
 from holdfast.functions.money import money_sum
 from holdfast.operators import conform
@@ -23,10 +23,11 @@ from holdfast.operators.audit import insert_entries
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.keys import with_unique_keys
 from holdfast.plans.queue import queue_escalations
+from holdfast.schema import Table
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract, Tables
 from holdfast.sources.warehouse import Change, Warehouse
-from holdfast.tables import AUDIT_LOG, CUSTOMERS
+from holdfast.tables import AUDIT_LOG, CUSTOMERS, TICKETS
 
 # Payments under the table's hard constraints alone.
 _DELIVERIES = Feed(
@@ -55,12 +56,22 @@ class Load:
         return union([refused.drop("load_id"), loaded.withColumn("outcome", F.lit(conform.LOADED))])
 
 
+def insert(change: Change, table: Table, keyed: DataFrame, run: Run) -> None:
+    """Append rows that have their keys, auditing new customers and escalating urgent tickets."""
+    stored = change.append(table, with_defaults(keyed, table, run.time))
+    if table is CUSTOMERS:
+        entries = with_defaults(insert_entries(stored), AUDIT_LOG, run.time)
+        after = change.last_key(AUDIT_LOG)
+        change.append(AUDIT_LOG, with_unique_keys(entries, "audit_id", after, "record_reference"))
+    elif table is TICKETS:
+        queue_escalations(change, stored)
+
+
 def load_rows(change: Change, feed: Feed, rows: DataFrame, load_id: str, run: Run) -> Load:
     """Judge the rows of a feed, append the accepted ones and quarantine the others."""
-    judged = conform.validate(rows, feed, run)
-    if feed.needs_known_customer:
-        judged = conform.refuse_unknown_customers(judged, change.read(CUSTOMERS))
-    judged = conform.settle_keys(judged, feed, change.read(feed.target))
+    customers = change.read(CUSTOMERS) if feed.needs_known_customer else None
+    validated = conform.validate(rows, feed, run)
+    judged = conform.settle_keys(validated, feed, change.read(feed.target), customers)
     return _store(change, feed, judged, load_id, run, identity=feed.key)
 
 
@@ -154,14 +165,7 @@ def _store(
 
     def accept() -> None:
         keyed = with_unique_keys(judged.where(conform.IS_LOADED), target.serial, after, identity)
-        loaded = change.append(target, with_defaults(keyed, target, run.time))
-        if feed is CUSTOMER_FEED:
-            entries = with_defaults(insert_entries(loaded), AUDIT_LOG, run.time)
-            last_entry = change.last_key(AUDIT_LOG)
-            keyed = with_unique_keys(entries, AUDIT_LOG.serial, last_entry, "record_reference")
-            change.append(AUDIT_LOG, keyed)
-        elif feed is TICKET_FEED:
-            queue_escalations(change, loaded)
+        insert(change, target, keyed, run)
 
     def refuse() -> None:
         refused = judged.where(f"NOT {conform.IS_LOADED}")

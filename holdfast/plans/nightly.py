@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.scoring import with_revenue_at_risk, with_score
-from holdfast.operators.signals import Facts, risk_summary
+from holdfast.operators.signals import summarize
 from holdfast.plans.monitoring import stage_timer
 from holdfast.plans.queue import queue_offers
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Change, Snapshot, Warehouse
-from holdfast.tables import ACTIONS, CUSTOMERS, FEATURES, REVENUE_AT_RISK, RISK_SUMMARY
+from holdfast.tables import ACTIONS, FEATURES, REVENUE_AT_RISK, RISK_SUMMARY
 
 _PROGRESS = "nightly/progress"
 _OFFERS_AFTER = "nightly/offers_after"
@@ -36,7 +36,7 @@ def revenue_rows(features: DataFrame, run: Run) -> DataFrame:
 
 
 def refresh_summary(change: Change, run: Run) -> DataFrame:
-    summary = risk_summary(change.read(CUSTOMERS), Facts.read(change), run)
+    summary = summarize(change, run)
     return change.replace(RISK_SUMMARY, summary)
 
 

@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from holdfast.feeds import FEEDS
+from holdfast.feeds import FEEDS, Feed
 from holdfast.frames import cached, concurrently
 from holdfast.operators import lines
+from holdfast.operators.keys import with_gapless_keys
+from holdfast.operators.skew import join_lookup
 from holdfast.schema import Field, Table, text, uuid
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import Change, Warehouse
 from holdfast.tables import FEED_LINES
 
 # Every line seen so far. It is what makes a rerun stage nothing twice.
@@ -19,11 +21,13 @@ LINE_LEDGER = Table(
     (
         Field("line_id", "bigint"),
         text("feed"),
+        text("file_name"),
         text("outcome"),
         uuid("record_id"),
         uuid("customer_id"),
         Field("record_date", "date"),
     ),
+    serial="line_id",
 )
 REFUSED_LINES = Table("refused_lines", (*FEED_LINES.fields, text("outcome")))
 
@@ -31,17 +35,38 @@ REFUSED_LINES = Table("refused_lines", (*FEED_LINES.fields, text("outcome")))
 def stage_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Stage the lines not seen before, quarantine the bad ones and return each one's outcome."""
     with warehouse.change() as change:
-        ledger = change.read(LINE_LEDGER)
-        unseen = delivered.join(ledger, "line_id", "left_anti")
-        inspected = lines.refuse_repeated_keys(
-            lines.inspect_lines(unseen, FEEDS), ledger.where(f"outcome = '{lines.STAGED}'")
+        return _stage(change, delivered.join(change.read(LINE_LEDGER), "line_id", "left_anti"))
+
+
+def stage_files(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
+    """Stage the CSV files under `path` that were not seen before, numbering their lines."""
+    delivered = warehouse.spark.read.text(path).selectExpr(
+        f"'{feed.name}' AS feed",
+        "_metadata.file_path AS file_name",
+        "value AS line",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    with warehouse.change() as change:
+        seen = change.read(LINE_LEDGER).select("file_name").distinct()
+        numbered = with_gapless_keys(
+            join_lookup(delivered, seen, ["file_name"], "left_anti"),
+            LINE_LEDGER.serial,
+            change.last_key(LINE_LEDGER),
+            ["received_at", "file_name", "place"],
         )
-        outputs = {
-            LINE_LEDGER: lines.line_outcomes(inspected, FEEDS),
-            REFUSED_LINES: lines.refused_lines(inspected),
-            **{feed.staging: lines.typed_rows(inspected, feed) for feed in FEEDS},
-        }
-        with cached(inspected):
-            writes = (partial(change.append, table, rows) for table, rows in outputs.items())
-            outcomes, *_ = concurrently(warehouse.spark, *writes)
+        return _stage(change, numbered)
+
+
+def _stage(change: Change, unseen: DataFrame) -> DataFrame:
+    staged_before = change.read(LINE_LEDGER).where(f"outcome = '{lines.STAGED}'")
+    inspected = lines.refuse_repeated_keys(lines.inspect_lines(unseen, FEEDS), staged_before)
+    outputs = {
+        LINE_LEDGER: lines.line_outcomes(inspected, FEEDS),
+        REFUSED_LINES: lines.refused_lines(inspected),
+        **{feed.staging: lines.typed_rows(inspected, feed) for feed in FEEDS},
+    }
+    with cached(inspected):
+        writes = (partial(change.append, table, rows) for table, rows in outputs.items())
+        outcomes, *_ = concurrently(change.spark, *writes)
     return outcomes

@@ -7,18 +7,19 @@ from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.frames import cached, from_records
+from holdfast.frames import prefilter
 from holdfast.learning import offers, regression, weights
 from holdfast.learning.outcomes import churn_outcomes, last_cutoff
 from holdfast.operators.experiments import past_trials
 from holdfast.operators.scoring import score_customers
-from holdfast.operators.signals import Facts, risk_summary
+from holdfast.operators.signals import Facts, summarize
 from holdfast.plans.queue import read_queue
 from holdfast.schema import Check, Field, Table, text, uuid
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Warehouse
-from holdfast.tables import CUSTOMERS
+from holdfast.sources.workspace import materialize
 
 SCORE_WEIGHTS = Table(
     "learned_score_weights", (Field("cutoff", "date"), text("term"), Field("weight", "double"))
@@ -55,8 +56,7 @@ def train_churn_model(warehouse: Warehouse, cutoff: date, run: Run) -> bool:
     Returns False, and keeps the previous model, if that history lacks either outcome.
     """
     with warehouse.change() as change:
-        with cached(churn_outcomes(change, cutoff, run)) as outcomes:
-            model = regression.train(outcomes)
+        model = regression.train(materialize(churn_outcomes(change, cutoff, run), "outcomes"))
         if model is None:
             return False
         folder = f"_models/churn-{uuid4().hex}"
@@ -76,18 +76,19 @@ def store_learned_revenue_at_risk(warehouse: Warehouse, run: Run) -> DataFrame:
     cutoff = last_cutoff(run.as_of)
     with warehouse.change() as change:
         fitted = weights.fit_weights(churn_outcomes(change, cutoff, run))
-        terms = [{"cutoff": cutoff, "term": term, "weight": value} for term, value in fitted.items()]
-        change.replace(SCORE_WEIGHTS, from_records(warehouse.spark, terms, SCORE_WEIGHTS.ddl))
-        summary = risk_summary(change.read(CUSTOMERS), Facts.read(change), run)
+        terms = weights.weights_frame(warehouse.spark, fitted)
+        change.replace(SCORE_WEIGHTS, terms.withColumn("cutoff", F.lit(cutoff)))
+        summary = summarize(change, run)
         return change.replace(LEARNED_REVENUE_AT_RISK, weights.price_with_weights(summary, fitted))
 
 
 def recommend_offers(warehouse: Warehouse, run: Run) -> DataFrame:
     """Learn from past actions and store the most helpful offer for each at-risk customer."""
     with warehouse.change() as change:
-        facts = Facts.read(change)
-        trials = past_trials(read_queue(change), facts.sessions, run.as_of)
-        with cached(offers.with_signals_at_action(trials, facts, run.model)) as examples:
-            fitted = offers.train(examples)
+        facts, queue = Facts.read(change), read_queue(change)
+        trials = past_trials(queue, facts.sessions, run.as_of)
+        history = Facts(*(prefilter(rows, queue, "customer_id") for rows in facts))
+        examples = offers.with_signals_at_action(trials, history, run.model)
+        fitted = offers.train(materialize(examples, "trials"))
         best = offers.best_offers(fitted, score_customers(change, run), run.model)
         return change.replace(RECOMMENDED_OFFERS, best)

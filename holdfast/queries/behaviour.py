@@ -9,36 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import behaviour, cohorts, estimates
 from holdfast.queries.context import DEFAULT_RUN
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
+from holdfast.sources.warehouse import open_tables
 from holdfast.tables import CUSTOMERS, FACTS, PAYMENTS, SESSIONS, TICKETS
 
 
 def payment_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of consecutive failed payments, and whether a later payment recovered it."""
-    return behaviour.failure_streaks(Extract(spark, data_dir).read(PAYMENTS))
+    return behaviour.failure_streaks(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def dormancy_spells(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every stretch of 30 days or more without a session, and whether the customer came back."""
-    return behaviour.dormancy_spells(Extract(spark, data_dir).read(SESSIONS), run.as_of)
+    return behaviour.dormancy_spells(open_tables(spark, data_dir).read(SESSIONS), run.as_of)
 
 
 def ticket_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who opened five or more tickets within 60 days, with their worst span."""
-    return behaviour.ticket_floods(Extract(spark, data_dir).read(TICKETS))
+    return behaviour.ticket_floods(open_tables(spark, data_dir).read(TICKETS))
 
 
 def every_nth_customer(
     spark: SparkSession, data_dir: str, steps: Sequence[int] = (8, 11)
 ) -> DataFrame:
     """Systematic samples by surrogate key: every 8th and every 11th customer."""
-    samples = cohorts.every_nth(Extract(spark, data_dir).read(CUSTOMERS), steps)
+    samples = cohorts.every_nth(open_tables(spark, data_dir).read(CUSTOMERS), steps)
     return samples.select("step", "customer_sk", "customer_id")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The share of each signup month's customers who are active, and pay, in later months."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return cohorts.cohort_retention(
         tables.read(CUSTOMERS), tables.read(SESSIONS), tables.read(PAYMENTS), run.history
     )
@@ -48,12 +48,12 @@ def monthly_revenue_movement(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Each month's change in collected revenue as started, expanded, contracted and lost."""
-    return cohorts.revenue_movement(Extract(spark, data_dir).read(PAYMENTS), run.history)
+    return cohorts.revenue_movement(open_tables(spark, data_dir).read(PAYMENTS), run.history)
 
 
 def tenure_survival(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Per acquisition channel, the share of customers who stay as their tenure grows."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return cohorts.tenure_survival(tables.read(CUSTOMERS), tables.read(SESSIONS), run.as_of)
 
 
@@ -61,14 +61,14 @@ def approx_active_customers(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """For every day, about how many customers were active in the last 1, 7 and 30 days."""
-    return estimates.active_customers(Extract(spark, data_dir).read(SESSIONS), run.history)
+    return estimates.active_customers(open_tables(spark, data_dir).read(SESSIONS), run.history)
 
 
 def approx_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and 95th percentile of resolution time, by month and priority."""
-    return estimates.resolution_times(Extract(spark, data_dir).read(TICKETS))
+    return estimates.resolution_times(open_tables(spark, data_dir).read(TICKETS))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with an outsized share of a fact table, such as shared logins."""
-    return estimates.heavy_customers(Extract(spark, data_dir).read_each(*FACTS))
+    return estimates.heavy_customers(open_tables(spark, data_dir).read_each(*FACTS))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.scoring import score_customers
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import Warehouse, open_tables
 from holdfast.sources.workspace import new_folder
 
 # The run that a query performs unless it is given another, and that the SQL statements assume.
@@ -23,4 +22,4 @@ def trial_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehou
 
 def scores(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     """The folder's customers with their signals, score and band."""
-    return score_customers(Extract(spark, data_dir), run)
+    return score_customers(open_tables(spark, data_dir), run)

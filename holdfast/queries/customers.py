@@ -9,6 +9,7 @@ from holdfast.operators import audit, changes
 from holdfast.plans.dimension import apply_changes
 from holdfast.queries.context import trial_warehouse
 from holdfast.sources.extract import Extract
+from holdfast.sources.warehouse import open_tables
 from holdfast.tables import AUDIT_LOG, CUSTOMER_CHANGES, CUSTOMERS
 
 
@@ -31,9 +32,14 @@ def follow_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.follow_ids(tables.read(CUSTOMERS), tables.read(CUSTOMER_CHANGES))
 
 
+def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit entry that each waiting change will get, without logging it."""
+    return audit.change_entries(Extract(spark, data_dir).read(CUSTOMER_CHANGES))
+
+
 def audit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which the audit trail and the dimension disagree."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audit.coverage_gaps(tables.read(CUSTOMERS), tables.read(AUDIT_LOG))
 
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.frames import from_records
 from holdfast.learning import evaluation, regression
 from holdfast.learning.outcomes import churn_outcomes, last_cutoff
-from holdfast.learning.weights import fit_weights
+from holdfast.learning.weights import fit_weights, weights_frame
 from holdfast.plans import training
 from holdfast.queries.context import DEFAULT_RUN, trial_warehouse
 from holdfast.settings import Run
@@ -51,9 +50,7 @@ def model_versus_rule(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
 def refit_score_weights(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The weights of the score's three signals as learned from past churn."""
-    fitted = fit_weights(historical_churn_outcomes(spark, data_dir, run))
-    terms = [{"term": term, "weight": weight} for term, weight in fitted.items()]
-    return from_records(spark, terms, "term string, weight double")
+    return weights_frame(spark, fit_weights(historical_churn_outcomes(spark, data_dir, run)))
 
 
 def learned_revenue_at_risk(

@@ -21,7 +21,8 @@ from holdfast.tables import FEED_LINES, RAW_PAYMENTS, RAW_SESSIONS, SESSIONS
 
 def staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV lines of all four feeds in typed staging tables; each line's outcome."""
-    return stage_lines(trial_warehouse(spark), Extract(spark, data_dir).read(FEED_LINES))
+    delivered = Extract(spark, data_dir).read(FEED_LINES)
+    return stage_lines(trial_warehouse(spark), delivered).drop("file_name")
 
 
 def conform_staging(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -53,7 +54,7 @@ def load_activity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 def load_tickets(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Append and escalate the feed's new tickets; each feed row with its outcome and key."""
     warehouse = trial_warehouse(spark, data_dir)
-    outcomes = with_escalated(_load(warehouse, data_dir, TICKET_FEED, run), warehouse)
+    outcomes = with_escalated(_load(warehouse, data_dir, TICKET_FEED, run), warehouse.snapshot())
     return outcomes.select(*TICKET_FEED.raw.columns, "outcome", "escalated", "support_sk")
 
 

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import concurrently, row_counts, union
 from holdfast.operators.scoring import at_risk
-from holdfast.operators.signals import Facts, risk_summary
+from holdfast.operators.signals import Facts, summarize
 from holdfast.plans import gate, incremental, nightly
 from holdfast.plans.monitoring import stage_times
 from holdfast.plans.queue import queue_offers, read_queue
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
-from holdfast.sources.extract import Tables
-from holdfast.tables import CUSTOMERS, FEATURES, REVENUE_AT_RISK, RISK_SUMMARY, STAGE_LOG
+from holdfast.tables import FEATURES, REVENUE_AT_RISK, RISK_SUMMARY, STAGE_LOG
 
 _SUMMARY_COLUMNS = [name for name in RISK_SUMMARY.columns if name != "customer_sk"]
 
@@ -39,13 +38,14 @@ def refresh_risk_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def churn_features(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Score and band every customer and replace the feature table. A negative score fails."""
     with trial_warehouse(spark, data_dir).change() as change:
-        return change.replace(FEATURES, _features(change, run))
+        return change.replace(FEATURES, nightly.feature_rows(summarize(change, run), run))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the table of each customer's churn probability and expected monthly loss."""
     with trial_warehouse(spark, data_dir).change() as change:
-        return change.replace(REVENUE_AT_RISK, nightly.revenue_rows(_features(change, run), run))
+        features = nightly.feature_rows(summarize(change, run), run)
+        return change.replace(REVENUE_AT_RISK, nightly.revenue_rows(features, run))
 
 
 def generate_interventions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -127,13 +127,9 @@ def incremental_risk_summary(
 ) -> DataFrame:
     """Build the summary from three loads: up to the run's month, and the two halves of it."""
     warehouse = trial_warehouse(spark, data_dir)
-    facts = Facts.read(warehouse)
+    facts = Facts.read(warehouse.snapshot())
     cuts = [datetime.combine(run.as_of.replace(day=day), time()) for day in (1, 16)]
     for number, (start, end) in enumerate(pairwise([None, *cuts, None]), 1):
         incremental.merge_load(warehouse, number, incremental.arrived_between(facts, start, end))
     summary = incremental.summary_from_totals(warehouse.snapshot(), run)
     return summary.select(*_SUMMARY_COLUMNS, "last_load")
-
-
-def _features(tables: Tables, run: Run) -> DataFrame:
-    return nightly.feature_rows(risk_summary(tables.read(CUSTOMERS), Facts.read(tables), run), run)

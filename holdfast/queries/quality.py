@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.feeds import CUSTOMER_FEED, FACT_FEEDS, FEEDS, PAYMENT_FEED, SESSION_FEED
 from holdfast.frames import stack
 from holdfast.operators import constraints, integrity
+from holdfast.operators.calendar import outside_calendar
 from holdfast.operators.quality import quality_report
-from holdfast.operators.signals import Facts, risk_summary
+from holdfast.operators.signals import summarize
 from holdfast.plans.gate import planned_run
 from holdfast.queries.context import DEFAULT_RUN
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract
-from holdfast.tables import ACTIONS, AUDIT_LOG, CUSTOMERS, FACTS, PAYMENTS, TICKETS
+from holdfast.sources.warehouse import open_tables
+from holdfast.sources.workspace import materialize
+from holdfast.tables import ACTIONS, AUDIT_LOG, CUSTOMERS, FACTS, PAYMENTS, RISK_SUMMARY, TICKETS
 
 
 def quality_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ten quality checks, over the tables and the outputs that a run would produce."""
-    tables = Extract(spark, data_dir)
-    summary = risk_summary(tables.read(CUSTOMERS), Facts.read(tables), run)
-    return quality_report(planned_run(tables, summary, run))
+    tables = open_tables(spark, data_dir)
+    summary = summarize(tables, run)
+    shared = materialize(summary.select(RISK_SUMMARY.columns), "summary")
+    return quality_report(planned_run(tables, shared, run))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +79,20 @@ def check_ranges(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     )
 
 
+def check_calendar_range(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The incoming payments that no month of the calendar can take, as whole rows."""
+    return outside_calendar(Extract(spark, data_dir).read(PAYMENT_FEED.raw), run.calendar)
+
+
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels off their lists, which scoring, escalation and blocking silently pass over."""
-    labelled = Extract(spark, data_dir).read_each(ACTIONS, PAYMENTS, TICKETS)
+    labelled = open_tables(spark, data_dir).read_each(ACTIONS, PAYMENTS, TICKETS)
     return stack({name: constraints.domain_violations(rows) for name, rows in labelled.items()})
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts and actions whose customer is missing, and whether the trail explains it."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return integrity.orphans(
         tables.read_each(*FACTS, ACTIONS), tables.read(CUSTOMERS), tables.read(AUDIT_LOG)
     )
@@ -91,12 +100,12 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that are stored more than once, and the failures they add to scores."""
-    return integrity.repeated_payments(Extract(spark, data_dir).read(PAYMENTS))
+    return integrity.repeated_payments(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late facts reach the warehouse, month by month: what a nightly score can miss."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return stack(
         {
             feed.target.name: integrity.arrival_lags(tables.read(feed.target), feed.date)

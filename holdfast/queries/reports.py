@@ -11,7 +11,7 @@ from holdfast.plans.views import create_dashboard_view
 from holdfast.queries.context import DEFAULT_RUN, scores
 from holdfast.settings import Run
 from holdfast.sources.csv_report import read_report
-from holdfast.sources.extract import Extract
+from holdfast.sources.warehouse import open_tables
 from holdfast.sources.workspace import new_folder
 
 
@@ -56,5 +56,5 @@ def export_at_risk_customers(
 def export_intervention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the waiting actions as a CSV work list; the report as read back."""
     path = new_folder(spark, "report")
-    exports.export_work_list(read_queue(Extract(spark, data_dir)), path)
+    exports.export_work_list(read_queue(open_tables(spark, data_dir)), path)
     return read_report(spark, exports.WORK_LIST, path)

@@ -9,24 +9,34 @@ from holdfast.plans.experiments import start_experiment
 from holdfast.plans.queue import read_queue
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
-from holdfast.tables import PAYMENTS, SESSIONS
+from holdfast.sources.warehouse import open_tables
+from holdfast.tables import ACTIONS, PAYMENTS, SESSIONS, TICKETS
+
+
+def active_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions that are still waiting, and so block a new offer to their customer."""
+    return interventions.waiting(read_queue(open_tables(spark, data_dir))).select(ACTIONS.columns)
+
+
+def support_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escalation that each stored high-priority ticket calls for, without queueing it."""
+    return interventions.escalations(open_tables(spark, data_dir).read(TICKETS)).drop("created_at")
 
 
 def interventions_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue split into batch and event-driven actions, and how many still wait."""
-    return interventions.count_by_origin(read_queue(Extract(spark, data_dir)))
+    return interventions.count_by_origin(read_queue(open_tables(spark, data_dir)))
 
 
 def queue_review(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Which waiting actions are obsolete, and which block one that the customer now needs."""
-    queue = read_queue(Extract(spark, data_dir))
+    queue = read_queue(open_tables(spark, data_dir))
     return interventions.review_queue(queue, scores(spark, data_dir, run), run)
 
 
 def intervention_outcomes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What each customer did in the 30 days after an action, beside the 30 days before."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return experiments.action_outcomes(
         read_queue(tables), tables.read(SESSIONS), tables.read(PAYMENTS), run.as_of
     )
@@ -34,7 +44,7 @@ def intervention_outcomes(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
 def retention_offer_lift(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How often customers came back when each kind of action was carried out and withheld."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     trials = experiments.past_trials(read_queue(tables), tables.read(SESSIONS), run.as_of)
     return experiments.offer_lift(trials)
 

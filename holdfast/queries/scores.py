@@ -7,15 +7,36 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import history, scoring
+from holdfast.operators import history, scoring, signals
 from holdfast.operators.calendar import month_ends
 from holdfast.operators.estimates import signal_percentiles
 from holdfast.operators.signals import Facts
 from holdfast.plans.backfill import backfill_scores
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
-from holdfast.tables import CUSTOMERS, SESSIONS
+from holdfast.sources.warehouse import open_tables
+from holdfast.tables import CUSTOMERS, PAYMENTS, RISK_SUMMARY, SESSIONS, TICKETS
+
+
+def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer id's latest session date and mean session length."""
+    return signals.session_rollup(open_tables(spark, data_dir).read(SESSIONS))
+
+
+def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer id's failed payments and mean payment."""
+    return signals.payment_rollup(open_tables(spark, data_dir).read(PAYMENTS))
+
+
+def ticket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer id's number of support tickets."""
+    return signals.ticket_rollup(open_tables(spark, data_dir).read(TICKETS))
+
+
+def risk_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each customer's five signals as they stand, without storing them."""
+    summary = signals.summarize(open_tables(spark, data_dir), run)
+    return summary.select(RISK_SUMMARY.columns).drop("customer_sk")
 
 
 def score_explanation(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -37,7 +58,7 @@ def rescore_with_new_weights(
 
 def time_weighted_score(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Scores in which failed payments and tickets lose half their weight every 90 days."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return scoring.time_weighted_scores(tables.read(CUSTOMERS), Facts.read(tables), run)
 
 
@@ -45,7 +66,7 @@ def season_adjusted_inactivity(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Each customer's inactivity, with idle days in quiet months counting less."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return scoring.season_adjusted_inactivity(tables.read(CUSTOMERS), tables.read(SESSIONS), run)
 
 
@@ -63,7 +84,7 @@ def score_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def risk_band_migration(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The customers moving between bands from each month end to the next."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     past = history.score_history(tables.read(CUSTOMERS), Facts.read(tables), run.history, run.model)
     return history.band_migration(past)
 

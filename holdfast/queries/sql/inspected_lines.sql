@@ -37,8 +37,8 @@ misfits AS (
 )
 SELECT *,
        CASE WHEN line = '' OR header IS NULL OR fields = header THEN 'skipped'
-            WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+' OR len(fields) <> len(header)
-                THEN 'malformed'
+            WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+'
+                 OR len(fields) <> len(header) THEN 'malformed'
             WHEN line_id IN (FROM misfits) THEN 'bad_type'
             WHEN fields[1] IS NULL THEN 'missing_key' END AS fault
 FROM split

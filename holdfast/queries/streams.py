@@ -62,7 +62,8 @@ def stream_load_tickets(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     last_key = warehouse.snapshot().last_key(TICKETS)
     stream = Extract(spark, data_dir).stream(RAW_TICKETS)
     tickets.start_ticket_load(stream, Sink(warehouse), run).awaitTermination()
-    loaded = with_escalated(warehouse.read(TICKETS).where(f"support_sk > {last_key}"), warehouse)
+    after = warehouse.snapshot()
+    loaded = with_escalated(after.read(TICKETS).where(f"support_sk > {last_key}"), after)
     return loaded.select("ticket_id", "customer_id", "ticket_date", "priority_level", "escalated")
 
 

@@ -78,6 +78,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def input_ddl(self) -> str:
+        """The schema without the derived columns, which an input file need not have."""
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields if not field.derived)
+
     @property
     def casts(self) -> list[str]:
         """SQL expressions that bring a frame's columns into this table's order and types."""
@@ -91,6 +96,10 @@ class Table:
         """The same table with further columns, which readers of the plain one do not see."""
         return replace(self, fields=(*self.fields, *fields))
 
+    def checking(self, *checks: Check) -> Table:
+        """The same table with further rules."""
+        return replace(self, checks=(*self.checks, *checks))
+
     def unchecked(self) -> Table:
         """The same table without its rules, for rewriting rows that it already holds."""
         return replace(self, required=(), checks=())

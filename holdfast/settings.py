@@ -26,14 +26,28 @@ class ScoreModel:
     support_from_tickets: int = 5
 
     def __post_init__(self) -> None:
-        weights = (self.inactivity_weight, self.failure_weight, self.ticket_weight)
+        weights = self.weights.values()
         if any(isinstance(weight, float) for weight in weights):
             raise TypeError("give weights as Decimal or int; a float would make scores inexact")
-        if min(weights) < 0:
-            raise ValueError("weights must not be negative")
+        if min(weights) < 0 or self.decimal_places > 6:
+            raise ValueError("weights must not be negative or have more than six decimal places")
         if not self.medium_from <= self.high_from <= self.cap:
             raise ValueError("thresholds must satisfy medium_from <= high_from <= cap")
 
+    @property
+    def weights(self) -> dict[str, Decimal]:
+        """The points per unit of each signal, by the name of the signal's column."""
+        return {
+            "inactivity_days": self.inactivity_weight,
+            "failed_payments": self.failure_weight,
+            "support_ticket_count": self.ticket_weight,
+        }
+
+    @property
+    def decimal_places(self) -> int:
+        """The most places that any weight is written with."""
+        return max(0, *(-Decimal(weight).as_tuple().exponent for weight in self.weights.values()))
+
 
 @dataclass(frozen=True)
 class Period:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from hashlib import sha256
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,23 @@ FORMATS = {
 }
 
 
-class Tables(Protocol):
-    """Anything that declared tables can be read from: an extract or a warehouse."""
+class Tables(ABC):
+    """Somewhere that declared tables can be read from: an extract or a warehouse's snapshot."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The table under its declared schema, empty if nothing is stored for it."""
+
+    @abstractmethod
+    def has(self, table: Table) -> bool:
+        """Whether the table may have rows here."""
+
+    def read_each(self, *tables: Table) -> dict[str, DataFrame]:
+        return {table.name: self.read(table) for table in tables}
 
 
 @dataclass(frozen=True)
-class Extract:
+class Extract(Tables):
     """The tables in `folder`, always read under their declared schemas."""
 
     spark: SparkSession
@@ -46,21 +55,18 @@ class Extract:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.{self.format}"
 
-    def provides(self, table: Table) -> bool:
-        """Whether the table is to be read from here. A missing essential one fails the read."""
+    def has(self, table: Table) -> bool:
+        # An essential table is taken to be there, so that reading it fails if it is not.
         return table.essential or FileSystem(self.spark, self.folder).exists(self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        if not self.provides(table):
+        if not self.has(table):
             return empty(self.spark, table)
         rows = self.spark.read.load(
-            self.path(table), self.format, _stored_ddl(table), **FORMATS[self.format]
+            self.path(table), self.format, table.input_ddl, **FORMATS[self.format]
         )
         return with_derived_columns(rows, table)
 
-    def read_each(self, *tables: Table) -> dict[str, DataFrame]:
-        return {table.name: self.read(table) for table in tables}
-
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those present now, then those that are added."""
         options = dict(FORMATS[self.format])
@@ -68,7 +74,7 @@ class Extract:
             options["maxFilesPerTrigger"] = str(files_per_batch)
         # A stream's plain path must be a folder, but a pattern may also match a single file.
         pattern = f"{escape_glob(self.folder)}/{{{table.name}.{self.format}}}"
-        rows = self.spark.readStream.load(pattern, self.format, _stored_ddl(table), **options)
+        rows = self.spark.readStream.load(pattern, self.format, table.input_ddl, **options)
         return with_derived_columns(rows, table)
 
     def fingerprint(self, table: Table) -> str:
@@ -81,7 +87,3 @@ class Extract:
 def with_derived_columns(rows: DataFrame, table: Table) -> DataFrame:
     derived = {field.name: F.expr(field.derived) for field in table.fields if field.derived}
     return rows.withColumns(derived) if derived else rows
-
-
-def _stored_ddl(table: Table) -> str:
-    return ", ".join(f"{field.name} {field.type}" for field in table.fields if not field.derived)

@@ -19,26 +19,20 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.frames import empty, union
-from holdfast.schema import Table
-from holdfast.sources.extract import Extract, with_derived_columns
+from holdfast.schema import Check, Table
+from holdfast.sources.checked_write import write_checked
+from holdfast.sources.extract import Extract, Tables
 from holdfast.sources.files import FileSystem
 
+_MANIFESTS = "_manifests"
+_ADDED, _WHOLE = "added", "whole"
 _publishing = threading.Lock()
 
 
-class ConstraintViolation(ValueError):
-    """Rows broke a table's rules, so nothing was published."""
-
-    def __init__(self, table: Table, broken: dict[str, int]) -> None:
-        found = "; ".join(f"{count} rows break '{rule}'" for rule, count in broken.items())
-        super().__init__(f"{table.name} was not published: {found}")
-        self.broken = broken
-
-
 class ConcurrentChange(RuntimeError):
     """Another job published the same table first. Running the job again is safe."""
 
@@ -78,7 +72,7 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self._source = source and FileSystem(spark, source).qualified(source)
-        self._manifests = f"{self.root}/_manifests"
+        self._manifests = f"{self.root}/{_MANIFESTS}"
 
     def snapshot(self) -> Snapshot:
         """All tables as they are published now, unaffected by later jobs."""
@@ -134,15 +128,22 @@ def _carry_over(before: dict, after: dict, latest: dict) -> None:
             latest[name] = value
 
 
-class Snapshot:
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in `folder`, which holds either a warehouse or an extract."""
+    if FileSystem(spark, folder).exists(f"{folder}/{_MANIFESTS}"):
+        return Warehouse(spark, folder).snapshot()
+    return Extract(spark, folder)
+
+
+class Snapshot(Tables):
     """The tables and progress marks of one manifest."""
 
     def __init__(self, warehouse: Warehouse, manifest: _Manifest) -> None:
         self.spark = warehouse.spark
         self._warehouse = warehouse
         self._manifest = manifest
-        self._source = manifest.source and Extract(self.spark, manifest.source)
-        self._scanned_keys: dict[str, int] = {}
+        self._source = open_tables(self.spark, manifest.source) if manifest.source else None
+        self._source_keys: dict[str, int | None] = {}
 
     def read(self, table: Table) -> DataFrame:
         folders = self._stored(table).folders
@@ -152,14 +153,13 @@ class Snapshot:
         return union([inherited, self._scan(table, folders)]) if folders else inherited
 
     def has(self, table: Table) -> bool:
-        """Whether anything is stored for the table."""
         return self.folder_count(table) > 0 or self.reads_source(table)
 
     def reads_source(self, table: Table) -> bool:
         """Whether some of the table's rows are still read from the source folder."""
-        if not self._source or self._stored(table).replaced:
+        if self._source is None or self._stored(table).replaced:
             return False
-        return self._source.provides(table)
+        return self._source.has(table)
 
     def folder_count(self, table: Table) -> int:
         return len(self._stored(table).folders)
@@ -169,15 +169,15 @@ class Snapshot:
         return self._manifest.marks.get(name)
 
     def last_key(self, table: Table) -> int:
-        """The greatest serial key in use, 0 if none. The table is scanned only if unknown."""
-        if self._known_last_key(table) is None and self.has(table):
-            greatest = self.read(table).selectExpr(f"coalesce(max({table.serial}), 0)")
-            self._scanned_keys[table.name] = greatest.first()[0]
-        return self._known_last_key(table) or 0
+        """The greatest serial key that the table holds or has held, 0 if none."""
+        if table.name not in self._source_keys and self.reads_source(table):
+            greatest = self._source.read(table).agg(F.max(table.serial))
+            self._source_keys[table.name] = greatest.first()[0]
+        return self._greatest_key(table) or 0
 
-    def _known_last_key(self, table: Table) -> int | None:
-        recorded = self._stored(table).last_key
-        return self._scanned_keys.get(table.name) if recorded is None else recorded
+    def _greatest_key(self, table: Table, also: int | None = None) -> int | None:
+        seen = (self._stored(table).last_key, self._source_keys.get(table.name), also)
+        return max((key for key in seen if key is not None), default=None)
 
     def _stored(self, table: Table) -> _Stored:
         return self._manifest.tables.get(table.name, _Stored())
@@ -196,70 +196,54 @@ class Change(Snapshot):
     discarded = False
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored. Their keys must be above `last_key`."""
-        stored = self._stored(table)
-        folders, last_key = self._write(table, rows)
-        self._manifest.tables[table.name] = _Stored(
-            stored.folders + folders,
-            stored.replaced,
-            self._known_last_key(table) if last_key is None else last_key,
-        )
-        return self._scan(table, folders)
+        """Add rows to a table and return them as stored."""
+        return self._write(table, rows, _ADDED, beside=self._stored(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        folders, last_key = self._write(table, rows)
-        used = [key for key in (last_key, self._known_last_key(table)) if key is not None]
-        self._manifest.tables[table.name] = _Stored(folders, True, max(used, default=None))
-        return self._scan(table, folders)
+        return self._write(table, rows, _WHOLE, beside=_Stored(replaced=True))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> DataFrame:
         """Make `rows` the content of the partitions with these values, leaving the others."""
+        column = table.partition_by
         if self.reads_source(table):
-            raise ValueError(f"{table.name} must be stored by {table.partition_by} first")
-        names = tuple(f"/{table.partition_by}={value}" for value in values)
-        folders, _ = self._write(table, rows)
-        if strays := [folder for folder in folders if not folder.endswith(names)]:
-            raise ValueError(f"rows lie outside the partitions to replace: {strays}")
+            raise ValueError(f"{table.name} must be stored by {column} first")
+        names = tuple(f"/{column}={value}" for value in values)
         kept = [folder for folder in self._stored(table).folders if not folder.endswith(names)]
-        self._manifest.tables[table.name] = _Stored(kept + folders, True)
-        return self._scan(table, folders)
+        confined = table.checking(Check.one_of(column, tuple(map(str, values))))
+        return self._write(confined, rows, _WHOLE, beside=_Stored(kept, replaced=True))
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         if self.has(table):
-            self._manifest.tables[table.name] = _Stored([], True, self._stored(table).last_key)
+            self._manifest.tables[table.name] = _Stored([], True, self._greatest_key(table))
 
-    def discard(self) -> None:
-        """Publish nothing of this change."""
-        self.discarded = True
+    def compact(self, table: Table) -> None:
+        """Merge the folders appended since the last time into one, which changes no row."""
+        stored = self._stored(table)
+        loose = [folder for folder in stored.folders if folder.startswith(f"part={_ADDED}")]
+        if len(loose) > 1:
+            kept = _Stored([name for name in stored.folders if name not in loose], stored.replaced)
+            self._write(table.unchecked(), self._scan(table, loose), _WHOLE, beside=kept)
 
     def set_mark(self, name: str, value: Any) -> None:
         """Record a job's progress, as a JSON value, together with the rows it stands for."""
         self._manifest.marks[name] = value
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int | None]:
-        """Write rows to a new part, checking them on the way. Returns its folders and last key."""
-        part = f"part={uuid4().hex}"
+    def discard(self) -> None:
+        """Publish nothing of this change."""
+        self.discarded = True
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, beside: _Stored) -> DataFrame:
+        """Write rows to a new part, and let the table be that part and what is `beside` it."""
+        part = f"part={kind}-{uuid4().hex}"
         path = f"{self._warehouse.root}/{table.name}/{part}"
-        figures = Observation()
-        rows = with_derived_columns(rows, table).observe(
-            figures,
-            F.expr("count(*) AS written"),
-            F.expr(f"max({table.serial or 'NULL'}) AS last_key"),
-            *(F.expr(f"count_if(NOT ({c.condition})) AS `{c.name}`") for c in table.constraints),
-        )
-        rows = rows.selectExpr(table.casts)
+        written = write_checked(rows, table, path)
+        folders = [part] if written.rows else []
         if table.partition_by:
-            # Rebalancing gathers each partition's rows and splits the large partitions again.
-            rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(path, partitionBy=table.partition_by)
-
-        counts = dict(figures.get)
-        written, last_key = counts.pop("written"), counts.pop("last_key")
-        if broken := {rule: count for rule, count in counts.items() if count}:
-            raise ConstraintViolation(table, broken)
-        if not table.partition_by:
-            return [part] if written else [], last_key
-        partitions = self._warehouse.files.names(path, f"{table.partition_by}=*")
-        return [f"{part}/{partition}" for partition in partitions], last_key
+            partitions = self._warehouse.files.names(path, f"{table.partition_by}=*")
+            folders = [f"{part}/{partition}" for partition in partitions]
+        self._manifest.tables[table.name] = _Stored(
+            beside.folders + folders, beside.replaced, self._greatest_key(table, written.last_key)
+        )
+        return self._scan(table, folders)

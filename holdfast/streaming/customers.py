@@ -23,10 +23,12 @@ def start_audit(changes: DataFrame, sink: Sink) -> StreamingQuery:
             logged = logged.where(F.col("change_seq") >= oldest)
         log_changes(change, batch, logged)
 
-    return sink.start("audit", changes, audit)
+    return sink.start("audit", changes, audit, [AUDIT_LOG])
 
 
-def start_dimension_updates(changes: DataFrame, sink: Sink, merge_every: int = 60) -> StreamingQuery:
+def start_dimension_updates(
+    changes: DataFrame, sink: Sink, merge_every: int = 60
+) -> StreamingQuery:
     """Keep the dimension current, as read by `holdfast.plans.dimension.current_customers`.
 
     Every batch is stored at once, but only each `merge_every`-th rewrites the dimension's files.

@@ -44,7 +44,8 @@ def start_payment_staging(lines: DataFrame, sink: Sink) -> StreamingQuery:
                 lambda: change.append(REFUSED_LINES, refused_lines(inspected)),
             )
 
-    return sink.start("payment_staging", lines.where(f"feed = '{PAYMENT_FEED.name}'"), stage)
+    own_lines = lines.where(f"feed = '{PAYMENT_FEED.name}'")
+    return sink.start("payment_staging", own_lines, stage, [PAYMENT_FEED.staging, REFUSED_LINES])
 
 
 def start_retry_alerts(payments: DataFrame, sink: Sink) -> StreamingQuery:
@@ -62,7 +63,8 @@ def start_retry_alerts(payments: DataFrame, sink: Sink) -> StreamingQuery:
         RETRY_ALERTS.update(change, alerts, batch_id)
 
     failed = payments.where(f"payment_status = '{labels.FAILED}'")
-    return sink.start("retry_alerts", failed.select("customer_id", "transaction_date", "amount"), alert)
+    needed = failed.select("customer_id", "transaction_date", "amount")
+    return sink.start("retry_alerts", needed, alert)
 
 
 def _add_failures(tallies: DataFrame, failures: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.sink import Sink
 
 ACTIVE_DAYS = Table(
-    "active_days", (uuid("customer_id"), Field("activity_date", "date"), Field("sessions", "bigint"))
+    "active_days",
+    (uuid("customer_id"), Field("activity_date", "date"), Field("sessions", "bigint")),
 )
 DORMANCY_ALERTS = LiveTable(
     Table(
@@ -61,7 +62,8 @@ def start_dormancy_alerts(sessions: DataFrame, sink: Sink, idle_days: int = 30)
         )
         DORMANCY_ALERTS.update(change, activity_runs(days, idle_days), batch_id)
 
-    return sink.start("dormancy_alerts", sessions.select("customer_id", "activity_date"), redraw)
+    needed = sessions.select("customer_id", "activity_date")
+    return sink.start("dormancy_alerts", needed, redraw, [ACTIVE_DAYS])
 
 
 def standing_alerts(snapshot: Snapshot, as_of: date) -> DataFrame:
@@ -84,7 +86,7 @@ def start_daily_engagement(sessions: DataFrame, sink: Sink) -> StreamingQuery:
     dated = sessions.where("activity_date IS NOT NULL").select(
         *_USAGE_KEY, "customer_id", "session_duration_minutes", "login_count"
     )
-    return sink.start("daily_engagement", dated, add)
+    return sink.start("daily_engagement", dated, add, [DAILY_VISITS])
 
 
 def _new_visits(snapshot: Snapshot, batch: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.schema import Table
 from holdfast.sources.warehouse import Change, Warehouse
 
 BatchHandler = Callable[[Change, DataFrame, int], object]
@@ -18,14 +19,21 @@ class Sink:
     """Where and how often a stream publishes.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works through
-    the rows that are available and then ends.
+    the rows that are available and then ends. Every batch appends small folders to its tables,
+    and after `compact_every` batches they are merged.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    compact_every: int = 100
 
     def start(
-        self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: BatchHandler,
+        appends_to: Sequence[Table] = (),
+        mode: str = "append",
     ) -> StreamingQuery:
         """Start, or resume, the stream `name`, passing each micro-batch and its id to `handle`.
 
@@ -46,6 +54,9 @@ class Sink:
                     batch.write.format("noop").mode("append").save()
                     return
                 handle(change, batch, batch_id)
+                if (batch_id + 1) % self.compact_every == 0:
+                    for table in appends_to:
+                        change.compact(table)
                 change.set_mark(mark, {"query": query_id, "batch": batch_id})
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

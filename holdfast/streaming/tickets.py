@@ -17,7 +17,7 @@ from holdfast.schema import Table
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Change
 from holdfast.streaming.sink import Sink
-from holdfast.tables import TICKETS
+from holdfast.tables import ESCALATIONS, TICKETS
 
 UNADDRESSED_TICKETS = Table("unaddressed_tickets", TICKETS.fields)
 
@@ -32,7 +32,8 @@ def start_escalations(stored_tickets: DataFrame, sink: Sink) -> StreamingQuery:
             lambda: change.append(UNADDRESSED_TICKETS, unaddressed_tickets(tickets)),
         )
 
-    return sink.start("escalations", stored_tickets.where(IS_URGENT), escalate)
+    urgent = stored_tickets.where(IS_URGENT)
+    return sink.start("escalations", urgent, escalate, [ESCALATIONS, UNADDRESSED_TICKETS])
 
 
 def start_ticket_load(raw_tickets: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
@@ -44,4 +45,5 @@ def start_ticket_load(raw_tickets: DataFrame, sink: Sink, run: Run) -> Streaming
     def load(change: Change, tickets: DataFrame, batch_id: int) -> None:
         load_rows(change, TICKET_FEED, tickets, f"stream-{batch_id}", run)
 
-    return sink.start("ticket_load", raw_tickets, load)
+    appends_to = [TICKETS, ESCALATIONS, TICKET_FEED.quarantine]
+    return sink.start("ticket_load", raw_tickets, load, appends_to)
