@@ -6,14 +6,14 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast import tables
+from holdfast import tables, views
 from holdfast.feeds import FEEDS
 from holdfast.learning.outcomes import last_cutoff
 from holdfast.operators.quality import QualityFailure
@@ -33,7 +33,6 @@ from holdfast.plans import (
     staging,
     tickets,
     training,
-    views,
 )
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import create_session
@@ -60,10 +59,13 @@ _OPTIONS = {
     "--stop-after": {"choices": nightly.STAGES},
     "--repair": {"action": "store_true", "help": "set aside the rows that would fail the checks"},
     "--strict": {"action": "store_true", "help": "fail on the lowest failing check"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int},
     "feed": {"choices": _FEEDS},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of %(choices)s"},
 }
+_PACING = ("--interval", "--files-per-batch")
 _SHARED = ("--source", "--format", "--run-date", "--weights", "--calendar", "--output")
 
 
@@ -221,17 +223,18 @@ def _experiment(call: Invocation) -> DataFrame:
     return experiments.start_experiment(call.warehouse, call.args.name, features, call.run)
 
 
-@_command("stream", needs=["stream", "--warehouse", "--input"], takes=["--interval"])
+@_command("stream", needs=["stream", "--warehouse", "--input"], takes=_PACING)
 def _stream(call: Invocation) -> None:
-    """Run a stream at an interval such as '1 minute', or without one until it has caught up."""
+    """Run a stream, until it has caught up unless an interval is given."""
+    files = replace(call.input, files_per_batch=call.args.files_per_batch)
     sink = Sink(call.warehouse, call.args.interval)
-    STREAMS[call.args.stream](call.input, sink, call.run).awaitTermination()
+    STREAMS[call.args.stream](files, sink, call.run).awaitTermination()
 
 
 @_command("sql", needs=["statement", "--warehouse"])
 def _sql(call: Invocation) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and the dashboard view."""
-    views.create_views(call.warehouse.snapshot())
+    views.create_views(call.warehouse.snapshot(), call.run)
     return call.spark.sql(call.args.statement)
 
 

@@ -77,8 +77,3 @@ def offer_priority(level: Column) -> Column:
         .when(level == labels.MEDIUM_RISK, labels.HIGH)
         .otherwise(labels.NORMAL)
     )
-
-
-def is_waiting() -> Column:
-    """Whether a queue row is still to be picked up, and so blocks a new offer."""
-    return F.col("intervention_status").isin(*labels.WAITING_STATUSES)

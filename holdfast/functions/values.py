@@ -14,7 +14,7 @@ from holdfast.schema import Field
 
 # The only accepted spelling of each type. Spark's own casts also take spaces, exponents and
 # partial dates, which would let damaged values through.
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+_UUID = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 _SPELLINGS = {
     "int": r"\A[+-]?[0-9]++\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
@@ -46,19 +46,18 @@ def is_limited(field: Field) -> bool:
     return field.is_uuid or field.max_length is not None
 
 
-def misfits(value: Column, field: Field) -> Column:
-    """Whether text is no UUID, or too many code points long, for a limited field. Null if null."""
-    if field.is_uuid:
-        return ~value.rlike(UUID_PATTERN)
-    return F.length(value) > field.max_length
-
+def misfits(text: str, field: Field) -> Column:
+    """Whether the SQL expression `text` cannot be stored in the field. Not true for a null.
 
-def parse(value: Column, field: Field) -> Column:
-    """Delivered text as the field's type, or null if it does not fit."""
+    Lengths count code points. A decimal may have more places than its type, to be rounded.
+    """
+    if field.is_uuid:
+        return F.expr(f"{text} NOT RLIKE r'{_UUID}'")
     if field.type == "string":
-        return F.when(~misfits(value, field), value) if is_limited(field) else value
+        return F.expr(f"length({text}) > {field.max_length or 'NULL'}")
     spelling = _SPELLINGS[field.type.partition("(")[0]]
-    return F.when(value.rlike(spelling), value.try_cast(field.type))
+    out_of_range = f"{text} IS NOT NULL AND try_cast({text} AS {field.type}) IS NULL"
+    return F.expr(f"{text} NOT RLIKE r'{spelling}' OR {out_of_range}")
 
 
 def csv_fields(line: Column) -> Column:

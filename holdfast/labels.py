@@ -31,7 +31,6 @@ IN_PROGRESS = "IN_PROGRESS"
 CLOSED = "CLOSED"
 DISMISSED = "DISMISSED"
 ACTION_STATUSES = (PENDING, OPEN, IN_PROGRESS, CLOSED, DISMISSED)
-WAITING_STATUSES = (PENDING, OPEN)
 
 # Payments.
 SUCCESS = "SUCCESS"

@@ -30,8 +30,7 @@ _PENALTY = 0.01
 def with_signals_at_action(trials: DataFrame, facts: Facts, model: ScoreModel) -> DataFrame:
     """The trials of nightly offers, with the signals that the customer had on the action's day."""
     offers = trials.where(F.col("intervention_type").isin(*labels.OFFERS))
-    failures = facts.payments.where(f"payment_status = '{labels.FAILED}'")
-    events = union(facts._replace(payments=failures).contributions())
+    events = union(facts.for_score().contributions())
     daily = add_up(events.where("event_date IS NOT NULL"), "event_date")
     timeline = union([offers, daily.withColumnRenamed("event_date", "action_date")])
     return (

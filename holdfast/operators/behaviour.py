@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
+from holdfast.functions.conditions import IS_FAILED, IS_URGENT
 from holdfast.functions.money import money_sum
-from holdfast.operators.interventions import IS_URGENT
 from holdfast.operators.skew import SkewSplit
 from holdfast.operators.timelines import Timelines
 
@@ -24,7 +24,7 @@ def failure_streaks(payments: DataFrame) -> DataFrame:
         "transaction_date",
         "transaction_sk",
         "amount",
-        f"payment_status = '{labels.FAILED}' AS failed",
+        f"{IS_FAILED} AS failed",
     )
     starts_streak = "failed AND after_failure IS NOT TRUE"
     return (
@@ -74,8 +74,8 @@ def dormancy_spells(sessions: DataFrame, as_of: date, idle_days: int = 30) -> Da
 def activity_runs(days: DataFrame, idle_days: int = 30) -> DataFrame:
     """Each run of `active_days` that is followed by `idle_days` without a session.
 
-    A customer's latest run is always included. Its `alert_date`, on which that much idle time
-    is complete, may still lie ahead.
+    A day may be spread over several rows. A customer's latest run is always included, though
+    its `alert_date`, on which that much idle time is complete, may still lie ahead.
     """
     by_day = "OVER (PARTITION BY customer_id ORDER BY activity_date)"
     return (

@@ -8,15 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast import labels
 from holdfast.frames import union
+from holdfast.functions.conditions import IS_PAID
 from holdfast.functions.money import money_sum
 from holdfast.operators.calendar import month_calendar, within
 from holdfast.operators.signals import session_rollup
 from holdfast.settings import Period
 
-_SUCCEEDED = f"payment_status = '{labels.SUCCESS}'"
-
 
 def every_nth(customers: DataFrame, steps: Sequence[int]) -> DataFrame:
     """A systematic sample for each `step`: the customers whose surrogate key is a multiple."""
@@ -36,7 +34,7 @@ def cohort_retention(
     )
     purchases = (
         payments.where(within("transaction_date", period))
-        .where(_SUCCEEDED)
+        .where(IS_PAID)
         .selectExpr("customer_id", "transaction_month AS activity_month", "true AS paying")
     )
     counts = (
@@ -79,7 +77,7 @@ def revenue_movement(payments: DataFrame, period: Period) -> DataFrame:
         named_struct('revenue_month', add_months(transaction_month, 1), 'now', 0.00,
                      'before', amount)))"""
     movement = (
-        payments.where(f"{_SUCCEEDED} AND amount > 0")
+        payments.where(f"{IS_PAID} AND amount > 0")
         .selectExpr("customer_id", both_months)
         .groupBy("customer_id", "revenue_month")
         .agg(F.expr("sum(now) AS now"), F.expr("sum(before) AS before"))

@@ -33,7 +33,7 @@ def validate(rows: DataFrame, feed: Feed, run: Run) -> DataFrame:
     incomplete = [*(f"{name} IS NULL" for name in feed.required), f"({feed.incomplete_when})"]
     faults = {
         MISSING_VALUE: F.expr(" OR ".join(incomplete)),
-        BAD_TYPE: any_of(misfits(F.col(field.name), field) for field in filter(is_limited, fields)),
+        BAD_TYPE: any_of(misfits(field.name, field) for field in filter(is_limited, fields)),
         **{name: rules[name].broken() for name in feed.ranges},
     }
     lowered = [f"lower({f.name}) AS {f.name}" if f.is_uuid else f.name for f in fields]
@@ -53,10 +53,10 @@ def settle_keys(
     taken = stored_keys.selectExpr("*", "true AS _stored")
     faultless_first = [F.isnotnull("outcome"), *_arrival_order(feed)]
     ranked = split.join(taken).flag_first(faultless_first, "_first").rows()
-    verdict = f"""CASE WHEN _stored THEN '{ALREADY_STORED}'
+    outcome = f"""CASE WHEN _stored THEN '{ALREADY_STORED}'
                        WHEN _first THEN '{LOADED}'
                        ELSE '{DUPLICATE_KEY}' END"""
-    return _decide(ranked, verdict).drop("_stored", "_first")
+    return _decide(ranked, outcome).drop("_stored", "_first")
 
 
 def settle_deliveries(validated: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def settle_deliveries(validated: DataFrame) -> DataFrame:
     rows = validated.withColumn("_delivery", F.expr("coalesce(CAST(created_at AS string), '')"))
     spoiled = rows.where("outcome IS NOT NULL").selectExpr("_delivery", "true AS _spoiled")
     matched = join_lookup(rows, spoiled.distinct(), ["_delivery"])
-    verdict = f"IF(_spoiled, '{DELIVERY_REFUSED}', '{LOADED}')"
-    return _decide(matched, verdict).drop("_delivery", "_spoiled")
+    outcome = f"IF(_spoiled, '{DELIVERY_REFUSED}', '{LOADED}')"
+    return _decide(matched, outcome).drop("_delivery", "_spoiled")
 
 
 def _arrival_order(feed: Feed) -> list[Column]:
@@ -83,5 +83,5 @@ def _refuse_unknown_customers(validated: DataFrame, customers: DataFrame) -> Dat
     return _decide(matched, f"IF(_known, NULL, '{UNKNOWN_CUSTOMER}')").drop("_known")
 
 
-def _decide(rows: DataFrame, verdict: str) -> DataFrame:
-    return rows.withColumn("outcome", F.expr(f"coalesce(outcome, {verdict})"))
+def _decide(rows: DataFrame, outcome: str) -> DataFrame:
+    return rows.withColumn("outcome", F.expr(f"coalesce(outcome, {outcome})"))

@@ -78,7 +78,7 @@ def type_violations(rows: DataFrame, table: Table) -> DataFrame:
     """Each row once for every malformed UUID or overlong text in it."""
     findings = [
         (
-            misfits(F.col(field.name), field),
+            misfits(field.name, field),
             F.expr(
                 f"""struct('{field.name}' AS column_name,
                            '{"uuid" if field.is_uuid else "length"}' AS rule,

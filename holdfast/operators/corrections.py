@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.frames import union
-from holdfast.operators.interventions import IS_URGENT
+from holdfast.frames import prefilter, union
+from holdfast.functions.conditions import IS_URGENT
 from holdfast.operators.skew import join_lookup
 
 _TICKET_STATE = ("priority_level", "resolution_status", "resolution_hours")
@@ -46,8 +46,9 @@ def payment_restatements(payments: DataFrame, resent: DataFrame) -> DataFrame:
     usable = resent.where("transaction_id IS NOT NULL AND (amount IS NULL OR amount >= 0)")
     corrections = usable.withColumn("transaction_id", F.lower("transaction_id"))
     latest = _latest(corrections, "transaction_id", _PAYMENT_STATE)
+    candidates = prefilter(payments, corrections, "transaction_id")
     return (
-        join_lookup(payments, latest, ["transaction_id"], "inner")
+        join_lookup(candidates, latest, ["transaction_id"], "inner")
         .where(_differs(_PAYMENT_STATE))
         .selectExpr(
             *_PAYMENT_KEY,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast import labels
 from holdfast.frames import prefilter, union
+from holdfast.functions.conditions import IS_PAID
 from holdfast.functions.money import money_sum
 from holdfast.operators.behaviour import active_days
 from holdfast.operators.scoring import at_risk
@@ -57,7 +58,7 @@ def action_outcomes(
     )
     paid = (
         prefilter(payments, actions, "customer_id")
-        .where(f"payment_status = '{labels.SUCCESS}'")
+        .where(IS_PAID)
         .groupBy("customer_id", F.expr("transaction_date AS day"))
         .agg(F.expr("sum(amount) AS paid"))
     )

@@ -37,8 +37,7 @@ def score_history(
     def first_snapshot_after(day: str) -> str:
         return f"greatest(last_day({day}), {first}) AS snapshot_date"
 
-    failures = facts.payments.where(f"payment_status = '{labels.FAILED}'")
-    events = union(facts._replace(payments=failures).dated_through(snapshots[-1]).contributions())
+    events = union(facts.for_score().dated_through(snapshots[-1]).contributions())
     monthly = add_up(events.selectExpr("*", first_snapshot_after("event_date")), "snapshot_date")
     signups = customers.selectExpr(
         "customer_id", first_snapshot_after("signup_date"), "true AS signed_up"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from holdfast import labels
 from holdfast.frames import stack
+from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import MONEY_TOTAL
-from holdfast.operators.skew import join_lookup
 
 # A fact is on time up to this many days after its date, and very late beyond the second figure.
 ON_TIME_DAYS = 1
@@ -38,13 +38,11 @@ def orphans(tables: Mapping[str, DataFrame], customers: DataFrame, trail: DataFr
 
 def repeated_payments(payments: DataFrame) -> DataFrame:
     """Each transaction id that is stored more than once, and what the extra rows add."""
-    repeated = payments.groupBy("transaction_id").count().where("count > 1").drop("count")
     content = "struct(customer_id, transaction_date, amount, payment_status, subscription_type)"
     earliest = "min(struct(transaction_sk, transaction_date, customer_id, amount, failed))"
     extra_amount = "coalesce(amount, 0) - coalesce(first.amount, 0)"
     return (
-        join_lookup(payments, repeated, ["transaction_id"], "left_semi")
-        .withColumn("failed", F.expr(f"IF(payment_status = '{labels.FAILED}', 1, 0)"))
+        payments.withColumn("failed", F.expr(f"IF({IS_FAILED}, 1, 0)"))
         .groupBy("transaction_id")
         .agg(
             F.expr("count(*) AS copies"),
@@ -53,6 +51,7 @@ def repeated_payments(payments: DataFrame) -> DataFrame:
             F.expr("sum(failed) AS failures"),
             F.expr("sum(amount) AS amount"),
         )
+        .where("copies > 1")
         .selectExpr(
             "transaction_id",
             "copies",

@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.functions.scoring import is_waiting, offer_priority, offer_type
+from holdfast.functions.conditions import IS_AT_RISK, IS_URGENT, IS_WAITING
+from holdfast.functions.scoring import offer_priority, offer_type
 from holdfast.operators.scoring import at_risk
 from holdfast.operators.skew import join_lookup
 from holdfast.settings import Run, ScoreModel
 
-IS_URGENT = f"priority_level <=> '{labels.URGENT_TICKET}'"
-
 
 def waiting(queue: DataFrame) -> DataFrame:
     """The actions that nobody has picked up yet."""
-    return queue.where(is_waiting())
+    return queue.where(IS_WAITING)
 
 
-def new_offers(features: DataFrame, queue: DataFrame, model: ScoreModel) -> DataFrame:
-    """One offer for each at-risk customer who has no action of any kind waiting."""
+def without_waiting_action(customers: DataFrame, queue: DataFrame) -> DataFrame:
+    """The customers for whom no action of any kind or age is waiting."""
     blocked = waiting(queue).select("customer_id").distinct()
-    return (
-        at_risk(features)
-        .join(blocked, "customer_id", "left_anti")
-        .select(
-            "customer_id",
-            offer_type(model).alias("intervention_type"),
-            offer_priority(F.col("risk_level")).alias("intervention_priority"),
-            F.lit(labels.PENDING).alias("intervention_status"),
-            F.lit(labels.OFFER_REASON).alias("generated_reason"),
-        )
+    return customers.join(blocked, "customer_id", "left_anti")
+
+
+def new_offers(features: DataFrame, queue: DataFrame, model: ScoreModel) -> DataFrame:
+    """One offer for each at-risk customer who has no action waiting."""
+    return without_waiting_action(at_risk(features), queue).select(
+        "customer_id",
+        offer_type(model).alias("intervention_type"),
+        offer_priority(F.col("risk_level")).alias("intervention_priority"),
+        F.lit(labels.PENDING).alias("intervention_status"),
+        F.lit(labels.OFFER_REASON).alias("generated_reason"),
     )
 
 
@@ -67,15 +67,15 @@ def count_by_origin(queue: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS interventions"),
             F.expr("count(DISTINCT customer_id) AS customers"),
-            F.count_if(is_waiting()).alias("waiting"),
-            F.min(F.when(is_waiting(), F.col("created_at"))).alias("oldest_waiting_at"),
+            F.expr(f"count_if({IS_WAITING}) AS waiting"),
+            F.expr(f"min(IF({IS_WAITING}, created_at, NULL)) AS oldest_waiting_at"),
         )
     )
 
 
 def review_queue(queue: DataFrame, features: DataFrame, run: Run) -> DataFrame:
-    """Judge each waiting action against the offer that its customer would get today."""
-    needed = F.when(F.col("risk_level") != labels.LOW_RISK, offer_type(run.model))
+    """Compare each waiting action with the offer that its customer would get today."""
+    needed = F.when(F.expr(IS_AT_RISK), offer_type(run.model))
     needs = features.select("customer_id", needed.alias("needed_type"), F.expr("true AS known"))
     return join_lookup(waiting(queue), needs, ["customer_id"]).selectExpr(
         "intervention_id",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import Feed
-from holdfast.functions.values import any_of, csv_fields, first_label, parse
+from holdfast.functions.values import any_of, csv_fields, first_label, misfits
 from holdfast.operators.conform import BAD_TYPE, DUPLICATE_KEY
 from holdfast.operators.skew import SkewSplit
 
@@ -19,7 +19,7 @@ MISSING_KEY = "missing_key"
 
 
 def inspect_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add each line's `fields` and its `outcome`, judging every line by itself.
+    """Add each line's `fields` and its `outcome`, looking at every line by itself.
 
     Blank lines, headers and lines of other feeds than `feeds` are skipped.
     """
@@ -88,17 +88,13 @@ def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
 
 def _line_outcome(feed: Feed) -> Column:
     header = ", ".join(repr(field.name) for field in feed.delivered)
-    values = [F.expr(f"get(fields, {index})") for index in range(len(feed.delivered))]
-    unreadable = (
-        value.isNotNull() & parse(value, field).isNull()
-        for value, field in zip(values, feed.delivered)
-    )
+    unfit = [misfits(f"get(fields, {at})", field) for at, field in enumerate(feed.delivered)]
     return first_label(
         {
             SKIPPED: F.expr(f"line = '' OR fields = array({header})"),
-            MALFORMED: F.expr(f"fields IS NULL OR size(fields) != {len(values)}"),
-            BAD_TYPE: any_of(unreadable),
-            MISSING_KEY: values[0].isNull(),
+            MALFORMED: F.expr(f"fields IS NULL OR size(fields) != {len(feed.delivered)}"),
+            BAD_TYPE: any_of(unfit),
+            MISSING_KEY: F.expr("get(fields, 0) IS NULL"),
             STAGED: F.lit(True),
         }
     )

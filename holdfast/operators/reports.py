@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
+from holdfast.functions.conditions import IS_AT_RISK
 from holdfast.functions.money import MONEY_TOTAL, annualized, exact_ratio, money_sum
 from holdfast.functions.scoring import STORED_SCORE, WIDE_SCORE
 from holdfast.operators.scoring import at_risk, with_revenue_at_risk
@@ -32,7 +33,7 @@ def executive_dashboard(features: DataFrame) -> DataFrame:
 
 def headline_kpis(features: DataFrame) -> DataFrame:
     """One row: how many customers are at high and medium risk, and their annual revenue."""
-    exposure = money_sum("avg_monthly_spend", where=f"risk_level != '{labels.LOW_RISK}'")
+    exposure = money_sum("avg_monthly_spend", where=IS_AT_RISK)
     return features.agg(
         F.expr("count(*) AS customers_scored"),
         F.expr(f"{_HIGH} AS high_risk_customers"),

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast import labels
 from holdfast.functions import scoring
+from holdfast.functions.conditions import IS_AT_RISK
 from holdfast.functions.money import money_sum
 from holdfast.functions.values import first_label
 from holdfast.operators.calendar import day_calendar, within
@@ -44,7 +44,7 @@ def score_customers(tables: Tables, run: Run) -> DataFrame:
 
 def at_risk(features: DataFrame) -> DataFrame:
     """The customers above the lowest band. Rows without a band drop out."""
-    return features.where(f"risk_level != '{labels.LOW_RISK}'")
+    return features.where(IS_AT_RISK)
 
 
 def explain_scores(features: DataFrame, model: ScoreModel) -> DataFrame:
@@ -72,7 +72,7 @@ def explain_scores(features: DataFrame, model: ScoreModel) -> DataFrame:
 
 def compare_models(features: DataFrame, candidates: Mapping[str, ScoreModel]) -> DataFrame:
     """For each candidate model, the customers and spend that would go from each band to each."""
-    verdicts = [
+    scenarios = [
         F.struct(
             F.lit(name).alias("scenario"),
             scoring.risk_level(scoring.churn_score(model), model).alias("new_level"),
@@ -80,7 +80,7 @@ def compare_models(features: DataFrame, candidates: Mapping[str, ScoreModel]) ->
         for name, model in candidates.items()
     ]
     return (
-        features.select("risk_level", "avg_monthly_spend", F.inline(F.array(*verdicts)))
+        features.select("risk_level", "avg_monthly_spend", F.inline(F.array(*scenarios)))
         .groupBy("scenario", F.expr("risk_level AS current_level"), "new_level")
         .agg(
             F.expr("count(*) AS customers"),
@@ -103,7 +103,7 @@ def time_weighted_scores(
         return events.groupBy("customer_id").agg(F.expr(f"sum({weight}) AS {name}"))
 
     model = run.model
-    failures = facts.payments.where(f"payment_status = '{labels.FAILED}'")
+    failures = facts.for_score().payments
     idle = scoring.inactivity_days("last_activity_date", run.as_of, model)
     points = (
         f"{model.inactivity_weight}BD * inactivity_days"

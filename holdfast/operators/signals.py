@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast import labels
 from holdfast.frames import union
+from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import exact_ratio
 from holdfast.functions.scoring import inactivity_days
 from holdfast.settings import Run, ScoreModel
@@ -50,6 +50,10 @@ class Facts(NamedTuple):
     def where(self, condition: Column | str) -> Facts:
         return Facts(*(rows.where(condition) for rows in self))
 
+    def for_score(self) -> Facts:
+        """Only the facts that the score depends on: of the payments, the failed ones."""
+        return Facts(self.payments.where(IS_FAILED), self.sessions, self.tickets)
+
     def dated_through(self, cutoff: date) -> Facts:
         """The facts dated on or before `cutoff`, whenever they arrived. Undated ones drop out."""
         return Facts(
@@ -92,15 +96,16 @@ def running_totals(totals: DataFrame, day: str) -> DataFrame:
 
 def with_signals(totals: DataFrame, as_of: Column | date, model: ScoreModel) -> DataFrame:
     """Add the five signals to rows of totals, which are null for a customer without facts."""
+
+    def zero_without(values: str, mean: Column) -> Column:
+        # Not a coalesce: outside ANSI mode that would turn an overflowing mean into a zero.
+        return F.when(F.expr(f"{values} > 0"), mean).otherwise(F.expr("0.00"))
+
     return totals.withColumns(
         {
             **score_signals(as_of, model),
-            "avg_monthly_spend": F.when(F.expr("priced_payments > 0"), _mean_spend()).otherwise(
-                F.expr("0.00")
-            ),
-            "avg_session_duration": F.when(F.expr("timed_sessions > 0"), _mean_minutes()).otherwise(
-                F.expr("0.00")
-            ),
+            "avg_monthly_spend": zero_without("priced_payments", _mean_spend()),
+            "avg_session_duration": zero_without("timed_sessions", _mean_minutes()),
         }
     )
 
@@ -164,7 +169,7 @@ def _payment_contributions(payments: DataFrame) -> DataFrame:
     return payments.selectExpr(
         "customer_id",
         "transaction_date AS event_date",
-        f"IF(payment_status = '{labels.FAILED}', 1L, 0L) AS failed_payments",
+        f"IF({IS_FAILED}, 1L, 0L) AS failed_payments",
         "amount AS payment_amount",
         "IF(amount IS NULL, 0L, 1L) AS priced_payments",
     )

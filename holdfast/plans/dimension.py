@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.frames import cached, concurrently, union
+from holdfast.frames import concurrently, union
 from holdfast.operators.audit import unlogged_entries
 from holdfast.operators.changes import apply_effects, effects, latest_effects
 from holdfast.operators.keys import with_unique_keys
 from holdfast.schema import Field, Table, stamp, uuid
 from holdfast.sources.warehouse import Change, Snapshot, Warehouse
+from holdfast.sources.workspace import scratch_table
 from holdfast.tables import AUDIT_LOG, CUSTOMER_FIELDS, CUSTOMER_STATUS, CUSTOMERS
 
 # Changes that are recorded but not yet written into the dimension's own files.
@@ -62,7 +63,7 @@ def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
     """Rewrite the dimension with these changes and the recorded ones; returns the dimension."""
     customers = change.read(CUSTOMERS)
     last_key = change.last_key(CUSTOMERS)
-    with cached(_deciding_effects(change, effects(changes))) as deciding:
+    with scratch_table(_deciding_effects(change, effects(changes)), "effects") as deciding:
         fresh = deciding.where("NOT settled")
         newcomers = fresh.where("NOT removed").join(customers, "customer_id", "left_anti")
         keys = with_unique_keys(newcomers.select("customer_id"), "new_sk", last_key, "customer_id")

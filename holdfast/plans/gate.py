@@ -18,6 +18,7 @@ from holdfast.schema import Field, Table, text
 from holdfast.settings import Run
 from holdfast.sources.extract import Tables
 from holdfast.sources.warehouse import Change, Warehouse
+from holdfast.sources.workspace import materialize
 from holdfast.tables import (
     ACTIONS,
     AUDIT_LOG,
@@ -93,16 +94,16 @@ def run_gated(warehouse: Warehouse, run: Run, *, repair: bool = False) -> Attemp
 
     With `repair` the run goes without the payments that are negative or have no known customer,
     and without the queue rows of unknown priority; if published, it takes the latter off the
-    queue. The report and the rows set aside are stored whatever the verdict.
+    queue. The report and the rows set aside are stored either way.
     """
     with warehouse.change() as outputs:
-        payments, actions = outputs.read(PAYMENTS), outputs.read(ACTIONS)
+        payments, sessions, tickets = Facts.read(outputs)
         with warehouse.change() as findings:
             attempt_id = _next_attempt(findings)
             if repair:
-                payments, actions = _set_aside(findings, attempt_id, payments, actions)
+                payments, actions = _set_aside(outputs, findings, attempt_id)
                 outputs.replace(ACTIONS.unchecked(), actions)
-            facts = Facts.read(outputs)._replace(payments=payments)
+            facts = Facts(payments, sessions, tickets)
             summary = outputs.replace(
                 RISK_SUMMARY, risk_summary(outputs.read(CUSTOMERS), facts, run)
             )
@@ -129,14 +130,15 @@ def _store_report(change: Change, attempt_id: int, subject: Subject, run: Run) -
     return change.append(CHECK_REPORTS, quality_report(subject).withColumns(stamps))
 
 
-def _set_aside(
-    findings: Change, attempt_id: int, payments: DataFrame, actions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _set_aside(tables: Tables, findings: Change, attempt_id: int) -> tuple[DataFrame, DataFrame]:
     """Quarantine the rows that would fail the gate; returns the remaining payments and actions."""
-    known = findings.read(CUSTOMERS).selectExpr("customer_id", "true AS known")
-    payments = join_lookup(payments, known, ["customer_id"]).selectExpr(
-        "*", "known IS NULL OR (amount < 0) IS TRUE AS faulty"
-    )
+    payments, actions = tables.read(PAYMENTS), tables.read(ACTIONS)
+    # The remaining payments are read several times. Storing the few unknown ids lets Spark see
+    # that they are few, so that it need not shuffle the payments against the dimension each time.
+    payers = payments.selectExpr("customer_id", "true AS is_stranger").distinct()
+    strangers = payers.join(tables.read(CUSTOMERS), "customer_id", "left_anti")
+    payments = join_lookup(payments, materialize(strangers, "strangers"), ["customer_id"])
+    payments = payments.selectExpr("*", "(is_stranger OR amount < 0) IS TRUE AS faulty")
     off_list = ~F.col("intervention_priority").isin(*labels.ACTION_PRIORITIES)
     actions = actions.withColumn("faulty", off_list.eqNullSafe(True))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import CUSTOMER_FEED, FACT_FEEDS, PAYMENT_FEED, Feed
-from holdfast.frames import cached, concurrently, stack, union
+from holdfast.frames import concurrently, stack, union
 from holdfast.functions.money import money_sum
 from holdfast.operators import conform
 from holdfast.operators.audit import insert_entries
@@ -27,6 +27,7 @@ from holdfast.schema import Table
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract, Tables
 from holdfast.sources.warehouse import Change, Warehouse
+from holdfast.sources.workspace import scratch_table
 from holdfast.tables import AUDIT_LOG, CUSTOMERS, TICKETS
 
 # Payments under the table's hard constraints alone.
@@ -68,11 +69,11 @@ def insert(change: Change, table: Table, keyed: DataFrame, run: Run) -> None:
 
 
 def load_rows(change: Change, feed: Feed, rows: DataFrame, load_id: str, run: Run) -> Load:
-    """Judge the rows of a feed, append the accepted ones and quarantine the others."""
+    """Decide the rows of a feed, append the accepted ones and quarantine the others."""
     customers = change.read(CUSTOMERS) if feed.needs_known_customer else None
     validated = conform.validate(rows, feed, run)
-    judged = conform.settle_keys(validated, feed, change.read(feed.target), customers)
-    return _store(change, feed, judged, load_id, run, identity=feed.key)
+    decided = conform.settle_keys(validated, feed, change.read(feed.target), customers)
+    return _store(change, feed, decided, load_id, run, identity=feed.key)
 
 
 def load_feed(warehouse: Warehouse, feeds: Extract, feed: Feed, run: Run) -> Load:
@@ -155,22 +156,19 @@ def _once(
 def _store(
     change: Change,
     feed: Feed,
-    judged: DataFrame,
+    decided: DataFrame,
     load_id: str,
     run: Run,
     identity: str | None = None,
 ) -> Load:
     target = feed.target
     after = change.last_key(target)
-
-    def accept() -> None:
-        keyed = with_unique_keys(judged.where(conform.IS_LOADED), target.serial, after, identity)
-        insert(change, target, keyed, run)
-
-    def refuse() -> None:
-        refused = judged.where(f"NOT {conform.IS_LOADED}")
-        change.append(feed.quarantine, refused.withColumn("load_id", F.lit(load_id)))
-
-    with cached(judged):
-        concurrently(change.spark, accept, refuse)
+    with scratch_table(decided, feed.name) as rows:
+        keyed = with_unique_keys(rows.where(conform.IS_LOADED), target.serial, after, identity)
+        refused = rows.where(f"NOT {conform.IS_LOADED}").withColumn("load_id", F.lit(load_id))
+        concurrently(
+            change.spark,
+            lambda: insert(change, target, keyed, run),
+            lambda: change.append(feed.quarantine, refused),
+        )
     return Load(feed, load_id, after, change.last_key(target))

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from holdfast.feeds import FEEDS, Feed
-from holdfast.frames import cached, concurrently
+from holdfast.frames import concurrently
 from holdfast.operators import lines
 from holdfast.operators.keys import with_gapless_keys
 from holdfast.operators.skew import join_lookup
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.sources.warehouse import Change, Warehouse
+from holdfast.sources.workspace import scratch_table
 from holdfast.tables import FEED_LINES
 
 # Every line seen so far. It is what makes a rerun stage nothing twice.
@@ -60,13 +61,13 @@ def stage_files(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
 
 def _stage(change: Change, unseen: DataFrame) -> DataFrame:
     staged_before = change.read(LINE_LEDGER).where(f"outcome = '{lines.STAGED}'")
-    inspected = lines.refuse_repeated_keys(lines.inspect_lines(unseen, FEEDS), staged_before)
-    outputs = {
-        LINE_LEDGER: lines.line_outcomes(inspected, FEEDS),
-        REFUSED_LINES: lines.refused_lines(inspected),
-        **{feed.staging: lines.typed_rows(inspected, feed) for feed in FEEDS},
-    }
-    with cached(inspected):
+    inspected = lines.inspect_lines(unseen, FEEDS)
+    with scratch_table(lines.refuse_repeated_keys(inspected, staged_before), "lines") as decided:
+        outputs = {
+            LINE_LEDGER: lines.line_outcomes(decided, FEEDS),
+            REFUSED_LINES: lines.refused_lines(decided),
+            **{feed.staging: lines.typed_rows(decided, feed) for feed in FEEDS},
+        }
         writes = (partial(change.append, table, rows) for table, rows in outputs.items())
         outcomes, *_ = concurrently(change.spark, *writes)
     return outcomes

@@ -15,7 +15,7 @@ from holdfast.schema import Field, text
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import Warehouse
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import scratch_table
 from holdfast.tables import TICKETS
 
 # The ticket table as a merge leaves it, with what the merge did to each row.
@@ -39,12 +39,12 @@ def upsert_tickets(warehouse: Warehouse, feeds: Extract, run: Run) -> DataFrame:
 
         new = conform.settle_keys(valid, TICKET_FEED, stored).where(conform.IS_LOADED)
         keyed = with_unique_keys(new, TICKETS.serial, change.last_key(TICKETS), TICKET_FEED.key)
-        inserted = materialize(keyed.drop("outcome"), "new-tickets")
-        merged, *_ = concurrently(
-            warehouse.spark,
-            lambda: change.replace(MERGED_TICKETS, merge_tickets(stored, inserted, valid)),
-            lambda: queue_escalations(change, inserted),
-            lambda: change.append(TICKET_FEED.quarantine, invalid),
-        )
+        with scratch_table(keyed.drop("outcome"), "new-tickets") as inserted:
+            merged, *_ = concurrently(
+                warehouse.spark,
+                lambda: change.replace(MERGED_TICKETS, merge_tickets(stored, inserted, valid)),
+                lambda: queue_escalations(change, inserted),
+                lambda: change.append(TICKET_FEED.quarantine, invalid),
+            )
         change.set_mark(mark, True)
     return merged

@@ -19,7 +19,7 @@ from holdfast.plans.queue import read_queue
 from holdfast.schema import Check, Field, Table, text, uuid
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Warehouse
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import scratch_table
 
 SCORE_WEIGHTS = Table(
     "learned_score_weights", (Field("cutoff", "date"), text("term"), Field("weight", "double"))
@@ -56,7 +56,8 @@ def train_churn_model(warehouse: Warehouse, cutoff: date, run: Run) -> bool:
     Returns False, and keeps the previous model, if that history lacks either outcome.
     """
     with warehouse.change() as change:
-        model = regression.train(materialize(churn_outcomes(change, cutoff, run), "outcomes"))
+        with scratch_table(churn_outcomes(change, cutoff, run), "outcomes") as outcomes:
+            model = regression.train(outcomes)
         if model is None:
             return False
         folder = f"_models/churn-{uuid4().hex}"
@@ -89,6 +90,7 @@ def recommend_offers(warehouse: Warehouse, run: Run) -> DataFrame:
         trials = past_trials(queue, facts.sessions, run.as_of)
         history = Facts(*(prefilter(rows, queue, "customer_id") for rows in facts))
         examples = offers.with_signals_at_action(trials, history, run.model)
-        fitted = offers.train(materialize(examples, "trials"))
+        with scratch_table(examples, "trials") as stored:
+            fitted = offers.train(stored)
         best = offers.best_offers(fitted, score_customers(change, run), run.model)
         return change.replace(RECOMMENDED_OFFERS, best)

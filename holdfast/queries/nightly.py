@@ -87,7 +87,7 @@ def quality_gated_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
     def attempt(name: str, repair: bool) -> DataFrame:
         warehouse = trial_warehouse(spark, data_dir)
-        verdict = gate.run_gated(warehouse, run, repair=repair)
+        result = gate.run_gated(warehouse, run, repair=repair)
         seen = warehouse.snapshot()
         set_aside = (gate.SET_ASIDE_PAYMENTS, gate.SET_ASIDE_ACTIONS)
         return row_counts(
@@ -98,10 +98,10 @@ def quality_gated_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
         ).select(
             F.lit(name).alias("attempt"),
             "set_aside_rows",
-            F.lit(verdict.failure and verdict.failure.check_id)
+            F.lit(result.failure and result.failure.check_id)
             .cast("int")
             .alias("first_failed_check"),
-            F.lit(verdict.published).alias("published"),
+            F.lit(result.published).alias("published"),
             "feature_rows",
             "at_risk_customers",
             "new_actions",

@@ -9,22 +9,22 @@ from holdfast.frames import stack
 from holdfast.operators import constraints, integrity
 from holdfast.operators.calendar import outside_calendar
 from holdfast.operators.quality import quality_report
-from holdfast.operators.signals import summarize
+from holdfast.operators.signals import SCORE_SIGNALS, summarize
 from holdfast.plans.gate import planned_run
 from holdfast.queries.context import DEFAULT_RUN
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import open_tables
 from holdfast.sources.workspace import materialize
-from holdfast.tables import ACTIONS, AUDIT_LOG, CUSTOMERS, FACTS, PAYMENTS, RISK_SUMMARY, TICKETS
+from holdfast.tables import ACTIONS, AUDIT_LOG, CUSTOMERS, FACTS, PAYMENTS, TICKETS
 
 
 def quality_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ten quality checks, over the tables and the outputs that a run would produce."""
     tables = open_tables(spark, data_dir)
-    summary = summarize(tables, run)
-    shared = materialize(summary.select(RISK_SUMMARY.columns), "summary")
-    return quality_report(planned_run(tables, shared, run))
+    needed = ("customer_sk", "customer_id", *SCORE_SIGNALS, "avg_monthly_spend")
+    summary = materialize(summarize(tables, run).select(*needed), "summary")
+    return quality_report(planned_run(tables, summary, run))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import reports
 from holdfast.plans import exports
 from holdfast.plans.queue import read_queue
-from holdfast.plans.views import create_dashboard_view
 from holdfast.queries.context import DEFAULT_RUN, scores
 from holdfast.settings import Run
 from holdfast.sources.csv_report import read_report
 from holdfast.sources.warehouse import open_tables
 from holdfast.sources.workspace import new_folder
+from holdfast.views import create_dashboard_view
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

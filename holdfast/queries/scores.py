@@ -73,7 +73,7 @@ def season_adjusted_inactivity(
 def approx_signal_percentiles(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Approximate percentiles of each signal in each band, to judge weights and thresholds."""
+    """Approximate percentiles of each signal in each band, to tune weights and thresholds."""
     return signal_percentiles(scores(spark, data_dir, run))
 
 

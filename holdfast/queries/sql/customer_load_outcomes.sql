@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN customer_id IS NULL THEN 'missing_value'
                 WHEN NOT customer_id SIMILAR TO {uuid_pattern} OR length(full_name) > 255
@@ -12,7 +12,7 @@ WITH judged AS (
 SELECT * EXCLUDE (fault),
        ifnull(fault, if(row_number() OVER arrival = 1, 'loaded', 'duplicate_key')) AS outcome,
        if(outcome = 'loaded', 'ACTIVE', NULL) AS customer_status
-FROM judged
+FROM checked
 WINDOW arrival AS (
     PARTITION BY customer_id, fault
     ORDER BY created_at, full_name, gender, age, country, city, signup_date, acquisition_channel

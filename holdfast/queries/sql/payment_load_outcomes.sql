@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT * REPLACE (
                CASE WHEN fault IS NOT NULL THEN fault
                     WHEN amount < 0 THEN 'negative_amount'
@@ -14,7 +14,7 @@ SELECT * EXCLUDE (fault),
        ifnull(fault, if(row_number() OVER arrival = 1, 'loaded', 'duplicate_key')) AS outcome,
        if(outcome = 'loaded', date_trunc('month', transaction_date)::DATE, NULL)
            AS transaction_month
-FROM judged
+FROM checked
 WINDOW arrival AS (
     PARTITION BY transaction_id, fault
     ORDER BY created_at, customer_id, transaction_date, amount, payment_status, subscription_type

@@ -6,7 +6,7 @@ sound_actions AS (
     FROM retention_interventions
     WHERE ifnull(intervention_priority IN ('CRITICAL', 'HIGH', 'NORMAL'), true)
 )
-SELECT 'as_is' AS attempt, 0::BIGINT AS set_aside_rows, * FROM {gate_verdict}
+SELECT 'as_is' AS attempt, 0::BIGINT AS set_aside_rows, * FROM {gate_result}
 UNION ALL
 SELECT 'repaired',
        (SELECT count(*) FROM fact_transactions) - (SELECT count(*) FROM sound_payments)
@@ -14,5 +14,5 @@ SELECT 'repaired',
        *
 FROM (
     WITH fact_transactions AS (FROM sound_payments), retention_interventions AS (FROM sound_actions)
-    FROM {gate_verdict}
+    FROM {gate_result}
 )

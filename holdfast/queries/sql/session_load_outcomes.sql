@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN activity_id IS NULL THEN 'missing_value'
                 WHEN NOT activity_id SIMILAR TO {uuid_pattern}
@@ -14,7 +14,7 @@ WITH judged AS (
 )
 SELECT * EXCLUDE (fault),
        ifnull(fault, if(row_number() OVER arrival = 1, 'loaded', 'duplicate_key')) AS outcome
-FROM judged
+FROM checked
 WINDOW arrival AS (
     PARTITION BY activity_id, fault
     ORDER BY created_at, customer_id, activity_date, session_duration_minutes, login_count,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN ticket_id IS NULL OR customer_id IS NULL AND priority_level = 'HIGH'
                     THEN 'missing_value'
@@ -17,7 +17,7 @@ WITH judged AS (
 SELECT * EXCLUDE (fault),
        ifnull(fault, if(row_number() OVER arrival = 1, 'loaded', 'duplicate_key')) AS outcome,
        outcome = 'loaded' AND priority_level IS NOT DISTINCT FROM 'HIGH' AS escalated
-FROM judged
+FROM checked
 WINDOW arrival AS (
     PARTITION BY ticket_id, fault
     ORDER BY created_at, customer_id, ticket_date, issue_category, priority_level,

@@ -11,8 +11,10 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a cached frame be coalesced like any other, so that loads do not write tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps a stream's state on disk, since it has a row for every customer.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column operation takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

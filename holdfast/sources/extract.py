@@ -46,11 +46,15 @@ class Tables(ABC):
 
 @dataclass(frozen=True)
 class Extract(Tables):
-    """The tables in `folder`, always read under their declared schemas."""
+    """The tables in `folder`, always read under their declared schemas.
+
+    `files_per_batch` limits how much of a backlog a stream takes on in one micro-batch.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    files_per_batch: int | None = None
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.{self.format}"
@@ -67,11 +71,12 @@ class Extract(Tables):
         )
         return with_derived_columns(rows, table)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream: those present now, then those that are added."""
-        options = dict(FORMATS[self.format])
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
+        # By default Spark ignores a new file whose time is over a week behind the others.
+        options = {**FORMATS[self.format], "maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
         # A stream's plain path must be a folder, but a pattern may also match a single file.
         pattern = f"{escape_glob(self.folder)}/{{{table.name}.{self.format}}}"
         rows = self.spark.readStream.load(pattern, self.format, table.input_ddl, **options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -73,5 +75,14 @@ class FileSystem:
         self._fs.delete(draft, False)
         return False
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A freshly named folder to write to, which is removed again when the block ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def _matches(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []

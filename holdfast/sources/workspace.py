@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -22,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/holdfast-{application}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,7 +34,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts their lineage and fixes their values in a way that outlives any executor.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialize `rows` for the length of the block, then remove the folder made for them."""
+    home = _application_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, home).temporary_folder(home, purpose) as folder:
+        yield _written(rows, folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/holdfast-{spark.sparkContext.applicationId}"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

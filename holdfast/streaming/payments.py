@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast import labels
 from holdfast.feeds import PAYMENT_FEED
-from holdfast.frames import cached, concurrently, union
+from holdfast.frames import concurrently, union
+from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import MONEY_TOTAL, money_sum
-from holdfast.operators.interventions import waiting
+from holdfast.operators.interventions import without_waiting_action
 from holdfast.operators.lines import inspect_lines, refused_lines, typed_rows
 from holdfast.plans.queue import read_queue
 from holdfast.plans.staging import REFUSED_LINES
 from holdfast.schema import Field, Table, uuid
-from holdfast.sources.warehouse import Change
+from holdfast.sources.warehouse import Change, Snapshot
+from holdfast.sources.workspace import scratch_table
 from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.sink import Sink
 from holdfast.tables import CUSTOMERS
@@ -37,7 +38,7 @@ def start_payment_staging(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Turn payment CSV lines into staging rows and quarantine the bad ones. Repeated ids stay."""
 
     def stage(change: Change, batch: DataFrame, _: int) -> None:
-        with cached(inspect_lines(batch, [PAYMENT_FEED])) as inspected:
+        with scratch_table(inspect_lines(batch, [PAYMENT_FEED]), "lines") as inspected:
             concurrently(
                 change.spark,
                 lambda: change.append(PAYMENT_FEED.staging, typed_rows(inspected, PAYMENT_FEED)),
@@ -54,19 +55,20 @@ def start_retry_alerts(payments: DataFrame, sink: Sink) -> StreamingQuery:
     def alert(change: Change, failures: DataFrame, batch_id: int) -> None:
         earlier = FAILURE_TALLIES.read(change, only=failures)
         tallies = FAILURE_TALLIES.update(change, _add_failures(earlier, failures), batch_id)
-        blocked = waiting(read_queue(change)).select("customer_id").distinct()
-        alerts = (
-            tallies.where("second_failure_date IS NOT NULL")
-            .join(change.read(CUSTOMERS), "customer_id", "left_semi")
-            .join(blocked, "customer_id", "left_anti")
-        )
-        RETRY_ALERTS.update(change, alerts, batch_id)
+        repeated = tallies.where("second_failure_date IS NOT NULL")
+        known = repeated.join(change.read(CUSTOMERS), "customer_id", "left_semi")
+        RETRY_ALERTS.update(change, without_waiting_action(known, read_queue(change)), batch_id)
 
-    failed = payments.where(f"payment_status = '{labels.FAILED}'")
+    failed = payments.where(IS_FAILED)
     needed = failed.select("customer_id", "transaction_date", "amount")
     return sink.start("retry_alerts", needed, alert)
 
 
+def open_retry_alerts(snapshot: Snapshot) -> DataFrame:
+    """The stored alerts, without those that an action has been queued for since."""
+    return without_waiting_action(RETRY_ALERTS.read(snapshot), read_queue(snapshot))
+
+
 def _add_failures(tallies: DataFrame, failures: DataFrame) -> DataFrame:
     """The tallies after these failures, which may be dated before the ones already counted.
 

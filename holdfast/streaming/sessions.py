@@ -55,11 +55,7 @@ def start_dormancy_alerts(sessions: DataFrame, sink: Sink, idle_days: int = 30)
     def redraw(change: Change, batch: DataFrame, batch_id: int) -> None:
         earlier = change.read(ACTIVE_DAYS)
         new = change.append(ACTIVE_DAYS, active_days(batch))
-        days = (
-            union([new, earlier.join(new, "customer_id", "left_semi")])
-            .groupBy("customer_id", "activity_date")
-            .agg(F.expr("sum(sessions) AS sessions"))
-        )
+        days = union([new, earlier.join(new, "customer_id", "left_semi")])
         DORMANCY_ALERTS.update(change, activity_runs(days, idle_days), batch_id)
 
     needed = sessions.select("customer_id", "activity_date")

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.feeds import TICKET_FEED
 from holdfast.frames import concurrently
-from holdfast.operators.interventions import IS_URGENT, unaddressed_tickets
+from holdfast.functions.conditions import IS_URGENT
+from holdfast.operators.interventions import unaddressed_tickets
 from holdfast.plans.loading import load_rows
 from holdfast.plans.queue import queue_escalations
 from holdfast.schema import Table

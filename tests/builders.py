@@ -40,11 +40,13 @@ def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_to_arrow(table, rows), table.input_ddl)
 
 
-def write_table(folder: Path, table: Table, rows: list[dict]) -> None:
-    """Add the rows to the table in `folder`, as one more file."""
+def write_table(folder: Path, table: Table, rows: list[dict]) -> Path:
+    """Add the rows to the table in `folder` as one more file, and return that file."""
     home = Path(folder) / f"{table.name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_to_arrow(table, rows), home / f"{len(list(home.iterdir())):04d}.parquet")
+    path = home / f"{len(list(home.iterdir())):04d}.parquet"
+    pq.write_table(_to_arrow(table, rows), path)
+    return path
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

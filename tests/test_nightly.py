@@ -13,7 +13,6 @@ from holdfast.plans import incremental, nightly
 from holdfast.plans.backfill import SCORE_HISTORY, backfill_scores
 from holdfast.plans.monitoring import stage_times
 from holdfast.plans.queue import queue_escalations, queue_offers, read_queue
-from holdfast.plans.views import create_views
 from holdfast.queries.catalog import QUERIES
 from holdfast.sources.checked_write import ConstraintViolation
 from holdfast.tables import (
@@ -26,6 +25,7 @@ from holdfast.tables import (
     STAGE_LOG,
     TICKETS,
 )
+from holdfast.views import create_views
 from tests.builders import RUN, days_ago, frame, rows_of, values_of, write_table
 from tests.comparison import assert_matches_statement
 from tests.odd_tables import write_all
@@ -135,7 +135,7 @@ def test_both_writers_can_extend_the_queue_at_the_same_time(spark, warehouse):
 
 def test_sql_users_see_the_tables_and_the_dashboard(spark, odd_warehouse):
     nightly.run_nightly(odd_warehouse, RUN)
-    create_views(odd_warehouse.snapshot())
+    create_views(odd_warehouse.snapshot(), RUN)
     totals = spark.sql(
         """SELECT (SELECT sum(customer_count) FROM executive_churn_dashboard),
                   (SELECT count(*) FROM revenue_at_risk JOIN dim_customers USING (customer_id))"""

@@ -2,7 +2,9 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,7 @@ from holdfast import Extract
 from holdfast.plans import exports
 from holdfast.sources.csv_report import read_report
 from holdfast.sources.extract import FORMATS
-from holdfast.sources.workspace import materialize, shared_folder
+from holdfast.sources.workspace import materialize, scratch_table, shared_folder
 from holdfast.tables import ACTIONS, FEATURES, RAW_PAYMENTS
 from tests.builders import days_ago, frame, rows_of, uid, write_table
 
@@ -86,6 +88,15 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_table_removes_its_own_folder_and_no_other(spark):
+    neighbour = materialize(spark.range(3), "test")
+    with pytest.raises(InterruptedError), scratch_table(spark.range(5), "test") as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert folder.exists() and rows.count() == 5
+        raise InterruptedError
+    assert not folder.exists() and neighbour.count() == 3
+
+
 def session_on(master, setting):
     """Just enough of a session to ask it for its shared folder."""
     chosen = []

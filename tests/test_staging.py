@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.feeds import FEEDS, SESSION_FEED
 from holdfast.frames import from_records
-from holdfast.functions.values import csv_fields, parse
+from holdfast.functions.values import csv_fields, misfits
 from holdfast.plans.loading import load_staged
 from holdfast.plans.staging import LINE_LEDGER, REFUSED_LINES, stage_files, stage_lines
 from holdfast.schema import Field, text, uuid
@@ -72,7 +72,10 @@ def test_very_long_lines_do_not_exhaust_the_stack(spark):
     ids=lambda value: value.name if isinstance(value, Field) else "",
 )
 def test_only_the_plain_spelling_of_a_type_is_accepted(spark, field, accepted, refused):
-    parsed = evaluate(spark, lambda value: parse(value, field), [*accepted, *refused])
+    def parse(value):
+        return F.when(~misfits("value", field), value.cast(field.type))
+
+    parsed = evaluate(spark, parse, [*accepted, *refused])
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 
@@ -84,12 +87,12 @@ def test_lines_staged_over_several_runs_end_as_in_one(spark, warehouse, odd_dir,
 
     ledger = warehouse.read(LINE_LEDGER)
     assert_matches_statement("staging_ingest", ledger.drop("file_name"), odd_dir)
-    judged = delivered.join(ledger.drop("feed", "file_name"), "line_id")
+    decided = delivered.join(ledger.drop("feed", "file_name"), "line_id")
     for feed in FEEDS:
-        staged = judged.where(f"feed = '{feed.name}' AND outcome = 'staged'")
+        staged = decided.where(f"feed = '{feed.name}' AND outcome = 'staged'")
         typed = rows_of(warehouse.read(feed.staging), "line_id", feed.key, feed.date, "created_at")
         assert typed == rows_of(staged, "line_id", "record_id", "record_date", "received_at")
-    refused = judged.where("outcome NOT IN ('staged', 'skipped')")
+    refused = decided.where("outcome NOT IN ('staged', 'skipped')")
     assert rows_of(warehouse.read(REFUSED_LINES)) == rows_of(refused, *REFUSED_LINES.columns)
 
 

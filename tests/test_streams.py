@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the arrival order, batching and failures."""
 
+import os
 import random
+from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
 
@@ -192,6 +194,23 @@ def test_a_running_stream_picks_up_new_files(inbox, warehouse):
         query.stop()
 
 
+def test_a_backlog_is_taken_in_batches_and_an_old_file_is_not_ignored(inbox, warehouse):
+    def deliver(key):
+        ticket = {"support_sk": key, "customer_id": "a", "priority_level": "HIGH"}
+        return write_table(inbox.folder, TICKETS, [ticket])
+
+    def catch_up():
+        paced = replace(inbox, files_per_batch=1)
+        STREAMS["escalations"](paced, Sink(warehouse), RUN).awaitTermination()
+        return warehouse.snapshot().mark("stream/escalations")["batch"] + 1
+
+    deliver(1)
+    deliver(2)
+    assert catch_up() == 2
+    os.utime(deliver(3), (10**9, 10**9))
+    assert catch_up() == warehouse.read(ESCALATIONS).count() == 3
+
+
 def test_a_stream_refuses_to_continue_from_another_checkpoint(inbox, warehouse):
     with warehouse.change() as change:
         change.set_mark("stream/escalations", {"query": "an earlier one", "batch": 7})
