@@ -18,6 +18,7 @@ from holdfast.feeds import FEEDS
 from holdfast.learning.outcomes import last_cutoff
 from holdfast.operators.quality import QualityFailure
 from holdfast.operators.reports import executive_dashboard
+from holdfast.operators.signals import SIGNALS, Facts
 from holdfast.plans import (
     backfill,
     dimension,
@@ -25,6 +26,7 @@ from holdfast.plans import (
     experiments,
     exports,
     gate,
+    incremental,
     loading,
     monitoring,
     nightly,
@@ -61,6 +63,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on the lowest failing check"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--files-per-batch": {"type": int},
+    "number": {"type": int},
     "feed": {"choices": _FEEDS},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of %(choices)s"},
@@ -187,6 +190,14 @@ def _nightly_gated(call: Invocation) -> DataFrame:
     return executive_dashboard(call.warehouse.read(tables.FEATURES))
 
 
+@_command("merge-totals", needs=["number", "--warehouse", "--input"])
+def _merge_totals(call: Invocation) -> DataFrame:
+    """Add a numbered load of new facts to the stored totals; shows the signals they now give."""
+    incremental.merge_load(call.warehouse, call.args.number, Facts.read(call.input))
+    summary = incremental.summary_from_totals(call.warehouse.snapshot(), call.run)
+    return summary.select("customer_id", *SIGNALS)
+
+
 @_command("check", takes=["--strict"])
 def _check(call: Invocation) -> DataFrame:
     """Run the quality checks on the published tables."""
@@ -223,6 +234,12 @@ def _experiment(call: Invocation) -> DataFrame:
     return experiments.start_experiment(call.warehouse, call.args.name, features, call.run)
 
 
+@_command("experiment-results", needs=["name", "--warehouse"])
+def _experiment_results(call: Invocation) -> DataFrame:
+    """Compare how often the two arms of an experiment came back."""
+    return experiments.experiment_results(call.warehouse.snapshot(), call.args.name)
+
+
 @_command("stream", needs=["stream", "--warehouse", "--input"], takes=_PACING)
 def _stream(call: Invocation) -> None:
     """Run a stream, until it has caught up unless an interval is given."""

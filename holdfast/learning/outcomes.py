@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.scoring import STORED_SCORE
 from holdfast.operators.calendar import within
-from holdfast.operators.scoring import with_score
-from holdfast.operators.signals import SIGNALS, Facts, risk_summary
+from holdfast.operators.scoring import backdated_scores
+from holdfast.operators.signals import SIGNALS
 from holdfast.settings import Period, Run
 from holdfast.sources.extract import Tables
-from holdfast.tables import CUSTOMERS
+from holdfast.tables import SESSIONS
 
 # A customer has churned when this many days pass without a session.
 CHURN_DAYS = 90
@@ -29,14 +29,10 @@ def churn_outcomes(tables: Tables, cutoff: date, run: Run) -> DataFrame:
 
     Only `churned` looks at facts dated after the cutoff.
     """
-    facts = Facts.read(tables)
-    summary = risk_summary(
-        tables.read(CUSTOMERS), facts.dated_through(cutoff), replace(run, as_of=cutoff)
-    )
     afterwards = Period.ending(cutoff + timedelta(days=CHURN_DAYS), CHURN_DAYS)
-    later_sessions = facts.sessions.where(within("activity_date", afterwards))
+    later_sessions = tables.read(SESSIONS).where(within("activity_date", afterwards))
     return (
-        with_score(summary, run.model)
+        backdated_scores(tables, replace(run, as_of=cutoff))
         .where(within("last_activity_date", Period.ending(cutoff, CHURN_DAYS)))
         .join(later_sessions.groupBy("customer_id").count(), "customer_id", "left")
         .selectExpr(

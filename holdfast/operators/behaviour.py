@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
+from holdfast.frames import union
 from holdfast.functions.conditions import IS_FAILED, IS_URGENT
 from holdfast.functions.money import money_sum
 from holdfast.operators.skew import SkewSplit
@@ -71,28 +72,34 @@ def dormancy_spells(sessions: DataFrame, as_of: date, idle_days: int = 30) -> Da
     )
 
 
-def activity_runs(days: DataFrame, idle_days: int = 30) -> DataFrame:
-    """Each run of `active_days` that is followed by `idle_days` without a session.
+def extend_runs(runs: DataFrame, sessions: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Merge sessions of any date into runs of activity, which `idle_days` without a session end.
 
-    A day may be spread over several rows. A customer's latest run is always included, though
-    its `alert_date`, on which that much idle time is complete, may still lie ahead.
+    A run's first day, last day and size are all that later sessions need: they can lengthen it,
+    join it to a neighbour or start another, but never split it. Its `alert_date`, on which that
+    much idle time is complete, may still lie ahead.
     """
-    by_day = "OVER (PARTITION BY customer_id ORDER BY activity_date)"
+    days = active_days(sessions).selectExpr(
+        "customer_id",
+        "activity_date AS first_active_date",
+        "activity_date AS last_active_date",
+        "sessions AS sessions_in_run",
+    )
+    in_order = "PARTITION BY customer_id ORDER BY first_active_date"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    gap = f"datediff(first_active_date, max(last_active_date) OVER ({earlier}))"
     return (
-        days.selectExpr(
-            "customer_id",
-            "activity_date",
-            f"date_add(activity_date, {idle_days}) AS alert_date",
-            f"lead(activity_date) {by_day} AS returned_on",
-            f"sum(sessions) {by_day} AS so_far",
-        )
-        .where("returned_on IS NULL OR returned_on > alert_date")
-        .selectExpr(
-            "customer_id",
-            "alert_date",
-            "activity_date AS last_active_date",
-            f"so_far - lag(so_far, 1, 0) {by_day} AS sessions_in_run",
+        union([runs, days])
+        .withColumn("gap", F.expr(gap))
+        .withColumn("run", F.expr(f"count_if(gap > {idle_days}) OVER ({in_order})"))
+        .groupBy("customer_id", "run")
+        .agg(
+            F.expr(f"date_add(max(last_active_date), {idle_days}) AS alert_date"),
+            F.expr("min(first_active_date) AS first_active_date"),
+            F.expr("max(last_active_date) AS last_active_date"),
+            F.expr("sum(sessions_in_run) AS sessions_in_run"),
         )
+        .drop("run")
     )
 
 

@@ -105,20 +105,22 @@ def past_trials(
             f"first.intervention_status = '{labels.CLOSED}' AS treated",
         )
     )
-    daily = _daily_sessions(sessions, decided)
-    returns = days_around(trials, daily, 1, days).groupBy(ACTION_DAY).count()
-    return trials.join(returns, ACTION_DAY, "left").selectExpr(
-        *trials.columns, "count IS NOT NULL AS returned"
-    )
+    return _with_returned(trials, _daily_sessions(sessions, decided), days)
+
+
+def arm_trials(arms: DataFrame, sessions: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Assigned customers as trials: whether each was `treated`, and `returned` within `days`."""
+    trials = arms.selectExpr("*", "assigned_on AS action_date", "arm = 'offer' AS treated")
+    return _with_returned(trials, _daily_sessions(sessions, arms), days)
 
 
-def offer_lift(trials: DataFrame) -> DataFrame:
-    """Per action type, how much more often treated customers returned, with a pooled z-test."""
+def offer_lift(trials: DataFrame, by: str = "intervention_type") -> DataFrame:
+    """Per value of `by`, how much more often treated customers returned, with a pooled z-test."""
     lift = "try_divide(treated_returned, treated) - try_divide(control_returned, control)"
     pooled = "((treated_returned + control_returned) / (treated + control))"
     variance = f"{pooled} * (1 - {pooled}) * (try_divide(1, treated) + try_divide(1, control))"
     return (
-        trials.groupBy("intervention_type")
+        trials.groupBy(by)
         .agg(
             F.expr("count_if(treated) AS treated"),
             F.expr("count_if(treated AND returned) AS treated_returned"),
@@ -156,6 +158,12 @@ def assign_arms(features: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def _with_returned(trials: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    returns = days_around(trials, daily, 1, days).groupBy(ACTION_DAY).count()
+    matched = trials.join(returns, ACTION_DAY, "left")
+    return matched.selectExpr(*trials.columns, "count IS NOT NULL AS returned")
+
+
 def _daily_sessions(sessions: DataFrame, actions: DataFrame) -> DataFrame:
     days = active_days(prefilter(sessions, actions, "customer_id"))
     return days.withColumnRenamed("activity_date", "day")

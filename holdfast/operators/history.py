@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast import labels
 from holdfast.frames import from_records, union
-from holdfast.functions.money import MONEY_TOTAL
+from holdfast.functions.conditions import IS_AT_RISK
+from holdfast.functions.money import MONEY_TOTAL, money_sum
 from holdfast.functions.scoring import STORED_SCORE
 from holdfast.operators.calendar import month_ends
 from holdfast.operators.scoring import with_score
@@ -22,12 +23,13 @@ _BY_MONTH = "OVER (PARTITION BY customer_id ORDER BY snapshot_date)"
 
 
 def score_history(
-    customers: DataFrame, facts: Facts, period: Period, model: ScoreModel
+    customers: DataFrame, facts: Facts, period: Period, model: ScoreModel, *, as_known: bool = False
 ) -> DataFrame:
     """Each customer's signals, score and band at every month end of the period, from signup on.
 
-    A snapshot counts only the facts dated up to it. Totals are carried through the months in
-    which something happened, and each is then repeated over the quiet months that follow it.
+    A snapshot counts only the facts dated up to it and, with `as_known`, only those that had also
+    arrived by then. Totals are carried through the months in which something happened, and each
+    is then repeated over the quiet months that follow it.
     """
     snapshots = month_ends(period)
     if not snapshots:
@@ -38,12 +40,14 @@ def score_history(
         return f"greatest(last_day({day}), {first}) AS snapshot_date"
 
     events = union(facts.for_score().dated_through(snapshots[-1]).contributions())
-    monthly = add_up(events.selectExpr("*", first_snapshot_after("event_date")), "snapshot_date")
+    counts_from = "greatest(event_date, CAST(created_at AS date))" if as_known else "event_date"
+    monthly = add_up(events.selectExpr("*", first_snapshot_after(counts_from)), "snapshot_date")
     signups = customers.selectExpr(
         "customer_id", first_snapshot_after("signup_date"), "true AS signed_up"
-    ).where(f"snapshot_date <= {last}")
+    )
+    eventful_months = union([monthly, signups]).where(f"snapshot_date <= {last}")
 
-    spans = running_totals(union([monthly, signups]), "snapshot_date").withColumns(
+    spans = running_totals(eventful_months, "snapshot_date").withColumns(
         {
             "signed_up": F.expr(f"max(signed_up) {_BY_MONTH}"),
             "next_snapshot": F.expr(f"lead(snapshot_date) {_BY_MONTH}"),
@@ -89,6 +93,43 @@ def band_migration(history: DataFrame) -> DataFrame:
     )
 
 
+def band_revisions(known: DataFrame, hindsight: DataFrame) -> DataFrame:
+    """Per month end, the customers by the band they had then and the band that late facts gave."""
+    then = known.selectExpr(
+        "customer_id", "snapshot_date", "risk_level AS known_level", "churn_risk_score AS known"
+    )
+    return (
+        then.join(hindsight, ["customer_id", "snapshot_date"])
+        .groupBy("snapshot_date", "known_level", F.expr("risk_level AS revised_level"))
+        .agg(
+            F.expr("count(*) AS customers"),
+            money_sum("churn_risk_score - known").alias("score_change"),
+        )
+    )
+
+
+def warning_times(history: DataFrame, leavers: DataFrame) -> DataFrame:
+    """How long the score had been warning of the customers who left, and what they used to spend.
+
+    `months_of_warning` is the number of consecutive month ends at which a customer was at risk,
+    counted back from their `last_activity_date`. Zero means that they left unannounced.
+    """
+    last_calm = f"max(IF({IS_AT_RISK}, NULL, snapshot_date)) OVER (PARTITION BY customer_id)"
+    warnings = (
+        history.join(leavers.select("customer_id", "last_activity_date"), "customer_id")
+        .where("snapshot_date <= last_activity_date")
+        .withColumn("last_calm", F.expr(last_calm))
+        .where("last_calm IS NULL OR snapshot_date > last_calm")
+        .groupBy("customer_id")
+        .count()
+    )
+    return (
+        leavers.join(warnings, "customer_id", "left")
+        .groupBy(F.expr("int(coalesce(count, 0)) AS months_of_warning"))
+        .agg(F.expr("count(*) AS customers"), money_sum("avg_monthly_spend").alias("lost_spend"))
+    )
+
+
 def band_forecast(migration: DataFrame, start: date, months: int = 12) -> DataFrame:
     """The size of each band in the months after the snapshot `start`, if past moves continue.
 

@@ -12,9 +12,10 @@ from holdfast.functions.conditions import IS_AT_RISK
 from holdfast.functions.money import money_sum
 from holdfast.functions.values import first_label
 from holdfast.operators.calendar import day_calendar, within
-from holdfast.operators.signals import Facts, session_rollup, summarize
+from holdfast.operators.signals import Facts, risk_summary, score_signals, session_rollup, summarize
 from holdfast.settings import Run, ScoreModel
 from holdfast.sources.extract import Tables
+from holdfast.tables import CUSTOMERS
 
 _POINTS = "decimal(18,2)"
 
@@ -37,11 +38,22 @@ def with_revenue_at_risk(features: DataFrame) -> DataFrame:
     )
 
 
+def score_totals(totals: DataFrame, run: Run) -> DataFrame:
+    """Add the score's signals on the run date, the score and the band to rows of totals."""
+    return with_score(totals.withColumns(score_signals(run.as_of, run.model)), run.model)
+
+
 def score_customers(tables: Tables, run: Run) -> DataFrame:
     """Every customer with their attributes, signals, score and band, straight from the facts."""
     return with_score(summarize(tables, run), run.model)
 
 
+def backdated_scores(tables: Tables, run: Run) -> DataFrame:
+    """Like `score_customers` for a run in the past: only the facts dated up to it count."""
+    facts = Facts.read(tables).dated_through(run.as_of)
+    return with_score(risk_summary(tables.read(CUSTOMERS), facts, run), run.model)
+
+
 def at_risk(features: DataFrame) -> DataFrame:
     """The customers above the lowest band. Rows without a band drop out."""
     return features.where(IS_AT_RISK)

@@ -63,7 +63,7 @@ class Facts(NamedTuple):
         )
 
     def contributions(self) -> list[DataFrame]:
-        """What each row adds to its customer's totals, and the `event_date` on which it does."""
+        """What each row adds to its customer's totals, with its `event_date` and arrival time."""
         return [
             _session_contributions(self.sessions),
             _payment_contributions(self.payments),
@@ -159,6 +159,7 @@ def _session_contributions(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr(
         "customer_id",
         "activity_date AS event_date",
+        "created_at",
         "activity_date AS last_activity_date",
         "CAST(session_duration_minutes AS bigint) AS session_minutes",
         "IF(session_duration_minutes IS NULL, 0L, 1L) AS timed_sessions",
@@ -169,6 +170,7 @@ def _payment_contributions(payments: DataFrame) -> DataFrame:
     return payments.selectExpr(
         "customer_id",
         "transaction_date AS event_date",
+        "created_at",
         f"IF({IS_FAILED}, 1L, 0L) AS failed_payments",
         "amount AS payment_amount",
         "IF(amount IS NULL, 0L, 1L) AS priced_payments",
@@ -177,7 +179,7 @@ def _payment_contributions(payments: DataFrame) -> DataFrame:
 
 def _ticket_contributions(tickets: DataFrame) -> DataFrame:
     return tickets.selectExpr(
-        "customer_id", "ticket_date AS event_date", "1L AS support_ticket_count"
+        "customer_id", "ticket_date AS event_date", "created_at", "1L AS support_ticket_count"
     )
 
 

@@ -7,10 +7,12 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.experiments import assign_arms
+from holdfast.operators.experiments import arm_trials, assign_arms, offer_lift
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.settings import Run
+from holdfast.sources.extract import Tables
 from holdfast.sources.warehouse import Warehouse
+from holdfast.tables import SESSIONS
 
 TEST_ARMS = Table(
     "test_arms",
@@ -39,3 +41,9 @@ def start_experiment(warehouse: Warehouse, name: str, features: DataFrame, run:
             change.append(TEST_ARMS, arms.withColumns(stamps))
             change.set_mark(mark, True)
         return change.read(TEST_ARMS).where(F.col("experiment") == name)
+
+
+def experiment_results(tables: Tables, name: str) -> DataFrame:
+    """Per band, how much more often the offer arm came back in the 30 days after the draw."""
+    arms = tables.read(TEST_ARMS).where(F.col("experiment") == name)
+    return offer_lift(arm_trials(arms, tables.read(SESSIONS)), by="risk_level")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.frames import union
 from holdfast.operators import audit, changes
+from holdfast.operators.relinking import relinked_scores
+from holdfast.operators.signals import Facts
 from holdfast.plans.dimension import apply_changes
-from holdfast.queries.context import trial_warehouse
+from holdfast.queries.context import DEFAULT_RUN, trial_warehouse
+from holdfast.settings import Run
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import open_tables
 from holdfast.tables import AUDIT_LOG, CUSTOMER_CHANGES, CUSTOMERS
@@ -32,6 +35,15 @@ def follow_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.follow_ids(tables.read(CUSTOMERS), tables.read(CUSTOMER_CHANGES))
 
 
+def rescore_after_id_changes(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Each customer's score once the changes apply, with and without their former ids' facts."""
+    tables = Extract(spark, data_dir)
+    feed = tables.read(CUSTOMER_CHANGES)
+    return relinked_scores(tables.read(CUSTOMERS), feed, Facts.read(tables), run)
+
+
 def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit entry that each waiting change will get, without logging it."""
     return audit.change_entries(Extract(spark, data_dir).read(CUSTOMER_CHANGES))

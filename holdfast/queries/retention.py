@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import experiments, interventions
-from holdfast.plans.experiments import start_experiment
+from holdfast.operators.scoring import backdated_scores
+from holdfast.plans.experiments import experiment_results, start_experiment
 from holdfast.plans.queue import read_queue
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
@@ -54,3 +58,16 @@ def assign_test_arms(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     name = f"retention offers {run.as_of}"
     arms = start_experiment(trial_warehouse(spark), name, scores(spark, data_dir, run), run)
     return arms.select("customer_id", "risk_level", "country", "arm")
+
+
+def placebo_experiment(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """An A/A test: draw arms as of 30 days ago, when no offer was made, and compare them.
+
+    Whatever lift it finds is noise, which shows how large a real one must be to stand out.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    then = replace(run, as_of=run.as_of - timedelta(days=experiments.FOLLOW_UP_DAYS))
+    signed_up = f"signup_date IS NULL OR signup_date <= DATE '{then.as_of}'"
+    features = backdated_scores(warehouse.snapshot(), then).where(signed_up)
+    start_experiment(warehouse, "placebo", features, then)
+    return experiment_results(warehouse.snapshot(), "placebo")

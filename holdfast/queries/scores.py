@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.learning.outcomes import last_cutoff
 from holdfast.operators import history, scoring, signals
 from holdfast.operators.calendar import month_ends
 from holdfast.operators.estimates import signal_percentiles
@@ -14,6 +15,7 @@ from holdfast.operators.signals import Facts
 from holdfast.plans.backfill import backfill_scores
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
+from holdfast.sources.extract import Tables
 from holdfast.sources.warehouse import open_tables
 from holdfast.tables import CUSTOMERS, PAYMENTS, RISK_SUMMARY, SESSIONS, TICKETS
 
@@ -84,12 +86,30 @@ def score_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def risk_band_migration(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The customers moving between bands from each month end to the next."""
-    tables = open_tables(spark, data_dir)
-    past = history.score_history(tables.read(CUSTOMERS), Facts.read(tables), run.history, run.model)
-    return history.band_migration(past)
+    return history.band_migration(_past_scores(open_tables(spark, data_dir), run))
 
 
 def risk_band_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How today's customers will spread over the bands in the next twelve months."""
     migration = risk_band_migration(spark, data_dir, run)
     return history.band_forecast(migration, month_ends(run.history)[-1])
+
+
+def late_fact_revisions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How many customers each month end had in the wrong band because facts arrived late."""
+    tables = open_tables(spark, data_dir)
+    known = _past_scores(tables, run, as_known=True)
+    return history.band_revisions(known, _past_scores(tables, run))
+
+
+def churn_warning_time(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """For the customers who left, how many months the score had flagged them beforehand."""
+    tables = open_tables(spark, data_dir)
+    gone = f"last_activity_date <= DATE '{last_cutoff(run.as_of)}'"
+    leavers = signals.summarize(tables, run).where(gone)
+    return history.warning_times(_past_scores(tables, run), leavers)
+
+
+def _past_scores(tables: Tables, run: Run, as_known: bool = False) -> DataFrame:
+    customers, facts = tables.read(CUSTOMERS), Facts.read(tables)
+    return history.score_history(customers, facts, run.history, run.model, as_known=as_known)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.frames import union
 from holdfast.functions.scoring import WIDE_SCORE
-from holdfast.operators.scoring import with_score
-from holdfast.operators.signals import SCORE_SIGNALS, Facts, add_up, score_signals
+from holdfast.operators.scoring import score_totals
+from holdfast.operators.signals import SCORE_SIGNALS, Facts, add_up
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Snapshot
@@ -38,7 +38,7 @@ LIVE_SCORES = LiveTable(
 def start_scoring(facts: Facts, sink: Sink, run: Run) -> StreamingQuery:
     """Keep three running totals per customer id in Spark's state, and store each changed score."""
     totals = add_up(union(facts.contributions()).select(*_STATE))
-    return sink.start("scores", _scored(totals, run), LIVE_SCORES.update, mode="update")
+    return sink.start("scores", score_totals(totals, run), LIVE_SCORES.update, mode="update")
 
 
 def current_scores(snapshot: Snapshot, run: Run) -> DataFrame:
@@ -49,8 +49,4 @@ def current_scores(snapshot: Snapshot, run: Run) -> DataFrame:
     """
     totals = snapshot.read(CUSTOMERS).join(LIVE_SCORES.read(snapshot), "customer_id", "left")
     columns = ("customer_id", *SCORE_SIGNALS, "churn_risk_score", "risk_level")
-    return _scored(totals, run).select(*columns)
-
-
-def _scored(totals: DataFrame, run: Run) -> DataFrame:
-    return with_score(totals.withColumns(score_signals(run.as_of, run.model)), run.model)
+    return score_totals(totals, run).select(*columns)

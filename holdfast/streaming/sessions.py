@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.frames import union
-from holdfast.operators.behaviour import active_days, activity_runs
+from holdfast.operators.behaviour import extend_runs
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.sources.warehouse import Change, Snapshot
 from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.sink import Sink
 
-ACTIVE_DAYS = Table(
-    "active_days",
-    (uuid("customer_id"), Field("activity_date", "date"), Field("sessions", "bigint")),
-)
 DORMANCY_ALERTS = LiveTable(
     Table(
         "dormancy_alerts",
         (
             uuid("customer_id"),
             Field("alert_date", "date"),
+            Field("first_active_date", "date"),
             Field("last_active_date", "date"),
             Field("sessions_in_run", "bigint"),
         ),
@@ -53,18 +50,17 @@ def start_dormancy_alerts(sessions: DataFrame, sink: Sink, idle_days: int = 30)
     """
 
     def redraw(change: Change, batch: DataFrame, batch_id: int) -> None:
-        earlier = change.read(ACTIVE_DAYS)
-        new = change.append(ACTIVE_DAYS, active_days(batch))
-        days = union([new, earlier.join(new, "customer_id", "left_semi")])
-        DORMANCY_ALERTS.update(change, activity_runs(days, idle_days), batch_id)
+        runs = DORMANCY_ALERTS.read(change, only=batch)
+        DORMANCY_ALERTS.update(change, extend_runs(runs, batch, idle_days), batch_id)
 
     needed = sessions.select("customer_id", "activity_date")
-    return sink.start("dormancy_alerts", needed, redraw, [ACTIVE_DAYS])
+    return sink.start("dormancy_alerts", needed, redraw)
 
 
 def standing_alerts(snapshot: Snapshot, as_of: date) -> DataFrame:
     """The dormancy alerts that have fallen due by `as_of`."""
-    return DORMANCY_ALERTS.read(snapshot).where(f"alert_date <= DATE '{as_of}'")
+    alerts = DORMANCY_ALERTS.read(snapshot).drop("first_active_date")
+    return alerts.where(f"alert_date <= DATE '{as_of}'")
 
 
 def start_daily_engagement(sessions: DataFrame, sink: Sink) -> StreamingQuery:

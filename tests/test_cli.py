@@ -31,6 +31,7 @@ def test_from_sample_data_to_reports(holdfast, spark, tmp_path):
     assert "|50 " in holdfast("sql", "SELECT sum(customer_count) FROM executive_churn_dashboard")
     assert "retention_offers" in holdfast("timings")
     assert "control" in holdfast("experiment", "summer offers")
+    assert "z_score" in holdfast("experiment-results", "summer offers")
     assert "|50 " in holdfast("query", "headline_kpis", tmp_path / "warehouse")
 
     holdfast("export", tmp_path / "reports")
@@ -56,6 +57,7 @@ def test_from_deliveries_to_learned_models(holdfast, tmp_path, odd_dir):
     assert "new_amount" in holdfast("restate-payments", *arrivals)
     holdfast("apply-changes", *arrivals)
     holdfast("stream", "engagement", *arrivals)
+    assert "inactivity_days" in holdfast("merge-totals", 1, *arrivals)
     holdfast("backfill")
     assert "intercept" in holdfast("learn")
     assert "check 5 failed" in holdfast("nightly-gated", status=1)

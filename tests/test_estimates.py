@@ -3,18 +3,20 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from holdfast import Extract
 from holdfast.operators.estimates import active_customers
 from holdfast.operators.experiments import assign_arms
+from holdfast.operators.scoring import backdated_scores
 from holdfast.operators.signals import SIGNALS
-from holdfast.plans.experiments import start_experiment
+from holdfast.plans.experiments import experiment_results, start_experiment
 from holdfast.queries import sql
 from holdfast.queries.catalog import QUERIES
 from holdfast.tables import FACTS, SESSIONS
-from tests.builders import RUN, rows_of
+from tests.builders import RUN, days_ago, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -135,3 +137,28 @@ def test_an_experiment_keeps_its_arms_and_another_draws_anew(spark, warehouse):
         return rows_of(drawn, "customer_id", "arm")
 
     assert arms("spring", 50) == arms("spring", 80) != arms("autumn", 50)
+
+
+def test_experiment_results_count_the_returns_in_each_arm(odd_warehouse, odd_rows):
+    then = replace(RUN, as_of=days_ago(31))
+    features = backdated_scores(odd_warehouse.snapshot(), then)
+    arms = start_experiment(odd_warehouse, "spring", features, then).collect()
+    start_experiment(odd_warehouse, "another", features, RUN)
+    came_back = {
+        session["customer_id"]
+        for session in odd_rows[SESSIONS]
+        if session["activity_date"] and days_ago(30) <= session["activity_date"] <= days_ago(1)
+    }
+    results = experiment_results(odd_warehouse.snapshot(), "spring").collect()
+    assert {row.risk_level for row in results} == {row.risk_level for row in arms}
+    for band, *counts, _, _ in results:
+        offer, control = (
+            {row.customer_id for row in arms if (row.risk_level, row.arm) == (band, arm)}
+            for arm in ("offer", "control")
+        )
+        assert counts == [*map(len, (offer, offer & came_back, control, control & came_back))]
+
+
+def test_a_placebo_shows_no_significant_lift(spark, large_data_dir):
+    results = QUERIES["placebo_experiment"](spark, large_data_dir).collect()
+    assert len(results) == 2 and all(abs(row.z_score) < 3 for row in results)
