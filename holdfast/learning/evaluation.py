@@ -11,7 +11,7 @@ from holdfast.operators.scoring import with_revenue_at_risk
 from holdfast.settings import ScoreModel
 
 # Probabilities are ranked within this many slices of the unit interval, and then slice by slice.
-_SLICES = 100_000
+_SLICES = 10_000
 
 
 def backtest_bands(outcomes: DataFrame, model: ScoreModel) -> DataFrame:

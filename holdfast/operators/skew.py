@@ -24,7 +24,7 @@ _MAX_HOT_KEYS = 1_000
 # How often a key of the threshold size shows up in the sample that sizes are estimated from.
 _SIGHTINGS = 100
 # An input with fewer bytes than this per threshold row is too small to be worth searching.
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 20
 _SALTS_PER_TASK = 8
 _SALT = "_salt"
 
@@ -109,7 +109,8 @@ class SkewSplit:
 
         def in_heats(rows: DataFrame) -> DataFrame:
             # Each salt names its own first row. Only those meet, and the rest stay spread.
-            heats = _salted(rows).withColumn(name, leads(_SALT))
+            salted = rows.withColumn(_SALT, salt(rows, _SALTS_PER_TASK * shuffle_partitions(rows)))
+            heats = salted.withColumn(name, leads(_SALT))
             finals = heats.withColumn(_SALT, F.expr(f"IF({name}, -1, {_SALT})"))
             return finals.withColumn(name, F.col(name) & leads(_SALT)).drop(_SALT)
 
@@ -138,13 +139,10 @@ def top_per_group(
         total, place = F.expr(f"sum({summand})").over(whole), F.row_number().over(ranked)
         return candidates.withColumns({"total": total, "place": place}).where(f"place <= {limit}")
 
-    pieces = leaders(_salted(rows), measure, group, _SALT)
+    salted = rows.withColumn(_SALT, salt(rows, shuffle_partitions(rows)))
+    pieces = leaders(salted, measure, group, _SALT)
     return leaders(pieces, "IF(place = 1, total, NULL)", group).drop(_SALT)
 
 
-def _salted(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_SALT, salt(rows, _SALTS_PER_TASK * shuffle_partitions(rows)))
-
-
 def _is_one_of(key: str, values: tuple) -> Column:
     return F.col(key).isin([value for value in values if value is not None])

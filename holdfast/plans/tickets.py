@@ -27,8 +27,8 @@ def upsert_tickets(warehouse: Warehouse, feeds: Extract, run: Run) -> DataFrame:
 
     Only a ticket that is inserted as high priority escalates. Raising a priority never does.
     """
-    load_id = feeds.fingerprint(TICKET_FEED.raw)
-    mark = f"upsert/{TICKET_FEED.name}/{load_id}"
+    load_id = f"upsert-{feeds.fingerprint(TICKET_FEED.raw)}"
+    mark = f"load/{TICKET_FEED.name}/{load_id}"
     with warehouse.change() as change:
         if change.mark(mark):
             return change.read(MERGED_TICKETS)
