@@ -19,7 +19,8 @@ from holdfast.frames import estimated_bytes, shuffle_partitions
 HOT_ROWS_SETTING = "spark.holdfast.hotKeyRows"
 _DEFAULT_HOT_ROWS = 10_000
 
-# Only the heaviest keys are set apart. Any other key holds under a thousandth of the rows.
+# Only this many keys are set apart, the heaviest first. A key beyond them holds under a thousandth
+# of the rows and takes the ordinary route.
 _MAX_HOT_KEYS = 1_000
 # How often a key of the threshold size shows up in the sample that sizes are estimated from.
 _SIGHTINGS = 100
@@ -74,7 +75,7 @@ class SkewSplit:
         if not values:
             return cls(key, values, rows, None)
         listed = _is_one_of(key, values)
-        is_hot = F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
+        is_hot = (F.isnull(key) | listed) if None in values else (F.isnotnull(key) & listed)
         return cls(key, values, rows.where(~is_hot), rows.where(is_hot))
 
     def rows(self) -> DataFrame:

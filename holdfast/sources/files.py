@@ -73,6 +73,8 @@ class FileSystem:
         if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         self._fs.delete(draft, False)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {folder}/{name}")
         return False
 
     @contextmanager

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.schema import Table
-from holdfast.sources.warehouse import Change, Warehouse
+from holdfast.sources.warehouse import Change, ConcurrentChange, Warehouse
 
 BatchHandler = Callable[[Change, DataFrame, int], object]
 
+_RETRIES = 3
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -38,12 +41,19 @@ class Sink:
         """Start, or resume, the stream `name`, passing each micro-batch and its id to `handle`.
 
         All that a batch writes is published together with its id. Spark replays a batch that it
-        is unsure about after a failure, and a replay of a published batch is skipped.
+        is unsure about after a failure, and a replay of a published batch is skipped. A batch
+        that another job overtakes on one of its tables is done again on top of that job's rows.
         """
         mark = f"stream/{name}"
         context = self.warehouse.spark.sparkContext
 
         def publish(batch: DataFrame, batch_id: int) -> None:
+            for _ in range(_RETRIES):
+                with suppress(ConcurrentChange):
+                    return attempt(batch, batch_id)
+            return attempt(batch, batch_id)
+
+        def attempt(batch: DataFrame, batch_id: int) -> None:
             query_id = context.getLocalProperty("sql.streaming.queryId")
             with self.warehouse.change() as change:
                 last = change.mark(mark)

@@ -47,8 +47,8 @@ def odd_dir(tmp_path_factory, odd_rows):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """An empty warehouse."""
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """An empty warehouse, under a name that Spark could mistake for a partition."""
+    return Warehouse(spark, str(tmp_path / "stage=test run" / "warehouse"))
 
 
 @pytest.fixture

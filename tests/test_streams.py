@@ -13,7 +13,7 @@ from holdfast import Extract
 from holdfast.feeds import PAYMENT_FEED, TICKET_FEED
 from holdfast.operators.changes import ATTRIBUTES
 from holdfast.plans.dimension import current_customers
-from holdfast.plans.queue import with_escalated
+from holdfast.plans.queue import queue_escalations, with_escalated
 from holdfast.plans.staging import REFUSED_LINES
 from holdfast.queries import sql
 from holdfast.schema import Field, Table, text
@@ -211,6 +211,21 @@ def test_a_backlog_is_taken_in_batches_and_an_old_file_is_not_ignored(inbox, war
     assert catch_up() == warehouse.read(ESCALATIONS).count() == 3
 
 
+def test_a_batch_that_another_job_overtakes_is_done_again(spark, inbox, warehouse):
+    ticket = {"customer_id": "a", "priority_level": "HIGH"}
+    write_table(inbox.folder, TICKETS, [{"support_sk": 1, **ticket}])
+
+    def escalate(change, tickets, _):
+        queue_escalations(change, tickets)
+        if not warehouse.snapshot().has(ESCALATIONS):
+            with warehouse.change() as other:
+                queue_escalations(other, frame(spark, TICKETS, [{"support_sk": 2, **ticket}]))
+
+    Sink(warehouse).start("overtaken", inbox.stream(TICKETS), escalate).awaitTermination()
+    queued = rows_of(warehouse.read(ESCALATIONS), "intervention_id", "support_sk")
+    assert [ticket_key for _, ticket_key in queued] == [2, 1]
+
+
 def test_a_stream_refuses_to_continue_from_another_checkpoint(inbox, warehouse):
     with warehouse.change() as change:
         change.set_mark("stream/escalations", {"query": "an earlier one", "batch": 7})
