@@ -22,7 +22,7 @@ def relinked_scores(customers: DataFrame, changes: DataFrame, facts: Facts, run:
     facts under the present id alone. The facts of a deleted customer go to nobody.
     """
     remaining = apply_effects(customers, latest_effects(effects(changes))).select("customer_id")
-    totals = customer_totals(facts.for_score())
+    totals = customer_totals(facts)
     moved = (
         totals.join(follow_ids(customers, changes), "customer_id", "left")
         .where("deleted IS NOT TRUE")

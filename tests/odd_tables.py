@@ -152,6 +152,28 @@ def invent(seed: int) -> dict[Table, list[dict]]:
     }
 
 
+def with_extremes(rows: dict[Table, list[dict]]) -> dict[Table, list[dict]]:
+    """The same tables with some dates, times and amounts at the limits of their types."""
+    limits = {
+        date: [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max],
+        datetime: [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.max],
+        Decimal: [Decimal("-9999999999.99"), Decimal("9999999999.99")],
+    }
+
+    def stretched(row: dict) -> dict:
+        draw = random.Random(repr(row))
+        changed = {
+            name: draw.choice(limits[type(value)])
+            for name, value in row.items()
+            if type(value) in limits and draw.random() < 0.05
+        }
+        if changed.get("activity_date") == date.max:
+            del changed["activity_date"]
+        return row | changed
+
+    return {table: [stretched(row) for row in own] for table, own in rows.items()}
+
+
 def write_all(folder: Path, rows: dict[Table, list[dict]]) -> str:
     """Write every input table into `folder`; one that `rows` lacks is empty."""
     for table in INPUTS:

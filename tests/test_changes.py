@@ -8,10 +8,20 @@ import pytest
 from holdfast import Extract
 from holdfast.feeds import CUSTOMER_FEED
 from holdfast.operators.changes import follow_ids
+from holdfast.operators.relinking import relinked_scores
+from holdfast.operators.signals import Facts
 from holdfast.plans.dimension import apply_changes
 from holdfast.plans.loading import load_rows
-from holdfast.tables import AUDIT_LOG, CUSTOMER_CHANGES, CUSTOMERS, RAW_CUSTOMERS
-from tests.builders import RUN, frame, rows_of, uid, values_of
+from holdfast.tables import (
+    AUDIT_LOG,
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    PAYMENTS,
+    RAW_CUSTOMERS,
+    SESSIONS,
+    TICKETS,
+)
+from tests.builders import RUN, days_ago, frame, rows_of, uid, values_of
 from tests.comparison import assert_matches_statement
 
 
@@ -92,3 +102,15 @@ def test_long_crossing_and_returning_chains_are_followed_to_their_end(spark, req
     stored = frame(spark, CUSTOMERS, [{"customer_id": customer} for customer in customers])
     expected = [walk(customer, steps) for customer in customers]
     assert rows_of(follow_ids(stored, feed(spark, steps))) == expected
+
+
+def test_facts_follow_their_customers_to_a_shared_new_id(spark):
+    steps = [("UPDATE", "A", "N"), ("UPDATE", "B", "N"), ("DELETE", "C", None)]
+    stored = frame(spark, CUSTOMERS, [{"customer_id": customer} for customer in "ABC"])
+    facts = Facts(
+        frame(spark, PAYMENTS, [{"customer_id": "B", "payment_status": "SUCCESS"}]),
+        frame(spark, SESSIONS, [{"customer_id": "A", "activity_date": days_ago(20)}]),
+        frame(spark, TICKETS, [{"customer_id": "C"}, {"customer_id": "N"}]),
+    )
+    scores = relinked_scores(stored, feed(spark, steps), facts, RUN)
+    assert rows_of(scores) == [("N", 2, 17, "LOW RISK", 100)]
