@@ -53,6 +53,7 @@ def restate_payments(warehouse: Warehouse, resent: DataFrame) -> DataFrame:
     with warehouse.change() as change:
         payments = change.read(PAYMENTS)
         restated = change.append(RESTATEMENTS, payment_restatements(payments, resent))
+        # At most one value per calendar month, however many payments change.
         touched = restated.select(F.trunc("transaction_date", "month")).distinct()
         if months := [month for (month,) in touched.collect()]:
             old = payments.where(F.col("transaction_month").isin(months))

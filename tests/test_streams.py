@@ -12,15 +12,16 @@ from pyspark.errors import StreamingQueryException
 from holdfast import Extract
 from holdfast.feeds import PAYMENT_FEED, TICKET_FEED
 from holdfast.operators.changes import ATTRIBUTES
+from holdfast.operators.scoring import score_customers
 from holdfast.plans.dimension import current_customers
-from holdfast.plans.queue import queue_escalations, with_escalated
+from holdfast.plans.queue import queue_escalations, queue_offers, with_escalated
 from holdfast.plans.staging import REFUSED_LINES
 from holdfast.queries import sql
 from holdfast.schema import Field, Table, text
 from holdfast.streaming.catalog import STREAMS
 from holdfast.streaming.customers import start_dimension_updates
 from holdfast.streaming.live_table import LiveTable
-from holdfast.streaming.payments import RETRY_ALERTS
+from holdfast.streaming.payments import RETRY_ALERTS, open_retry_alerts
 from holdfast.streaming.scores import current_scores
 from holdfast.streaming.sessions import DAILY_ENGAGEMENT, standing_alerts
 from holdfast.streaming.sink import Sink
@@ -28,6 +29,7 @@ from holdfast.streaming.tickets import UNADDRESSED_TICKETS
 from holdfast.tables import (
     AUDIT_LOG,
     CUSTOMER_CHANGES,
+    CUSTOMERS,
     ESCALATIONS,
     FACTS,
     FEED_LINES,
@@ -143,6 +145,23 @@ def test_retry_alerts(endure, odd_warehouse, odd_dir):
     assert_matches_statement("stream_payment_retry_alerts", alerts, odd_dir)
 
 
+def test_a_retry_alert_lasts_from_the_second_failure_to_an_offer(spark, inbox, warehouse):
+    def fail(age):
+        failure = {"customer_id": "a", "payment_status": "FAILED"}
+        write_table(inbox.folder, PAYMENTS, [{"transaction_date": days_ago(age), **failure}])
+        STREAMS["retry-alerts"](inbox, Sink(warehouse), RUN).awaitTermination()
+        return rows_of(open_retry_alerts(warehouse.snapshot()))
+
+    with warehouse.change() as change:
+        change.append(CUSTOMERS, frame(spark, CUSTOMERS, [{"customer_id": "a"}]))
+    assert fail(5) == []
+    assert fail(3) == [("a", 2, days_ago(3), 0)]
+    assert fail(9) == [("a", 3, days_ago(5), 0)]
+    with warehouse.change() as change:
+        queue_offers(change, score_customers(change, RUN), RUN)
+    assert open_retry_alerts(warehouse.snapshot()).isEmpty()
+
+
 def test_scores(endure, odd_warehouse, odd_dir, inbox):
     result = endure(STREAMS["scores"], odd_warehouse, *FACTS)
     assert_matches_statement("stream_risk_scores", current_scores(result, RUN), odd_dir)
