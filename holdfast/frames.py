@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from holdfast.schema import Table
 
 T = TypeVar("T")
+# A Bloom filter has 2^20 words of 64 bits, however many keys it holds.
+_BLOOM_WORD_BITS = 20
 
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,15 +59,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare a later shuffle the rows whose `key` is not in `wanted`, if that is cheap.
+    """Spare a later shuffle most of the rows whose `key` is not in `wanted`.
 
-    It is when the hashes of the wanted keys fit the session's broadcast threshold. Otherwise all
-    rows are returned, so the caller must still join on the key itself.
+    The test is a Bloom filter, which lets a few other rows through, and more of them beyond some
+    ten million wanted keys. So the caller must still join on the key itself.
     """
-    hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted").distinct()
-    if estimated_bytes(hashes) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    return _bloom_join(rows, wanted, key, "left_semi")
+
+
+def surely_absent(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `prefilter` leaves out."""
+    return _bloom_join(rows, wanted, key, "left_anti")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -73,3 +77,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def _bloom_join(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    """Each key sets four bits of one word. The broadcast has one row per word at most."""
+    digest = f"xxhash64({key})"
+    word = F.expr(f"shiftrightunsigned({digest}, {64 - _BLOOM_WORD_BITS})")
+    bits = F.expr(
+        " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12, 18))
+    )
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (words["_word"] == word) & (words["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, how)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,13 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+class Scratch(ExitStack):
+    """Any number of scratch tables, which are all removed when the `with` block ends."""
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return self.enter_context(scratch_table(rows, purpose))
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/holdfast-{spark.sparkContext.applicationId}"
 
