@@ -33,7 +33,7 @@ from holdfast.sources.workspace import materialize
 SMOOTHING = 0.1
 # Per stage of training, its percentage of the documents and its learning rate. The short first
 # stage lets the tasks agree on what the dimensions mean before they work apart for long.
-SCHEDULE = ((10, 0.5), (30, 0.4), (60, 0.2))
+SCHEDULE = ((10, 0.5), (30, 0.3), (60, 0.1))
 
 _END_TOKEN = 0
 _RARE_SYMBOL = 0
