@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.scoring import STORED_SCORE
 from holdfast.operators.calendar import within
-from holdfast.operators.scoring import backdated_scores
-from holdfast.operators.signals import SIGNALS
+from holdfast.operators.scoring import with_score
+from holdfast.operators.signals import SIGNALS, Facts, summary_with_sequel
 from holdfast.settings import Period, Run
 from holdfast.sources.extract import Tables
-from holdfast.tables import SESSIONS
+from holdfast.tables import CUSTOMERS
 
 # A customer has churned when this many days pass without a session.
 CHURN_DAYS = 90
@@ -29,16 +29,15 @@ def churn_outcomes(tables: Tables, cutoff: date, run: Run) -> DataFrame:
 
     Only `churned` looks at facts dated after the cutoff.
     """
-    afterwards = Period.ending(cutoff + timedelta(days=CHURN_DAYS), CHURN_DAYS)
-    later_sessions = tables.read(SESSIONS).where(within("activity_date", afterwards))
+    then, horizon = replace(run, as_of=cutoff), cutoff + timedelta(days=CHURN_DAYS)
+    summary = summary_with_sequel(tables.read(CUSTOMERS), Facts.read(tables), then, horizon)
     return (
-        backdated_scores(tables, replace(run, as_of=cutoff))
+        with_score(summary, run.model)
         .where(within("last_activity_date", Period.ending(cutoff, CHURN_DAYS)))
-        .join(later_sessions.groupBy("customer_id").count(), "customer_id", "left")
         .selectExpr(
             "customer_id",
             *SIGNALS,
             f"CAST(churn_risk_score AS {STORED_SCORE})",
-            "count IS NULL AS churned",
+            "later_sessions = 0 AS churned",
         )
     )

@@ -14,7 +14,7 @@ from holdfast.frames import union
 from holdfast.labels import DELETE, INSERT, UPDATE
 from holdfast.operators.skew import SkewSplit, join_lookup
 from holdfast.operators.timelines import Timelines
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import Scratch, materialize
 from holdfast.tables import CUSTOMER_FIELDS, CUSTOMER_STATUS
 
 ATTRIBUTES = tuple(field.name for field in (*CUSTOMER_FIELDS[1:], CUSTOMER_STATUS))
@@ -92,6 +92,16 @@ def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 def follow_ids(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow each stored customer through their id changes, to their last id or their deletion."""
+    return customers.join(id_destinations(changes), "customer_id", "left").selectExpr(
+        "customer_id",
+        "coalesce(final_id, customer_id) AS final_customer_id",
+        "coalesce(id_changes, 0) AS id_changes",
+        "coalesce(deleted, false) AS deleted",
+    )
+
+
+def id_destinations(changes: DataFrame) -> DataFrame:
+    """For every `customer_id` that is ever left, stored or not, where its first holder ends up."""
     renames = f"operation_type = '{UPDATE}' AND customer_id != old_customer_id"
     deletes = f"operation_type = '{DELETE}' AND old_customer_id IS NOT NULL"
     departures = changes.where(f"{deletes} OR {renames}").selectExpr(
@@ -103,13 +113,7 @@ def follow_ids(customers: DataFrame, changes: DataFrame) -> DataFrame:
     first_departures = departures.groupBy(F.expr("old_customer_id AS customer_id")).agg(
         F.expr("min(change_seq) AS change_seq")
     )
-    ends = first_departures.join(_walk_to_the_end(_link(departures)), "change_seq")
-    return customers.join(ends, "customer_id", "left").selectExpr(
-        "customer_id",
-        "coalesce(final_id, customer_id) AS final_customer_id",
-        "coalesce(id_changes, 0) AS id_changes",
-        "coalesce(deleted, false) AS deleted",
-    )
+    return first_departures.join(_walk_to_the_end(_link(departures)), "change_seq")
 
 
 def _link(departures: DataFrame) -> DataFrame:
@@ -142,20 +146,25 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
     Each pass joins the unfinished walks to the walks that start where they stop, which doubles
     their length. A chain of a million changes therefore takes twenty passes.
     """
-    while True:
-        progress = Observation()
-        counted = links.observe(progress, F.expr("count(next_seq) AS unfinished"))
-        links = materialize(counted, "id-walk")
-        if not progress.get["unfinished"]:
-            return links
-        onward = links.selectExpr("change_seq AS next_seq", "struct(*) AS onward")
-        extended = join_lookup(links.where("next_seq IS NOT NULL"), onward, ["next_seq"], "inner")
-        links = links.where("next_seq IS NULL").unionByName(
-            extended.selectExpr(
-                "change_seq",
-                "onward.final_id",
-                "id_changes + onward.id_changes AS id_changes",
-                "onward.deleted",
-                "onward.next_seq",
-            )
+    with Scratch() as scratch:
+        while True:
+            progress = Observation()
+            counted = links.observe(progress, F.expr("count(next_seq) AS unfinished"))
+            links = scratch.table(counted, "id-walk")
+            if not progress.get["unfinished"]:
+                return materialize(links, "id-walk")
+            links = _extend(links)
+
+
+def _extend(links: DataFrame) -> DataFrame:
+    onward = links.selectExpr("change_seq AS next_seq", "struct(*) AS onward")
+    extended = join_lookup(links.where("next_seq IS NOT NULL"), onward, ["next_seq"], "inner")
+    return links.where("next_seq IS NULL").unionByName(
+        extended.selectExpr(
+            "change_seq",
+            "onward.final_id",
+            "id_changes + onward.id_changes AS id_changes",
+            "onward.deleted",
+            "onward.next_seq",
         )
+    )

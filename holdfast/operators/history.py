@@ -23,52 +23,14 @@ _BY_MONTH = "OVER (PARTITION BY customer_id ORDER BY snapshot_date)"
 
 
 def score_history(
-    customers: DataFrame, facts: Facts, period: Period, model: ScoreModel, *, as_known: bool = False
+    customers: DataFrame, facts: Facts, period: Period, model: ScoreModel
 ) -> DataFrame:
     """Each customer's signals, score and band at every month end of the period, from signup on.
 
-    A snapshot counts only the facts dated up to it and, with `as_known`, only those that had also
-    arrived by then. Totals are carried through the months in which something happened, and each
-    is then repeated over the quiet months that follow it.
+    A snapshot counts only the facts dated up to it, whenever they arrived.
     """
-    snapshots = month_ends(period)
-    if not snapshots:
-        raise ValueError(f"no month ends between {period.first} and {period.last}")
-    first, last = f"DATE '{snapshots[0]}'", f"DATE '{snapshots[-1]}'"
-
-    def first_snapshot_after(day: str) -> str:
-        return f"greatest(last_day({day}), {first}) AS snapshot_date"
-
-    events = union(facts.for_score().dated_through(snapshots[-1]).contributions())
-    counts_from = "greatest(event_date, CAST(created_at AS date))" if as_known else "event_date"
-    monthly = add_up(events.selectExpr("*", first_snapshot_after(counts_from)), "snapshot_date")
-    signups = customers.selectExpr(
-        "customer_id", first_snapshot_after("signup_date"), "true AS signed_up"
-    )
-    eventful_months = union([monthly, signups]).where(f"snapshot_date <= {last}")
-
-    spans = running_totals(eventful_months, "snapshot_date").withColumns(
-        {
-            "signed_up": F.expr(f"max(signed_up) {_BY_MONTH}"),
-            "next_snapshot": F.expr(f"lead(snapshot_date) {_BY_MONTH}"),
-        }
-    )
-    end = f"coalesce(next_snapshot, add_months({last}, 1))"
-    months = f"12 * (year({end}) - year(snapshot_date)) + month({end}) - month(snapshot_date)"
-    every_month = (
-        spans.withColumn("months", F.expr(months))
-        .where("signed_up AND months > 0")
-        .withColumn("ahead", F.expr("explode(sequence(0, months - 1))"))
-        .withColumn("snapshot_date", F.expr("last_day(add_months(snapshot_date, ahead))"))
-        .withColumns(score_signals(F.col("snapshot_date"), model))
-    )
-    return with_score(every_month, model).selectExpr(
-        "customer_id",
-        "snapshot_date",
-        *SCORE_SIGNALS,
-        f"CAST(churn_risk_score AS {STORED_SCORE})",
-        "risk_level",
-    )
+    events = _events(facts, period).selectExpr("*", _snapshot_after("event_date", period))
+    return _monthly_scores(customers, add_up(events, "snapshot_date"), period, model)
 
 
 def band_migration(history: DataFrame) -> DataFrame:
@@ -93,18 +55,29 @@ def band_migration(history: DataFrame) -> DataFrame:
     )
 
 
-def band_revisions(known: DataFrame, hindsight: DataFrame) -> DataFrame:
-    """Per month end, the customers by the band they had then and the band that late facts gave."""
-    then = known.selectExpr(
-        "customer_id", "snapshot_date", "risk_level AS known_level", "churn_risk_score AS known"
-    )
+def band_revisions(
+    customers: DataFrame, facts: Facts, period: Period, model: ScoreModel
+) -> DataFrame:
+    """Per month end, the customers by the band they had then and the band that late facts gave.
+
+    The facts are read once. Each counts from its date in one history, and in the other, `as_known`,
+    only from its arrival; both go through the same shuffle.
+    """
+    both = "explode(array(true, false)) AS as_known"
+    counts_from = "IF(as_known, greatest(event_date, CAST(created_at AS date)), event_date)"
+    events = _events(facts, period).selectExpr("*", both)
+    events = events.selectExpr("*", _snapshot_after(counts_from, period))
+    monthly = add_up(events, "as_known", "snapshot_date")
     return (
-        then.join(hindsight, ["customer_id", "snapshot_date"])
-        .groupBy("snapshot_date", "known_level", F.expr("risk_level AS revised_level"))
+        _monthly_scores(customers.selectExpr("*", both), monthly, period, model, "as_known")
+        .groupBy("customer_id", "snapshot_date")
         .agg(
-            F.expr("count(*) AS customers"),
-            money_sum("churn_risk_score - known").alias("score_change"),
+            F.expr("max(risk_level) FILTER (WHERE as_known) AS known_level"),
+            F.expr("max(risk_level) FILTER (WHERE NOT as_known) AS revised_level"),
+            F.expr("sum(IF(as_known, -churn_risk_score, churn_risk_score)) AS change"),
         )
+        .groupBy("snapshot_date", "known_level", "revised_level")
+        .agg(F.expr("count(*) AS customers"), money_sum("change").alias("score_change"))
     )
 
 
@@ -112,20 +85,19 @@ def warning_times(history: DataFrame, leavers: DataFrame) -> DataFrame:
     """How long the score had been warning of the customers who left, and what they used to spend.
 
     `months_of_warning` is the number of consecutive month ends at which a customer was at risk,
-    counted back from their `last_activity_date`. Zero means that they left unannounced.
+    counted back from their `last_activity_date`. Zero means that they left unannounced, and null
+    that they left before their first month end, so that the score had no chance to warn.
     """
-    last_calm = f"max(IF({IS_AT_RISK}, NULL, snapshot_date)) OVER (PARTITION BY customer_id)"
-    warnings = (
-        history.join(leavers.select("customer_id", "last_activity_date"), "customer_id")
-        .where("snapshot_date <= last_activity_date")
-        .withColumn("last_calm", F.expr(last_calm))
-        .where("last_calm IS NULL OR snapshot_date > last_calm")
-        .groupBy("customer_id")
-        .count()
-    )
+    left = leavers.selectExpr("customer_id AS leaver", "last_activity_date", "avg_monthly_spend")
+    before_leaving = F.expr("customer_id = leaver AND snapshot_date <= last_activity_date")
+    last_calm = f"max(IF({IS_AT_RISK}, NULL, snapshot_date)) OVER (PARTITION BY leaver)"
+    warned = "count_if(last_calm IS NULL OR snapshot_date > last_calm)"
     return (
-        leavers.join(warnings, "customer_id", "left")
-        .groupBy(F.expr("int(coalesce(count, 0)) AS months_of_warning"))
+        left.join(history, before_leaving, "left")
+        .withColumn("last_calm", F.expr(last_calm))
+        .groupBy("leaver", "avg_monthly_spend")
+        .agg(F.expr(f"IF(count(snapshot_date) = 0, NULL, int({warned})) AS months_of_warning"))
+        .groupBy("months_of_warning")
         .agg(F.expr("count(*) AS customers"), money_sum("avg_monthly_spend").alias("lost_spend"))
     )
 
@@ -156,3 +128,60 @@ def band_forecast(migration: DataFrame, start: date, months: int = 12) -> DataFr
     ]
     columns = "months_ahead int, risk_level string, expected_customers double"
     return from_records(migration.sparkSession, forecast, columns)
+
+
+def _first_and_last_snapshot(period: Period) -> tuple[date, date]:
+    snapshots = month_ends(period)
+    if not snapshots:
+        raise ValueError(f"no month ends between {period.first} and {period.last}")
+    return snapshots[0], snapshots[-1]
+
+
+def _events(facts: Facts, period: Period) -> DataFrame:
+    _, last = _first_and_last_snapshot(period)
+    return union(facts.for_score().dated_through(last).contributions())
+
+
+def _snapshot_after(day: str, period: Period) -> str:
+    first, _ = _first_and_last_snapshot(period)
+    return f"greatest(last_day({day}), DATE '{first}') AS snapshot_date"
+
+
+def _monthly_scores(
+    customers: DataFrame, monthly: DataFrame, period: Period, model: ScoreModel, *by: str
+) -> DataFrame:
+    """The score at every month end, per customer and value of `by`, from each month's totals.
+
+    Totals are carried through the months in which something happened, and each is then repeated
+    over the quiet months that follow it.
+    """
+    last = f"DATE '{_first_and_last_snapshot(period)[1]}'"
+    signups = customers.selectExpr(
+        "customer_id", *by, _snapshot_after("signup_date", period), "true AS signed_up"
+    )
+    eventful_months = union([monthly, signups]).where(f"snapshot_date <= {last}")
+    by_month = f"OVER (PARTITION BY {', '.join(['customer_id', *by])} ORDER BY snapshot_date)"
+    totals = running_totals(eventful_months.repartition("customer_id"), "snapshot_date", *by)
+    spans = totals.withColumns(
+        {
+            "signed_up": F.expr(f"max(signed_up) {by_month}"),
+            "next_snapshot": F.expr(f"lead(snapshot_date) {by_month}"),
+        }
+    )
+    end = f"coalesce(next_snapshot, add_months({last}, 1))"
+    months = f"12 * (year({end}) - year(snapshot_date)) + month({end}) - month(snapshot_date)"
+    every_month = (
+        spans.withColumn("months", F.expr(months))
+        .where("signed_up AND months > 0")
+        .withColumn("ahead", F.expr("explode(sequence(0, months - 1))"))
+        .withColumn("snapshot_date", F.expr("last_day(add_months(snapshot_date, ahead))"))
+        .withColumns(score_signals(F.col("snapshot_date"), model))
+    )
+    return with_score(every_month, model).selectExpr(
+        "customer_id",
+        *by,
+        "snapshot_date",
+        *SCORE_SIGNALS,
+        f"CAST(churn_risk_score AS {STORED_SCORE})",
+        "risk_level",
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.frames import stack
+from holdfast.frames import prefilter, stack
 from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import MONEY_TOTAL
 
@@ -37,12 +37,17 @@ def orphans(tables: Mapping[str, DataFrame], customers: DataFrame, trail: DataFr
 
 
 def repeated_payments(payments: DataFrame) -> DataFrame:
-    """Each transaction id that is stored more than once, and what the extra rows add."""
+    """Each transaction id that is stored more than once, and what the extra rows add.
+
+    A count of the ids alone comes first, so that hardly any but the repeated rows are sorted.
+    """
+    repeated = payments.groupBy("transaction_id").count().where("count > 1")
     content = "struct(customer_id, transaction_date, amount, payment_status, subscription_type)"
     earliest = "min(struct(transaction_sk, transaction_date, customer_id, amount, failed))"
     extra_amount = "coalesce(amount, 0) - coalesce(first.amount, 0)"
     return (
-        payments.withColumn("failed", F.expr(f"IF({IS_FAILED}, 1, 0)"))
+        prefilter(payments, repeated, "transaction_id")
+        .withColumn("failed", F.expr(f"IF({IS_FAILED}, 1, 0)"))
         .groupBy("transaction_id")
         .agg(
             F.expr("count(*) AS copies"),

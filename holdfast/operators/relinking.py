@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.changes import apply_effects, effects, follow_ids, latest_effects
+from holdfast.operators.changes import apply_effects, effects, id_destinations, latest_effects
 from holdfast.operators.scoring import score_totals
 from holdfast.operators.signals import Facts, add_up, customer_totals
 from holdfast.settings import Run
@@ -19,17 +19,18 @@ def relinked_scores(customers: DataFrame, changes: DataFrame, facts: Facts, run:
     """The customers after `changes`, scored on the facts of every id that led to theirs.
 
     `former_ids` counts those other ids that had facts, and `unlinked_score` is the score from the
-    facts under the present id alone. The facts of a deleted customer go to nobody.
+    facts under the present id alone. An id's facts go with the first customer to leave it, whether
+    they were stored, inserted or passing through, and those of a deleted customer go to nobody.
     """
     remaining = apply_effects(customers, latest_effects(effects(changes))).select("customer_id")
     totals = customer_totals(facts)
     moved = (
-        totals.join(follow_ids(customers, changes), "customer_id", "left")
+        totals.join(id_destinations(changes), "customer_id", "left")
         .where("deleted IS NOT TRUE")
         .withColumns(
             {
-                "is_former": F.expr("final_customer_id != customer_id"),
-                "customer_id": F.coalesce("final_customer_id", "customer_id"),
+                "is_former": F.expr("final_id != customer_id"),
+                "customer_id": F.coalesce("final_id", "customer_id"),
             }
         )
     )

@@ -7,6 +7,7 @@ and the live scores all share this one definition. Means are taken only at the v
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -83,12 +84,12 @@ def customer_totals(facts: Facts) -> DataFrame:
     return add_up(union(map(add_up, facts.contributions())))
 
 
-def running_totals(totals: DataFrame, day: str) -> DataFrame:
-    """Replace each total by its value through `day`.
+def running_totals(totals: DataFrame, day: str, *by: str) -> DataFrame:
+    """Replace each total by its value through `day`, per customer and value of `by`.
 
     The rows must already be added up by day, which bounds a customer's window by the calendar.
     """
-    so_far = f"OVER (PARTITION BY customer_id ORDER BY {day})"
+    so_far = f"OVER (PARTITION BY {', '.join(['customer_id', *by])} ORDER BY {day})"
     return totals.withColumns(
         {name: F.expr(f"{_TOTALS[name]}({name}) {so_far}") for name in _totals_in(totals)}
     )
@@ -125,10 +126,22 @@ def risk_summary(customers: DataFrame, facts: Facts, run: Run) -> DataFrame:
     Each fact table is reduced to one row per customer before it is joined. So one table's rows
     never multiply another's, and a customer with very many rows weighs on no single task.
     """
-    totals = customers
-    for contributions in facts.contributions():
-        totals = totals.join(add_up(contributions), "customer_id", "left")
-    return with_signals(totals, run.as_of, run.model)
+    return _summary(customers, map(add_up, facts.contributions()), run)
+
+
+def summary_with_sequel(customers: DataFrame, facts: Facts, run: Run, through: date) -> DataFrame:
+    """The summary from the facts dated up to the run, and in the same pass `later_sessions`.
+
+    Those are the sessions after the run date, up to `through`. They are null if the customer had
+    no session at all by then.
+    """
+    known = f"event_date <= DATE '{run.as_of}'"
+    sessions = _session_contributions(facts.dated_through(through).sessions)
+    hidden = {name: F.expr(f"IF({known}, {name}, NULL)") for name in _totals_in(sessions)}
+    later = F.expr(f"count_if(NOT {known}) AS later_sessions")
+    _, *others = facts.dated_through(run.as_of).contributions()
+    rollups = [add_up(sessions.withColumns(hidden), also=(later,)), *map(add_up, others)]
+    return _summary(customers, rollups, run)
 
 
 def summarize(tables: Tables, run: Run) -> DataFrame:
@@ -155,6 +168,13 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
     return add_up(_ticket_contributions(tickets))
 
 
+def _summary(customers: DataFrame, rollups: Iterable[DataFrame], run: Run) -> DataFrame:
+    totals = customers
+    for rollup in rollups:
+        totals = totals.join(rollup, "customer_id", "left")
+    return with_signals(totals, run.as_of, run.model)
+
+
 def _session_contributions(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr(
         "customer_id",

@@ -98,8 +98,8 @@ def risk_band_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 def late_fact_revisions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many customers each month end had in the wrong band because facts arrived late."""
     tables = open_tables(spark, data_dir)
-    known = _past_scores(tables, run, as_known=True)
-    return history.band_revisions(known, _past_scores(tables, run))
+    customers, facts = tables.read(CUSTOMERS), Facts.read(tables)
+    return history.band_revisions(customers, facts, run.history, run.model)
 
 
 def churn_warning_time(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -110,6 +110,6 @@ def churn_warning_time(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     return history.warning_times(_past_scores(tables, run), leavers)
 
 
-def _past_scores(tables: Tables, run: Run, as_known: bool = False) -> DataFrame:
+def _past_scores(tables: Tables, run: Run) -> DataFrame:
     customers, facts = tables.read(CUSTOMERS), Facts.read(tables)
-    return history.score_history(customers, facts, run.history, run.model, as_known=as_known)
+    return history.score_history(customers, facts, run.history, run.model)

@@ -5,12 +5,13 @@ leavers AS (
 ),
 warned AS (
     SELECT avg_monthly_spend,
-           ifnull(list(risk_level ORDER BY snapshot_date DESC)
-                  FILTER (snapshot_date <= last_activity_date), []) AS bands_backwards
+           list(risk_level ORDER BY snapshot_date DESC)
+               FILTER (snapshot_date <= last_activity_date) AS bands_backwards
     FROM leavers LEFT JOIN history USING (customer_id)
     GROUP BY customer_id, avg_monthly_spend
 )
-SELECT (list_position(bands_backwards || ['LOW RISK'], 'LOW RISK') - 1)::INTEGER
+SELECT if(bands_backwards IS NULL, NULL,
+          list_position(bands_backwards || ['LOW RISK'], 'LOW RISK') - 1)::INTEGER
            AS months_of_warning,
        count(*) AS customers,
        sum(avg_monthly_spend)::DECIMAL(22, 2) AS lost_spend

@@ -1,5 +1,8 @@
 WITH remaining AS {stream_customer_changes},
-walked AS {follow_customer_ids},
+walked AS (
+    WITH dim_customers AS (SELECT DISTINCT old_customer_id AS customer_id FROM customer_changes)
+    FROM {follow_customer_ids}
+),
 facts AS (
     SELECT * REPLACE (ifnull(final_customer_id, customer_id) AS customer_id),
            customer_id AS stored_id

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -114,3 +115,14 @@ def test_facts_follow_their_customers_to_a_shared_new_id(spark):
     )
     scores = relinked_scores(stored, feed(spark, steps), facts, RUN)
     assert rows_of(scores) == [("N", 2, 17, "LOW RISK", 100)]
+
+
+def test_facts_under_a_passing_or_a_newly_inserted_id_follow_their_customer(spark):
+    steps = [("UPDATE", "S", "M"), ("UPDATE", "M", "Z")]
+    steps += [("INSERT", None, "X"), ("UPDATE", "X", "Y")]
+    sessions = [{"customer_id": former, "activity_date": days_ago(1)} for former in "MX"]
+    no_payments, no_tickets = frame(spark, PAYMENTS, []), frame(spark, TICKETS, [])
+    facts = Facts(no_payments, frame(spark, SESSIONS, sessions), no_tickets)
+    stored = frame(spark, CUSTOMERS, [{"customer_id": "S"}])
+    scores = relinked_scores(stored, feed(spark, steps), facts, RUN)
+    assert rows_of(scores) == [(final, 1, Decimal("0.35"), "LOW RISK", 100) for final in "YZ"]
