@@ -9,13 +9,15 @@ observation; `holdfast.operators.experiments.assign_arms` sets up a test that ca
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.frames import union
+from holdfast.frames import concurrently, union
 from holdfast.functions.scoring import offer_type
 from holdfast.learning.regression import UNKNOWN, fit_logistic, logistic
 from holdfast.operators.scoring import at_risk
@@ -82,6 +84,41 @@ def best_offers(
     )
 
 
+def held_out_results(examples: DataFrame, folds: int = 3) -> DataFrame:
+    """Per offer, what models predict for customers they never saw, beside what really followed.
+
+    The Brier score is the mean squared error of the predicted return. A model is of use only if
+    that is below `baseline_brier`, the score of always predicting the offer's own rate of return.
+    """
+    fold = F.expr(f"pmod(xxhash64('fold', customer_id), {folds})")
+    models = concurrently(
+        examples.sparkSession, *(partial(train, examples.where(fold != i)) for i in range(folds))
+    )
+
+    def predicted(fitted: LogisticRegressionModel | None, trials: DataFrame) -> DataFrame:
+        cases = " ".join(
+            f"WHEN '{offer}' THEN struct({made} AS made, {withheld} AS withheld)"
+            for offer, (made, withheld) in _return_chances(fitted).items()
+        )
+        chances = F.expr(f"CASE intervention_type {cases} END")
+        return _with_scaled_signals(trials).withColumn("chance", chances)
+
+    rate = "avg(double(returned))"
+    error = "IF(treated, chance.made, chance.withheld) - double(returned)"
+    return (
+        union(predicted(fitted, examples.where(fold == i)) for i, fitted in enumerate(models))
+        .groupBy("intervention_type")
+        .agg(
+            F.expr("count_if(treated) AS treated"),
+            F.expr("count_if(NOT treated) AS control"),
+            F.expr("avg(chance.made - chance.withheld) AS predicted_uplift"),
+            F.expr(f"{rate} FILTER (WHERE treated) - {rate} FILTER (WHERE NOT treated) AS uplift"),
+            F.expr(f"avg(pow({error}, 2)) AS brier"),
+            F.expr(f"{rate} * (1 - {rate}) AS baseline_brier"),
+        )
+    )
+
+
 def _with_scaled_signals(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _SCALED.items()))
 

@@ -18,7 +18,8 @@ from holdfast.operators.signals import Facts, summarize
 from holdfast.plans.queue import read_queue
 from holdfast.schema import Check, Field, Table, text, uuid
 from holdfast.settings import Run
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.extract import Tables
+from holdfast.sources.warehouse import Change, Warehouse
 from holdfast.sources.workspace import scratch_table
 
 SCORE_WEIGHTS = Table(
@@ -47,8 +48,6 @@ RECOMMENDED_OFFERS = Table(
     ),
 )
 
-_CHURN_MODEL = "model/churn"
-
 
 def train_churn_model(warehouse: Warehouse, cutoff: date, run: Run) -> bool:
     """Train the churn regression on the outcomes after `cutoff` and make it the current model.
@@ -60,16 +59,13 @@ def train_churn_model(warehouse: Warehouse, cutoff: date, run: Run) -> bool:
             model = regression.train(outcomes)
         if model is None:
             return False
-        folder = f"_models/churn-{uuid4().hex}"
-        model.save(f"{warehouse.root}/{folder}")
-        change.set_mark(_CHURN_MODEL, {"folder": folder, "cutoff": cutoff.isoformat()})
+        _store_model(warehouse, change, "churn", model, cutoff)
     return True
 
 
 def load_churn_model(warehouse: Warehouse) -> LogisticRegressionModel | None:
     """The current churn regression, or None if none has been trained."""
-    current = warehouse.snapshot().mark(_CHURN_MODEL)
-    return current and LogisticRegressionModel.load(f"{warehouse.root}/{current['folder']}")
+    return _load_model(warehouse, "churn")
 
 
 def store_learned_revenue_at_risk(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -83,14 +79,38 @@ def store_learned_revenue_at_risk(warehouse: Warehouse, run: Run) -> DataFrame:
         return change.replace(LEARNED_REVENUE_AT_RISK, weights.price_with_weights(summary, fitted))
 
 
+def offer_trials(tables: Tables, run: Run) -> DataFrame:
+    """The past offers that were carried out or withheld, with the signals then and the outcome."""
+    facts, queue = Facts.read(tables), read_queue(tables)
+    trials = past_trials(queue, facts.sessions, run.as_of)
+    history = Facts(*(prefilter(rows, queue, "customer_id") for rows in facts))
+    return offers.with_signals_at_action(trials, history, run.model)
+
+
 def recommend_offers(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Learn from past actions and store the most helpful offer for each at-risk customer."""
+    """Learn from past actions; store the model and each at-risk customer's most helpful offer."""
     with warehouse.change() as change:
-        facts, queue = Facts.read(change), read_queue(change)
-        trials = past_trials(queue, facts.sessions, run.as_of)
-        history = Facts(*(prefilter(rows, queue, "customer_id") for rows in facts))
-        examples = offers.with_signals_at_action(trials, history, run.model)
-        with scratch_table(examples, "trials") as stored:
+        with scratch_table(offer_trials(change, run), "trials") as stored:
             fitted = offers.train(stored)
+        if fitted is not None:
+            _store_model(warehouse, change, "offers", fitted, run.as_of)
         best = offers.best_offers(fitted, score_customers(change, run), run.model)
         return change.replace(RECOMMENDED_OFFERS, best)
+
+
+def load_offer_model(warehouse: Warehouse) -> LogisticRegressionModel | None:
+    """The current offer model, or None if none has been trained."""
+    return _load_model(warehouse, "offers")
+
+
+def _store_model(
+    warehouse: Warehouse, change: Change, name: str, model: LogisticRegressionModel, cutoff: date
+) -> None:
+    folder = f"_models/{name}-{uuid4().hex}"
+    model.save(f"{warehouse.root}/{folder}")
+    change.set_mark(f"model/{name}", {"folder": folder, "cutoff": cutoff.isoformat()})
+
+
+def _load_model(warehouse: Warehouse, name: str) -> LogisticRegressionModel | None:
+    current = warehouse.snapshot().mark(f"model/{name}")
+    return current and LogisticRegressionModel.load(f"{warehouse.root}/{current['folder']}")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.learning import evaluation, regression
+from holdfast.learning import evaluation, offers, regression
 from holdfast.learning.outcomes import churn_outcomes, last_cutoff
 from holdfast.learning.weights import fit_weights, weights_frame
 from holdfast.plans import training
 from holdfast.queries.context import DEFAULT_RUN, trial_warehouse
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
+from holdfast.sources.warehouse import open_tables
 from holdfast.sources.workspace import materialize
 
 
@@ -18,7 +18,7 @@ def historical_churn_outcomes(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Each active customer's signals and score 90 days before the run, and whether they left."""
-    return churn_outcomes(Extract(spark, data_dir), last_cutoff(run.as_of), run)
+    return churn_outcomes(open_tables(spark, data_dir), last_cutoff(run.as_of), run)
 
 
 def rule_score_backtest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -63,3 +63,9 @@ def learned_revenue_at_risk(
 def best_offer_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The offer that past actions suggest would most help each at-risk customer."""
     return training.recommend_offers(trial_warehouse(spark, data_dir), run)
+
+
+def offer_model_backtest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each offer's predicted and observed uplift, and the model's error, on held-out customers."""
+    trials = training.offer_trials(open_tables(spark, data_dir), run)
+    return offers.held_out_results(materialize(trials, "trials"))

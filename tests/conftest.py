@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from holdfast import Warehouse
+from holdfast import Extract, Warehouse
 from holdfast.operators.skew import HOT_ROWS_SETTING
 from holdfast.session import create_session
 from tests import odd_tables
@@ -25,14 +25,20 @@ def spark():
     return session
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +63,12 @@ def odd_warehouse(spark, tmp_path, odd_dir):
     return Warehouse(spark, str(tmp_path / "warehouse"), source=odd_dir)
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """An input folder for a test to deliver files to."""
+    return Extract(spark, str(tmp_path / "inbox"))
+
+
 @pytest.fixture
 def session_settings(spark):
     """Changes session settings for the length of a `with` block."""

@@ -1,6 +1,7 @@
 """The learned models: exact where they can be, and accurate on rows they were not trained on."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from holdfast.tables import CUSTOMERS, PAYMENTS, SESSIONS, TICKETS
 from tests.builders import RUN, days_ago, rows_of, values_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_all
+from tests.odd_tables import write_all
 
 
 def pairwise_auc(ratings, churned):
@@ -200,3 +202,29 @@ def test_every_at_risk_customer_is_recommended_an_offer(spark, odd_dir):
     assert rows_of(advice, "customer_id", "rule_offer") == sorted(row[:2] for row in due)
     for row in advice.collect():
         assert row.best_offer in labels.OFFERS and 0 < row.return_chance - row.uplift < 1
+
+
+def test_the_offer_model_is_stored(odd_warehouse):
+    assert training.load_offer_model(odd_warehouse) is None
+    training.recommend_offers(odd_warehouse, RUN)
+    assert training.load_offer_model(odd_warehouse).numFeatures == 3 + 5 * len(labels.OFFERS)
+
+
+def test_the_offer_model_beats_the_base_rate_on_held_out_customers(spark, large_data_dir):
+    results = QUERIES["offer_model_backtest"](spark, large_data_dir).collect()
+    assert {row.intervention_type for row in results} == set(labels.OFFERS)
+    assert sum((r.baseline_brier - r.brier) * (r.treated + r.control) for r in results) > 0
+
+
+def test_leavers_who_were_never_scored_are_not_counted_as_unannounced(spark, inbox):
+    # One left within the signup month, one while calm, and one after two month ends at risk.
+    last_seen = {"brief": date(2026, 1, 20), "calm": date(2026, 3, 5), "warned": date(2026, 3, 5)}
+    joined = date(2026, 1, 10)
+    sessions = [{"customer_id": own, "activity_date": day} for own, day in last_seen.items()]
+    rows = {
+        CUSTOMERS: [{"customer_id": own, "signup_date": joined} for own in last_seen],
+        SESSIONS: sessions + [{**session, "activity_date": joined} for session in sessions],
+        TICKETS: [{"customer_id": "warned", "ticket_date": joined}] * 5,
+    }
+    found = QUERIES["churn_warning_time"](spark, write_all(inbox.folder, rows))
+    assert rows_of(found, "months_of_warning", "customers") == [(0, 1), (2, 1), (None, 1)]
