@@ -7,7 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from functools import cached_property
 
@@ -21,6 +21,7 @@ from holdfast.operators.reports import executive_dashboard
 from holdfast.operators.signals import SIGNALS, Facts
 from holdfast.plans import (
     backfill,
+    dashboard,
     dimension,
     end_to_end,
     experiments,
@@ -30,9 +31,12 @@ from holdfast.plans import (
     loading,
     monitoring,
     nightly,
+    operations,
     payments,
+    replay,
     seeding,
     staging,
+    statuses,
     tickets,
     training,
 )
@@ -63,6 +67,9 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on the lowest failing check"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--files-per-batch": {"type": int},
+    "--until": {"type": datetime.fromisoformat, "help": "leave later arrivals for another night"},
+    "--view": {"default": dashboard.DASHBOARD_VIEW, "help": "name of the view in Spark's catalog"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "help": "any day of each month"},
     "number": {"type": int},
     "feed": {"choices": _FEEDS},
     "stream": {"choices": STREAMS},
@@ -148,6 +155,19 @@ def _load_deliveries(call: Invocation) -> DataFrame:
     return loading.delivery_report(load.outcomes(call.warehouse.snapshot()))
 
 
+@_command("add-months", needs=["days", "--warehouse"])
+def _add_months(call: Invocation) -> None:
+    """Add months to the calendar, so that their payments can be loaded or replayed."""
+    payments.add_months(call.warehouse, call.args.days)
+
+
+@_command("replay", needs=["feed", "--warehouse"])
+def _replay(call: Invocation) -> DataFrame:
+    """Judge a feed's quarantined rows again, and store those that now pass."""
+    replayed = replay.replay_quarantine(call.warehouse, _FEEDS[call.args.feed], call.run)
+    return replayed.groupBy("first_outcome", "outcome").count()
+
+
 @_command("upsert-tickets", needs=["--warehouse", "--input"])
 def _upsert_tickets(call: Invocation) -> DataFrame:
     """Insert new tickets and update resent ones."""
@@ -172,6 +192,25 @@ def _apply_changes(call: Invocation) -> None:
     dimension.apply_changes(call.warehouse, call.input.read(tables.CUSTOMER_CHANGES))
 
 
+@_command("update-statuses", needs=["--warehouse", "--input"])
+def _update_statuses(call: Invocation) -> None:
+    """Apply staff's status changes to the retention queue."""
+    statuses.update_statuses(call.warehouse, call.input.read(tables.STATUS_CHANGES))
+
+
+@_command("run-night", needs=["--warehouse", "--input"], takes=["--until"])
+def _run_night(call: Invocation) -> DataFrame:
+    """Run the whole daily cycle: changes, loads, statuses, scoring and queueing."""
+    return operations.run_night(call.warehouse, call.input, call.run, call.args.until)
+
+
+@_command("publish-dashboard", takes=["--view"])
+def _publish_dashboard(call: Invocation) -> DataFrame:
+    """Set up the dashboard at a lasting name and address, where it follows every later run."""
+    dashboard.set_up_dashboard(call.warehouse, call.args.view)
+    return call.spark.table(call.args.view)
+
+
 @_command("nightly", takes=["--resume", "--stop-after"])
 def _nightly(call: Invocation) -> DataFrame:
     """Refresh the summary, score, price and queue offers; shows the dashboard."""

@@ -10,5 +10,6 @@ IS_URGENT = f"priority_level <=> '{labels.URGENT_TICKET}'"
 
 # An action that is still to be picked up, and so blocks a new offer to its customer.
 IS_WAITING = f"intervention_status IN ('{labels.PENDING}', '{labels.OPEN}')"
+IS_FINISHED = f"intervention_status IN ('{labels.CLOSED}', '{labels.DISMISSED}')"
 
 IS_AT_RISK = f"risk_level != '{labels.LOW_RISK}'"

@@ -69,3 +69,10 @@ def csv_fields(line: Column) -> Column:
     unquoted = F.transform(tokens, lambda token: F.regexp_replace(token, r'\A"|"(")|"\z', "$1"))
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_RECORD), unquoted)
     return F.transform(fields, lambda value: F.when(value != "", value))
+
+
+def arrived_within(column: str, since: datetime | None, until: datetime | None) -> Column:
+    """From `since` up to but not including `until`. A null time lies after all others."""
+    time = F.col(column)
+    not_before = (time.isNull() | (time >= local_time(since))) if since else F.lit(True)
+    return not_before & (time < local_time(until)) if until else not_before

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.money import money_sum
+from holdfast.operators.constraints import calendar_rule
 from holdfast.settings import Period
 
 
@@ -37,9 +38,11 @@ def month_calendar(spark: SparkSession, period: Period) -> DataFrame:
     )
 
 
-def outside_calendar(payments: DataFrame, calendar: Period) -> DataFrame:
+def outside_calendar(
+    payments: DataFrame, calendar: Period, added_months: tuple[date, ...] = ()
+) -> DataFrame:
     """The payments that no month of the calendar can take."""
-    return payments.where(~within("transaction_date", calendar))
+    return payments.where(calendar_rule(calendar, added_months).broken())
 
 
 def payments_between(payments: DataFrame, start: date, end: date) -> DataFrame:

@@ -12,7 +12,7 @@ from holdfast.feeds import Feed
 from holdfast.frames import prefilter
 from holdfast.functions.values import any_of, first_label, is_limited, misfits
 from holdfast.operators.constraints import range_rules
-from holdfast.operators.skew import SkewSplit, join_lookup
+from holdfast.operators.skew import Salted, join_lookup
 from holdfast.settings import Run
 
 LOADED = "loaded"
@@ -36,8 +36,8 @@ def validate(rows: DataFrame, feed: Feed, run: Run) -> DataFrame:
         BAD_TYPE: any_of(misfits(field.name, field) for field in filter(is_limited, fields)),
         **{name: rules[name].broken() for name in feed.ranges},
     }
-    lowered = [f"lower({f.name}) AS {f.name}" if f.is_uuid else f.name for f in fields]
-    return rows.selectExpr(lowered).withColumn("outcome", first_label(faults))
+    lowered = {field.name: F.lower(field.name) for field in fields if field.is_uuid}
+    return rows.withColumns(lowered).withColumn("outcome", first_label(faults))
 
 
 def settle_keys(
@@ -48,11 +48,11 @@ def settle_keys(
     With `customers`, rows that name none of them are refused beforehand.
     """
     rows = validated if customers is None else _refuse_unknown_customers(validated, customers)
-    split = SkewSplit.of(rows, feed.key, sized_by=validated)
+    salted = Salted.of(rows, feed.key, sized_by=validated)
     stored_keys = prefilter(stored, validated, feed.key).select(feed.key).distinct()
     taken = stored_keys.selectExpr("*", "true AS _stored")
     faultless_first = [F.isnotnull("outcome"), *_arrival_order(feed)]
-    ranked = split.join(taken).flag_first(faultless_first, "_first").rows()
+    ranked = salted.join(taken).flag_first(faultless_first, "_first").rows()
     outcome = f"""CASE WHEN _stored THEN '{ALREADY_STORED}'
                        WHEN _first THEN '{LOADED}'
                        ELSE '{DUPLICATE_KEY}' END"""

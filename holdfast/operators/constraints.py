@@ -13,7 +13,7 @@ from holdfast import labels
 from holdfast.frames import prefilter, union
 from holdfast.functions.values import any_of, is_limited, local_time, misfits
 from holdfast.schema import Table
-from holdfast.settings import Run
+from holdfast.settings import Period, Run
 
 MINIMUM_AGE = 18
 
@@ -29,11 +29,15 @@ DOMAINS = {
 
 @dataclass(frozen=True)
 class RangeRule:
-    """The least and greatest value of a column; None leaves that side open. Nulls pass."""
+    """The least and greatest value of a column; None leaves that side open.
+
+    Nulls pass, and so do dates in the months whose first days are `also_months`.
+    """
 
     column: str
     low: int | date | None = None
     high: int | date | None = None
+    also_months: tuple[date, ...] = ()
 
     @property
     def on_dates(self) -> bool:
@@ -43,7 +47,15 @@ class RangeRule:
         value = F.col(self.column)
         too_low = [value < self.low] if self.low is not None else []
         too_high = [value > self.high] if self.high is not None else []
-        return any_of(too_low + too_high)
+        outside = any_of(too_low + too_high)
+        if self.also_months:
+            return outside & ~F.trunc(value, "month").isin(*self.also_months)
+        return outside
+
+
+def calendar_rule(calendar: Period, added_months: tuple[date, ...] = ()) -> RangeRule:
+    """The dates that a payment may have."""
+    return RangeRule("transaction_date", calendar.first, calendar.last, added_months)
 
 
 def range_rules(run: Run) -> dict[str, RangeRule]:
@@ -51,7 +63,7 @@ def range_rules(run: Run) -> dict[str, RangeRule]:
     return {
         "under_age": RangeRule("age", low=MINIMUM_AGE),
         "negative_amount": RangeRule("amount", low=0),
-        "out_of_calendar": RangeRule("transaction_date", run.calendar.first, run.calendar.last),
+        "out_of_calendar": calendar_rule(run.calendar, run.added_months),
         "future_session": RangeRule("activity_date", high=run.as_of),
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.feeds import Feed
 from holdfast.functions.values import any_of, csv_fields, first_label, misfits
 from holdfast.operators.conform import BAD_TYPE, DUPLICATE_KEY
-from holdfast.operators.skew import SkewSplit
+from holdfast.operators.skew import Salted
 
 STAGED = "staged"
 SKIPPED = "skipped"
@@ -40,7 +40,7 @@ def refuse_repeated_keys(inspected: DataFrame, staged_keys: DataFrame) -> DataFr
     taken = staged_keys.selectExpr("concat(feed, ':', record_id) AS _key", "true AS _taken")
     repeated = f"{is_candidate} AND (_taken OR NOT _first)"
     return (
-        SkewSplit.of(keyed, "_key")
+        Salted.of(keyed, "_key")
         .join(taken)
         .flag_first([F.expr(is_candidate).desc(), "line_id"], "_first")
         .rows()
@@ -67,7 +67,7 @@ def refused_lines(inspected: DataFrame) -> DataFrame:
 
 
 def line_outcomes(inspected: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Every line's outcome and, if it was staged, its record's id, customer and date."""
+    """Add to each staged line its record's id, customer and date."""
 
     def identity(feed: Feed) -> Column:
         names = [field.name for field in feed.delivered]
@@ -78,8 +78,7 @@ def line_outcomes(inspected: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         )
 
     record = F.when(F.col("outcome") == STAGED, _per_feed(feeds, identity))
-    described = inspected.withColumn("record", record)
-    return described.select("line_id", "feed", "file_name", "outcome", "record.*")
+    return inspected.withColumn("record", record).select(*inspected.columns, "record.*")
 
 
 def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:

@@ -2,7 +2,7 @@
 
 Aggregations need none of this, because they combine rows before the shuffle. Joins and windows
 send all rows of a key to one task, so the keys that are too large for that are found first and
-their rows take another route. Every row is processed either way; only the plan differs.
+their rows are salted or take another route. Every row is processed either way.
 """
 
 from __future__ import annotations
@@ -74,8 +74,7 @@ class SkewSplit:
         values = hot_keys(rows if sized_by is None else sized_by, key)
         if not values:
             return cls(key, values, rows, None)
-        listed = _is_one_of(key, values)
-        is_hot = (F.isnull(key) | listed) if None in values else (F.isnotnull(key) & listed)
+        is_hot = _is_one_of(key, values)
         return cls(key, values, rows.where(~is_hot), rows.where(is_hot))
 
     def rows(self) -> DataFrame:
@@ -88,41 +87,64 @@ class SkewSplit:
             self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot)
         )
 
-    def join(self, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> SkewSplit:
-        """An inner, left, semi or anti join to `lookup`, which has one row per key.
 
-        The hot rows are not shuffled. Their lookup rows are broadcast to them: at most 1,000,
-        times the values that the columns `also_on` can take, which must be few, such as dates.
-        """
-        on = [self.key, *also_on]
+@dataclass(frozen=True)
+class Salted:
+    """A frame in which the rows of `hot_keys` are spread over salts, and all others have salt 0.
 
-        def join_in_place(rows: DataFrame) -> DataFrame:
-            needed = lookup.where(_is_one_of(self.key, self.hot_keys))
-            return rows.join(F.broadcast(needed), on, how)
+    Unlike a split, this reads the frame, and anything joined to it, only once.
+    """
 
-        return self.each(lambda rows: rows.join(lookup, on, how), join_in_place)
+    key: str
+    hot_keys: tuple
+    salted: DataFrame
 
-    def flag_first(self, order: Sequence[Column | str], name: str) -> SkewSplit:
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> Salted:
+        """Salt `rows`. `sized_by` is a frame with much the same keys that is cheaper to scan."""
+        values = hot_keys(rows if sized_by is None else sized_by, key)
+        if not values:
+            return cls(key, values, rows)
+        spread = F.when(_is_one_of(key, values), salt(rows, _salt_count(rows))).otherwise(0)
+        return cls(key, values, rows.withColumn(_SALT, spread))
+
+    def rows(self) -> DataFrame:
+        return self.salted.drop(_SALT)
+
+    def join(self, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> Salted:
+        """An inner, left, semi or anti join. Only the hot keys' lookup rows are copied per salt."""
+        if self.hot_keys:
+            last = F.when(_is_one_of(self.key, self.hot_keys), _salt_count(lookup) - 1).otherwise(0)
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last.cast("long"))))
+        return replace(self, salted=self.salted.join(lookup, [*self._group, *also_on], how))
+
+    def flag_first(self, order: Sequence[Column | str], name: str) -> Salted:
         """Add the column `name`, true for exactly one row of each key: the first in `order`."""
 
-        def leads(*group: str) -> Column:
-            return F.row_number().over(Window.partitionBy(self.key, *group).orderBy(*order)) == 1
+        def leads(*group: Column | str) -> Column:
+            return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
 
-        def in_heats(rows: DataFrame) -> DataFrame:
-            # Each salt names its own first row. Only those meet, and the rest stay spread.
-            salted = rows.withColumn(_SALT, salt(rows, _SALTS_PER_TASK * shuffle_partitions(rows)))
-            heats = salted.withColumn(name, leads(_SALT))
-            finals = heats.withColumn(_SALT, F.expr(f"IF({name}, -1, {_SALT})"))
-            return finals.withColumn(name, F.col(name) & leads(_SALT)).drop(_SALT)
+        ranked = self.salted.withColumn(name, leads(*self._group))
+        if self.hot_keys:
+            # Each salt has named its own first row. Only those meet, and the rest stay spread.
+            final = leads(self.key, F.expr(f"IF({name}, -1, {_SALT})"))
+            ranked = ranked.withColumn(name, F.col(name) & final)
+        return replace(self, salted=ranked)
 
-        return self.each(lambda rows: rows.withColumn(name, leads()), in_heats)
+    @property
+    def _group(self) -> list[str]:
+        return [self.key, _SALT] if self.hot_keys else [self.key]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `lookup`, which has one row per key, setting hot values of `on[0]` apart."""
-    return SkewSplit.of(rows, on[0]).join(lookup, how, on[1:]).rows()
+    """Join `rows` to `lookup`, spreading the hot values of `on[0]` over many tasks."""
+    return Salted.of(rows, on[0], sized_by).join(lookup, how, on[1:]).rows()
 
 
 def top_per_group(
@@ -145,5 +167,11 @@ def top_per_group(
     return leaders(pieces, "IF(place = 1, total, NULL)", group).drop(_SALT)
 
 
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * shuffle_partitions(rows)
+
+
 def _is_one_of(key: str, values: tuple) -> Column:
-    return F.col(key).isin([value for value in values if value is not None])
+    """True or false, never null. `values` may include None."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return (F.isnull(key) | listed) if None in values else (F.isnotnull(key) & listed)

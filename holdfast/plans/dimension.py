@@ -8,35 +8,27 @@ from holdfast.frames import concurrently, union
 from holdfast.operators.audit import unlogged_entries
 from holdfast.operators.changes import apply_effects, effects, latest_effects
 from holdfast.operators.keys import with_unique_keys
-from holdfast.schema import Field, Table, stamp, uuid
-from holdfast.sources.warehouse import Change, Snapshot, Warehouse
+from holdfast.schema import Field, Table, uuid
+from holdfast.sources.partitions import Touched
+from holdfast.sources.warehouse import Change, Warehouse
 from holdfast.sources.workspace import scratch_table
-from holdfast.tables import AUDIT_LOG, CUSTOMER_FIELDS, CUSTOMER_STATUS, CUSTOMERS
+from holdfast.tables import AUDIT_LOG, CUSTOMERS
 
-# Changes that are recorded but not yet written into the dimension's own files.
-PENDING_EFFECTS = Table(
-    "pending_customer_changes",
-    (
-        *CUSTOMER_FIELDS,
-        CUSTOMER_STATUS,
-        Field("change_seq", "bigint"),
-        stamp("changed_at"),
-        Field("removed", "boolean"),
-    ),
-)
 # Ids that a change removed. They keep an older change that comes late from bringing them back.
-REMOVED_CUSTOMERS = Table("removed_customers", (uuid("customer_id"), Field("change_seq", "bigint")))
+REMOVED_CUSTOMERS = Table(
+    "removed_customers", (uuid("customer_id"), Field("change_seq", "bigint"))
+).bucketed_by("customer_id")
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge changes into the dimension and audit them, as one step; returns the dimension."""
     with warehouse.change() as change:
-        customers, _ = concurrently(
+        concurrently(
             warehouse.spark,
             lambda: merge_changes(change, changes),
             lambda: log_changes(change, changes, change.read(AUDIT_LOG)),
         )
-    return customers
+    return change.read(CUSTOMERS)
 
 
 def log_changes(change: Change, changes: DataFrame, logged: DataFrame) -> DataFrame:
@@ -46,24 +38,15 @@ def log_changes(change: Change, changes: DataFrame, logged: DataFrame) -> DataFr
     return change.append(AUDIT_LOG, keyed)
 
 
-def record_changes(change: Change, changes: DataFrame) -> None:
-    """Store changes beside the dimension, at a cost that does not depend on its size."""
-    change.append(PENDING_EFFECTS, latest_effects(effects(changes)))
-
-
-def current_customers(snapshot: Snapshot) -> DataFrame:
-    """The dimension with the recorded changes applied. Their newcomers have no key yet."""
-    customers = snapshot.read(CUSTOMERS)
-    if not snapshot.has(PENDING_EFFECTS):
-        return customers
-    return apply_effects(customers, _deciding_effects(snapshot).where("NOT settled"))
-
-
-def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
-    """Rewrite the dimension with these changes and the recorded ones; returns the dimension."""
-    customers = change.read(CUSTOMERS)
+def merge_changes(change: Change, changes: DataFrame) -> None:
+    """Apply changes to the dimension, reading and rewriting only the id buckets that they touch."""
+    arrived = effects(changes).selectExpr("*", "false AS settled")
+    touched = Touched.by(arrived, CUSTOMERS)
+    customers = touched.read(change, CUSTOMERS)
+    gone = touched.read(change, REMOVED_CUSTOMERS)
+    settled = gone.selectExpr("customer_id", "change_seq", "true AS removed", "true AS settled")
     last_key = change.last_key(CUSTOMERS)
-    with scratch_table(_deciding_effects(change, effects(changes)), "effects") as deciding:
+    with scratch_table(latest_effects(union([arrived, settled]), "settled"), "effects") as deciding:
         fresh = deciding.where("NOT settled")
         newcomers = fresh.where("NOT removed").join(customers, "customer_id", "left_anti")
         keys = with_unique_keys(newcomers.select("customer_id"), "new_sk", last_key, "customer_id")
@@ -72,17 +55,8 @@ def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
             .join(keys, "customer_id", "left")
             .selectExpr("coalesce(customer_sk, new_sk) AS customer_sk", "* EXCEPT (customer_sk)")
         )
-        stored, _ = concurrently(
+        concurrently(
             change.spark,
-            lambda: change.replace(CUSTOMERS, merged),
-            lambda: change.replace(REMOVED_CUSTOMERS, deciding.where("removed")),
+            lambda: touched.replace(change, CUSTOMERS, merged),
+            lambda: touched.replace(change, REMOVED_CUSTOMERS, deciding.where("removed")),
         )
-    change.clear(PENDING_EFFECTS)
-    return stored
-
-
-def _deciding_effects(snapshot: Snapshot, *more: DataFrame) -> DataFrame:
-    """Each id's latest effect. It is `settled` if it is a removal that was applied before."""
-    unsettled = union([snapshot.read(PENDING_EFFECTS), *more]).selectExpr("*", "false AS settled")
-    settled = snapshot.read(REMOVED_CUSTOMERS).selectExpr("*", "true AS removed", "true AS settled")
-    return latest_effects(union([unsettled, settled]), "settled")

@@ -1,14 +1,15 @@
 """Moving feeds into the warehouse.
 
 A load publishes its accepted rows, their side effects (audit entries for customers, escalations
-for tickets), its refused rows and the record that it ran, all at once. So it can be stopped or
-repeated at any point without losing or doubling a row.
+for tickets), its refused rows and the files that it took, all at once. So it can be stopped or
+repeated at any point, and its input folder can grow, without losing or doubling a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
@@ -22,14 +23,18 @@ from holdfast.operators import conform
 from holdfast.operators.audit import insert_entries
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.keys import with_unique_keys
+from holdfast.plans.intake import untaken
+from holdfast.plans.payments import with_added_months
 from holdfast.plans.queue import queue_escalations
-from holdfast.schema import Table
+from holdfast.schema import ID_BUCKET, Table
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract, Tables
-from holdfast.sources.warehouse import Change, Warehouse
+from holdfast.sources.partitions import Touched
+from holdfast.sources.warehouse import LOOSE_PARTS, Change, Snapshot, Warehouse
 from holdfast.sources.workspace import scratch_table
-from holdfast.tables import AUDIT_LOG, CUSTOMERS, TICKETS
+from holdfast.tables import AUDIT_LOG, CUSTOMERS, ESCALATIONS, TICKETS
 
+_BY_ROW, _BY_DELIVERY = "load", "load-deliveries"
 # Payments under the table's hard constraints alone.
 _DELIVERIES = Feed(
     PAYMENT_FEED.raw, PAYMENT_FEED.target, PAYMENT_FEED.also_required, ranges=("out_of_calendar",)
@@ -64,25 +69,42 @@ def insert(change: Change, table: Table, keyed: DataFrame, run: Run) -> None:
         entries = with_defaults(insert_entries(stored), AUDIT_LOG, run.time)
         after = change.last_key(AUDIT_LOG)
         change.append(AUDIT_LOG, with_unique_keys(entries, "audit_id", after, "record_reference"))
+        change.compact(AUDIT_LOG, LOOSE_PARTS)
     elif table is TICKETS:
         queue_escalations(change, stored)
+        change.compact(ESCALATIONS, LOOSE_PARTS)
+
+
+def decide(snapshot: Snapshot, feed: Feed, rows: DataFrame, run: Run) -> DataFrame:
+    """Give each row of a feed its `outcome` against the warehouse as it stands."""
+    customers = snapshot.read(CUSTOMERS) if feed.needs_known_customer else None
+    validated = conform.validate(rows, feed, with_added_months(run, snapshot))
+    target = feed.target
+    if target.partition_by == ID_BUCKET and snapshot.folder_count(target):
+        stored = Touched.by(validated, target).read(snapshot, target)
+    else:
+        stored = snapshot.read(target)
+    return conform.settle_keys(validated, feed, stored, customers)
 
 
 def load_rows(change: Change, feed: Feed, rows: DataFrame, load_id: str, run: Run) -> Load:
     """Decide the rows of a feed, append the accepted ones and quarantine the others."""
-    customers = change.read(CUSTOMERS) if feed.needs_known_customer else None
-    validated = conform.validate(rows, feed, run)
-    decided = conform.settle_keys(validated, feed, change.read(feed.target), customers)
+    decided = decide(change, feed, rows.select(feed.raw.columns), run)
     return _store(change, feed, decided, load_id, run, identity=feed.key)
 
 
-def load_feed(warehouse: Warehouse, feeds: Extract, feed: Feed, run: Run) -> Load:
-    """Load one feed from its files, unless these same files were loaded before."""
+def load_feed(
+    warehouse: Warehouse, feeds: Extract, feed: Feed, run: Run, until: datetime | None = None
+) -> Load:
+    """Load what is new in a feed's files, or with `until` what of that was created before then.
+
+    If nothing is new, the previous load is returned again.
+    """
 
-    def load(change: Change, load_id: str) -> Load:
-        return load_rows(change, feed, feeds.read(feed.raw), load_id, run)
+    def load(change: Change, rows: DataFrame, load_id: str) -> Load:
+        return load_rows(change, feed, rows, load_id, run)
 
-    return _once(warehouse, feed, feeds.fingerprint(feed.raw), load)
+    return _once(warehouse, feeds, feed, _BY_ROW, load, until=until)
 
 
 def load_staged(warehouse: Warehouse, feed: Feed, run: Run) -> Load:
@@ -94,16 +116,22 @@ def load_staged(warehouse: Warehouse, feed: Feed, run: Run) -> Load:
 
 
 def load_deliveries(warehouse: Warehouse, feeds: Extract, run: Run) -> Load:
-    """Load payments delivery by delivery: one row that breaks a constraint refuses them all."""
+    """Load new payment files delivery by delivery: one row that breaks a rule refuses them all.
+
+    This load admits repeated ids, so it also leaves alone what `load_feed` has taken. That one
+    may follow it, to rescue the sound rows of refused deliveries.
+    """
 
-    def load(change: Change, load_id: str) -> Load:
-        validated = conform.validate(feeds.read(_DELIVERIES.raw), _DELIVERIES, run)
+    def load(change: Change, rows: DataFrame, load_id: str) -> Load:
+        validated = conform.validate(rows, _DELIVERIES, with_added_months(run, change))
         return _store(change, _DELIVERIES, conform.settle_deliveries(validated), load_id, run)
 
-    return _once(warehouse, _DELIVERIES, feeds.fingerprint(_DELIVERIES.raw), load)
+    return _once(warehouse, feeds, _DELIVERIES, _BY_DELIVERY, load, also_by=[_BY_ROW])
 
 
-def load_warehouse(warehouse: Warehouse, feeds: Extract | None, run: Run) -> dict[Feed, Load]:
+def load_warehouse(
+    warehouse: Warehouse, feeds: Extract | None, run: Run, until: datetime | None = None
+) -> dict[Feed, Load]:
     """Load all four feeds from `feeds`, or from the staging tables if that is None.
 
     Customers go first, since payments may name them. The fact feeds then load side by side.
@@ -112,7 +140,7 @@ def load_warehouse(warehouse: Warehouse, feeds: Extract | None, run: Run) -> dic
     def load(feed: Feed) -> Load:
         if feeds is None:
             return load_staged(warehouse, feed, run)
-        return load_feed(warehouse, feeds, feed, run)
+        return load_feed(warehouse, feeds, feed, run, until)
 
     customers = load(CUSTOMER_FEED)
     facts = concurrently(warehouse.spark, *(partial(load, feed) for feed in FACT_FEEDS))
@@ -142,14 +170,25 @@ def delivery_report(outcomes: DataFrame) -> DataFrame:
 
 
 def _once(
-    warehouse: Warehouse, feed: Feed, load_id: str, perform: Callable[[Change, str], Load]
+    warehouse: Warehouse,
+    feeds: Extract,
+    feed: Feed,
+    job: str,
+    perform: Callable[[Change, DataFrame, str], Load],
+    until: datetime | None = None,
+    also_by: Sequence[str] = (),
 ) -> Load:
-    mark = f"load/{feed.name}/{load_id}"
+    last_load = f"{job}/{feed.name}"
     with warehouse.change() as change:
-        if keys := change.mark(mark):
-            return Load(feed, load_id, *keys)
-        load = perform(change, load_id)
-        change.set_mark(mark, [load.after, load.through])
+        intake = untaken(change, feeds, feed.raw, job, until, also_by)
+        if intake is None:
+            return Load(feed, *change.mark(last_load) or ("none", 0, 0))
+        load, _ = concurrently(
+            warehouse.spark,
+            lambda: perform(change, intake.rows, intake.name),
+            lambda: intake.record(change, feed.raw),
+        )
+        change.set_mark(last_load, [load.load_id, load.after, load.through])
     return load
 
 
@@ -171,4 +210,6 @@ def _store(
             lambda: insert(change, target, keyed, run),
             lambda: change.append(feed.quarantine, refused),
         )
+    for table in (target, feed.quarantine):
+        change.compact(table, LOOSE_PARTS)
     return Load(feed, load_id, after, change.last_key(target))

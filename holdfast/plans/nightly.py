@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.scoring import with_revenue_at_risk, with_score
 from holdfast.operators.signals import summarize
+from holdfast.plans import dashboard
 from holdfast.plans.monitoring import stage_timer
 from holdfast.plans.queue import queue_offers
 from holdfast.settings import Run
@@ -41,7 +42,9 @@ def refresh_summary(change: Change, run: Run) -> DataFrame:
 
 
 def store_features(change: Change, run: Run) -> DataFrame:
-    return change.replace(FEATURES, feature_rows(change.read(RISK_SUMMARY), run))
+    features = change.replace(FEATURES, feature_rows(change.read(RISK_SUMMARY), run))
+    dashboard.follow_features(change, features)
+    return features
 
 
 def store_revenue_at_risk(change: Change, run: Run) -> DataFrame:
@@ -73,6 +76,8 @@ def run_nightly(
     progress = warehouse.snapshot().mark(_PROGRESS) if resume else None
     skipped = progress["finished"] if progress and progress["settings"] == repr(run) else []
     last = list(STAGES).index(stop_after) + 1 if stop_after else len(STAGES)
+    if skipped:
+        dashboard.announce(warehouse)
 
     performed = []
     with stage_timer(warehouse) as timed:

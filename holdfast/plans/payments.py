@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.frames import concurrently
-from holdfast.operators.calendar import outside_calendar, within
+from holdfast.frames import concurrently, from_records
+from holdfast.operators.constraints import calendar_rule
 from holdfast.operators.corrections import apply_restatements, payment_restatements
 from holdfast.schema import Field, Table, text, uuid
-from holdfast.settings import Period
+from holdfast.settings import Period, Run
+from holdfast.sources.extract import Tables
 from holdfast.sources.warehouse import Warehouse
 from holdfast.tables import PAYMENTS
 
+ADDED_MONTHS = Table("added_months", (Field("month_start", "date"),))
 MISDATED_PAYMENTS = Table("misdated_transactions", PAYMENTS.fields)
 RESTATEMENTS = Table(
     "payment_restatements",
@@ -29,16 +35,36 @@ RESTATEMENTS = Table(
 )
 
 
+def add_months(warehouse: Warehouse, days: Iterable[date]) -> None:
+    """Let every later job accept payments in the months of these days, beside its calendar."""
+    with warehouse.change() as change:
+        if months := {day.replace(day=1) for day in days} - set(added_months(change)):
+            records = [{"month_start": month} for month in sorted(months)]
+            change.append(ADDED_MONTHS, from_records(warehouse.spark, records, ADDED_MONTHS.ddl))
+
+
+def added_months(tables: Tables) -> tuple[date, ...]:
+    """The first days of the months that were added to the calendar."""
+    stored = tables.read(ADDED_MONTHS).collect() if tables.has(ADDED_MONTHS) else []
+    return tuple(sorted(month for (month,) in stored))
+
+
+def with_added_months(run: Run, tables: Tables) -> Run:
+    """The run's settings, with the stored months in its calendar."""
+    return replace(run, added_months=run.added_months + added_months(tables))
+
+
 def store_by_month(warehouse: Warehouse, calendar: Period | None = None) -> DataFrame:
     """Rewrite the payments by month and return them. Those outside `calendar` are quarantined."""
     with warehouse.change() as change:
         payments = change.read(PAYMENTS)
         if calendar is None:
             return change.replace(PAYMENTS, payments)
+        misdated = calendar_rule(calendar, added_months(change)).broken()
         stored, _ = concurrently(
             warehouse.spark,
-            lambda: change.replace(PAYMENTS, payments.where(within("transaction_date", calendar))),
-            lambda: change.append(MISDATED_PAYMENTS, outside_calendar(payments, calendar)),
+            lambda: change.replace(PAYMENTS, payments.where(~misdated)),
+            lambda: change.append(MISDATED_PAYMENTS, payments.where(misdated)),
         )
     return stored
 

@@ -16,8 +16,8 @@ from holdfast.operators.keys import with_unique_keys
 from holdfast.operators.skew import join_lookup
 from holdfast.settings import Run
 from holdfast.sources.extract import Tables
-from holdfast.sources.warehouse import Change
-from holdfast.tables import ACTIONS, ESCALATIONS
+from holdfast.sources.warehouse import Change, Snapshot
+from holdfast.tables import ACTIONS, ESCALATIONS, LAST_STATUS_CHANGE
 
 
 def read_queue(tables: Tables) -> DataFrame:
@@ -25,6 +25,11 @@ def read_queue(tables: Tables) -> DataFrame:
     return union([tables.read(ACTIONS), tables.read(ESCALATIONS)])
 
 
+def last_action_id(snapshot: Snapshot) -> int:
+    """The greatest id that either writer has given out. Every later action gets a greater one."""
+    return max(snapshot.last_key(ACTIONS), snapshot.last_key(ESCALATIONS))
+
+
 def queue_offers(change: Change, features: DataFrame, run: Run) -> DataFrame:
     """Queue an offer for each at-risk customer with no action waiting; returns the new rows."""
     offers = with_defaults(new_offers(features, read_queue(change), run.model), ACTIONS, run.time)
@@ -34,7 +39,8 @@ def queue_offers(change: Change, features: DataFrame, run: Run) -> DataFrame:
 def queue_escalations(change: Change, tickets: DataFrame) -> DataFrame:
     """Queue an escalation for each high-priority one of these new tickets; returns the new rows."""
     rows = _with_ids(change, escalations(tickets), "support_sk", parity=1)
-    return change.append(ESCALATIONS, rows)
+    unchanged = {field.name: F.lit(None) for field in LAST_STATUS_CHANGE}
+    return change.append(ESCALATIONS, rows.withColumns(unchanged))
 
 
 def with_escalated(tickets: DataFrame, tables: Tables) -> DataFrame:
@@ -44,6 +50,5 @@ def with_escalated(tickets: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _with_ids(change: Change, rows: DataFrame, identity: str, parity: int) -> DataFrame:
-    highest = max(change.last_key(ACTIONS), change.last_key(ESCALATIONS))
-    numbered = with_unique_keys(rows, "intervention_id", highest // 2, identity)
+    numbered = with_unique_keys(rows, "intervention_id", last_action_id(change) // 2, identity)
     return numbered.withColumn("intervention_id", F.expr(f"2 * intervention_id + {parity}"))

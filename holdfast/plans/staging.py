@@ -11,7 +11,7 @@ from holdfast.frames import concurrently
 from holdfast.operators import lines
 from holdfast.operators.keys import with_gapless_keys
 from holdfast.operators.skew import join_lookup
-from holdfast.schema import Field, Table, text, uuid
+from holdfast.schema import Field, Table, stamp, text, uuid
 from holdfast.sources.warehouse import Change, Warehouse
 from holdfast.sources.workspace import scratch_table
 from holdfast.tables import FEED_LINES
@@ -30,17 +30,25 @@ LINE_LEDGER = Table(
     ),
     serial="line_id",
 )
+# Deliveries may reuse line numbers and file names, so the ledger also keeps what tells them apart.
+_FULL_LEDGER = LINE_LEDGER.extended(stamp("received_at"), Field("line_hash", "bigint"))
+_LINE_HASH = "xxhash64(feed, file_name, received_at, line) AS line_hash"
 REFUSED_LINES = Table("refused_lines", (*FEED_LINES.fields, text("outcome")))
 
 
 def stage_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Stage the lines not seen before, quarantine the bad ones and return each one's outcome."""
+    """Stage the lines not seen before, quarantine the bad ones and return each one's outcome.
+
+    A line has been seen only if its number, feed, file, time of arrival and text all were.
+    """
+    hashed = delivered.selectExpr("*", _LINE_HASH)
     with warehouse.change() as change:
-        return _stage(change, delivered.join(change.read(LINE_LEDGER), "line_id", "left_anti"))
+        seen = change.read(_FULL_LEDGER)
+        return _stage(change, hashed.join(seen, ["line_id", "line_hash"], "left_anti"))
 
 
 def stage_files(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
-    """Stage the CSV files under `path` that were not seen before, numbering their lines."""
+    """Stage the CSV files under `path` that are new or written anew, numbering their lines."""
     delivered = warehouse.spark.read.text(path).selectExpr(
         f"'{feed.name}' AS feed",
         "_metadata.file_path AS file_name",
@@ -49,14 +57,14 @@ def stage_files(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
     with warehouse.change() as change:
-        seen = change.read(LINE_LEDGER).select("file_name").distinct()
+        seen = change.read(_FULL_LEDGER).select("file_name", "received_at").distinct()
         numbered = with_gapless_keys(
-            join_lookup(delivered, seen, ["file_name"], "left_anti"),
+            join_lookup(delivered, seen, seen.columns, "left_anti"),
             LINE_LEDGER.serial,
             change.last_key(LINE_LEDGER),
             ["received_at", "file_name", "place"],
         )
-        return _stage(change, numbered)
+        return _stage(change, numbered.selectExpr("*", _LINE_HASH))
 
 
 def _stage(change: Change, unseen: DataFrame) -> DataFrame:
@@ -64,10 +72,10 @@ def _stage(change: Change, unseen: DataFrame) -> DataFrame:
     inspected = lines.inspect_lines(unseen, FEEDS)
     with scratch_table(lines.refuse_repeated_keys(inspected, staged_before), "lines") as decided:
         outputs = {
-            LINE_LEDGER: lines.line_outcomes(decided, FEEDS),
+            _FULL_LEDGER: lines.line_outcomes(decided, FEEDS),
             REFUSED_LINES: lines.refused_lines(decided),
             **{feed.staging: lines.typed_rows(decided, feed) for feed in FEEDS},
         }
         writes = (partial(change.append, table, rows) for table, rows in outputs.items())
         outcomes, *_ = concurrently(change.spark, *writes)
-    return outcomes
+    return outcomes.select(LINE_LEDGER.columns)

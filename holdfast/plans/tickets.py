@@ -10,6 +10,7 @@ from holdfast.frames import concurrently
 from holdfast.operators import conform
 from holdfast.operators.corrections import merge_tickets
 from holdfast.operators.keys import with_unique_keys
+from holdfast.plans.intake import untaken
 from holdfast.plans.queue import queue_escalations
 from holdfast.schema import Field, text
 from holdfast.settings import Run
@@ -21,21 +22,22 @@ from holdfast.tables import TICKETS
 # The ticket table as a merge leaves it, with what the merge did to each row.
 MERGED_TICKETS = TICKETS.extended(text("action"), Field("escalated", "boolean"))
 
+_JOB = "upsert"
+
 
 def upsert_tickets(warehouse: Warehouse, feeds: Extract, run: Run) -> DataFrame:
     """Insert new tickets, update the priority and resolution of resent ones; returns the table.
 
     Only a ticket that is inserted as high priority escalates. Raising a priority never does.
     """
-    load_id = f"upsert-{feeds.fingerprint(TICKET_FEED.raw)}"
-    mark = f"load/{TICKET_FEED.name}/{load_id}"
     with warehouse.change() as change:
-        if change.mark(mark):
+        intake = untaken(change, feeds, TICKET_FEED.raw, _JOB)
+        if intake is None:
             return change.read(MERGED_TICKETS)
         stored = change.read(TICKETS)
-        validated = conform.validate(feeds.read(TICKET_FEED.raw), TICKET_FEED, run)
+        validated = conform.validate(intake.rows, TICKET_FEED, run)
         valid = validated.where("outcome IS NULL")
-        invalid = validated.where("outcome IS NOT NULL").withColumn("load_id", F.lit(load_id))
+        invalid = validated.where("outcome IS NOT NULL").withColumn("load_id", F.lit(intake.name))
 
         new = conform.settle_keys(valid, TICKET_FEED, stored).where(conform.IS_LOADED)
         keyed = with_unique_keys(new, TICKETS.serial, change.last_key(TICKETS), TICKET_FEED.key)
@@ -45,6 +47,6 @@ def upsert_tickets(warehouse: Warehouse, feeds: Extract, run: Run) -> DataFrame:
                 lambda: change.replace(MERGED_TICKETS, merge_tickets(stored, inserted, valid)),
                 lambda: queue_escalations(change, inserted),
                 lambda: change.append(TICKET_FEED.quarantine, invalid),
+                lambda: intake.record(change, TICKET_FEED.raw),
             )
-        change.set_mark(mark, True)
     return merged

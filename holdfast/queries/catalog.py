@@ -13,6 +13,7 @@ from holdfast.queries import (
     learning,
     loading,
     nightly,
+    operations,
     quality,
     reports,
     retention,
@@ -22,6 +23,7 @@ from holdfast.queries import (
 
 MODULES = (
     nightly,
+    operations,
     loading,
     streams,
     reports,

@@ -11,27 +11,26 @@ from holdfast.operators.signals import Facts
 from holdfast.plans.dimension import apply_changes
 from holdfast.queries.context import DEFAULT_RUN, trial_warehouse
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import open_tables
 from holdfast.tables import AUDIT_LOG, CUSTOMER_CHANGES, CUSTOMERS
 
 
 def apply_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the dimension and audit every change; the new dimension."""
-    feed = Extract(spark, data_dir).read(CUSTOMER_CHANGES)
+    feed = open_tables(spark, data_dir).read(CUSTOMER_CHANGES)
     merged = apply_changes(trial_warehouse(spark, data_dir), feed)
     return merged.select("customer_id", *changes.ATTRIBUTES, "last_change_seq", "customer_sk")
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer, with the span in which it held."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return changes.customer_versions(tables.read(CUSTOMERS), tables.read(CUSTOMER_CHANGES))
 
 
 def follow_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored customer's final id, so that their older facts can be linked again."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return changes.follow_ids(tables.read(CUSTOMERS), tables.read(CUSTOMER_CHANGES))
 
 
@@ -39,14 +38,14 @@ def rescore_after_id_changes(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Each customer's score once the changes apply, with and without their former ids' facts."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     feed = tables.read(CUSTOMER_CHANGES)
     return relinked_scores(tables.read(CUSTOMERS), feed, Facts.read(tables), run)
 
 
 def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit entry that each waiting change will get, without logging it."""
-    return audit.change_entries(Extract(spark, data_dir).read(CUSTOMER_CHANGES))
+    return audit.change_entries(open_tables(spark, data_dir).read(CUSTOMER_CHANGES))
 
 
 def audit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +56,6 @@ def audit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changed customers, how and how often in each month, the waiting changes included."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     waiting = audit.change_entries(tables.read(CUSTOMER_CHANGES))
     return audit.activity_by_month(union([tables.read(AUDIT_LOG), waiting]))

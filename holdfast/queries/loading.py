@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +11,40 @@ from holdfast.operators.calendar import payments_between, payments_per_month
 from holdfast.operators.keys import keys_for_new_ids
 from holdfast.plans import end_to_end, loading, payments, tickets
 from holdfast.plans.queue import with_escalated
+from holdfast.plans.replay import replay_quarantine
 from holdfast.plans.staging import stage_lines
 from holdfast.queries.context import DEFAULT_RUN, trial_warehouse
+from holdfast.schema import ID_BUCKET
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract
-from holdfast.sources.warehouse import Warehouse
-from holdfast.tables import FEED_LINES, RAW_PAYMENTS, RAW_SESSIONS, SESSIONS
+from holdfast.sources.warehouse import Snapshot, Warehouse, open_tables
+from holdfast.tables import (
+    FEED_LINES,
+    FOLLOWUP_LINES,
+    PAYMENTS,
+    RAW_PAYMENTS,
+    RAW_SESSIONS,
+    SESSIONS,
+)
 
 
 def staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV lines of all four feeds in typed staging tables; each line's outcome."""
-    delivered = Extract(spark, data_dir).read(FEED_LINES)
+    delivered = open_tables(spark, data_dir).read(FEED_LINES)
     return stage_lines(trial_warehouse(spark), delivered).drop("file_name")
 
 
+def stage_followup_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage a second delivery that reuses line numbers and file names; its lines' outcomes."""
+    warehouse, tables = trial_warehouse(spark), open_tables(spark, data_dir)
+    stage_lines(warehouse, tables.read(FEED_LINES))
+    return stage_lines(warehouse, tables.read(FOLLOWUP_LINES)).drop("file_name")
+
+
 def conform_staging(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Stage the CSV lines and load the staged rows into the warehouse; their counts by outcome."""
     warehouse = trial_warehouse(spark, data_dir)
-    stage_lines(warehouse, Extract(spark, data_dir).read(FEED_LINES))
+    stage_lines(warehouse, open_tables(spark, data_dir).read(FEED_LINES))
     loads = loading.load_warehouse(warehouse, None, run)
     return loading.load_report(warehouse.snapshot(), loads.values())
 
@@ -80,9 +96,23 @@ def load_payment_deliveries(
     return loading.delivery_report(load.outcomes(warehouse.snapshot()))
 
 
+def replay_refused_payments(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Load payments, then customers, add a month on either side, and replay what was refused."""
+    warehouse = trial_warehouse(spark, data_dir)
+    for feed in (PAYMENT_FEED, CUSTOMER_FEED):
+        loading.load_feed(warehouse, Extract(spark, data_dir), feed, run)
+    day = timedelta(days=1)
+    payments.add_months(warehouse, [run.calendar.first - day, run.calendar.last + day])
+    return replay_quarantine(warehouse, PAYMENT_FEED, run).select(
+        *RAW_PAYMENTS.columns, "first_outcome", "outcome", "transaction_month", "transaction_sk"
+    )
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless keys for the feed's new session ids, continuing from the greatest stored key."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return keys_for_new_ids(
         tables.read(RAW_SESSIONS), tables.read(SESSIONS), SESSION_FEED.key, SESSIONS.serial
     )
@@ -99,20 +129,23 @@ def store_payments_by_month(
 def transactions_between(
     spark: SparkSession, data_dir: str, start: date = date(2026, 1, 1), end: date = date(2026, 4, 1)
 ) -> DataFrame:
-    """Store the payments by month and read one date range, touching no other month."""
+    """One date range of payments, touching no other month. Plain files are laid out first."""
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, Snapshot) and not tables.reads_source(PAYMENTS):
+        return payments_between(tables.read(PAYMENTS), start, end)
     return payments_between(payments.store_by_month(trial_warehouse(spark, data_dir)), start, end)
 
 
 def restate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply resent amounts and statuses to the stored payments; the rows that changed."""
-    resent = Extract(spark, data_dir).read(RAW_PAYMENTS)
+    resent = open_tables(spark, data_dir).read(RAW_PAYMENTS)
     return payments.restate_payments(trial_warehouse(spark, data_dir), resent)
 
 
 def upsert_tickets(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Merge the ticket feed into the ticket table; every ticket and what happened to it."""
     merged = tickets.upsert_tickets(trial_warehouse(spark, data_dir), Extract(spark, data_dir), run)
-    return merged.drop("support_sk", "issue_category", "created_at")
+    return merged.drop("support_sk", "issue_category", "created_at", ID_BUCKET)
 
 
 def _load(warehouse: Warehouse, data_dir: str, feed: Feed, run: Run) -> DataFrame:

@@ -17,7 +17,7 @@ from holdfast.plans.monitoring import stage_times
 from holdfast.plans.queue import queue_offers, read_queue
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
-from holdfast.tables import FEATURES, REVENUE_AT_RISK, RISK_SUMMARY, STAGE_LOG
+from holdfast.tables import ACTION_COLUMNS, FEATURES, REVENUE_AT_RISK, RISK_SUMMARY, STAGE_LOG
 
 _SUMMARY_COLUMNS = [name for name in RISK_SUMMARY.columns if name != "customer_sk"]
 
@@ -52,7 +52,7 @@ def generate_interventions(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """Queue one offer for each at-risk customer who has no action waiting; the new rows."""
     with trial_warehouse(spark, data_dir).change() as change:
         offers = queue_offers(change, scores(spark, data_dir, run), run)
-    return offers.selectExpr("customer_id", "* EXCEPT (customer_id)")
+    return offers.select(ACTION_COLUMNS).selectExpr("customer_id", "* EXCEPT (customer_id)")
 
 
 def nightly_run_restart(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

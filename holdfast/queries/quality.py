@@ -11,9 +11,9 @@ from holdfast.operators.calendar import outside_calendar
 from holdfast.operators.quality import quality_report
 from holdfast.operators.signals import SCORE_SIGNALS, summarize
 from holdfast.plans.gate import planned_run
+from holdfast.plans.queue import read_queue
 from holdfast.queries.context import DEFAULT_RUN
 from holdfast.settings import Run
-from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import open_tables
 from holdfast.sources.workspace import materialize
 from holdfast.tables import ACTIONS, AUDIT_LOG, CUSTOMERS, FACTS, PAYMENTS, TICKETS
@@ -29,7 +29,7 @@ def quality_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row that lacks a required value, once for each such value."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return stack(
         {
             feed.name: constraints.null_violations(tables.read(feed.raw), feed.required).selectExpr(
@@ -42,7 +42,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed keys that repeat within their feed or collide with a stored row."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return stack(
         {
             feed.name: constraints.key_violations(read(feed.raw), read(feed.target), feed.key)
@@ -53,7 +53,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed value that would not fit the warehouse: malformed UUIDs and overlong text."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return stack(
         {
             feed.name: constraints.type_violations(tables.read(feed.raw), feed.raw).selectExpr(
@@ -66,7 +66,7 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ranges(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The stored and incoming rows whose age, amount or date lies outside its range."""
-    tables = Extract(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     rules = constraints.range_rules(run)
     return stack(
         {
@@ -81,21 +81,21 @@ def check_ranges(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def check_calendar_range(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The incoming payments that no month of the calendar can take, as whole rows."""
-    return outside_calendar(Extract(spark, data_dir).read(PAYMENT_FEED.raw), run.calendar)
+    return outside_calendar(open_tables(spark, data_dir).read(PAYMENT_FEED.raw), run.calendar)
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels off their lists, which scoring, escalation and blocking silently pass over."""
-    labelled = open_tables(spark, data_dir).read_each(ACTIONS, PAYMENTS, TICKETS)
+    tables = open_tables(spark, data_dir)
+    labelled = {ACTIONS.name: read_queue(tables), **tables.read_each(PAYMENTS, TICKETS)}
     return stack({name: constraints.domain_violations(rows) for name, rows in labelled.items()})
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts and actions whose customer is missing, and whether the trail explains it."""
     tables = open_tables(spark, data_dir)
-    return integrity.orphans(
-        tables.read_each(*FACTS, ACTIONS), tables.read(CUSTOMERS), tables.read(AUDIT_LOG)
-    )
+    naming = {**tables.read_each(*FACTS), ACTIONS.name: read_queue(tables)}
+    return integrity.orphans(naming, tables.read(CUSTOMERS), tables.read(AUDIT_LOG))
 
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:

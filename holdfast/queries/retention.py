@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import experiments, interventions
+from holdfast.functions.values import arrived_within
+from holdfast.operators import experiments, interventions, statuses
 from holdfast.operators.scoring import backdated_scores
 from holdfast.plans.experiments import experiment_results, start_experiment
 from holdfast.plans.queue import read_queue
+from holdfast.plans.statuses import update_statuses
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
-from holdfast.settings import Run
+from holdfast.settings import Period, Run
 from holdfast.sources.warehouse import open_tables
-from holdfast.tables import ACTIONS, PAYMENTS, SESSIONS, TICKETS
+from holdfast.tables import ACTION_COLUMNS, PAYMENTS, SESSIONS, STATUS_CHANGES, TICKETS
 
 
 def active_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions that are still waiting, and so block a new offer to their customer."""
-    return interventions.waiting(read_queue(open_tables(spark, data_dir))).select(ACTIONS.columns)
+    return interventions.waiting(read_queue(open_tables(spark, data_dir))).select(ACTION_COLUMNS)
 
 
 def support_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,23 @@ def queue_review(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return interventions.review_queue(queue, scores(spark, data_dir, run), run)
 
 
+def update_action_statuses(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Apply staff's status changes in two loads, split at mid-month; what became of each action."""
+    warehouse = trial_warehouse(spark, data_dir)
+    before = warehouse.snapshot()
+    cut = datetime.combine(run.as_of.replace(day=16), time())
+    for since, until in ((None, cut), (cut, None)):
+        received = arrived_within("received_at", since, until)
+        update_statuses(warehouse, before.read(STATUS_CHANGES).where(received))
+    return statuses.status_report(read_queue(before), read_queue(warehouse.snapshot()))
+
+
+def queue_backlog_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """For each day of the run's month, the actions waiting, in progress and finished."""
+    tables, month = open_tables(spark, data_dir), Period(run.as_of.replace(day=1), run.as_of)
+    return statuses.backlog_history(read_queue(tables), tables.read(STATUS_CHANGES), month)
+
+
 def intervention_outcomes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What each customer did in the 30 days after an action, beside the 30 days before."""
     tables = open_tables(spark, data_dir)

@@ -8,7 +8,6 @@ from holdfast.feeds import PAYMENT_FEED
 from holdfast.operators.changes import ATTRIBUTES
 from holdfast.operators.interventions import with_origin
 from holdfast.operators.signals import Facts
-from holdfast.plans.dimension import current_customers
 from holdfast.plans.queue import queue_offers, read_queue, with_escalated
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
@@ -19,11 +18,11 @@ from holdfast.streaming.sink import Sink
 from holdfast.tables import (
     AUDIT_LOG,
     CUSTOMER_CHANGES,
+    CUSTOMERS,
     ESCALATIONS,
     FACTS,
     FEED_LINES,
     PAYMENTS,
-    RAW_TICKETS,
     SESSIONS,
     TICKETS,
 )
@@ -60,8 +59,7 @@ def stream_load_tickets(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     """Load the raw ticket feed live, dropping resent tickets; the new ones."""
     warehouse = trial_warehouse(spark, data_dir)
     last_key = warehouse.snapshot().last_key(TICKETS)
-    stream = Extract(spark, data_dir).stream(RAW_TICKETS)
-    tickets.start_ticket_load(stream, Sink(warehouse), run).awaitTermination()
+    tickets.start_ticket_load(Extract(spark, data_dir), Sink(warehouse), run).awaitTermination()
     after = warehouse.snapshot()
     loaded = with_escalated(after.read(TICKETS).where(f"support_sk > {last_key}"), after)
     return loaded.select("ticket_id", "customer_id", "ticket_date", "priority_level", "escalated")
@@ -80,7 +78,7 @@ def stream_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     stream = Extract(spark, data_dir).stream(CUSTOMER_CHANGES)
     customers.start_dimension_updates(stream, Sink(warehouse)).awaitTermination()
-    dimension = current_customers(warehouse.snapshot())
+    dimension = warehouse.read(CUSTOMERS)
     return dimension.select("customer_id", *ATTRIBUTES, "last_change_seq")
 
 
@@ -97,7 +95,7 @@ def stream_payment_retry_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = trial_warehouse(spark, data_dir)
     stream = Extract(spark, data_dir).stream(PAYMENTS)
     payments.start_retry_alerts(stream, Sink(warehouse)).awaitTermination()
-    return payments.RETRY_ALERTS.read(warehouse.snapshot())
+    return payments.open_retry_alerts(warehouse.snapshot())
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -121,4 +119,4 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark)
     stream = Extract(spark, data_dir).stream(SESSIONS)
     sessions.start_daily_engagement(stream, Sink(warehouse)).awaitTermination()
-    return sessions.DAILY_ENGAGEMENT.read(warehouse.snapshot())
+    return sessions.daily_engagement(warehouse.snapshot())

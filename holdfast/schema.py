@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+# Tables that change by key are partitioned by a hash of it. This is part of the stored layout.
+ID_BUCKET, ID_BUCKETS = "id_bucket", 32
+
 
 @dataclass(frozen=True)
 class Field:
@@ -58,13 +61,15 @@ class Check:
 class Table:
     """A stored table.
 
-    `serial` names its integer key. An `essential` table must be present in an input folder,
-    because reading it as empty would give plausible but wrong results; the others start empty.
+    `serial` names its integer key, and `unique` a business key that no write may store twice. An
+    `essential` table must be present in an input folder, because reading it as empty would give
+    plausible but wrong results; the others start empty.
     """
 
     name: str
     fields: tuple[Field, ...]
     serial: str | None = None
+    unique: str | None = None
     required: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
     partition_by: str | None = None
@@ -96,10 +101,15 @@ class Table:
         """The same table with further columns, which readers of the plain one do not see."""
         return replace(self, fields=(*self.fields, *fields))
 
+    def bucketed_by(self, key: str) -> Table:
+        """The same table, partitioned so that all rows of a `key` lie in one known bucket."""
+        bucket = Field(ID_BUCKET, "int", derived=f"int(pmod(xxhash64({key}), {ID_BUCKETS}))")
+        return replace(self.extended(bucket), partition_by=ID_BUCKET)
+
     def checking(self, *checks: Check) -> Table:
         """The same table with further rules."""
         return replace(self, checks=(*self.checks, *checks))
 
     def unchecked(self) -> Table:
         """The same table without its rules, for rewriting rows that it already holds."""
-        return replace(self, required=(), checks=())
+        return replace(self, unique=None, required=(), checks=())

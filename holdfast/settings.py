@@ -72,11 +72,15 @@ class Period:
 
 @dataclass(frozen=True)
 class Run:
-    """The settings of one run. `calendar` holds the dates that a payment may have."""
+    """The settings of one run.
+
+    A payment may be dated within `calendar`, or in a month whose first day is in `added_months`.
+    """
 
     as_of: date
     model: ScoreModel = ScoreModel()
     calendar: Period = Period(date(2024, 1, 1), date(2027, 12, 31))
+    added_months: tuple[date, ...] = ()
 
     @property
     def time(self) -> datetime:

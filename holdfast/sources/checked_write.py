@@ -1,4 +1,4 @@
-"""Writing Parquet under a table's schema, and checking its rules in the same pass."""
+"""Writing Parquet under a table's schema, and checking its rules before anyone reads it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from holdfast.frames import prefilter, union
 from holdfast.schema import Table
 from holdfast.sources.extract import with_derived_columns
 
@@ -20,6 +21,14 @@ class ConstraintViolation(ValueError):
         self.broken = broken
 
 
+class DuplicateKeys(ConstraintViolation):
+    """A write would have stored `clashing` values of the table's business key twice."""
+
+    def __init__(self, table: Table, clashing: int, rows: int) -> None:
+        super().__init__(table, {f"{table.unique} unique": rows})
+        self.clashing = clashing
+
+
 class Written(NamedTuple):
     rows: int
     last_key: int | None
@@ -49,3 +58,28 @@ def write_checked(rows: DataFrame, table: Table, path: str) -> Written:
     if broken := {rule: count for rule, count in counts.items() if count}:
         raise ConstraintViolation(table, broken)
     return written
+
+
+def clashing_keys(key: str, offered: DataFrame, stored: DataFrame, appended: bool) -> DataFrame:
+    """The keys that a write would leave with several rows, and with more than they had.
+
+    Null keys never clash, nor do repeats that were stored already and are merely kept.
+    """
+    own = offered.where(f"{key} IS NOT NULL").selectExpr(key, "true AS is_offered")
+    counts = (
+        union([own, prefilter(stored, own, key).selectExpr(key, "false AS is_offered")])
+        .groupBy(key)
+        .agg(F.expr("count_if(is_offered) AS offered"), F.expr("count_if(NOT is_offered) AS had"))
+    )
+    return counts.where(f"offered + IF({appended}, had, 0) > greatest(had, 1)")
+
+
+def check_unique(table: Table, offered: DataFrame, stored: DataFrame, appended: bool) -> None:
+    """Raise `DuplicateKeys` if the write has any `clashing_keys`."""
+    key = table.unique
+    if not appended and offered.selectExpr(f"count({key}) = count(DISTINCT {key})").first()[0]:
+        return
+    clashes = clashing_keys(key, offered, stored, appended)
+    clashing, rows = clashes.selectExpr("count(*)", "sum(offered)").first()
+    if clashing:
+        raise DuplicateKeys(table, clashing, rows)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +63,15 @@ class Extract(Tables):
         # An essential table is taken to be there, so that reading it fails if it is not.
         return table.essential or FileSystem(self.spark, self.folder).exists(self.path(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, files: Sequence[str] = ()) -> DataFrame:
+        """The whole table, or the part of it that some of its `files` hold."""
         if not self.has(table):
             return empty(self.spark, table)
-        rows = self.spark.read.load(
-            self.path(table), self.format, table.input_ddl, **FORMATS[self.format]
-        )
+        options = FORMATS[self.format]
+        if files and not files[0].endswith(f"/{table.name}.{self.format}"):
+            options = {**options, "basePath": self.path(table)}
+        paths = [*map(escape_glob, files)] or self.path(table)
+        rows = self.spark.read.load(paths, self.format, table.input_ddl, **options)
         return with_derived_columns(rows, table)
 
     def stream(self, table: Table) -> DataFrame:
@@ -82,11 +85,11 @@ class Extract(Tables):
         rows = self.spark.readStream.load(pattern, self.format, table.input_ddl, **options)
         return with_derived_columns(rows, table)
 
-    def fingerprint(self, table: Table) -> str:
-        """A short name for the table's present files, which changes when they do."""
-        files = FileSystem(self.spark, self.folder)
-        names = sorted(self.read(table).inputFiles())
-        return sha256(repr((names, *files.contents(self.path(table)))).encode()).hexdigest()[:16]
+    def files(self, table: Table) -> DataFrame:
+        """Each file's `path`, and a `version` that changes when it is written anew."""
+        listed = self.spark.read.format("binaryFile").load(self.path(table))
+        version = "concat(length, '@', unix_millis(modificationTime)) AS version"
+        return listed.selectExpr("path", version)
 
 
 def with_derived_columns(rows: DataFrame, table: Table) -> DataFrame:

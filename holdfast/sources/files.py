@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,14 +16,6 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
-class Contents(NamedTuple):
-    """What a file or folder holds and when it last changed."""
-
-    files: int
-    size: int
-    modified_ms: int
-
-
 class FileSystem:
     """The Hadoop file system that holds `root`: local disk, HDFS or an object store."""
 
@@ -43,16 +34,10 @@ class FileSystem:
         """The names in `folder` that match `pattern`, sorted."""
         return [status.getPath().getName() for status in self._matches(folder, pattern)]
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in `folder` that matches `pattern`."""
+    def names_backwards(self, folder: str, pattern: str) -> Iterator[str]:
+        """The same names from the greatest on, fetched only as far as they are used."""
         matches = self._matches(folder, pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def contents(self, path: str) -> Contents:
-        location = self._path(path)
-        summary = self._fs.getContentSummary(location)
-        modified = self._fs.getFileStatus(location).getModificationTime()
-        return Contents(summary.getFileCount(), summary.getLength(), modified)
+        return (matches[at].getPath().getName() for at in reversed(range(len(matches))))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -63,7 +48,7 @@ class FileSystem:
 
     def create_text(self, folder: str, name: str, content: str) -> bool:
         """Create a small file that appears whole or not at all. False if the name is taken."""
-        draft = self._path(f"{folder}/draft-{uuid4().hex}")
+        draft = self._path(f"{folder}/_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(content.encode())

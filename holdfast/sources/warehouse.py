@@ -4,7 +4,7 @@ A job writes its rows to new folders, checks them, and then adds one small manif
 lists the folders of every table. Readers follow the newest manifest. So a job's tables and its
 record of progress appear together or not at all, and nothing is ever overwritten or deleted:
 
-    <root>/_manifests/000000000007.json
+    <root>/_manifests/000000001/000000001007.json
     <root>/<table>/part=<id>/[<partition column>=<value>/]*.parquet
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import empty, union
 from holdfast.schema import Check, Table
-from holdfast.sources.checked_write import write_checked
+from holdfast.sources.checked_write import check_unique, write_checked
 from holdfast.sources.extract import Extract, Tables
 from holdfast.sources.files import FileSystem
 
+# Batch jobs merge the folders that they append once there are this many.
+LOOSE_PARTS = 32
+
 _MANIFESTS = "_manifests"
+# Manifests are kept on shelves, so that finding the newest lists only the last of those.
+_MANIFESTS_PER_SHELF = 1000
 _ADDED, _WHOLE = "added", "whole"
 _publishing = threading.Lock()
 
@@ -92,6 +97,8 @@ class Warehouse:
             with _publishing:
                 while not self._publish(before, after):
                     continue
+            if change.afterwards:
+                change.afterwards(self)
 
     def unlisted_folders(self) -> list[str]:
         """Superseded or abandoned folders, which may be expired once no job is using them."""
@@ -105,8 +112,11 @@ class Warehouse:
 
     def _latest(self) -> _Manifest:
         manifest = _Manifest()
-        if name := self.files.last_name(self._manifests, "*.json"):
-            manifest = _Manifest.parse(self.files.read_text(f"{self._manifests}/{name}"))
+        for shelf in self.files.names_backwards(self._manifests, "[0-9]*"):
+            folder = f"{self._manifests}/{shelf}"
+            if name := next(self.files.names_backwards(folder, "*.json"), None):
+                manifest = _Manifest.parse(self.files.read_text(f"{folder}/{name}"))
+                break
         manifest.source = self._source or manifest.source
         return manifest
 
@@ -116,7 +126,8 @@ class Warehouse:
         _carry_over(before.marks, after.marks, manifest.marks)
         manifest.number += 1
         content = json.dumps(asdict(manifest), indent=1)
-        return self.files.create_text(self._manifests, f"{manifest.number:012d}.json", content)
+        shelf = f"{self._manifests}/{manifest.number // _MANIFESTS_PER_SHELF:09d}"
+        return self.files.create_text(shelf, f"{manifest.number:012d}.json", content)
 
 
 def _carry_over(before: dict, after: dict, latest: dict) -> None:
@@ -194,6 +205,8 @@ class Change(Snapshot):
     """A snapshot that takes writes. It sees them at once; everyone else when it is published."""
 
     discarded = False
+    # Called once the change is published.
+    afterwards: Callable[[Warehouse], None] | None = None
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
@@ -218,11 +231,11 @@ class Change(Snapshot):
         if self.has(table):
             self._manifest.tables[table.name] = _Stored([], True, self._greatest_key(table))
 
-    def compact(self, table: Table) -> None:
-        """Merge the folders appended since the last time into one, which changes no row."""
+    def compact(self, table: Table, from_parts: int = 2) -> None:
+        """Merge the parts appended since the last time, if there are so many. No row changes."""
         stored = self._stored(table)
         loose = [folder for folder in stored.folders if folder.startswith(f"part={_ADDED}")]
-        if len(loose) > 1:
+        if len({folder.split("/")[0] for folder in loose}) >= from_parts:
             kept = _Stored([name for name in stored.folders if name not in loose], stored.replaced)
             self._write(table.unchecked(), self._scan(table, loose), _WHOLE, beside=kept)
 
@@ -243,7 +256,17 @@ class Change(Snapshot):
         if table.partition_by:
             partitions = self._warehouse.files.names(path, f"{table.partition_by}=*")
             folders = [f"{part}/{partition}" for partition in partitions]
+        stored = self._scan(table, folders)
+        if table.unique and written.rows:
+            check_unique(table, stored, self._same_partitions(table, folders), kind == _ADDED)
         self._manifest.tables[table.name] = _Stored(
             beside.folders + folders, beside.replaced, self._greatest_key(table, written.last_key)
         )
-        return self._scan(table, folders)
+        return stored
+
+    def _same_partitions(self, table: Table, folders: list[str]) -> DataFrame:
+        """The stored rows that could share a unique key with the rows in these new folders."""
+        if not table.partition_by:
+            return self.read(table)
+        values = [folder.rpartition("=")[2] for folder in folders]
+        return self.read(table).where(F.col(table.partition_by).cast("string").isin(values))

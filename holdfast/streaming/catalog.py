@@ -15,19 +15,11 @@ from holdfast.streaming.scores import start_scoring
 from holdfast.streaming.sessions import start_daily_engagement, start_dormancy_alerts
 from holdfast.streaming.sink import Sink
 from holdfast.streaming.tickets import start_escalations, start_ticket_load
-from holdfast.tables import (
-    CUSTOMER_CHANGES,
-    FACTS,
-    FEED_LINES,
-    PAYMENTS,
-    RAW_TICKETS,
-    SESSIONS,
-    TICKETS,
-)
+from holdfast.tables import CUSTOMER_CHANGES, FACTS, FEED_LINES, PAYMENTS, SESSIONS, TICKETS
 
 STREAMS: dict[str, Callable[[Extract, Sink, Run], StreamingQuery]] = {
     "escalations": lambda files, sink, _: start_escalations(files.stream(TICKETS), sink),
-    "ticket-load": lambda files, sink, run: start_ticket_load(files.stream(RAW_TICKETS), sink, run),
+    "ticket-load": start_ticket_load,
     "audit": lambda files, sink, _: start_audit(files.stream(CUSTOMER_CHANGES), sink),
     "dimension": lambda files, sink, _: start_dimension_updates(
         files.stream(CUSTOMER_CHANGES), sink

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.plans.dimension import log_changes, merge_changes, record_changes
+from holdfast.plans.dimension import log_changes, merge_changes
 from holdfast.sources.warehouse import Change
 from holdfast.streaming.sink import Sink
 from holdfast.tables import AUDIT_LOG
@@ -26,18 +26,6 @@ def start_audit(changes: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("audit", changes, audit, [AUDIT_LOG])
 
 
-def start_dimension_updates(
-    changes: DataFrame, sink: Sink, merge_every: int = 60
-) -> StreamingQuery:
-    """Keep the dimension current, as read by `holdfast.plans.dimension.current_customers`.
-
-    Every batch is stored at once, but only each `merge_every`-th rewrites the dimension's files.
-    """
-
-    def update(change: Change, batch: DataFrame, batch_id: int) -> None:
-        if batch_id % merge_every == 0:
-            merge_changes(change, batch)
-        else:
-            record_changes(change, batch)
-
-    return sink.start("dimension_updates", changes, update)
+def start_dimension_updates(changes: DataFrame, sink: Sink) -> StreamingQuery:
+    """Merge each batch into the stored dimension, where every other job then sees it."""
+    return sink.start("dimension_updates", changes, lambda to, batch, _: merge_changes(to, batch))

@@ -7,31 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.feeds import PAYMENT_FEED
-from holdfast.frames import concurrently, union
+from holdfast.frames import concurrently
 from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import MONEY_TOTAL, money_sum
 from holdfast.operators.interventions import without_waiting_action
 from holdfast.operators.lines import inspect_lines, refused_lines, typed_rows
 from holdfast.plans.queue import read_queue
 from holdfast.plans.staging import REFUSED_LINES
-from holdfast.schema import Field, Table, uuid
+from holdfast.schema import ID_BUCKET, Field, Table, uuid
+from holdfast.sources.partitions import upsert
 from holdfast.sources.warehouse import Change, Snapshot
 from holdfast.sources.workspace import scratch_table
-from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.sink import Sink
 from holdfast.tables import CUSTOMERS
 
-_ALERT_FIELDS = (
-    uuid("customer_id"),
-    Field("failed_payments", "bigint"),
-    Field("second_failure_date", "date"),
-    Field("failed_amount", MONEY_TOTAL),
-)
-RETRY_ALERTS = LiveTable(Table("payment_retry_alerts", _ALERT_FIELDS), ("customer_id",))
-FAILURE_TALLIES = LiveTable(
-    Table("payment_failure_tallies", (*_ALERT_FIELDS, Field("first_failure_date", "date"))),
-    ("customer_id",),
-)
+# Every customer id with two failures, also those whose alert `open_retry_alerts` holds back.
+RETRY_ALERTS = Table(
+    "payment_retry_alerts",
+    (
+        uuid("customer_id"),
+        Field("failed_payments", "bigint"),
+        Field("second_failure_date", "date"),
+        Field("failed_amount", MONEY_TOTAL),
+    ),
+).bucketed_by("customer_id")
 
 
 def start_payment_staging(lines: DataFrame, sink: Sink) -> StreamingQuery:
@@ -50,47 +49,45 @@ def start_payment_staging(lines: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def start_retry_alerts(payments: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep an alert for each known customer with two failed payments and no action waiting."""
+    """Tally failures in Spark's state, and store a customer's alert from their second one on."""
 
-    def alert(change: Change, failures: DataFrame, batch_id: int) -> None:
-        earlier = FAILURE_TALLIES.read(change, only=failures)
-        tallies = FAILURE_TALLIES.update(change, _add_failures(earlier, failures), batch_id)
-        repeated = tallies.where("second_failure_date IS NOT NULL")
-        known = repeated.join(change.read(CUSTOMERS), "customer_id", "left_semi")
-        RETRY_ALERTS.update(change, without_waiting_action(known, read_queue(change)), batch_id)
+    def store(change: Change, alerts: DataFrame, _: int) -> None:
+        upsert(change, RETRY_ALERTS, alerts, ["customer_id"])
 
-    failed = payments.where(IS_FAILED)
-    needed = failed.select("customer_id", "transaction_date", "amount")
-    return sink.start("retry_alerts", needed, alert)
+    repeated = _failure_tallies(payments).where("failed_payments >= 2")
+    return sink.start("retry_alerts", repeated, store, mode="update")
 
 
 def open_retry_alerts(snapshot: Snapshot) -> DataFrame:
-    """The stored alerts, without those that an action has been queued for since."""
-    return without_waiting_action(RETRY_ALERTS.read(snapshot), read_queue(snapshot))
+    """The alerts of customers who are in the dimension and have no action waiting.
+
+    Both are looked up now, since they change without any payment arriving.
+    """
+    alerts = snapshot.read(RETRY_ALERTS).drop(ID_BUCKET)
+    known = alerts.join(snapshot.read(CUSTOMERS), "customer_id", "left_semi")
+    return without_waiting_action(known, read_queue(snapshot))
 
 
-def _add_failures(tallies: DataFrame, failures: DataFrame) -> DataFrame:
-    """The tallies after these failures, which may be dated before the ones already counted.
+def _failure_tallies(payments: DataFrame) -> DataFrame:
+    """Each customer's failures. Their state holds a set of days, so the calendar bounds it.
 
-    A tally stands in for its rows as one failure on its first date and the rest on its second,
-    which is all that the two earliest dates can depend on.
+    Payments of one day have different keys. So the first day had two failures if its least and
+    its greatest key differ; `~` reverses the order of keys.
     """
-    counted = tallies.selectExpr(
-        "customer_id",
-        """stack(2, first_failure_date, 1L, failed_amount,
-                    second_failure_date, failed_payments - 1, NULL) AS (day, failures, amount)""",
-    ).where("failures > 0")
-    new = failures.groupBy("customer_id", F.expr("transaction_date AS day")).agg(
-        F.expr("count(*) AS failures"), F.expr("sum(amount) AS amount")
-    )
     return (
-        union([counted, new])
-        .selectExpr("*", "sum(failures) OVER (PARTITION BY customer_id ORDER BY day) AS so_far")
+        payments.where(IS_FAILED)
         .groupBy("customer_id")
         .agg(
-            F.expr("sum(failures) AS failed_payments"),
-            F.expr("min(day) AS first_failure_date"),
-            F.expr("min(day) FILTER (WHERE so_far >= 2) AS second_failure_date"),
+            F.expr("count(*) AS failed_payments"),
+            F.expr("sort_array(collect_set(transaction_date)) AS days"),
+            F.expr("min(struct(transaction_date, transaction_sk AS sk)).sk AS least_key"),
+            F.expr("~min(struct(transaction_date, ~transaction_sk AS sk)).sk AS greatest_key"),
             money_sum("amount").alias("failed_amount"),
         )
+        .selectExpr(
+            "customer_id",
+            "failed_payments",
+            "get(days, IF(least_key < greatest_key OR size(days) = 1, 0, 1)) second_failure_date",
+            "failed_amount",
+        )
     )

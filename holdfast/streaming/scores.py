@@ -11,34 +11,35 @@ from holdfast.operators.scoring import score_totals
 from holdfast.operators.signals import SCORE_SIGNALS, Facts, add_up
 from holdfast.schema import Field, Table, text, uuid
 from holdfast.settings import Run
-from holdfast.sources.warehouse import Snapshot
-from holdfast.streaming.live_table import LiveTable
+from holdfast.sources.partitions import upsert
+from holdfast.sources.warehouse import Change, Snapshot
 from holdfast.streaming.sink import Sink
 from holdfast.tables import CUSTOMERS
 
 _STATE = ("customer_id", "last_activity_date", "failed_payments", "support_ticket_count")
 
-LIVE_SCORES = LiveTable(
-    Table(
-        "live_scores",
-        (
-            uuid("customer_id"),
-            Field("last_activity_date", "date"),
-            Field("inactivity_days", "int"),
-            Field("failed_payments", "bigint"),
-            Field("support_ticket_count", "bigint"),
-            Field("churn_risk_score", WIDE_SCORE),
-            text("risk_level", 50),
-        ),
+LIVE_SCORES = Table(
+    "live_scores",
+    (
+        uuid("customer_id"),
+        Field("last_activity_date", "date"),
+        Field("inactivity_days", "int"),
+        Field("failed_payments", "bigint"),
+        Field("support_ticket_count", "bigint"),
+        Field("churn_risk_score", WIDE_SCORE),
+        text("risk_level", 50),
     ),
-    ("customer_id",),
-)
+).bucketed_by("customer_id")
 
 
 def start_scoring(facts: Facts, sink: Sink, run: Run) -> StreamingQuery:
     """Keep three running totals per customer id in Spark's state, and store each changed score."""
+
+    def store(change: Change, scores: DataFrame, _: int) -> None:
+        upsert(change, LIVE_SCORES, scores, ["customer_id"])
+
     totals = add_up(union(facts.contributions()).select(*_STATE))
-    return sink.start("scores", score_totals(totals, run), LIVE_SCORES.update, mode="update")
+    return sink.start("scores", score_totals(totals, run), store, mode="update")
 
 
 def current_scores(snapshot: Snapshot, run: Run) -> DataFrame:
@@ -47,6 +48,6 @@ def current_scores(snapshot: Snapshot, run: Run) -> DataFrame:
     Inactivity grows while nothing arrives, so the score is taken anew from the stored totals.
     That also covers the customers who have no facts at all.
     """
-    totals = snapshot.read(CUSTOMERS).join(LIVE_SCORES.read(snapshot), "customer_id", "left")
+    totals = snapshot.read(CUSTOMERS).join(snapshot.read(LIVE_SCORES), "customer_id", "left")
     columns = ("customer_id", *SCORE_SIGNALS, "churn_risk_score", "risk_level")
     return score_totals(totals, run).select(*columns)

@@ -10,48 +10,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.frames import union
 from holdfast.operators.behaviour import extend_runs
-from holdfast.schema import Field, Table, text, uuid
+from holdfast.schema import ID_BUCKET, Field, Table, text, uuid
+from holdfast.sources.partitions import Touched, upsert
 from holdfast.sources.warehouse import Change, Snapshot
-from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.sink import Sink
 
-DORMANCY_ALERTS = LiveTable(
-    Table(
-        "dormancy_alerts",
-        (
-            uuid("customer_id"),
-            Field("alert_date", "date"),
-            Field("first_active_date", "date"),
-            Field("last_active_date", "date"),
-            Field("sessions_in_run", "bigint"),
-        ),
+DORMANCY_ALERTS = Table(
+    "dormancy_alerts",
+    (
+        uuid("customer_id"),
+        Field("alert_date", "date"),
+        Field("first_active_date", "date"),
+        Field("last_active_date", "date"),
+        Field("sessions_in_run", "bigint"),
     ),
-    ("customer_id",),
+).bucketed_by("customer_id")
+
+DAILY_ENGAGEMENT = Table(
+    "daily_engagement",
+    (
+        Field("activity_date", "date"),
+        text("feature_used", 255),
+        Field("sessions", "bigint"),
+        Field("active_customers", "bigint"),
+        Field("total_minutes", "bigint"),
+        Field("total_logins", "bigint"),
+        Field("activity_month", "date", derived="trunc(activity_date, 'month')"),
+    ),
+    partition_by="activity_month",
 )
-
 _USAGE_KEY = ("activity_date", "feature_used")
-_USAGE_FIGURES = ("sessions", "active_customers", "total_minutes", "total_logins")
-_USAGE_FIELDS = (
-    Field("activity_date", "date"),
-    text("feature_used", 255),
-    *(Field(name, "bigint") for name in _USAGE_FIGURES),
-)
-DAILY_ENGAGEMENT = LiveTable(Table("daily_engagement", _USAGE_FIELDS), _USAGE_KEY)
-# What each customer added to a day's figures in each batch. They count as active only once.
-DAILY_VISITS = Table("daily_visits", (uuid("customer_id"), *_USAGE_FIELDS))
 
 
 def start_dormancy_alerts(sessions: DataFrame, sink: Sink, idle_days: int = 30) -> StreamingQuery:
     """Keep an alert for every session that `idle_days` without another one follow.
 
-    A batch redraws the alerts of the customers in it, which withdraws those that a late session
-    disproves. The alert after a customer's last session is stored ahead of its date, so it
+    A batch redraws the alerts in the id buckets it touches, which withdraws those that a late
+    session disproves. The alert after a customer's last session is stored ahead of its date, so it
     falls due even if they never send anything again.
     """
 
-    def redraw(change: Change, batch: DataFrame, batch_id: int) -> None:
-        runs = DORMANCY_ALERTS.read(change, only=batch)
-        DORMANCY_ALERTS.update(change, extend_runs(runs, batch, idle_days), batch_id)
+    def redraw(change: Change, batch: DataFrame, _: int) -> None:
+        touched = Touched.by(batch, DORMANCY_ALERTS)
+        runs = extend_runs(touched.read(change, DORMANCY_ALERTS), batch, idle_days)
+        touched.replace(change, DORMANCY_ALERTS, runs)
 
     needed = sessions.select("customer_id", "activity_date")
     return sink.start("dormancy_alerts", needed, redraw)
@@ -59,44 +61,36 @@ def start_dormancy_alerts(sessions: DataFrame, sink: Sink, idle_days: int = 30)
 
 def standing_alerts(snapshot: Snapshot, as_of: date) -> DataFrame:
     """The dormancy alerts that have fallen due by `as_of`."""
-    alerts = DORMANCY_ALERTS.read(snapshot).drop("first_active_date")
+    alerts = snapshot.read(DORMANCY_ALERTS).drop("first_active_date", ID_BUCKET)
     return alerts.where(f"alert_date <= DATE '{as_of}'")
 
 
 def start_daily_engagement(sessions: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep exact usage figures for each day and product feature."""
-
-    def add(change: Change, batch: DataFrame, batch_id: int) -> None:
-        visits = change.append(DAILY_VISITS, _new_visits(change, batch))
-        figures = (
-            union([DAILY_ENGAGEMENT.read(change, only=visits), visits])
-            .groupBy(*_USAGE_KEY)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in _USAGE_FIGURES))
-        )
-        DAILY_ENGAGEMENT.update(change, figures, batch_id)
+    """Keep exact usage figures for each day and product feature.
 
-    dated = sessions.where("activity_date IS NOT NULL").select(
-        *_USAGE_KEY, "customer_id", "session_duration_minutes", "login_count"
-    )
-    return sink.start("daily_engagement", dated, add, [DAILY_VISITS])
-
-
-def _new_visits(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    visit = f"struct({', '.join(_USAGE_KEY)}, customer_id) AS visit"
-    counted = snapshot.read(DAILY_VISITS).where("active_customers = 1")
-    if snapshot.has(DAILY_VISITS):
-        # At most one value per calendar day. Naming them lets the scan skip all other days.
-        days = [day for (day,) in batch.select("activity_date").distinct().collect()]
-        counted = counted.where(F.col("activity_date").isin(days))
-    return (
-        batch.groupBy(*_USAGE_KEY, "customer_id")
+    The figures, and the customers already counted for each, are in Spark's state. A batch rewrites
+    only the months in which a figure changed.
+    """
+
+    def store(change: Change, figures: DataFrame, _: int) -> None:
+        upsert(change, DAILY_ENGAGEMENT, figures, _USAGE_KEY)
+
+    dated = sessions.where("activity_date IS NOT NULL")
+    usage = dated.selectExpr(*_USAGE_KEY, "session_duration_minutes", "login_count", "1 AS session")
+    first_visits = dated.select(*_USAGE_KEY, "customer_id").dropDuplicates()
+    figures = (
+        union([usage, first_visits])
+        .groupBy(*_USAGE_KEY)
         .agg(
-            F.expr("count(*) AS sessions"),
+            F.expr("count(session) AS sessions"),
+            F.expr("count(customer_id) AS active_customers"),
             F.expr("coalesce(sum(session_duration_minutes), 0) AS total_minutes"),
             F.expr("coalesce(sum(login_count), 0) AS total_logins"),
         )
-        .selectExpr("*", visit)
-        .join(counted.selectExpr(visit, "true AS counted"), "visit", "left")
-        .selectExpr("*", "IF(counted OR customer_id IS NULL, 0, 1) AS active_customers")
-        .sortWithinPartitions("activity_date")
     )
+    return sink.start("daily_engagement", figures, store, mode="update")
+
+
+def daily_engagement(snapshot: Snapshot) -> DataFrame:
+    """The stored usage figures."""
+    return snapshot.read(DAILY_ENGAGEMENT).drop(DAILY_ENGAGEMENT.partition_by)

@@ -5,6 +5,8 @@ There is no watermark: a ticket escalates however old it is.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,7 @@ from holdfast.plans.loading import load_rows
 from holdfast.plans.queue import queue_escalations
 from holdfast.schema import Table
 from holdfast.settings import Run
+from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import Change
 from holdfast.streaming.sink import Sink
 from holdfast.tables import ESCALATIONS, TICKETS
@@ -37,14 +40,17 @@ def start_escalations(stored_tickets: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("escalations", urgent, escalate, [ESCALATIONS, UNADDRESSED_TICKETS])
 
 
-def start_ticket_load(raw_tickets: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
+def start_ticket_load(files: Extract, sink: Sink, run: Run) -> StreamingQuery:
     """Load and escalate raw tickets under the rules of the batch load.
 
-    Resent tickets are recognised in the ticket table itself, so however late they come.
+    Resent tickets are recognised in the ticket table itself, so however late they come; a batch
+    reads only the id buckets that it touches. The first copy of a ticket is the one created first,
+    which may be in any waiting file. So a batch takes the whole backlog, even if `files` is paced.
     """
 
     def load(change: Change, tickets: DataFrame, batch_id: int) -> None:
         load_rows(change, TICKET_FEED, tickets, f"stream-{batch_id}", run)
 
+    raw_tickets = replace(files, files_per_batch=None).stream(TICKET_FEED.raw)
     appends_to = [TICKETS, ESCALATIONS, TICKET_FEED.quarantine]
     return sink.start("ticket_load", raw_tickets, load, appends_to)

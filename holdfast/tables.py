@@ -50,6 +50,12 @@ ACTION_FIELDS = (
     text("generated_reason"),
     CREATED_AT,
 )
+ACTION_COLUMNS = [field.name for field in ACTION_FIELDS]
+# The status change that an action was last given, if any.
+LAST_STATUS_CHANGE = (
+    Field("last_change_id", "bigint"),
+    Field("status_changed_at", "timestamp_ntz"),
+)
 ACTION_CHECKS = (
     Check.one_of("intervention_priority", labels.ACTION_PRIORITIES),
     Check.one_of("intervention_status", labels.ACTION_STATUSES),
@@ -69,6 +75,7 @@ FEED_LINES = Table(
     ),
     essential=True,
 )
+FOLLOWUP_LINES = Table("followup_lines", FEED_LINES.fields, essential=True)
 RAW_CUSTOMERS = Table("raw_customers", (*CUSTOMER_FIELDS, CREATED_AT), essential=True)
 RAW_PAYMENTS = Table("raw_transactions", (*PAYMENT_FIELDS, CREATED_AT), essential=True)
 RAW_SESSIONS = Table("raw_customer_activity", (*SESSION_FIELDS, CREATED_AT), essential=True)
@@ -86,6 +93,18 @@ CUSTOMER_CHANGES = Table(
     ),
     essential=True,
 )
+STATUS_CHANGES = Table(
+    "intervention_status_changes",
+    (
+        Field("change_id", "bigint"),
+        Field("intervention_id", "bigint"),
+        text("new_status", 50),
+        text("changed_by", 255),
+        stamp("changed_at"),
+        stamp("received_at"),
+    ),
+    essential=True,
+)
 
 # The star: one dimension and three facts, joined on customer_id.
 
@@ -99,9 +118,10 @@ CUSTOMERS = Table(
         Field("last_change_seq", "bigint"),
     ),
     serial="customer_sk",
+    unique="customer_id",
     required=("customer_sk", "customer_id"),
     essential=True,
-)
+).bucketed_by("customer_id")
 PAYMENTS = Table(
     "fact_transactions",
     (
@@ -119,6 +139,7 @@ SESSIONS = Table(
     "fact_customer_activity",
     (Field("activity_sk", "bigint"), *SESSION_FIELDS, CREATED_AT),
     serial="activity_sk",
+    unique="activity_id",
     required=("activity_sk",),
     essential=True,
 )
@@ -126,9 +147,10 @@ TICKETS = Table(
     "fact_support_interactions",
     (Field("support_sk", "bigint"), *TICKET_FIELDS, CREATED_AT),
     serial="support_sk",
+    unique="ticket_id",
     required=("support_sk",),
     essential=True,
-)
+).bucketed_by("ticket_id")
 FACTS = (PAYMENTS, SESSIONS, TICKETS)
 
 # What the nightly job stores.
@@ -144,6 +166,7 @@ RISK_SUMMARY = Table(
         Field("avg_monthly_spend", "decimal(12,2)"),
         Field("avg_session_duration", "decimal(10,2)"),
     ),
+    unique="customer_id",
     required=("customer_id", "avg_monthly_spend", "avg_session_duration"),
 )
 FEATURES = Table(
@@ -183,14 +206,14 @@ REVENUE_AT_RISK = Table(
 
 ACTIONS = Table(
     "retention_interventions",
-    ACTION_FIELDS,
+    (*ACTION_FIELDS, *LAST_STATUS_CHANGE),
     serial="intervention_id",
     required=("intervention_id", "customer_id"),
     checks=ACTION_CHECKS,
 )
 ESCALATIONS = Table(
     "support_escalations",
-    (*ACTION_FIELDS, Field("support_sk", "bigint")),
+    (*ACTION_FIELDS, Field("support_sk", "bigint"), *LAST_STATUS_CHANGE),
     serial="intervention_id",
     required=("intervention_id", "customer_id"),
     checks=ACTION_CHECKS,

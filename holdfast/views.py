@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from holdfast import tables
 from holdfast.feeds import FEEDS
 from holdfast.operators.reports import executive_dashboard
-from holdfast.plans import backfill, experiments, gate, payments, staging, training
-from holdfast.plans.dimension import current_customers
+from holdfast.plans import backfill, experiments, gate, payments, staging, statuses, training
+from holdfast.plans.dashboard import DASHBOARD_VIEW
+from holdfast.plans.intake import ledger_of
 from holdfast.plans.queue import read_queue
+from holdfast.plans.replay import released
 from holdfast.settings import Run
 from holdfast.sources.warehouse import Snapshot
 from holdfast.streaming.payments import RETRY_ALERTS, open_retry_alerts
@@ -17,9 +19,8 @@ from holdfast.streaming.scores import LIVE_SCORES, current_scores
 from holdfast.streaming.sessions import DAILY_ENGAGEMENT, DORMANCY_ALERTS, standing_alerts
 from holdfast.streaming.tickets import UNADDRESSED_TICKETS
 
-DASHBOARD_VIEW = "executive_churn_dashboard"
-
 _READ_AS_STORED = (
+    tables.CUSTOMERS,
     *tables.FACTS,
     tables.RISK_SUMMARY,
     tables.FEATURES,
@@ -27,8 +28,11 @@ _READ_AS_STORED = (
     tables.AUDIT_LOG,
     tables.STAGE_LOG,
     *(table for feed in FEEDS for table in (feed.staging, feed.quarantine)),
+    *(table for feed in FEEDS for table in (ledger_of(feed.raw), released(feed))),
     staging.LINE_LEDGER,
     staging.REFUSED_LINES,
+    statuses.REFUSED_STATUS_CHANGES,
+    payments.ADDED_MONTHS,
     payments.MISDATED_PAYMENTS,
     payments.RESTATEMENTS,
     gate.CHECK_REPORTS,
@@ -39,6 +43,7 @@ _READ_AS_STORED = (
     training.SCORE_WEIGHTS,
     training.LEARNED_REVENUE_AT_RISK,
     training.RECOMMENDED_OFFERS,
+    DAILY_ENGAGEMENT,
     UNADDRESSED_TICKETS,
 )
 
@@ -54,12 +59,10 @@ def create_views(snapshot: Snapshot, run: Run) -> None:
     """Offer a snapshot's tables under their names. The live ones show their current rows."""
     views = {
         **snapshot.read_each(*_READ_AS_STORED),
-        tables.CUSTOMERS.name: current_customers(snapshot),
         tables.ACTIONS.name: read_queue(snapshot),
-        LIVE_SCORES.table.name: current_scores(snapshot, run),
-        DORMANCY_ALERTS.table.name: standing_alerts(snapshot, run.as_of),
-        RETRY_ALERTS.table.name: open_retry_alerts(snapshot),
-        DAILY_ENGAGEMENT.table.name: DAILY_ENGAGEMENT.read(snapshot),
+        LIVE_SCORES.name: current_scores(snapshot, run),
+        DORMANCY_ALERTS.name: standing_alerts(snapshot, run.as_of),
+        RETRY_ALERTS.name: open_retry_alerts(snapshot),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

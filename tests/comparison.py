@@ -19,6 +19,7 @@ PARTLY_STATED = {
     "quality_suite": ("quality_findings", "check_name"),
     "load_customers": ("customer_load_outcomes", "customer_sk"),
     "load_transactions": ("payment_load_outcomes", "transaction_sk"),
+    "replay_refused_payments": ("replay_outcomes", "transaction_sk"),
     "load_activity": ("session_load_outcomes", "activity_sk"),
     "load_tickets": ("ticket_load_outcomes", "support_sk"),
     "apply_customer_changes": ("stream_customer_changes", "customer_sk"),

@@ -24,9 +24,12 @@ INPUTS = (
     tables.CUSTOMER_CHANGES,
     *(feed.raw for feed in FEEDS),
     tables.FEED_LINES,
+    tables.FOLLOWUP_LINES,
+    tables.STATUS_CHANGES,
 )
 
 _HOT = uid(1)
+_BOOKKEEPING = ("change_seq", "last_change_seq", "last_change_id", "status_changed_at")
 _ODD_TEXT = ["", " ", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "\\", "#", "é😀中"]
 _CHOICES = {
     "full_name": ["Ada", "Bo", *_ODD_TEXT],
@@ -49,6 +52,7 @@ _CHOICES = {
     "intervention_type": [*labels.OFFERS * 3, labels.ESCALATION, *_ODD_TEXT],
     "intervention_priority": [*labels.ACTION_PRIORITIES * 2, "URGENT", ""],
     "intervention_status": [*labels.ACTION_STATUSES, "CLOSED", "DISMISSED", "pending"],
+    "new_status": [*labels.ACTION_STATUSES * 2, "closed", "OPEN "],
     "generated_reason": _ODD_TEXT,
     "table_name": ["dim_customers", "other"],
     "operation_type": ["INSERT", *["UPDATE"] * 5, "DELETE", "update", "MERGE"],
@@ -64,7 +68,7 @@ _DAMAGED_FIELDS = [
 class _Inventor(random.Random):
     def row(self, table: Table, keep: tuple[str, ...] = (), **fixed) -> dict:
         """A row whose columns are null one time in twelve, except for the ones to `keep`."""
-        wanted = [f for f in table.fields if not f.derived and not f.name.endswith("change_seq")]
+        wanted = [f for f in table.fields if not f.derived and f.name not in _BOOKKEEPING]
         row = {field.name: self.value(field.name, field.type) for field in wanted}
         kept = (*table.required, *keep)
         blanked = [name for name in row if name not in kept and self.random() < 1 / 12]
@@ -104,6 +108,12 @@ class _Inventor(random.Random):
             row["customer_id"] = _HOT
         return row
 
+    def status_change(self, number: int, actions: list[int]) -> dict:
+        action = self.choice([*[actions[0]] * 4, *self.choices(actions, k=6), None, 5])
+        made = datetime(2026, 5, 20) + timedelta(hours=12 * self.randrange(90))
+        fixed = {"change_id": number, "intervention_id": action, "changed_at": made}
+        return self.row(tables.STATUS_CHANGES, ("received_at",), **fixed)
+
     def line(self, feed: Feed) -> str:
         row = self.raw_row(feed)
         values = ["" if row[f.name] is None else str(row[f.name]) for f in feed.delivered]
@@ -139,7 +149,7 @@ def invent(seed: int) -> dict[Table, list[dict]]:
         }
         for number, feed in enumerate(draw.choices(FEEDS, k=600))
     ]
-    return {
+    rows = {
         tables.CUSTOMERS: customers,
         tables.PAYMENTS: draw.stored(tables.PAYMENTS, 600, first_key=1),
         tables.SESSIONS: sessions,
@@ -150,6 +160,15 @@ def invent(seed: int) -> dict[Table, list[dict]]:
         **{feed.raw: draw.with_copies([draw.raw_row(feed) for _ in range(150)]) for feed in FEEDS},
         tables.FEED_LINES: draw.sample(lines, len(lines)),
     }
+    # The next delivery reuses every line number and file name, and a third of the lines.
+    rows[tables.FOLLOWUP_LINES] = [
+        {**line, "received_at": datetime(2026, 7, 1)}
+        | ({"feed": feed.name, "line": draw.line(feed)} if line["line_id"] % 9 else {})
+        for line, feed in zip(lines, draw.choices(FEEDS, k=300))
+    ]
+    actions = [action["intervention_id"] for action in rows[tables.ACTIONS]]
+    statuses = [draw.status_change(number, actions) for number in range(400)]
+    return rows | {tables.STATUS_CHANGES: draw.with_copies(statuses)}
 
 
 def with_extremes(rows: dict[Table, list[dict]]) -> dict[Table, list[dict]]:

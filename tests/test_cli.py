@@ -53,9 +53,14 @@ def test_from_deliveries_to_learned_models(holdfast, tmp_path, odd_dir):
     assert "inserted" in holdfast("upsert-tickets", *arrivals)
     assert "new_escalations" in holdfast("load-and-score", *arrivals)
     assert "bad_rows" in holdfast("load-deliveries", *arrivals)
+    holdfast("add-months", "2028-01-01")
+    assert "first_outcome" in holdfast("replay", "raw_transactions")
+    holdfast("update-statuses", *arrivals)
     holdfast("store-by-month")
     assert "new_amount" in holdfast("restate-payments", *arrivals)
     holdfast("apply-changes", *arrivals)
+    assert "waiting_actions" in holdfast("run-night", *arrivals, "--until", "2026-06-20")
+    assert "HIGH RISK" in holdfast("publish-dashboard", "--view", "dashboard_of_the_command")
     holdfast("stream", "engagement", *arrivals)
     assert "inactivity_days" in holdfast("merge-totals", 1, *arrivals)
     holdfast("backfill")

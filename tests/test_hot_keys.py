@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.frames import prefilter
+from holdfast.frames import prefilter, surely_absent
 from holdfast.operators.keys import with_gapless_keys, with_unique_keys
-from holdfast.operators.skew import SkewSplit, hot_keys, join_lookup, top_per_group
+from holdfast.operators.skew import Salted, SkewSplit, hot_keys, join_lookup, top_per_group
 from holdfast.operators.timelines import Timelines
 from holdfast.schema import Field, Table, text
 from tests.builders import frame, rows_of, values_of
@@ -53,12 +53,12 @@ def test_only_heavy_keys_are_hot(spark, skewed):
 
 def test_no_task_gets_the_whole_hot_key(spark, skewed):
     lookup = spark.range(300_000).selectExpr("id AS key", "-id AS found")
-    split = SkewSplit.of(skewed, "key")
+    salted = Salted.of(skewed, "key")
     numbered = SkewSplit.of(skewed.withColumn("seq", F.monotonically_increasing_id()), "key")
     assert largest_task_share(skewed.join(lookup, "key", "left")) > 1 / 3
     for spread in (
-        split.join(lookup).rows(),
-        split.flag_first(["key"], "first").rows(),
+        salted.join(lookup).rows(),
+        salted.flag_first(["key"], "first").rows(),
         Timelines.of(numbered, ["seq"]).with_earlier_count("n", F.lit(True)).rows(),
         with_unique_keys(skewed, "n", 0),
     ):
@@ -77,7 +77,7 @@ def test_lookups_equal_plain_joins(spark, events, how):
 @pytest.mark.usefixtures("as_if_large")
 def test_exactly_one_of_equal_copies_is_first(spark, events):
     rows = frame(spark, EVENTS, (events + [{"key": None, "seq": 0}]) * 3)
-    flagged = SkewSplit.of(rows, "key").flag_first(["seq"], "first").rows()
+    flagged = Salted.of(rows, "key").flag_first(["seq"], "first").rows()
     assert rows_of(flagged.drop("first")) == rows_of(rows)
     earliest = rows.groupBy("key").min("seq")
     assert rows_of(flagged.where("first"), "key", "seq") == rows_of(earliest)
@@ -113,11 +113,13 @@ def test_top_rows_come_with_the_total_of_their_whole_group(spark, events):
     assert rows_of(top, "key", "place", "seq", "total") == expected
 
 
-def test_a_prefilter_applies_only_below_the_broadcast_threshold(spark, session_settings):
-    rows, wanted = spark.range(100), spark.range(3)
-    assert values_of(prefilter(rows, wanted, "id"), "id") == [0, 1, 2]
-    with session_settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert prefilter(rows, wanted, "id").count() == 100
+@pytest.mark.usefixtures("as_if_large")
+def test_a_prefilter_keeps_every_wanted_row_and_hardly_another(spark):
+    assert values_of(prefilter(spark.range(100), spark.range(3), "id"), "id") == [0, 1, 2]
+    rows, wanted = spark.range(1_000_000), spark.range(200_000)
+    kept = prefilter(rows, wanted, "id")
+    assert kept.where("id < 200000").count() == 200_000 and kept.count() < 201_000
+    assert kept.count() + surely_absent(rows, wanted, "id").count() == 1_000_000
 
 
 def test_unique_keys_are_dense_and_independent_of_partitioning(spark):

@@ -11,7 +11,14 @@ from holdfast.feeds import CUSTOMER_FEED, FEEDS, PAYMENT_FEED, TICKET_FEED
 from holdfast.operators.constraints import with_defaults
 from holdfast.plans import loading
 from holdfast.plans.end_to_end import load_and_score
-from holdfast.plans.payments import MISDATED_PAYMENTS, restate_payments, store_by_month
+from holdfast.plans.payments import (
+    MISDATED_PAYMENTS,
+    add_months,
+    added_months,
+    restate_payments,
+    store_by_month,
+)
+from holdfast.plans.replay import replay_quarantine
 from holdfast.plans.tickets import upsert_tickets
 from holdfast.tables import (
     ACTIONS,
@@ -178,3 +185,69 @@ def test_upserting_keeps_stored_keys_and_escalates_once(odd_warehouse, feeds, re
     again = upsert_tickets(odd_warehouse, resent_feeds, RUN)
     assert set(values_of(again, "action")) == {"unchanged"}
     assert contents(odd_warehouse, EXTENDED).items() <= first.items()
+
+
+@pytest.fixture
+def one_customer(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(CUSTOMERS, frame(spark, CUSTOMERS, [{"customer_id": uid(1)}]))
+    return warehouse
+
+
+def load_by_row(warehouse, files, run):
+    return loading.load_feed(warehouse, files, PAYMENT_FEED, run)
+
+
+@pytest.mark.parametrize("load", [load_by_row, loading.load_deliveries])
+def test_a_second_file_does_not_load_the_first_again(one_customer, inbox, load):
+    for number in (1, 2):
+        undated = payment(10 + number, None, created_at=datetime(2026, 6, number))
+        write_table(inbox.folder, RAW_PAYMENTS, [payment(number, date(2026, 6, 1)), undated])
+        done = load(one_customer, inbox, RUN)
+        assert load(one_customer, inbox, RUN) == done
+    assert values_of(one_customer.read(PAYMENTS), "transaction_id") == [uid(1), uid(2)]
+    refused = one_customer.read(PAYMENT_FEED.quarantine)
+    assert values_of(refused, "transaction_id") == [uid(11), uid(12)]
+
+
+def test_both_payment_loads_in_turn_store_each_sound_row_once(one_customer, inbox):
+    write_table(inbox.folder, RAW_PAYMENTS, [payment(1, date(2026, 6, 1)), payment(2, None)])
+    loading.load_deliveries(one_customer, inbox, RUN)
+    write_table(inbox.folder, RAW_PAYMENTS, [payment(3, date(2026, 6, 1))])
+    outcomes = load_by_row(one_customer, inbox, RUN).outcomes(one_customer.snapshot())
+    assert values_of(outcomes, "outcome") == ["loaded", "loaded", "missing_value"]
+    loading.load_deliveries(one_customer, inbox, RUN)
+    assert values_of(one_customer.read(PAYMENTS), "transaction_id") == [uid(1), uid(3)]
+
+
+def test_a_file_written_anew_is_loaded_anew_and_metadata_stays_small(
+    one_customer, inbox, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loading, "LOOSE_PARTS", 2)
+    delivered = write_table(inbox.folder, RAW_PAYMENTS, [])
+    for number in range(4):
+        fresh = write_table(tmp_path, RAW_PAYMENTS, [payment(number, date(2026, 6, 1))])
+        delivered.write_bytes(fresh.read_bytes())
+        load_by_row(one_customer, inbox, RUN)
+    snapshot = one_customer.snapshot()
+    assert snapshot.read(PAYMENTS).count() == 4 and snapshot.folder_count(PAYMENTS) == 2
+    assert len(snapshot._manifest.marks) == 1
+
+
+def test_a_replay_stores_each_rescued_payment_once(one_customer, inbox):
+    stranger = payment(1, date(2026, 6, 1), customer_id=uid(2))
+    early, too_early = payment(2, date(2023, 12, 5)), payment(3, date(2023, 11, 5))
+    write_table(inbox.folder, RAW_PAYMENTS, [stranger, stranger, early, too_early])
+    write_table(inbox.folder, CUSTOMER_FEED.raw, [{"customer_id": uid(2)}])
+    for feed in (PAYMENT_FEED, CUSTOMER_FEED):
+        loading.load_feed(one_customer, inbox, feed, RUN)
+    for _ in range(2):
+        add_months(one_customer, [date(2023, 12, 31)])
+        replay_quarantine(one_customer, PAYMENT_FEED, RUN)
+    assert added_months(one_customer.snapshot()) == (date(2023, 12, 1),)
+    stored = store_by_month(one_customer, RUN.calendar)
+    assert values_of(stored, "transaction_id") == [uid(1), uid(2)]
+    assert rows_of(one_customer.read(PAYMENT_FEED.quarantine), "transaction_id", "outcome") == [
+        (uid(1), "already_stored"),
+        (uid(3), "out_of_calendar"),
+    ]

@@ -1,10 +1,15 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from holdfast.feeds import PAYMENT_FEED
+from holdfast.plans.loading import decide
 from holdfast.queries.catalog import QUERIES
+from holdfast.tables import CUSTOMERS, FACTS, PAYMENTS
+from tests.builders import RUN
 
 # The queries that return their whole computation as one plan, rather than a stored result.
 LAZY = """
@@ -15,7 +20,8 @@ LAZY = """
     payment_failure_streaks dormancy_spells ticket_floods cohort_retention tenure_survival
     monthly_revenue_movement customer_history audit_coverage_gaps audit_activity_report
     quality_suite check_unique check_domains orphan_records repeated_payments late_arrivals
-    historical_churn_outcomes rule_score_backtest score_threshold_curve
+    historical_churn_outcomes rule_score_backtest score_threshold_curve queue_backlog_history
+    late_fact_revisions churn_warning_time
 """.split()
 
 
@@ -66,3 +72,31 @@ def test_a_date_range_prunes_months_and_is_pushed_to_the_files(plan):
 @pytest.mark.parametrize("name", ["check_not_null", "check_ranges", "check_types"])
 def test_row_level_checks_need_no_shuffle(plan, name):
     assert "Exchange" not in plan(name)
+
+
+def scans(text):
+    return Counter(re.findall(r"InMemoryFileIndex\S* paths\)\[\S*/(\w+)\.parquet\]", text))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    ["queue_review", "intervention_outcomes", "late_fact_revisions", "historical_churn_outcomes"],
+)
+def test_each_fact_table_is_scanned_once_even_with_hot_keys(plan, name):
+    found = scans(plan(name))
+    assert max(found[table.name] for table in FACTS) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_payment_load_scans_the_stored_tables_once(odd_warehouse, session_settings, capsys):
+    snapshot = odd_warehouse.snapshot()
+    with session_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        decide(snapshot, PAYMENT_FEED, snapshot.read(PAYMENT_FEED.raw), RUN).explain()
+    found = scans(capsys.readouterr().out)
+    assert found[PAYMENTS.name] == found[CUSTOMERS.name] == 1
+
+
+def test_only_payments_that_pass_the_filter_of_repeated_ids_are_sorted(plan):
+    above, below = plan("repeated_payments").split("BroadcastHashJoin")
+    assert "Sort" in above and "Sort" not in below

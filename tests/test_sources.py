@@ -33,13 +33,13 @@ def test_every_format_is_read_under_the_declared_schema(spark, tmp_path, format_
     assert rows_of(extract.read(RAW_PAYMENTS)) == rows_of(written)
 
 
-def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):
+def test_the_listing_changes_only_with_the_files(spark, tmp_path):
     extract = Extract(spark, str(tmp_path))
     write_table(tmp_path, RAW_PAYMENTS, [{}])
-    first = extract.fingerprint(RAW_PAYMENTS)
-    assert extract.fingerprint(RAW_PAYMENTS) == first
+    first = rows_of(extract.files(RAW_PAYMENTS))
+    assert rows_of(extract.files(RAW_PAYMENTS)) == first
     write_table(tmp_path, RAW_PAYMENTS, [{}])
-    assert extract.fingerprint(RAW_PAYMENTS) != first
+    assert rows_of(extract.files(RAW_PAYMENTS)) != first
 
 
 def report_text(folder):

@@ -116,3 +116,15 @@ def test_delivered_files_reach_the_warehouse_through_staging(warehouse, tmp_path
     assert values_of(warehouse.read(SESSIONS), "session_duration_minutes") == [5, 8]
     assert warehouse.read(SESSION_FEED.staging).isEmpty()
     assert warehouse.read(SESSION_FEED.quarantine).isEmpty()
+
+
+def test_lines_are_not_mistaken_for_file_lines_with_the_same_numbers(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(f"{uid(number)},,,,," for number in range(3)))
+    stage_files(warehouse, SESSION_FEED, str(tmp_path / "a.csv"))
+    lines = [
+        {"line_id": number, "feed": SESSION_FEED.name, "line": f"{uid(10 + number)},,,,,"}
+        for number in range(1, 5)
+    ]
+    outcomes = stage_lines(warehouse, frame(spark, FEED_LINES, lines))
+    assert values_of(outcomes, "outcome") == ["staged"] * 4
+    assert warehouse.read(SESSION_FEED.staging).count() == 7

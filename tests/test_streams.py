@@ -5,25 +5,27 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast import Extract
 from holdfast.feeds import PAYMENT_FEED, TICKET_FEED
 from holdfast.operators.changes import ATTRIBUTES
 from holdfast.operators.scoring import score_customers
-from holdfast.plans.dimension import current_customers
 from holdfast.plans.queue import queue_escalations, queue_offers, with_escalated
 from holdfast.plans.staging import REFUSED_LINES
 from holdfast.queries import sql
-from holdfast.schema import Field, Table, text
 from holdfast.streaming.catalog import STREAMS
-from holdfast.streaming.customers import start_dimension_updates
-from holdfast.streaming.live_table import LiveTable
 from holdfast.streaming.payments import RETRY_ALERTS, open_retry_alerts
-from holdfast.streaming.scores import current_scores
-from holdfast.streaming.sessions import DAILY_ENGAGEMENT, standing_alerts
+from holdfast.streaming.scores import LIVE_SCORES, current_scores
+from holdfast.streaming.sessions import (
+    DAILY_ENGAGEMENT,
+    DORMANCY_ALERTS,
+    daily_engagement,
+    standing_alerts,
+)
 from holdfast.streaming.sink import Sink
 from holdfast.streaming.tickets import UNADDRESSED_TICKETS
 from holdfast.tables import (
@@ -38,15 +40,10 @@ from holdfast.tables import (
     SESSIONS,
     TICKETS,
 )
-from tests.builders import RUN, days_ago, frame, rows_of, write_table
+from tests.builders import RUN, days_ago, frame, rows_of, uid, write_table
 from tests.comparison import assert_matches_statement, run_sql
 
 
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Extract(spark, str(tmp_path / "inbox"))
-
-
 @pytest.fixture
 def endure(inbox, odd_rows, monkeypatch):
     """Feeds a stream the odd tables in three shuffled parts, and makes it fail twice on the way.
@@ -92,7 +89,7 @@ def count(statement, condition, data_dir):
 
 def test_escalations(endure, warehouse, odd_dir, odd_rows):
     result = endure(STREAMS["escalations"], warehouse, TICKETS)
-    escalations = result.read(ESCALATIONS).drop("created_at")
+    escalations = result.read(ESCALATIONS).drop("created_at", "last_change_id", "status_changed_at")
     reordered = escalations.selectExpr("support_sk", "* EXCEPT (support_sk)")
     assert_matches_statement("stream_escalations", reordered, odd_dir)
     urgent = [ticket for ticket in odd_rows[TICKETS] if ticket["priority_level"] == "HIGH"]
@@ -117,18 +114,29 @@ def test_ticket_load(endure, odd_warehouse, odd_dir):
     assert result.read(TICKET_FEED.quarantine).count() == refused
 
 
+def test_a_paced_backlog_out_of_order_loads_the_tickets_of_the_batch_load(
+    inbox, odd_warehouse, odd_rows, odd_dir
+):
+    newest_first = sorted(odd_rows[RAW_TICKETS], key=lambda row: str(row["created_at"]))[::-1]
+    for start in range(0, len(newest_first), 40):
+        write_table(inbox.folder, RAW_TICKETS, newest_first[start : start + 40])
+    last_key = odd_warehouse.snapshot().last_key(TICKETS)
+    paced = replace(inbox, files_per_batch=1)
+    STREAMS["ticket-load"](paced, Sink(odd_warehouse), RUN).awaitTermination()
+    result = odd_warehouse.snapshot()
+    loaded = with_escalated(result.read(TICKETS).where(f"support_sk > {last_key}"), result)
+    columns = ("ticket_id", "customer_id", "ticket_date", "priority_level", "escalated")
+    assert_matches_statement("stream_load_tickets", loaded.select(*columns), odd_dir)
+
+
 def test_audit(endure, warehouse, odd_dir):
     trail = endure(STREAMS["audit"], warehouse, CUSTOMER_CHANGES).read(AUDIT_LOG)
     reordered = trail.selectExpr("change_seq", "* EXCEPT (change_seq)")
     assert_matches_statement("stream_audit", reordered, odd_dir)
 
 
-@pytest.mark.parametrize("merge_every", [2, 60])
-def test_dimension_updates(endure, odd_warehouse, odd_dir, merge_every):
-    def start(files, sink, _):
-        return start_dimension_updates(files.stream(CUSTOMER_CHANGES), sink, merge_every)
-
-    customers = current_customers(endure(start, odd_warehouse, CUSTOMER_CHANGES))
+def test_dimension_updates(endure, odd_warehouse, odd_dir):
+    customers = endure(STREAMS["dimension"], odd_warehouse, CUSTOMER_CHANGES).read(CUSTOMERS)
     columns = ("customer_id", *ATTRIBUTES, "last_change_seq")
     assert_matches_statement("stream_customer_changes", customers.select(*columns), odd_dir)
 
@@ -141,7 +149,7 @@ def test_payment_files(endure, warehouse, odd_dir):
 
 
 def test_retry_alerts(endure, odd_warehouse, odd_dir):
-    alerts = RETRY_ALERTS.read(endure(STREAMS["retry-alerts"], odd_warehouse, PAYMENTS))
+    alerts = open_retry_alerts(endure(STREAMS["retry-alerts"], odd_warehouse, PAYMENTS))
     assert_matches_statement("stream_payment_retry_alerts", alerts, odd_dir)
 
 
@@ -181,7 +189,7 @@ def test_dormancy_alerts(endure, warehouse, odd_dir):
 
 
 def test_daily_engagement(endure, warehouse, odd_dir):
-    figures = DAILY_ENGAGEMENT.read(endure(STREAMS["engagement"], warehouse, SESSIONS))
+    figures = daily_engagement(endure(STREAMS["engagement"], warehouse, SESSIONS))
     assert_matches_statement("stream_daily_engagement", figures, odd_dir)
 
 
@@ -253,15 +261,34 @@ def test_a_stream_refuses_to_continue_from_another_checkpoint(inbox, warehouse):
         STREAMS["escalations"](inbox, Sink(warehouse), RUN).awaitTermination()
 
 
-def test_a_live_table_drops_superseded_rows(spark, warehouse):
-    live = LiveTable(Table("live", (text("key"), Field("value", "int"))), ("key",), max_batches=2)
-    updates = [[("a", 1), ("a", 2), (None, 3)], [("a", 4)], [(None, 5), ("b", 6)], [("b", 7)]]
-    for batch_id, pairs in enumerate(updates):
-        rows = [{"key": key, "value": value} for key, value in pairs]
-        with warehouse.change() as change:
-            live.update(change, frame(spark, live.table, rows), batch_id)
-
-    snapshot = warehouse.snapshot()
-    assert rows_of(live.read(snapshot)) == [("a", 4), ("b", 7), (None, 5)]
-    assert rows_of(live.read(snapshot, only=frame(spark, live.table, [{}]))) == [(None, 5)]
-    assert snapshot.read(live.table).count() == 4
+@pytest.mark.parametrize(
+    ("stream", "source", "stored"),
+    [
+        ("dimension", CUSTOMER_CHANGES, CUSTOMERS),
+        ("ticket-load", RAW_TICKETS, TICKETS),
+        ("retry-alerts", PAYMENTS, RETRY_ALERTS),
+        ("scores", SESSIONS, LIVE_SCORES),
+        ("dormancy-alerts", SESSIONS, DORMANCY_ALERTS),
+        ("engagement", SESSIONS, DAILY_ENGAGEMENT),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_one_row_batch_opens_one_partition(inbox, warehouse, stream, source, stored):
+    def deliver(seq, *numbers):
+        for_all = {"operation_type": "INSERT", "payment_status": "FAILED", "change_seq": seq}
+        kinds = {"string": uid, "date": days_ago}
+        named = [field for field in source.fields if field.is_uuid or field.type == "date"]
+        fixed = {name: value for name, value in for_all.items() if name in source.columns}
+        rows = [{field.name: kinds[field.type](n) for field in named} | fixed for n in numbers]
+        write_table(inbox.folder, source, rows)
+        STREAMS[stream](inbox, Sink(warehouse), RUN).awaitTermination()
+        return {Path(unquote(urlparse(file).path)) for file in warehouse.read(stored).inputFiles()}
+
+    (own,) = {file.parent.name for file in deliver(1, 0, 0)}
+    files = deliver(2, *range(1, 900), *range(1, 900))
+    others = {file for file in files if file.parent.name != own}
+    assert len(others) >= 29
+    for file in others:
+        # Deliberately corrupted, so that the batch fails if it opens the file.
+        file.write_bytes(b"not Parquet")
+    assert others < deliver(3, 0)

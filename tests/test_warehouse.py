@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException
 from holdfast import Warehouse
 from holdfast.frames import concurrently
 from holdfast.schema import Check, Field, Table, text
-from holdfast.sources.checked_write import ConstraintViolation
+from holdfast.sources.checked_write import ConstraintViolation, DuplicateKeys
 from holdfast.sources.warehouse import ConcurrentChange
-from holdfast.tables import SESSIONS
+from holdfast.tables import SESSIONS, TICKETS
 from tests.builders import frame, rows_of, values_of, write_table
 
 NOTES = Table(
@@ -161,3 +161,39 @@ def test_compaction_merges_only_what_was_appended_since(warehouse, notes):
     assert ids(warehouse) == list(range(6))
     assert warehouse.snapshot().folder_count(NOTES) == 2
     assert len(warehouse.unlisted_folders()) == 6
+
+
+def test_opening_a_snapshot_lists_only_the_newest_shelf_of_manifests(warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.warehouse._MANIFESTS_PER_SHELF", 10)
+    for number in range(43):
+        with warehouse.change() as change:
+            change.set_mark("step", number)
+    listed, matches = [], warehouse.files._matches
+
+    def counting(*arguments):
+        listed.extend(found := matches(*arguments))
+        return found
+
+    monkeypatch.setattr(warehouse.files, "_matches", counting)
+    assert warehouse.snapshot().mark("step") == 42
+    assert len(listed) == 5 + 4
+
+
+@pytest.mark.parametrize("table", [SESSIONS, TICKETS], ids=lambda table: table.name)
+def test_no_write_stores_a_business_key_twice(spark, tmp_path, table):
+    def keyed(*keys):
+        return [{table.unique: key} for key in keys]
+
+    def write(how, *keys):
+        with warehouse.change() as change:
+            getattr(change, how)(table, frame(spark, table, keyed(*keys)))
+
+    write_table(tmp_path, table, keyed("old", "old", None))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path))
+    write("append", "a", None, None)
+    for how, *keys in (("append", "a", "old", "b"), ("replace", "a", "a", "b", "b", "old", "old")):
+        with pytest.raises(DuplicateKeys, match=f"{table.name}.*{table.unique}") as refusal:
+            write(how, *keys)
+        assert refusal.value.clashing == 2
+    assert values_of(warehouse.read(table), table.unique) == ["a", "old", "old", *[None] * 3]
+    write("replace", "old", "old")
