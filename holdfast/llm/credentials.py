@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import unused_name, whole_text, with_computed
 
-IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+ROLES = IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 DEFAULT_REACH = 200
 
 
@@ -116,36 +116,41 @@ def redact_credentials(
     """All rows, with `mask` in place of what `find_credentials` reports.
 
     Overlapping spans get one mask. Other texts, null ones included, and all other columns stay as
-    they are, except that an `n_chars` column gets the new length of a changed text.
+    they are, except that an integer column `n_chars` gets the new length of a changed text.
     """
     redacted = unused_name()
     compute = partial(_redacted_texts, mask=mask, reach=reach)
     rows = with_computed(docs, compute, f"{redacted} string", whole_text())
     changed = {"text": F.coalesce(redacted, "text")}
-    if "n_chars" in docs.columns:
-        length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.coalesce(length, "n_chars")
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        changed["n_chars"] = F.coalesce(F.length(redacted), "n_chars")
     return rows.withColumns(changed).drop(redacted)
 
 
 def scan(text: str, reach: int = DEFAULT_REACH) -> list[Span]:
     """The strong parts of one text, and the weak ones that another part completes."""
-    parts = sorted(_candidates(text), key=lambda span: (span.start, _ORDER[span.kind]))
     breaks = [0, *(found.end() for found in re.finditer(_SCOPE_BREAK, text)), len(text)]
-    by_role = {
-        role: _Intervals([part for part in parts if part.role == role])
-        for role in (IDENTIFIER, SECRET, ENDPOINT)
-    }
-    reported: list[Span] = []
-    credential, furthest = -1, -1
-    for part in parts:
+
+    def surroundings(part: Span) -> tuple[int, int]:
         scope = bisect_right(breaks, part.start)
-        low, high = max(part.start - reach, breaks[scope - 1]), min(part.end + reach, breaks[scope])
-        needs = _NEEDS[part.kind]
-        if not needs or any(by_role[role].beside(part, low, high) for role in needs):
-            credential += furthest < low
-            furthest = max(furthest, part.end)
-            reported.append(part._replace(credential=credential))
+        return max(part.start - reach, breaks[scope - 1]), min(part.end + reach, breaks[scope])
+
+    def completed(parts: list[Span]) -> list[Span]:
+        sides = {role: _Intervals([part for part in parts if part.role == role]) for role in ROLES}
+        return [
+            part
+            for part in parts
+            if not _NEEDS[part.kind]
+            or any(sides[role].beside(part, *surroundings(part)) for role in _NEEDS[part.kind])
+        ]
+
+    # Twice, so that a host does not count on the strength of a secret that is itself dropped.
+    parts = completed(completed(_candidates(text)))
+    reported, credential, furthest = [], -1, -1
+    for part in sorted(parts, key=lambda span: (span.start, _ORDER[span.kind])):
+        credential += furthest < surroundings(part)[0]
+        furthest = max(furthest, part.end)
+        reported.append(part._replace(credential=credential))
     return reported
 
 

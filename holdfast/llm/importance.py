@@ -76,8 +76,8 @@ def resample_by_labels(
 ) -> DataFrame:
     """`resample` towards the documents whose label has `quality` 1.
 
-    The share to keep is that of such labels among the labelled documents, and everything if there
-    are none. Null labels count as missing. The target model is fitted on `max_target_docs` good
+    The share to keep is that of such labels among the labelled documents, or everything if none
+    is labelled. Null labels count as missing. The target model is fitted on `max_target_docs` good
     documents at most, drawn by hash, which also bounds the broadcast of their ids.
     """
     rated = labels.where("quality IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
