@@ -16,7 +16,6 @@ from holdfast.llm.batches import bounds_of
 from holdfast.llm.words import preceding
 
 _ROWS_AT_ONCE = 1024
-_NOISE_POOL = 256
 # Scores are capped where their exponentials still add up within a 32-bit float.
 _MAX_SCORE = np.float32(60)
 
@@ -92,7 +91,7 @@ class LogBilinear:
         The noise follows the frequencies, which therefore cancel out of the log odds.
         """
         order = random.permutation(len(symbols))
-        contexts, rivals = contexts[order], self._with_noise(symbols[order], random)
+        contexts, rivals = contexts[order], self._with_noise(symbols[order])
         is_real = np.tile(np.arange(1 + self.shape.noise_samples) == 0, 2).astype(np.float32)
         noise_odds = np.float32(np.log(self.shape.noise_samples))
         positions = np.arange(self._position_rows, len(self.weights))
@@ -125,20 +124,20 @@ class LogBilinear:
             logs[rows] -= np.log(np.exp(scores, out=scores) @ shares)
         return logs
 
-    def _with_noise(self, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Output rows: each symbol, noise from its class, its class, and noise from all classes."""
-        size = self.shape.class_size
-        classes = symbols // size
-        pool = np.stack([random.choice(size, _NOISE_POOL, p=row) for row in self._shares_in_class])
-        draws = random.integers(_NOISE_POOL, size=(len(symbols), self.shape.noise_samples))
-        classmates = classes[:, None] * size + pool[classes[:, None], draws]
-        other_classes = random.choice(len(pool), draws.shape, p=self._class_shares)
-        return np.hstack(
-            [
-                self._symbol_rows + np.column_stack([symbols, classmates]),
-                self._class_rows + np.column_stack([classes, other_classes]),
-            ]
-        )
+    def _with_noise(self, shuffled: np.ndarray) -> np.ndarray:
+        """Output rows: each symbol, noise from its class, its class, and noise from all classes.
+
+        The symbols are in random order, so a symbol's neighbours are draws by frequency.
+        """
+        classes = shuffled // self.shape.class_size
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        by_class = np.split(shuffled[order], np.cumsum(np.bincount(classes)))
+        shifts = range(1 + self.shape.noise_samples)
+        classmates = np.empty((len(shuffled), len(shifts)), np.intp)
+        for shift in shifts:
+            classmates[order, shift] = np.concatenate([np.roll(own, shift) for own in by_class])
+        any_classes = np.column_stack([np.roll(classes, shift) for shift in shifts])
+        return np.hstack([self._symbol_rows + classmates, self._class_rows + any_classes])
 
 
 class RowAdagrad:

@@ -52,7 +52,7 @@ def test_held_out_documents_are_likelier_than_by_frequencies_alone(spark, data_d
     unseen = [row for row in found.values() if row.held_out]
     assert {row.doc_id for row in unseen} == held_out
     gain = sum(row.score - row.base_score for row in unseen) / sum(row.n_tokens for row in unseen)
-    assert gain > 0.05
+    assert gain > 0.1
 
 
 def test_scores_are_the_same_whether_counts_are_sent_or_joined(spark):
