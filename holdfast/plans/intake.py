@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from hashlib import sha256
@@ -17,7 +17,7 @@ from holdfast.schema import Field, Table, text
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import LOOSE_PARTS, Change, Snapshot
 
-# A job has taken a file's rows that were created before `taken_until`, or all if that is null.
+# A job has taken a file's rows that are timed before `taken_until`, or all if that is null.
 FILE_LEDGER = Table(
     "file_ledger",
     (text("job"), text("path"), text("version"), Field("taken_until", "timestamp_ntz")),
@@ -53,12 +53,19 @@ def untaken(
     job: str,
     until: datetime | None = None,
     also_by: Sequence[str] = (),
+    due_from: Callable[[DataFrame, datetime | None], DataFrame] | None = None,
 ) -> Intake | None:
     """What neither `job` nor the jobs `also_by` have taken of a feed. None if no file has any.
 
-    With `until`, rows created from then on, or at no stated time, are left for a later call.
+    With `until`, rows that arrived from then on, or at no stated time, are left for a later call.
+    A feed that is timed otherwise passes `due_from`, to pick the rows from a time up to `until`.
     Files that are finished are not opened, and a file that was written anew counts as another.
     """
+
+    def arrived_from(rows: DataFrame, since: datetime | None) -> DataFrame:
+        *_, arrival = (field.name for field in feed.fields if field.stamped)
+        return rows.where(arrived_within(arrival, since, until))
+
     taken = (
         snapshot.read(ledger_of(feed))
         .where(F.col("job").isin(job, *also_by))
@@ -73,10 +80,8 @@ def untaken(
     paths = defaultdict(list)
     for file in due:
         paths[file.since].append(file.path)
-    rows = union(
-        files.read(feed, own).where(arrived_within("created_at", since, until))
-        for since, own in paths.items()
-    )
+    pick = due_from or arrived_from
+    rows = union(pick(files.read(feed, own), since) for since, own in paths.items())
     progress = {"job": job, "taken_until": until and until.isoformat()}
     entries = [{"path": file.path, "version": file.version, **progress} for file in sorted(due)]
     name = sha256(repr(entries).encode()).hexdigest()[:16]

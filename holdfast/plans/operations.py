@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.conditions import IS_WAITING
 from holdfast.functions.values import arrived_within
 from holdfast.plans.dimension import apply_changes
+from holdfast.plans.intake import untaken
 from holdfast.plans.loading import load_warehouse
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.queue import last_action_id, read_queue
 from holdfast.plans.statuses import update_statuses
+from holdfast.schema import Table
 from holdfast.settings import Run
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import Snapshot, Warehouse
@@ -41,20 +45,33 @@ def run_night(
             night = {"date": run.as_of.isoformat(), "actions_after": last_action_id(change)}
             change.set_mark(_NIGHT, night)
 
-    apply_changes(warehouse, _due_changes(arrivals.read(CUSTOMER_CHANGES), until))
+    def take(feed: Table, apply: Callable[[DataFrame], object], **timing: Callable) -> None:
+        # Noted after they are applied, since applying changes again after a stop does no harm.
+        if intake := untaken(warehouse.snapshot(), arrivals, feed, _NIGHT, until, **timing):
+            apply(intake.rows)
+            with warehouse.change() as noting:
+                intake.record(noting, feed)
+
+    in_sequence = partial(_due_changes, everything=arrivals.read(CUSTOMER_CHANGES), until=until)
+    take(CUSTOMER_CHANGES, partial(apply_changes, warehouse), due_from=in_sequence)
     load_warehouse(warehouse, arrivals, run, until)
-    received = arrivals.read(STATUS_CHANGES).where(arrived_within("received_at", None, until))
-    update_statuses(warehouse, received, last_exported_id)
+    take(STATUS_CHANGES, partial(update_statuses, warehouse, last_id=last_exported_id))
     run_nightly(warehouse, run)
     return _night_report(warehouse.snapshot(), run, night["actions_after"])
 
 
-def _due_changes(changes: DataFrame, until: datetime | None) -> DataFrame:
-    """The changes made before `until`, and all that precede one of those in sequence."""
-    if until is None:
-        return changes
-    made = changes.where(arrived_within("changed_at", None, until))
-    return changes.where(F.col("change_seq") <= made.agg(F.max("change_seq")).first()[0])
+def _due_changes(
+    changes: DataFrame, since: datetime | None, everything: DataFrame, until: datetime | None
+) -> DataFrame:
+    """The changes that fall due in a span. One is due once it, or a later one, has been made."""
+
+    def is_due(known: DataFrame, time: datetime) -> Column:
+        made = known.where(arrived_within("changed_at", None, time))
+        return (F.col("change_seq") <= made.agg(F.max("change_seq")).first()[0]).eqNullSafe(True)
+
+    if since:
+        changes = changes.where(~is_due(changes, since))
+    return changes.where(is_due(everything, until)) if until else changes
 
 
 def _night_report(snapshot: Snapshot, run: Run, actions_after: int) -> DataFrame:

@@ -112,7 +112,7 @@ def test_a_stopped_or_repeated_night_loses_and_doubles_nothing(odd_warehouse, od
         stored = [rows_of(odd_warehouse.read(t)) for t in (*kept, *(f.quarantine for f in FEEDS))]
         return rows_of(report), stored
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
