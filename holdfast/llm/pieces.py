@@ -1,7 +1,8 @@
 """Encoding documents to SentencePiece ids with a streaming Viterbi search, and decoding them.
 
 The `sentencepiece` package reads the model file and applies its normaliser. The ids are found
-here, and are those that the package gives.
+here, and are those that the package gives for a unigram or byte-pair model without user-defined
+symbols.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from holdfast.llm.batches import as_lists, bounds_of, utf8, whole_text, with_computed
 from holdfast.llm.viterbi import UNKNOWN, StreamingViterbi
+from holdfast.llm.words import preceding
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space in a piece, and what it decodes an unknown piece to.
@@ -108,8 +110,14 @@ class Codec:
         coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         recall = self._remembered.get
         packed = [recall(text) or self._search(text) for text in coded.dictionary.to_numpy(False)]
-        ids, starts = utf8(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return as_lists(np.frombuffer(ids, np.intc), starts[np.searchsorted(cuts, bounds)] // 4)
+        in_order, starts = utf8(pa.array(packed, pa.large_binary()).take(coded.indices))
+        ids, bounds = np.frombuffer(in_order, np.intc), starts[np.searchsorted(cuts, bounds)] // 4
+        if self._byte_ids:
+            return as_lists(ids, bounds)
+        # Without byte pieces, a whole run of unknown characters is one unknown piece.
+        is_known = ids != self._reader.unk_id()
+        counts = is_known | preceding(is_known, bounds, True)
+        return as_lists(ids[counts], bounds_of(counts)[bounds])
 
     def decode(self, lists: pa.Array) -> list[str]:
         """The text of each list of ids."""

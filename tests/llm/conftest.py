@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import settings
 
 from tests.llm import corpora
 
+# A Spark session runs beside these tests, so the time that one example takes says nothing.
+settings.register_profile("beside-spark", deadline=None)
+settings.load_profile("beside-spark")
+
 
 @pytest.fixture
 def odd_docs(spark):

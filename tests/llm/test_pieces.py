@@ -1,3 +1,5 @@
+import struct
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +45,26 @@ def unigram_search():
     return StreamingViterbi(numbered, by_merges=False)
 
 
+def unigram_model_file():
+    """The pieces of `UNIGRAMS`, a space and the unknown piece, in SentencePiece's file format."""
+
+    def field(tag, content):
+        return bytes([tag, len(content)]) + content
+
+    def piece(text, score, kind=1):
+        score_and_kind = struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return field(0x0A, field(0x0A, text.encode()) + score_and_kind)
+
+    return b"".join([piece("<unk>", 0, 2), piece("▁", -1.5), *map(piece, *zip(*UNIGRAMS.items()))])
+
+
+@given(st.lists(st.text("aab é?", max_size=120), min_size=1))
+def test_a_unigram_model_gets_the_ids_of_the_sentencepiece_package(texts):
+    model = unigram_model_file()
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert Codec(model).encode(pa.array(texts)).to_pylist() == expected
+
+
 @given(st.text("ab", min_size=1, max_size=200))
 def test_streaming_finds_the_best_unigram_path(text):
     pieces = [[*UNIGRAMS][piece_id] for run in unigram_search().commits(text) for piece_id in run]
@@ -55,7 +77,7 @@ def test_ids_are_committed_long_before_the_text_ends():
     assert len(runs) > 1000 and max(map(len, runs)) < 20
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(), max_size=60).map("".join)))
 def test_any_text_gets_the_ids_of_the_sentencepiece_package(codec, library, texts):
     texts = [*texts, "<s> <0x41> ▁x"]
