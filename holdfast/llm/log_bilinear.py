@@ -57,6 +57,10 @@ class LogBilinear:
         positions = np.tile(np.eye(shape.dimensions), (shape.context, 1))
         self.weights = np.vstack([embeddings, outputs, positions]).astype(np.float32)
 
+    def __setstate__(self, state: dict) -> None:
+        # An unpickled array has a copy of its dtype, with which `np.add.at` is 25 times slower.
+        vars(self).update(state, weights=state["weights"].astype(np.float32))
+
     def contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each symbol those before it in its own text, nearest first."""
         columns = [symbols]
@@ -102,8 +106,9 @@ class LogBilinear:
             log_odds = np.einsum("brd,bd->br", outputs, predicted) - noise_odds
             errors = is_real - (1 + np.tanh(log_odds / 2)) / 2
             pull = np.einsum("br,brd->bd", errors, outputs)
-            optimizer.climb(contexts[batch], pull @ self.weights[self._position_rows :].T)
-            optimizer.climb(rivals[batch], np.einsum("br,bd->brd", errors, predicted))
+            pull_on_context = pull @ self.weights[self._position_rows :].T
+            optimizer.climb(contexts[batch], pull_on_context.reshape(-1, self.shape.dimensions))
+            optimizer.climb(rivals[batch], predicted, errors)
             optimizer.climb(positions, embedded.T @ pull / len(pull))
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +149,16 @@ class RowAdagrad:
     """Gradient ascent on a matrix, in place, with steps that shrink as a row gathers gradient."""
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self._weights = weights
+        self._cells = weights.reshape(-1)
+        self._cells_of_row = np.arange(weights.size).reshape(weights.shape)
         self._rate = np.float32(rate)
         self._gathered = np.ones(len(weights), np.float32)
-        self._cells = np.arange(weights.size).reshape(weights.shape)
-
-    def climb(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Move each of `rows`, which may repeat, along its gradient."""
-        rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
-        np.add.at(self._gathered, rows, np.einsum("nd,nd->n", gradients, gradients))
-        steps = np.einsum("nd,n->nd", gradients, self._rate / np.sqrt(self._gathered[rows]))
-        np.add.at(self._weights.reshape(-1), self._cells.take(rows, axis=0).ravel(), steps.ravel())
+
+    def climb(self, rows: np.ndarray, directions: np.ndarray, scales: np.ndarray | int = 1) -> None:
+        """Move `rows[i, j]`, which may repeat, by the gradient `scales[i, j] * directions[i]`."""
+        rows = rows.reshape(len(directions), -1)
+        squares = np.einsum("nd,nd->n", directions, directions)[:, None] * scales**2
+        np.add.at(self._gathered, rows.ravel(), squares.ravel())
+        lengths = scales * self._rate / np.sqrt(self._gathered.take(rows))
+        steps = np.einsum("nr,nd->nrd", lengths, directions)
+        np.add.at(self._cells, self._cells_of_row.take(rows, axis=0).ravel(), steps.ravel())
