@@ -105,9 +105,11 @@ class Warehouse:
         tables = self._latest().tables
         unlisted = []
         for name in self.files.names(self.root, "[a-z]*"):
-            listed = {folder.split("/")[0] for folder in tables.get(name, _Stored()).folders}
-            parts = self.files.names(f"{self.root}/{name}", "part=*")
-            unlisted += [f"{self.root}/{name}/{part}" for part in parts if part not in listed]
+            home, listed = f"{self.root}/{name}", set(tables.get(name, _Stored()).folders)
+            for part in self.files.names(home, "part=*"):
+                inner = [f"{part}/{own}" for own in self.files.names(f"{home}/{part}", "*=*")]
+                folders = inner if listed.intersection(inner) else [part]
+                unlisted += [f"{home}/{folder}" for folder in folders if folder not in listed]
         return unlisted
 
     def _latest(self) -> _Manifest:

@@ -71,23 +71,24 @@ def open_retry_alerts(snapshot: Snapshot) -> DataFrame:
 def _failure_tallies(payments: DataFrame) -> DataFrame:
     """Each customer's failures. Their state holds a set of days, so the calendar bounds it.
 
-    Payments of one day have different keys. So the first day had two failures if its least and
-    its greatest key differ; `~` reverses the order of keys.
+    A set cannot tell whether the first day had two failures. So every row draws a random number,
+    and it had if the least and the greatest draw of that day differ.
     """
     return (
         payments.where(IS_FAILED)
+        .select("customer_id", "transaction_date", "amount", F.rand().alias("draw"))
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS failed_payments"),
             F.expr("sort_array(collect_set(transaction_date)) AS days"),
-            F.expr("min(struct(transaction_date, transaction_sk AS sk)).sk AS least_key"),
-            F.expr("~min(struct(transaction_date, ~transaction_sk AS sk)).sk AS greatest_key"),
+            F.expr("min(struct(transaction_date, draw)).draw AS least_draw"),
+            F.expr("-min(struct(transaction_date, -draw AS draw)).draw AS greatest_draw"),
             money_sum("amount").alias("failed_amount"),
         )
         .selectExpr(
             "customer_id",
             "failed_payments",
-            "get(days, IF(least_key < greatest_key OR size(days) = 1, 0, 1)) second_failure_date",
+            "get(days, IF(least_draw < greatest_draw, 0, 1)) AS second_failure_date",
             "failed_amount",
         )
     )

@@ -165,6 +165,7 @@ def test_a_retry_alert_lasts_from_the_second_failure_to_an_offer(spark, inbox, w
     assert fail(5) == []
     assert fail(3) == [("a", 2, days_ago(3), 0)]
     assert fail(9) == [("a", 3, days_ago(5), 0)]
+    assert fail(9) == [("a", 4, days_ago(9), 0)]
     with warehouse.change() as change:
         queue_offers(change, score_customers(change, RUN), RUN)
     assert open_retry_alerts(warehouse.snapshot()).isEmpty()

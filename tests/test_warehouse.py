@@ -147,6 +147,8 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert rows_of(after) == [("c", FRIDAY), ("new", MONDAY)]
     (kept,) = set(before.inputFiles()) & set(after.inputFiles())
     assert Path(kept).parent.name == f"day={FRIDAY}"
+    expirable = [Path(folder).name for folder in warehouse.unlisted_folders()]
+    assert expirable == [f"day={MONDAY}", f"day={TUESDAY}"]
 
     with pytest.raises(ConstraintViolation), warehouse.change() as change:
         change.replace_partitions(DIARY, entries((FRIDAY, "stray")), [MONDAY])
