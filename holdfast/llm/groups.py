@@ -25,11 +25,8 @@ def with_group_totals(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))
     groups = salted.groupBy(key).agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
-    copies = (
-        groups.where(having)
-        .withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        .where("getbit(_salts, _salt) = 1")
-    )
+    used = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
+    copies = groups.where(having).withColumn("_salt", F.explode(F.expr(used)))
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
