@@ -22,6 +22,9 @@ from holdfast.llm.groups import row_key, with_group_totals, without
 from holdfast.llm.minhash import TensoredMinHash
 from holdfast.sources.workspace import Scratch, materialize
 
+# A half key with more holders than this is crowded.
+_FEW_HOLDERS = 16
+
 
 def near_duplicate_groups(
     docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash()
@@ -87,6 +90,9 @@ def _buckets(nodes: DataFrame, scheme: TensoredMinHash, scratch: Scratch) -> Dat
 
     Half keys are counted before they are paired, since one that nobody shares leads to no bucket.
     The others are renamed after who holds them, so that tables with the same members count once.
+    All crowded right halves get one name. That only merges buckets, and puts a member of a large
+    group in one bucket per left half instead of one per table.
+
     The pivot is the member whose half keys are most widely shared.
     """
     halves = nodes.selectExpr("node", "posexplode(halves) AS (place, half)")
@@ -98,9 +104,10 @@ def _buckets(nodes: DataFrame, scheme: TensoredMinHash, scratch: Scratch) -> Dat
         F.bit_xor(F.xxhash64("node")).alias("holders"),
         having="n_holders > 1",
     )
+    right = f"if(n_holders > {_FEW_HOLDERS}, 0, holders)"
     sides = shared.groupBy("node").agg(
         F.expr("collect_set(holders) FILTER (WHERE is_left) AS lefts"),
-        F.expr("collect_set(holders) FILTER (WHERE NOT is_left) AS rights"),
+        F.expr(f"collect_set({right}) FILTER (WHERE NOT is_left) AS rights"),
         F.sum("n_holders").alias("typicality"),
     )
     keys = (
