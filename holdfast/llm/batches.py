@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
+# A batch on its way to Python is held several times over outside the heap, so its size is limited.
+_TRANSFER_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 * BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -40,6 +42,7 @@ def with_computed(
     `compute` takes one Arrow array of texts or lists per input and returns one array per new
     column. It gets about `BATCH_BYTES` at a time, and never part of a row.
     """
+    _limit_transfers(rows)
     fields = list(arrow_schema(ddl))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,11 +60,16 @@ def with_computed(
     return rows.withColumn(computed, function(F.struct(*inputs))).withColumns(added).drop(computed)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose `text` column holds about `BATCH_BYTES`."""
-    for batch in batches:
-        for part in runs(_lengths(batch["text"]), BATCH_BYTES):
-            yield batch[part]
+def map_texts(rows: DataFrame, task: Callable[[Iterator], Iterator], ddl: str) -> DataFrame:
+    """`mapInArrow`, with batches whose `text` column holds about `BATCH_BYTES`."""
+
+    def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in runs(_lengths(batch["text"]), BATCH_BYTES):
+                yield batch[part]
+
+    _limit_transfers(rows)
+    return rows.mapInArrow(lambda batches: task(small_batches(batches)), ddl)
 
 
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -101,6 +109,13 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _limit_transfers(rows: DataFrame) -> None:
+    """Set the limit for the session, unless its user has chosen one."""
+    setting, limit = _TRANSFER_LIMIT
+    if rows.sparkSession.conf.get(setting, None) is None:
+        rows.sparkSession.conf.set(setting, limit)
+
+
 def _lengths(array: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(array.type) else pc.binary_length
     return measure(array).fill_null(0).to_numpy().astype(np.int64)

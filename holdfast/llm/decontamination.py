@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.frames import union
-from holdfast.llm.batches import arrow_schema, small_batches, whole_text
+from holdfast.llm.batches import arrow_schema, map_texts, whole_text
 from holdfast.llm.groups import row_key, without
 from holdfast.llm.qgrams import Matching, PassageIndex
 from holdfast.sources.workspace import materialize
@@ -95,13 +95,13 @@ def _leaks_of_block(texts: DataFrame, block: list[Row], ids: str, matching: Matc
     n_passages = np.bincount(index.item_of)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             for text, passage, *place in index.search(batch["text"]):
                 item = index.item_of[passage]
                 owners = batch["row_key"].take(text), item_ids.take(item)
                 yield pa.record_batch([*owners, item, n_passages[item], passage, *place], schema)
 
-    copies = texts.mapInArrow(search, ddl).groupBy("row_key", "item_id", "item", "n_passages")
+    copies = map_texts(texts, search, ddl).groupBy("row_key", "item_id", "item", "n_passages")
     return copies.agg(
         F.expr("size(collect_set(passage)) / n_passages AS coverage"),
         F.min("edits").alias("edits"),

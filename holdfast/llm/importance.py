@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import small_batches, stretch_sums, whole_text, with_computed
+from holdfast.llm.batches import map_texts, stretch_sums, whole_text, with_computed
 from holdfast.llm.words import FOLD, preceding, words_and_marks
 from holdfast.operators.keys import with_gapless_keys
 from holdfast.sources.workspace import scratch_table
@@ -101,12 +101,12 @@ def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for batch in small_batches(batches):
+        for batch in batches:
             buckets, _ = ngram_buckets(batch["text"], bucket_bits)
             counts += np.bincount(buckets.ravel(), minlength=size)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = docs.select(whole_text()).mapInArrow(count, "bucket long, n long")
+    by_task = map_texts(docs.select(whole_text()), count, "bucket long, n long")
     totals = np.zeros(size, np.int64)
     for bucket, total in by_task.groupBy("bucket").sum("n").collect():
         totals[bucket] = total

@@ -19,13 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import (
-    as_lists,
-    bounds_of,
-    small_batches,
-    whole_text,
-    with_computed,
-)
+from holdfast.llm.batches import as_lists, bounds_of, map_texts, whole_text, with_computed
 from holdfast.llm.log_bilinear import Architecture, LogBilinear, RowAdagrad
 from holdfast.llm.words import Tokens, lower_words
 from holdfast.sources.workspace import materialize
@@ -90,7 +84,7 @@ def train_language_model(
     time, and without rows every token is unseen and has probability 1.
     """
     texts = docs.select(whole_text())
-    by_task = texts.mapInArrow(_count_tokens, "token long, count long")
+    by_task = map_texts(texts, _count_tokens, "token long, count long")
     counts = materialize(by_task.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
     vocabulary = _vocabulary(counts, shape.classes * shape.class_size, max_common_tokens)
     network = LogBilinear(vocabulary.symbol_counts(), shape)
@@ -143,7 +137,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.record_batch(list(columns), names=["token", "count"])
 
     waiting: list[np.ndarray] = []
-    for batch in small_batches(batches):
+    for batch in batches:
         waiting.append(_tokens(batch["text"]).hashes)
         if sum(map(len, waiting)) >= _TOKENS_PER_COUNT:
             yield counted(waiting)
@@ -184,7 +178,7 @@ def _mean_change(
         random = np.random.default_rng([stage, TaskContext.get().partitionId()])
         before, network.weights = network.weights, network.weights.copy()
         optimizer, n_tokens = RowAdagrad(network.weights, rate), 0
-        for batch in small_batches(batches):
+        for batch in batches:
             tokens, bounds = _tokens(batch["text"])
             _, symbols = vocabulary.look_up(tokens)
             network.learn(network.contexts(symbols, bounds), symbols, optimizer, random)
@@ -196,7 +190,7 @@ def _mean_change(
 
     ddl = ", ".join(["row long, n long", *(f"{name} float" for name in dimensions)])
     means = [F.expr(f"sum({name} * n) / sum(n) AS {name}") for name in dimensions]
-    averaged = texts.mapInArrow(learn, ddl).groupBy("row").agg(*means).toArrow()
+    averaged = map_texts(texts, learn, ddl).groupBy("row").agg(*means).toArrow()
     change = np.zeros_like(network.weights)
     change[averaged["row"].to_numpy()] = np.column_stack(averaged.select(dimensions).columns)
     return change
