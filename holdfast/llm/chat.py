@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import prefilter, surely_absent
 from holdfast.llm.batches import arrow_schema
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -83,10 +84,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     """
     ddl = f"{_id_column(turns)}, {_SEGMENTS}"
     schema = arrow_schema(ddl)
-    turn = F.col("turn").cast("long")
-    blocks = turns.select(
-        "conv_id", F.floor(turn / chat.turns_per_block).alias("block"), turn, "role", "parts"
-    )
+    blocks = turns.select("conv_id", _block(chat), F.col("turn").cast("long"), "role", "parts")
     ordered = blocks.repartition("conv_id", "block").sortWithinPartitions(
         *map(F.asc_nulls_last, blocks.columns)
     )
@@ -106,15 +104,20 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     This shows that formatting lost nothing. SHA-256 is sequential, so a conversation's segments
     stream through one task, which holds one batch of them at a time.
     """
-    ddl = f"{_id_column(segments)}, {_DIGESTS}"
-    schema = arrow_schema(ddl)
+    order = map(F.asc_nulls_last, ("conv_id", "block", "piece"))
+    return _digests_in_place(segments.repartition("conv_id").sortWithinPartitions(*order))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_records(batches), itemgetter("conv_id"))
-        return _batches(((conv_id, *_digest(own)) for conv_id, own in conversations), schema)
 
-    order = map(F.asc_nulls_last, ("conv_id", "block", "piece"))
-    return segments.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(digest, ddl)
+def format_and_digest(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
+    """The `conversation_digests` of `format_conversations`, shuffling most text only once.
+
+    A conversation that lies within block 0 is formatted by one task, and is read back right there.
+    Only the others have to be brought together again.
+    """
+    split = turns.where(~_block(chat).eqNullSafe(0))
+    together = format_conversations(surely_absent(turns, split, "conv_id"), chat)
+    scattered = format_conversations(prefilter(turns, split, "conv_id"), chat)
+    return _digests_in_place(together).union(conversation_digests(scattered))
 
 
 class Transcript:
@@ -195,6 +198,10 @@ def _unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+def _block(chat: ChatFormat) -> Column:
+    return F.floor(F.col("turn").cast("long") / chat.turns_per_block).alias("block")
+
+
 def _segments(turns: Iterator[Record], chat: ChatFormat) -> Iterator[tuple]:
     for key, block in groupby(turns, itemgetter("conv_id", "block")):
         piece, transcript = 0, Transcript(chat)
@@ -206,6 +213,18 @@ def _segments(turns: Iterator[Record], chat: ChatFormat) -> Iterator[tuple]:
         yield *key, piece, *transcript.columns()
 
 
+def _digests_in_place(segments: DataFrame) -> DataFrame:
+    """Each conversation's segments must follow one another, in order, within one partition."""
+    ddl = f"{_id_column(segments)}, {_DIGESTS}"
+    schema = arrow_schema(ddl)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(_records(batches), itemgetter("conv_id"))
+        return _batches(((conv_id, *_digest(own)) for conv_id, own in conversations), schema)
+
+    return segments.mapInArrow(digest, ddl)
+
+
 def _digest(segments: Iterable[Record]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = chars = n_attachments = tokens = 0

@@ -99,5 +99,16 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert (found[2].n_turns, found[2].loss_chars) == (1, 0)
 
 
+def test_digesting_in_place_gives_the_same_rows(spark):
+    numbers = {1: range(40), 2: range(130), 3: [-1, 0], 4: [0, None], 5: [70], None: [0, 0, 99]}
+    rows = [(own, turn, "assistant", f"<|{turn}") for own in numbers for turn in numbers[own]]
+    turns = with_clashing_columns(plain(spark, rows)).repartition(3)
+    short = ChatFormat(turns_per_block=50, segment_chars=400)
+    found = chat.format_and_digest(turns, short).collect()
+    assert len(found) == len(numbers)
+    assert set(found) == set(conversation_digests(format_conversations(turns, short)).collect())
+
+
 def test_no_turns_give_no_rows(spark):
+    assert chat.format_and_digest(plain(spark, [])).collect() == []
     assert conversation_digests(format_conversations(plain(spark, []))).collect() == []
