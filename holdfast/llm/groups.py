@@ -23,13 +23,23 @@ def with_group_totals(
     Unlike a window, this never brings a group together. The totals are pre-aggregated in each
     task, and joined back under a salt drawn from the `member` column.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))
+    salted = _salted(rows, member)
     groups = salted.groupBy(key).agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
     used = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
     copies = groups.where(having).withColumn("_salt", F.explode(F.expr(used)))
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
+    """A left join to a `table` with few rows per key, which never brings a hot key together.
+
+    Each row of the table is copied to the salts that the `member` values of its key fall on.
+    """
+    salted = _salted(rows, member)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def numbered(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a shuffled order that `identity` fixes.
 
@@ -66,3 +76,7 @@ def without(docs: DataFrame, dropped: DataFrame, repeated: DataFrame | None = No
         suspects = suspects.dropDuplicates([key])
     cleared = suspects.join(dropped, suspects[key] == dropped[key], "left_anti")
     return surely_absent(keyed, listed, key).union(cleared).drop(key)
+
+
+def _salted(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))

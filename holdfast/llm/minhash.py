@@ -62,14 +62,11 @@ class TensoredMinHash:
         halves = as_lists(keys.T.ravel().view(np.int64), bounds_of((sizes > 0) * len(keys)))
         return sizes, [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], halves
 
-    def are_similar(self, texts: pa.Array, others: pa.Array) -> tuple[list[bool]]:
-        """Whether each pair of texts reaches the similarity, on their full sets."""
-        verdicts = []
-        for one, other in zip(self.shingle_sets(texts), self.shingle_sets(others)):
-            union = len(_distinct(np.concatenate([one, other])))
-            shared = len(one) + len(other) - union
-            verdicts.append(100 * shared >= self.similarity_percent * union > 0)
-        return (verdicts,)
+    def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two full shingle sets reach the similarity."""
+        union = len(_distinct(np.concatenate([one, other])))
+        shared = len(one) + len(other) - union
+        return 100 * shared >= self.similarity_percent * union > 0
 
     def _minhashes(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row per permutation and one column per set. Odd multipliers permute odd numbers."""

@@ -12,18 +12,23 @@ and only the texts of candidates are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import prefilter
-from holdfast.llm.batches import whole_text, with_computed
+from holdfast.llm.batches import map_texts, whole_text, with_computed
 from holdfast.llm.components import connected_components
-from holdfast.llm.groups import row_key, with_group_totals, without
+from holdfast.llm.groups import looked_up, row_key, with_group_totals, without
 from holdfast.llm.minhash import TensoredMinHash
 from holdfast.sources.workspace import Scratch, materialize
 
 # A half key with more holders than this is crowded.
 _FEW_HOLDERS = 16
+# The comparisons with one text are split into lanes of this size. Past the last lane, all grow.
+_LANE_PAIRS, _MOST_LANES = 64, 1 << 14
 
 
 def near_duplicate_groups(
@@ -42,16 +47,20 @@ def near_duplicate_groups(
         members = scratch.table(_members(signed), "members")
         nodes = signed.join(members.where("row = node").select("row"), "row", "left_semi")
         buckets = _buckets(nodes.withColumnRenamed("row", "node"), scheme, scratch)
-        texts = scratch.table(_texts(docs, members, buckets), "candidates")
+        keys = signed.selectExpr("row AS node", "row_key")
+        texts = docs.select(row_key(), whole_text())
 
         spokes = buckets.where("node != pivot").selectExpr("node", "pivot AS other")
-        roots = connected_components(_confirmed(spokes, texts, scheme), scratch)
-        unsettled = texts.join(_unsettled(buckets, roots), "node")
-        further = _confirmed(_rare_shingle_pairs(unsettled, scheme, scratch), texts, scheme)
+        roots = connected_components(_confirmed(spokes, keys, texts, scheme, scratch), scratch)
+        unsettled = _with_texts(_unsettled(buckets, roots), keys, texts, scratch)
+        unsettled = scratch.table(unsettled, "unsettled")
+        pairs = _rare_shingle_pairs(unsettled, scheme, scratch)
+        further = _confirmed(pairs, keys, unsettled.select(texts.columns), scheme, scratch)
         roots = connected_components(roots.union(further), scratch)
 
+        rooted = looked_up(members, roots, "node", "row").withColumn("root", _root())
         first = F.min("row_key.doc_id").alias("component_id")
-        groups = with_group_totals(_with_root(members, roots), "root", "row", first).selectExpr(
+        groups = with_group_totals(rooted, "root", "row", first).selectExpr(
             "row_key.doc_id AS doc_id",
             "n_shingles",
             "component_id",
@@ -127,29 +136,54 @@ def _buckets(nodes: DataFrame, scheme: TensoredMinHash, scratch: Scratch) -> Dat
     return scratch.table(buckets.select("bucket", "node", "pivot"), "buckets")
 
 
-def _texts(docs: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """One text for each node that is in a bucket."""
-    wanted = members.where("row = node").join(buckets.select("node").distinct(), "node")
-    texts = prefilter(docs.select(row_key(), whole_text()), wanted, "row_key")
-    return texts.dropDuplicates(["row_key"]).join(wanted, "row_key").select("node", "text")
+def _with_texts(rows: DataFrame, keys: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the `row_key` and `text` of each row's node. Other texts stay where they are read."""
+    wanted = scratch.table(rows.join(keys, "node"), "wanted")
+    return prefilter(texts, wanted, "row_key").dropDuplicates(["row_key"]).join(wanted, "row_key")
+
 
+def _lanes(pairs: DataFrame) -> DataFrame:
+    """Each distinct pair with a `lane`, and in each lane its `other` paired with itself.
+
+    The pivot of a huge group gets many lanes, so that many tasks share its comparisons.
+    """
+    counted = with_group_totals(pairs.distinct(), "other", "node", F.count("*").alias("n_pairs"))
+    n_lanes = f"least(ceil(n_pairs / {_LANE_PAIRS}), {_MOST_LANES})"
+    laned = counted.withColumn("lane", F.expr(f"pmod(xxhash64(node), {n_lanes})"))
+    return laned.selectExpr("explode(array(node, other)) AS node", "other", "lane").distinct()
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    others = texts.selectExpr("node AS other", "text AS other_text")
-    both = pairs.distinct().join(texts, "node").join(others, "other")
-    inputs = F.col("text"), F.col("other_text")
-    compared = with_computed(both, scheme.are_similar, "is_similar boolean", *inputs)
-    return compared.where("is_similar").select("node", "other")
+
+def _confirmed(
+    pairs: DataFrame, keys: DataFrame, texts: DataFrame, scheme: TensoredMinHash, scratch: Scratch
+) -> DataFrame:
+    """The pairs that are similar. A lane's `other` comes first, and its partners stream past it."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_link = []
+            for leads, own in zip(batch["leads"].to_pylist(), scheme.shingle_sets(batch["text"])):
+                if leads:
+                    leader = own
+                is_link.append(not leads and scheme.are_similar(own, leader))
+            yield batch.select(["node", "other"]).filter(is_link)
+
+    ordered = (
+        _with_texts(_lanes(pairs), keys, texts, scratch)
+        .selectExpr("node", "other", "lane", "node = other AS leads", "text")
+        .repartition("other", "lane")
+        .sortWithinPartitions("other", "lane", F.desc("leads"))
+    )
+    return map_texts(ordered, compare, "node long, other long")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _root() -> Column:
+    return F.coalesce("root", "node")
 
 
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes that share a bucket with one of another group and were not compared with it."""
     divided = with_group_totals(
-        _with_root(buckets.where("node != pivot"), roots),
+        buckets.where("node != pivot").join(roots, "node", "left").withColumn("root", _root()),
         "bucket",
         "node",
         F.expr("min(root) < max(root) AS is_divided"),
@@ -168,7 +202,7 @@ def _rare_shingle_pairs(nodes: DataFrame, scheme: TensoredMinHash, scratch: Scra
     """
     percent = scheme.similarity_percent
     sets = with_computed(nodes, scheme.shingle_lists, "shingles array<long>", F.col("text"))
-    entries = scratch.table(sets.drop("text"), "shingles").selectExpr(
+    entries = scratch.table(sets.drop("row_key", "text"), "shingles").selectExpr(
         "node", "root", "group_size", "bigint(size(shingles)) AS size", "explode(shingles) shingle"
     )
     shared = with_group_totals(

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import runs, whole_text
 from holdfast.llm.components import connected_components
-from holdfast.llm.groups import numbered, row_key, with_group_totals, without
+from holdfast.llm.groups import looked_up, numbered, row_key, with_group_totals, without
 from holdfast.llm.words import lower_words
 from holdfast.sources.workspace import Scratch
 from tests.llm.corpora import frame, sorted_ids
 
+ALL_SHUFFLED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @given(st.lists(st.text("aAbÉé\x00\x1c \t\n\r\x0b ", max_size=30), min_size=2, max_size=6))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
@@ -37,11 +43,7 @@ def test_broken_utf8_is_repaired_before_python_sees_it(spark):
 
 def test_a_hot_group_gets_its_totals_and_numbers_in_many_tasks(spark, session_settings):
     rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(settings):
+    with session_settings(ALL_SHUFFLED):
         totals = with_group_totals(rows, "key", "id", F.count("*").alias("n"), having="n > 1")
         totals = totals.withColumn("task", F.spark_partition_id()).collect()
         places = numbered(rows, "key", ["id"], "place").withColumn("task", F.spark_partition_id())
@@ -51,6 +53,16 @@ def test_a_hot_group_gets_its_totals_and_numbers_in_many_tasks(spark, session_se
     assert len({row.task for row in totals}) == len({row.task for row in places}) == 8
 
 
+def test_a_hot_key_is_looked_up_in_many_tasks(spark, session_settings):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, nullif(id, 2999)) AS key", "id")
+    table = frame(spark, [(0, "hot"), (2500, "a"), (2500, "b"), (None, "c")], "key long, v string")
+    with session_settings(ALL_SHUFFLED):
+        found = looked_up(rows, table, "key", "id").withColumn("task", F.spark_partition_id())
+        found = found.collect()
+    assert Counter(row[:3] for row in found) == Counter(rows.join(table, "key", "left").collect())
+    assert len({row.task for row in found if row.key == 0}) == 8
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     order = np.random.default_rng(1).permutation(60).tolist()
     links = [*zip(order, order[1:]), *((300, leaf) for leaf in range(200, 260)), (500, 500)]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -81,6 +82,16 @@ def test_large_groups_take_comparisons_in_proportion_to_their_size(spark, monkey
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_hot_pivot_is_compared_in_many_lanes_and_leads_each(spark):
+    pairs = spark.range(2, 3002).selectExpr("id AS node", "if(id < 3000, 0L, 1L) AS other")
+    lanes = near_duplicates._lanes(pairs.union(pairs)).collect()
+    partners = [row for row in lanes if row.node != row.other]
+    sizes = Counter((row.other, row.lane) for row in partners)
+    assert sorted(row[:2] for row in partners) == sorted(pairs.collect())
+    assert sorted(row[1:] for row in lanes if row.node == row.other) == sorted(sizes)
+    assert max(sizes.values()) < 100 and sizes[1, 0] == 2
+
+
 def test_odd_rows_link_with_nothing_and_keep_their_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert sorted(kept.collect(), key=str) == sorted(odd_docs.distinct().collect(), key=str)
