@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import arrow_schema
-from holdfast.llm.groups import numbered
+from holdfast.llm.groups import looked_up, numbered
 from holdfast.sources.workspace import Scratch, materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -43,16 +43,17 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, together: Column)
         F.struct("*").dropFields("shard", "slot").alias("row"),
         F.xxhash64(together).alias("group"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-    )
+    ).withColumn("id", F.expr("xxhash64(string(row))"))
     with Scratch() as scratch:
         packed = scratch.table(packed, "sized")
         groups = scratch.table(packed.groupBy("group").agg(F.sum("size").alias("weight")), "groups")
+        queued = numbered(groups, "weight", ["group"], "turn")
         homes = (
-            numbered(groups, "weight", ["group"], "turn")
-            .join(_shares(groups, shards), "weight")
+            looked_up(queued, _shares(groups, shards), "weight", "group")
             .where("turn >= first_turn AND turn < first_turn + turns")
+            .select("group", "shard")
         )
-        placed = packed.join(homes, "group").selectExpr("row", "shard", "xxhash64(string(row)) id")
+        placed = looked_up(packed, homes, "group", "id").select("row", "shard", "id")
         placed = materialize(placed, "placed")
     return numbered(placed, "shard", ["id"], "slot").select("row.*", "shard", "slot")
 
