@@ -3,7 +3,8 @@
 Notices and licence files are matched to templates by the cosine of sparse TF-IDF vectors over
 words and word pairs. The inverse frequencies come from the templates, so they stress what tells
 licences apart, and a file gets the same verdict in any corpus. Everything is a built-in function
-or a join, and each distinct notice is matched once, however many files carry it.
+or a join, and each distinct notice is matched once, however many files carry it. The joins on
+notices and folders are salted, since one of them may concern much of the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import from_records
 from holdfast.llm.batches import whole_text
+from holdfast.llm.groups import looked_up
 from holdfast.llm.license_templates import RESERVED, TEMPLATES
 from holdfast.sources.workspace import Scratch, materialize
 
@@ -52,7 +54,8 @@ def scan_licenses(
         distinct = passages.select("passage", "text").distinct()
         matches = _best_matches(distinct, _template_weights(files.sparkSession, templates))
         matches = scratch.table(matches.where(F.col("own.similarity") >= min_similarity), "matches")
-        own = passages.join(matches, "passage").groupBy("row").agg(F.max("own").alias("own"))
+        matched = looked_up(passages, matches, "passage", "row").where("own IS NOT NULL")
+        own = matched.groupBy("row").agg(F.max("own").alias("own"))
         judged = materialize(listed.drop("passages").join(own, "row", "left"), "own-licenses")
     origin = (
         F.when(F.col("own").isNotNull() & F.col("is_license_file"), "license_file")
@@ -60,7 +63,7 @@ def scan_licenses(
         .when(F.col("above").isNotNull(), "inherited")
     )
     match = F.coalesce("own", "above.own")
-    return judged.join(materialize(_inherited(judged), "inherited"), "folder", "left").select(
+    return looked_up(judged, materialize(_inherited(judged), "inherited"), "folder", "row").select(
         "doc_id",
         "repository",
         "path",
@@ -161,12 +164,10 @@ def _inherited(judged: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("own", "path")).alias("above"))
     )
     ancestors = "explode(transform(folder, (step, i) -> slice(folder, 1, i + 1))) AS ancestor"
-    # Rebalanced, so that the join shuffles both sides and Spark can split a hot root folder.
+    lineages = judged.select("folder").distinct().selectExpr("folder", ancestors)
     return (
-        judged.select("folder")
-        .distinct()
-        .selectExpr("folder", ancestors)
-        .join(declared.hint("rebalance"), "ancestor")
+        looked_up(lineages, declared, "ancestor", "folder")
+        .where("above IS NOT NULL")
         .groupBy("folder")
         .agg(F.max_by("above", F.size("ancestor")).alias("above"))
     )
