@@ -31,7 +31,7 @@ def find_leaks(
     """One row for each document and each item (`item_id`, `text`) of which it holds a passage.
 
     Returns `doc_id`, `item_id`, `coverage` (the share of the item's passages found), the fewest
-    `edits` of any, `start` and `end` around them all (right to within the edits) and `row_key`.
+    `edits` of any, `start` and `end` around them all (to within the edit budget) and `row_key`.
     Null and empty texts match nothing, and long ones are searched whole. Rows that are equal in id
     and text count once on either side, and null ids are reported as null. Other columns are
     ignored. If either table is empty, so is the result.

@@ -32,14 +32,13 @@ class Matching:
     """What counts as a copy of a benchmark item.
 
     Texts are compared in lower case, with each run of anything but letters and digits as one
-    space. An item's passages are its windows of `passage_chars`, one every `stride` characters and
-    one at its end, or all of a shorter item. A passage may differ in `edit_percent` of its
-    characters, but never in so many that no q-gram need be shared. Items of fewer than
-    `min_chars` characters occur by chance, and have no passage.
+    space. An item's passages are its windows of `passage_chars` at every offset, or all of a
+    shorter item. A passage may differ in `edit_percent` of its characters, but never in so many
+    that no q-gram need be shared. Items of fewer than `min_chars` characters occur by chance, and
+    have no passage.
     """
 
     passage_chars: int = 80
-    stride: int = 16
     edit_percent: int = 10
     q: int = 7
     min_chars: int = 20
@@ -79,21 +78,21 @@ class PassageIndex:
         self._codes, _, bounds = self._fold(items)
         self._place_bits = (len(self._codes) + matching.passage_chars).bit_length()
 
-        passages = [
-            (item, *passage)
-            for item, (start, end) in enumerate(zip(bounds, bounds[1:]))
-            for passage in self._passages(start, end)
-        ]
-        self.item_of, self._starts, self._lengths = np.array(passages, np.int64).reshape(-1, 3).T
+        spans = [self._span(start, end) for start, end in zip(bounds, bounds[1:])]
+        firsts, extents = np.array(spans, np.int64).reshape(-1, 2).T
+        lengths = np.minimum(extents, matching.passage_chars)
+        counts = np.where(extents >= max(matching.min_chars, matching.q), extents - lengths + 1, 0)
+        self.item_of = np.repeat(np.arange(len(counts)), counts)
+        self._starts, self._lengths = ranges(firsts, counts), lengths[self.item_of]
         self._budgets = matching.edit_budget(self._lengths)
         self._needed = self._lengths + 1 - matching.q * (self._budgets + 1)
 
-        # For each q-gram, the fewest shared q-grams that a passage around it needs.
-        n_grams = self._lengths - matching.q + 1
-        covered, needed = ranges(self._starts, n_grams), np.repeat(self._needed, n_grams)
+        # For each q-gram, the shared q-grams that the passages of its item need, all alike.
+        listed = np.flatnonzero(counts)
+        n_grams = extents[listed] - matching.q + 1
+        places = ranges(firsts[listed], n_grams)
         self._least_needed = np.full(len(self._codes), matching.passage_chars + 1, np.int32)
-        np.minimum.at(self._least_needed, covered, needed.astype(np.int32))
-        places = np.flatnonzero(self._least_needed <= matching.passage_chars)
+        self._least_needed[places] = np.repeat(self._needed[bounds_of(counts)[listed]], n_grams)
 
         self._slot_bits = (_SLOTS_PER_GRAM * len(places) + 1).bit_length()
         slots = self._slots(self._codes)[places]
@@ -135,15 +134,10 @@ class PassageIndex:
         starts = np.searchsorted(origins, bounds + gap * np.arange(len(bounds)))
         return codes[origins], origins, starts
 
-    def _passages(self, start: int, end: int) -> list[tuple[int, int]]:
-        """The start and length of each passage of the item that lies there."""
+    def _span(self, start: int, end: int) -> tuple[int, int]:
+        """The start and length of the item that lies there, without the spaces around it."""
         letters = start + np.flatnonzero(self._codes[start:end] > _SPACE)
-        size = letters[-1] + 1 - letters[0] if len(letters) else 0
-        if size < max(self._matching.min_chars, self._matching.q):
-            return []
-        length = min(size, self._matching.passage_chars)
-        last = letters[0] + size - length
-        return [(at, length) for at in [*range(letters[0], last, self._matching.stride), last]]
+        return (letters[0], letters[-1] + 1 - letters[0]) if len(letters) else (start, 0)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """Where each q-gram is filed. Two that share a slot can only raise a count."""
@@ -194,9 +188,12 @@ class PassageIndex:
         enough = keys.take(leads + self._least_needed[keys[leads] & place_mask] - 1, mode="clip")
         leads = keys[leads[enough - keys[leads] <= span]]
 
-        low = np.searchsorted(self._starts, (leads & place_mask) - span)
-        around = np.searchsorted(self._starts, leads & place_mask, "right") - low
-        regions = np.unique(ranges((leads >> self._place_bits) * len(self._starts) + low, around))
+        base = (leads >> self._place_bits) * len(self._starts)
+        low = base + np.searchsorted(self._starts, (leads & place_mask) - span)
+        high = base + np.searchsorted(self._starts, leads & place_mask, "right")
+        # Neighbouring leads lie in mostly the same passages, which are listed once.
+        low[1:] = np.maximum(low[1:], high[:-1])
+        regions = ranges(low, high - low)
         band, passage = np.divmod(regions, len(self._starts))
         first = (band << self._place_bits) + self._starts[passage]
         last = first + self._lengths[passage] - self._matching.q
@@ -215,14 +212,17 @@ class PassageIndex:
         at = starts + diagonals + offsets
         text = np.where(at < 0, 0, codes.take(at, mode="clip"))
         wanted = self._codes.take(starts + offsets, mode="clip")
-        lanes = np.arange(width, dtype=np.int16)[:, None]
+        skips = [1 << power for power in range((width - 1).bit_length())]
         costs = np.zeros((width, len(passages)), np.int16)
         final = costs.copy()
         ending = set(lengths.tolist())
         for row in range(lengths.max()):
             paired = costs + (text[row : row + width] != wanted[row])
             np.minimum(paired[:-1], costs[1:] + 1, out=paired[:-1])
-            costs = np.minimum.accumulate(paired - lanes) + lanes
+            # Any run of inserted characters is a sum of powers of two.
+            for skip in skips:
+                np.minimum(paired[skip:], paired[:-skip] + skip, out=paired[skip:])
+            costs = paired
             if row + 1 in ending:
                 np.copyto(final, costs, where=lengths == row + 1)
         return final.min(axis=0).astype(np.int64), at[0] + lengths - 1 + final.argmin(axis=0)

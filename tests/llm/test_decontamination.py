@@ -37,9 +37,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, at_once
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", at_once)
     monkeypatch.setattr(qgrams, "_REGIONS_AT_ONCE", at_once)
     draw = random.Random(at_once)
-    matching = Matching(passage_chars=24, stride=8, edit_percent=17, q=3, min_chars=10)
+    matching = Matching(passage_chars=24, edit_percent=17, q=3, min_chars=10)
     items = ["".join(draw.choices("abcd", k=size)) for size in (9, 12, 24, 37)] + ["ab" * 12]
-    passages = [items[1], items[2], items[3][:24], items[3][8:32], items[3][13:], items[4]]
+    passages = [item[at : at + 24] for item in items[1:] for at in range(max(len(item) - 23, 1))]
     noise = ["".join(draw.choices("abcd", k=draw.randrange(12))) for _ in range(151)]
     texts = [
         before + corrupted(draw.choice(items), draw.randrange(8), draw) + after
@@ -58,6 +58,20 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, at_once
     assert found == expected and len(expected) > 80
 
 
+@pytest.mark.parametrize("edits", [8, 9])
+def test_an_excerpt_has_its_whole_edit_budget_at_every_offset(edits):
+    item = text("excerpts", 40)
+    # Made-up copies, deliberately damaged with a letter that the item lacks.
+    damaged = range(4, 4 + 9 * edits, 9)
+    excerpts = [
+        "".join("x" if at in damaged else item[start + at] for at in range(80))
+        for start in range(len(item) - 79)
+    ]
+    copies = PassageIndex(pa.array([item]), Matching()).search(pa.array(excerpts))
+    found = {number for batch in copies for number in batch.text}
+    assert found == (set(range(len(excerpts))) if edits == 8 else set())
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 1])
 def test_whole_partial_and_disguised_copies_are_found(spark, block_chars):
     one, other = text("one", 40), text("other", 40)
