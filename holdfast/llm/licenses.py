@@ -9,6 +9,7 @@ notices and folders are salted, since one of them may concern much of the corpus
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,15 +21,18 @@ from holdfast.llm.groups import looked_up
 from holdfast.llm.license_templates import RESERVED, TEMPLATES
 from holdfast.sources.workspace import Scratch, materialize
 
-# Words of which a line of a notice is likely to have one, and the names of licence files.
+# Words that tie the lines of a freely worded header together, and the names of licence files.
 _LEGAL_WORDS = (
     "(?i)licen[sc]|copyright|rights reserved|permission|permitted|redistribut|warrant|"
     "free software|public domain"
 )
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([._-][^/]*)?$"
-# Legal lines that are at most this far apart belong to one header, except dated copyright lines.
+# Lines that are at most this far apart belong to one header, except dated copyright lines.
 _HEADER_GAP_LINES = 4
 _COPYRIGHT_LINE = "(?i)^[^a-z]{0,9}copyright.{0,9}[0-9]{4}"
+_SIMILARITY_DIGITS = 6
+# Spark searches a map from end to end, so the templates' terms are hashed into many small ones.
+_TERM_BUCKETS = 4096
 
 
 def scan_licenses(
@@ -48,11 +52,13 @@ def scan_licenses(
     columns are ignored, and no rows give no rows.
     """
     with Scratch() as scratch:
-        listed = scratch.table(_with_passages(files), "passages")
+        weights = scratch.table(_template_weights(files.sparkSession, templates), "templates")
+        listed = _with_passages(files, _line_kind(weights, min_similarity))
+        listed = scratch.table(listed, "passages")
         passages = listed.select("row", F.explode("passages").alias("text"))
         passages = passages.withColumn("passage", F.xxhash64("text"))
         distinct = passages.select("passage", "text").distinct()
-        matches = _best_matches(distinct, _template_weights(files.sparkSession, templates))
+        matches = _best_matches(distinct, weights)
         matches = scratch.table(matches.where(F.col("own.similarity") >= min_similarity), "matches")
         matched = looked_up(passages, matches, "passage", "row").where("own IS NOT NULL")
         own = matched.groupBy("row").agg(F.max("own").alias("own"))
@@ -74,10 +80,53 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _line_kind(template_weights: DataFrame, min_similarity: float) -> str:
+    """SQL for whether a `line` `may_match` a template, and is `quoting`: mostly template terms.
+
+    The line's cosine is bounded from above: each term gets its greatest weight in any template,
+    and a term that no template has is counted once. So no line that is similar enough is lost.
+    """
+    buckets = [{} for _ in range(_TERM_BUCKETS)]
+    bucket = f"pmod(hash(term), {_TERM_BUCKETS})"
+    columns = bucket, "term", "idf", "array_max(postings.template_weight)"
+    for number, term, idf, peak in template_weights.selectExpr(*columns).collect():
+        buckets[number][term] = {"idf": idf, "peak": peak}
+    # Terms hold no character that needs escaping.
+    vocabulary = "', '".join(term for own in buckets for term in own)
+    ddl = "array<map<string, struct<idf double, peak double>>>"
+    table = f"from_json('{json.dumps(buckets, ensure_ascii=False)}', '{ddl}')"
+    weighted = _let(
+        "struct((1 + ln(stop - cuts[i])) * entry.idf AS weight, entry.peak AS peak)",
+        term="known[cuts[i]]",
+        entry=f"{table}[{bucket}][term]",
+    )
+    product = "aggregate(shared, 0D, (total, own) -> total + own.weight * own.peak)"
+    n_unknown = "double(size(array_distinct(terms)) - size(shared))"
+    squares = f"aggregate(shared, {n_unknown}, (total, own) -> total + own.weight * own.weight)"
+    least = min_similarity - 10**-_SIMILARITY_DIGITS
+    return _let(
+        f"struct({product} > {least}D * sqrt({squares}) AS may_match,"
+        " 2 * size(known) > size(terms) AS quoting)",
+        words=_words("line"),
+        terms=_terms("words"),
+        known=f"sort_array(filter(terms, term -> term IN ('{vocabulary}')))",
+        cuts="filter(sequence(0, size(known)), i -> NOT (get(known, i) <=> get(known, i - 1)))",
+        shared=f"transform(slice(cuts, 2, size(cuts)), (stop, i) -> {weighted})",
+    )
+
+
+def _let(result: str, **values: str) -> str:
+    """SQL for `result`, with each named value computed once and visible to those after it."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def _with_passages(files: DataFrame, line_kind: str) -> DataFrame:
     """Each file with its folder and what is worth matching in it.
 
-    That is every legal line, every header of such lines, and the whole of a licence file.
+    That is every line that may match, every header, and the whole of a licence file. A header is
+    a run of lines that quote the templates, or a run of legal lines.
     """
     lined = files.select(
         "doc_id",
@@ -86,34 +135,58 @@ def _with_passages(files: DataFrame) -> DataFrame:
         whole_text(),
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     ).withColumn("lines", F.split("text", "\n"))
-    places = f"transform(lines, (line, i) -> if(line RLIKE '{_LEGAL_WORDS}', i, NULL))"
-    firsts, lasts = (
-        f"filter(legal, (at, i) -> nvl(abs(get(legal, i {step}) - at) > {_HEADER_GAP_LINES}, true))"
-        for step in ("- 1", "+ 1")
+    marked = lined.withColumn("kinds", F.expr(f"transform(lines, line -> {line_kind})"))
+    marked = marked.withColumns(
+        {
+            "candidates": _places("kinds[at].may_match"),
+            "quoting": _places("kinds[at].quoting"),
+            "legal": _places(f"lines[at] RLIKE '{_LEGAL_WORDS}'"),
+        }
     )
-    header = f"filter(slice(lines, a + 1, z - a + 1), line -> line NOT RLIKE '{_COPYRIGHT_LINE}')"
-    headers = f"zip_with({firsts}, {lasts}, (a, z) -> concat_ws(' ', {header}))"
+    headers = f"{_headers('quoting')}, {_headers('legal')}"
     steps = "filter(split(regexp_extract(path, '(?s)^(.*)/'), '/'), step -> step NOT IN ('', '.'))"
-    return lined.withColumn("legal", F.array_compact(F.expr(places))).selectExpr(
+    return marked.selectExpr(
         "monotonically_increasing_id() AS row",
         "doc_id",
         "repository",
         "path",
         "is_license_file",
         f"concat(array(string(repository)), {steps}) AS folder",
-        f"array_distinct(concat(transform(legal, at -> lines[at]), {headers},"
+        f"array_distinct(concat(transform(candidates, at -> lines[at]), {headers},"
         " if(is_license_file, array(text), array()))) AS passages",
     )
 
 
+def _places(condition: str) -> Column:
+    """The numbers `at` of the lines that meet the condition."""
+    return F.expr(f"filter(sequence(0, size(lines) - 1), at -> {condition})")
+
+
+def _headers(places: str) -> str:
+    """SQL for the text of each run of the lines with these numbers."""
+    firsts, lasts = (
+        f"filter({places}, (at, i) ->"
+        f" nvl(abs(get({places}, i {step}) - at) > {_HEADER_GAP_LINES}, true))"
+        for step in ("- 1", "+ 1")
+    )
+    header = f"filter(slice(lines, a + 1, z - a + 1), line -> line NOT RLIKE '{_COPYRIGHT_LINE}')"
+    return f"zip_with({firsts}, {lasts}, (a, z) -> concat_ws(' ', {header}))"
+
+
+def _words(text: str) -> str:
+    spelled = f"replace(lower({text}), 'licence', 'license')"
+    return rf"regexp_extract_all({spelled}, r'\d+\.\d+|[\p{{L}}\d]+', 0)"
+
+
+def _terms(words: str) -> str:
+    pair = f"(word, i) -> concat({words}[i], ' ', word)"
+    return f"concat({words}, transform(slice({words}, 2, size({words})), {pair}))"
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """One row per text and term, with the term's sublinear frequency `tf`."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\d]+"), 0)
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    terms = texts.withColumn("words", words).selectExpr(
-        *keys, f"explode(concat(words, {pairs})) AS term"
-    )
+    worded = texts.withColumn("words", F.expr(_words("text")))
+    terms = worded.selectExpr(*keys, f"explode({_terms('words')}) AS term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -149,7 +222,7 @@ def _best_matches(passages: DataFrame, template_weights: DataFrame) -> DataFrame
         .withColumn("weight", weight)
         .select("passage", "weight", F.inline("postings"))
         .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
+        .agg(F.expr(f"round(sum(weight * template_weight), {_SIMILARITY_DIGITS}) AS similarity"))
     )
     best = cosines.groupBy("passage").agg(F.max(F.struct("similarity", "license")).alias("best"))
     grants = (F.col("best.license") != RESERVED).alias("grants")

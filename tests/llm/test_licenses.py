@@ -2,6 +2,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -49,6 +50,35 @@ def test_every_licence_is_recognised_in_a_wrapped_comment(spark):
     assert {row.path: row.license for row in found} == {name: name for name in TEMPLATES}
 
 
+@pytest.mark.parametrize("written", [str, comment])
+def test_every_wording_is_recognised_as_a_header(spark, written):
+    wordings = [(name, wording) for name in TEMPLATES for wording in TEMPLATES[name]]
+    rows = [
+        (number, "r", "x.py", f"{written(wording)}\n{text(name)}")
+        for number, (name, wording) in enumerate(wordings)
+    ]
+    found = by_id(scan_licenses(frame(spark, rows, FILES)))
+    assert [row.license for _, row in sorted(found.items())] == [name for name, _ in wordings]
+
+
+def test_no_line_that_is_similar_enough_to_a_given_template_is_skipped(spark):
+    # Made-up terms of use without any legal word, and every stretch of their words.
+    templates = {"A": ["do as you like with it but buy us a beer"], "B": ["for our eyes only"]}
+    lines = [
+        " ".join(words[start:stop])
+        for words in (own[0].split() for own in templates.values())
+        for start, stop in combinations(range(len(words) + 1), 2)
+    ]
+    lines += [f"{line} {text(line, 12)}" for line in lines]
+    # A licence file is matched whole, so it shows what the line scores without any filter.
+    verdicts = {"x": {}, "LICENSE": {}}
+    rows = [(i, f"{i}{path}", path, line) for i, line in enumerate(lines) for path in verdicts]
+    found = scan_licenses(frame(spark, rows, FILES), templates).where("license IS NOT NULL")
+    for row in found.collect():
+        verdicts[row.path][row.doc_id] = row.license, row.similarity
+    assert verdicts["x"] == verdicts["LICENSE"] and len(verdicts["x"]) > 20
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark, as_if_large):
     cases = [
         ("r", "LICENSE", MIT, ("MIT", "license_file", None)),
