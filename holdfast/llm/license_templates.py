@@ -1,7 +1,10 @@
-"""The customary notices and opening clauses of common licences, under their SPDX identifiers."""
+"""The notices, opening clauses and full texts of common licences, under their SPDX identifiers."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 
 def _notices(*titles: str) -> list[str]:
     """The usual ways of naming a licence in one line."""
@@ -89,10 +92,49 @@ _WORDINGS = {
     "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
+_NETWORK_CLAUSE = (
+    "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other"
+    " provision of this License, if you modify the Program, your modified version must prominently"
+    " offer all users interacting with it remotely through a computer network (if your version"
+    " supports such interaction) an opportunity to receive the Corresponding Source of your version"
+    " by providing access to the Corresponding Source from a network server at no charge, through"
+    " some standard or customary means of facilitating copying of software."
+)
+_RESTRICTIONS = {
+    "-NC": (
+        "-NonCommercial",
+        "NonCommercial means not primarily intended for or directed towards commercial advantage or"
+        " monetary compensation. reproduce and Share the Licensed Material, in whole or in part,"
+        " for NonCommercial purposes only.",
+    ),
+    "-ND": ("-NoDerivatives", "produce and reproduce, but not Share, Adapted Material."),
+}
+
+
+def _full_text(name: str) -> str:
+    """The template for a whole licence file.
+
+    The AGPL and the restricted Creative Commons licences are not verbatim: each is the text of its
+    nearest relative, under its own title and with the clauses that set it apart.
+    """
+    if name == "AGPL-3.0":
+        titled = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", _full_text("GPL-3.0"))
+        return f"{titled}\n{_NETWORK_CLAUSE}"
+    for code, (title, clause) in _RESTRICTIONS.items():
+        if code in name:
+            relative = _full_text(name.replace(code, ""))
+            titled = re.sub(r"Attribution(?=\S*\s+4\.0)", f"Attribution{title}", relative)
+            return f"{titled}\n{clause}"
+    return (files("holdfast.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 # Open licences often reserve rights too, so this label counts only where nothing else matches.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 TEMPLATES = {
-    **{name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in _WORDINGS.items()},
+    **{
+        name: [*texts, f"SPDX-License-Identifier: {name}", _full_text(name)]
+        for name, texts in _WORDINGS.items()
+    },
     RESERVED: ["All rights reserved.", "Copyright (c). All rights reserved."],
 }

@@ -44,8 +44,9 @@ def scan_licenses(
 
     Returns the first three with `license`, `similarity`, `origin` and `inherited_from`, the path
     of a licence file. The origin is 'header', 'license_file', 'inherited' or, without a licence,
-    null. Headers are sought throughout a text of any length. Of several matches in a file or a
-    folder the most similar wins, and of equals the last by name.
+    null. Headers are sought throughout a text of any length. A licence file that matches as a
+    whole is judged by that match, since its lines may name other licences. Otherwise, of several
+    matches in a file or a folder the most similar wins, and of equals the last by name.
 
     A file with a null or empty text can only inherit, and one without a path cannot. Rows without
     a repository form one repository. Repeated rows stay repeated, null ids stay null, other
@@ -55,13 +56,14 @@ def scan_licenses(
         weights = scratch.table(_template_weights(files.sparkSession, templates), "templates")
         listed = _with_passages(files, _line_kind(weights, min_similarity))
         listed = scratch.table(listed, "passages")
-        passages = listed.select("row", F.explode("passages").alias("text"))
+        passages = listed.select("row", F.inline("passages"))
         passages = passages.withColumn("passage", F.xxhash64("text"))
         distinct = passages.select("passage", "text").distinct()
         matches = _best_matches(distinct, weights)
         matches = scratch.table(matches.where(F.col("own.similarity") >= min_similarity), "matches")
         matched = looked_up(passages, matches, "passage", "row").where("own IS NOT NULL")
-        own = matched.groupBy("row").agg(F.max("own").alias("own"))
+        rank = F.struct("own.grants", "is_whole", "own")
+        own = matched.groupBy("row").agg(F.max_by("own", rank).alias("own"))
         judged = materialize(listed.drop("passages").join(own, "row", "left"), "own-licenses")
     origin = (
         F.when(F.col("own").isNotNull() & F.col("is_license_file"), "license_file")
@@ -144,6 +146,8 @@ def _with_passages(files: DataFrame, line_kind: str) -> DataFrame:
         }
     )
     headers = f"{_headers('quoting')}, {_headers('legal')}"
+    parts = f"concat(transform(candidates, at -> lines[at]), {headers})"
+    whole = "if(is_license_file, array(struct(text, true AS is_whole)), array())"
     steps = "filter(split(regexp_extract(path, '(?s)^(.*)/'), '/'), step -> step NOT IN ('', '.'))"
     return marked.selectExpr(
         "monotonically_increasing_id() AS row",
@@ -152,8 +156,8 @@ def _with_passages(files: DataFrame, line_kind: str) -> DataFrame:
         "path",
         "is_license_file",
         f"concat(array(string(repository)), {steps}) AS folder",
-        f"array_distinct(concat(transform(candidates, at -> lines[at]), {headers},"
-        " if(is_license_file, array(text), array()))) AS passages",
+        f"concat(transform(array_distinct({parts}),"
+        f" part -> struct(part AS text, false AS is_whole)), {whole}) AS passages",
     )
 
 

@@ -3,6 +3,7 @@ import re
 import textwrap
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +80,28 @@ def test_no_line_that_is_similar_enough_to_a_given_template_is_skipped(spark):
     assert verdicts["x"] == verdicts["LICENSE"] and len(verdicts["x"]) > 20
 
 
+def test_a_whole_licence_file_outweighs_a_line_that_names_another_licence(spark):
+    names = [name for name in TEMPLATES if name != RESERVED]
+    rows = [(0, name, "src/x.py", "code") for name in names]
+    for name in names:
+        stray = "Released under the ISC License." if name == "MIT" else MIT
+        rows.append((1, name, "COPYING", f"{comment(max(TEMPLATES[name], key=len))}\n{stray}"))
+    found = scan_licenses(frame(spark, rows, FILES)).collect()
+    assert len(found) == len(rows)
+    assert [row.license for row in found] == [row.repository for row in found]
+
+
+def test_the_full_licence_files_of_the_system_are_recognised(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("this system keeps no licence texts")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    rows = [(0, name, "LICENSE", (folder / name).read_text()) for name in names]
+    found = scan_licenses(frame(spark, rows, FILES)).collect()
+    assert {row.repository: row.license for row in found} == names
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark, as_if_large):
     cases = [
         ("r", "LICENSE", MIT, ("MIT", "license_file", None)),
