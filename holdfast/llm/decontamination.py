@@ -1,7 +1,7 @@
 """Finding and removing documents that hold benchmark passages, even slightly edited ones.
 
-The benchmark is indexed in blocks of bounded size. Each block is sent to the tasks that read the
-documents, so the texts are scanned once per block and never shuffled.
+The benchmark is cut into blocks of bounded size. The tasks that read the documents load a block
+from the shared folder and index it, so the texts are scanned once per block and never shuffled.
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import union
 from holdfast.llm.batches import arrow_schema, map_texts, whole_text
 from holdfast.llm.groups import row_key, without
 from holdfast.llm.qgrams import Matching, PassageIndex
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, scratch_table
 
 BLOCK_CHARS = 1_000_000
+_LANES = 1024
 
 
 def find_leaks(
@@ -39,10 +40,14 @@ def find_leaks(
     texts = docs.select(row_key(), whole_text())
     items = benchmark.select("item_id", whole_text()).distinct()
     ids = f"row_key {texts.dtypes[0][1]}, item_id {items.dtypes[0][1]}"
-    return union(
-        materialize(_leaks_of_block(texts, block, ids, matching), "leaks")
-        for block in _blocks(items, block_chars)
-    )
+    leaks = []
+    with scratch_table(_in_blocks(items, block_chars), "items") as numbered:
+        for number in [row.block for row in numbered.select("block").distinct().collect()] or [0]:
+            own = numbered.where(F.col("block") == number)
+            packed = own.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+            with scratch_table(packed, "block") as block:
+                leaks.append(materialize(_leaks_of_block(texts, block, ids, matching), "leaks"))
+    return union(leaks)
 
 
 def contamination(
@@ -75,33 +80,53 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, matching))
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """Lists of items that stop at the first to pass `block_chars`. There is always one list."""
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block or [Row(item_id=None, text="")]
+def _in_blocks(items: DataFrame, block_chars: int) -> DataFrame:
+    """Each item with the `block` that it starts in when all lie end to end.
+
+    Items are hashed into lanes that are summed apart. Only the lanes' sizes meet in one task.
+    """
+    size = F.length("text") + 1
+    laned = items.withColumn("lane", F.pmod(F.xxhash64("item_id", "text"), _LANES))
+    lanes = laned.groupBy("lane").agg(F.sum(size).alias("size"))
+    starts = lanes.selectExpr("lane", "sum(size) OVER (ORDER BY lane) - size AS start")
+    lane = Window.partitionBy("lane").orderBy("item_id", "text")
+    placed = laned.join(starts, "lane").withColumn("offset", F.sum(size).over(lane) - size)
+    return placed.selectExpr("item_id", "text", f"(start + offset) DIV {block_chars} AS block")
+
+
+def _led_by(block: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts, with the one-row block's `items` on the first row of each task and null after.
+
+    In a Cartesian product each task reads the block for itself, from any store that Spark reaches.
+    """
+    # This merges nothing, but keeps Spark from numbering a local table before it is split.
+    in_tasks = texts.coalesce((1 << 31) - 1)
+    # The low 33 bits of this id count the rows of a task.
+    marked = in_tasks.withColumn("is_first", F.monotonically_increasing_id() % (1 << 33) == 0)
+    choices = block.coalesce(1).selectExpr("explode(array(items, NULL)) AS items")
+    is_chosen = F.expr("if(is_first, items IS NOT NULL, items IS NULL)")
+    return marked.join(choices.hint("shuffle_replicate_nl"), is_chosen).drop("is_first")
 
 
-def _leaks_of_block(texts: DataFrame, block: list[Row], ids: str, matching: Matching) -> DataFrame:
+def _leaks_of_block(texts: DataFrame, block: DataFrame, ids: str, matching: Matching) -> DataFrame:
     ddl = f"{ids}, item long, n_passages long, passage long, edits long, start long, end long"
     schema = arrow_schema(ddl)
-    item_ids = pa.array([item.item_id for item in block], schema.field("item_id").type)
-    index = PassageIndex(pa.array([item.text for item in block]), matching)
-    n_passages = np.bincount(index.item_of)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = None
         for batch in batches:
+            if index is None:
+                items = batch["items"][0].values
+                item_ids, item_texts = (items if len(items) else pa.nulls(1, items.type)).flatten()
+                index = PassageIndex(item_texts.fill_null(""), matching)
+                n_passages = np.bincount(index.item_of)
             for text, passage, *place in index.search(batch["text"]):
                 item = index.item_of[passage]
                 owners = batch["row_key"].take(text), item_ids.take(item)
                 yield pa.record_batch([*owners, item, n_passages[item], passage, *place], schema)
 
-    copies = map_texts(texts, search, ddl).groupBy("row_key", "item_id", "item", "n_passages")
+    found = map_texts(_led_by(block, texts), search, ddl)
+    copies = found.groupBy("row_key", "item_id", "item", "n_passages")
     return copies.agg(
         F.expr("size(collect_set(passage)) / n_passages AS coverage"),
         F.min("edits").alias("edits"),

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -92,6 +93,24 @@ def test_whole_partial_and_disguised_copies_are_found(spark, block_chars):
     assert (found[2].edits, found[4].edits) == (0, 5)
 
 
+def test_only_tasks_read_and_index_the_benchmark(spark, monkeypatch):
+    items = [(number, text(number, 30)) for number in range(6)]
+    docs, benchmark = frame(spark, items).repartition(4), frame(spark, items, ITEMS)
+    caller, build = os.getpid(), PassageIndex.__init__
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("the index was built outside a task")
+        build(*arguments)
+
+    # Tasks get the library's code by value, and so this function too.
+    monkeypatch.setattr(PassageIndex, "__init__", build_elsewhere)
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", None)
+    leaks = find_leaks(docs, benchmark, block_chars=500)
+    found = sorted((row.doc_id, row.item_id, row.coverage) for row in leaks.collect())
+    assert found == [(number, number, 1) for number, _ in items]
+
+
 def test_the_query_flags_exact_copies_and_only_documents_with_a_long_overlap(spark, data_dir):
     def folded(name):
         ids, texts, *_ = pq.read_table(f"{data_dir}/{name}.parquet").to_pydict().values()
