@@ -130,7 +130,9 @@ def _with_passages(files: DataFrame, line_kind: str) -> DataFrame:
     That is every line that may match, every header, and the whole of a licence file. A header is
     a run of lines that quote the templates, or a run of legal lines.
     """
-    lined = files.select(
+    # This merges nothing, but keeps Spark from evaluating a local table before it folds constants.
+    in_tasks = files.coalesce((1 << 31) - 1)
+    lined = in_tasks.select(
         "doc_id",
         "repository",
         "path",
