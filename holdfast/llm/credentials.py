@@ -87,17 +87,24 @@ _NEEDS = {kind.name: kind.needs for kind in KINDS}
 _WORTH_SCANNING = "|".join(kind.pattern for kind in KINDS if kind.role == SECRET or not kind.needs)
 # A scope ends at a blank line, a [section] heading or a --- separator.
 _SCOPE_BREAK = r"\n[ \t]*(?:\[[\w .-]+\]|---)?\r?(?=\n)"
-_SPANS = "array<struct<kind: string, role: string, start: long, end: long, credential: int>>"
+_SPANS = (
+    "array<struct<kind: string, role: string, start: long, end: long, credential: int,"
+    " match_start: long>>"
+)
 
 
 class Span(NamedTuple):
-    """A part, in code points with the end exclusive. Parts of one credential share its number."""
+    """A part, in code points with the end exclusive. Parts of one credential share its number.
+
+    `match_start` is where its pattern starts to match: at the key, for a value that follows one.
+    """
 
     kind: str
     role: str
     start: int
     end: int
     credential: int = 0
+    match_start: int = 0
 
 
 def find_credentials(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
@@ -186,7 +193,7 @@ def _matches(kind: Kind, text: str) -> Iterator[Span]:
     for found in re.finditer(kind.pattern, text, re.ASCII):
         start, end = found.span(found.lastindex or 0)
         if end - start >= kind.min_length and _entropy(text[start:end]) >= kind.min_entropy:
-            yield Span(kind.name, kind.role, start, end)
+            yield Span(kind.name, kind.role, start, end, match_start=found.start())
 
 
 def _entropy(value: str) -> float:

@@ -38,15 +38,24 @@ def shard_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its strong parts counted by kind and digested, and all reported spans."""
+    """Per document, its strong parts counted by kind and digested, and all reported spans.
+
+    A strong part is listed as its whole match, so an assignment starts at its key.
+    """
     strong = [kind.name for kind in KINDS if not kind.needs]
+    in_order = F.lit([kind.name for kind in KINDS])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        kind = span["kind"]
+        start = F.when(kind.isin(strong), span["match_start"]).otherwise(span["start"])
+        written = F.concat_ws(":", kind, start, span["end"])
+        return F.struct(start, F.array_position(in_order, kind), written.alias("written"))
+
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(written, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["written"], ",")
 
     return find_credentials(read_table(spark, sf_dir).select("doc_id", "text")).select(
         "doc_id",
