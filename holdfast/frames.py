@@ -17,6 +17,8 @@ from holdfast.schema import Table
 T = TypeVar("T")
 # A Bloom filter has 2^20 words of 64 bits, however many keys it holds.
 _BLOOM_WORD_BITS = 20
+# A table that grows with the data may be broadcast up to this estimated size.
+_SMALL_BYTES = 1 << 20
 
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,6 +60,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffled_if_large(rows: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the data, so that it is broadcast only while it is small.
+
+    Spark estimates a table from its compressed files, scaled down to the columns in use. So it
+    would broadcast a column of ids that takes dozens of times its broadcast threshold in memory.
+    """
+    return rows.hint("merge") if estimated_bytes(rows) > _SMALL_BYTES else rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a later shuffle most of the rows whose `key` is not in `wanted`.
 

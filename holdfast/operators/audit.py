@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import shuffled_if_large
 from holdfast.labels import DELETE, INSERT
 from holdfast.tables import CUSTOMERS
 
@@ -33,7 +34,7 @@ def insert_entries(customers: DataFrame) -> DataFrame:
 
 def unlogged_entries(changes: DataFrame, trail: DataFrame) -> DataFrame:
     """The entries of those changes that the trail does not hold yet."""
-    logged = trail.where("change_seq IS NOT NULL")
+    logged = shuffled_if_large(trail.where("change_seq IS NOT NULL").select("change_seq"))
     return change_entries(changes).join(logged, "change_seq", "left_anti")
 
 

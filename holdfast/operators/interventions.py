@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
+from holdfast.frames import shuffled_if_large
 from holdfast.functions.conditions import IS_AT_RISK, IS_URGENT, IS_WAITING
 from holdfast.functions.scoring import offer_priority, offer_type
 from holdfast.operators.scoring import at_risk
@@ -21,7 +22,7 @@ def waiting(queue: DataFrame) -> DataFrame:
 def without_waiting_action(customers: DataFrame, queue: DataFrame) -> DataFrame:
     """The customers for whom no action of any kind or age is waiting."""
     blocked = waiting(queue).select("customer_id").distinct()
-    return customers.join(blocked, "customer_id", "left_anti")
+    return customers.join(shuffled_if_large(blocked), "customer_id", "left_anti")
 
 
 def new_offers(features: DataFrame, queue: DataFrame, model: ScoreModel) -> DataFrame:

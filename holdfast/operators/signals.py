@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.frames import union
+from holdfast.frames import shuffled_if_large, union
 from holdfast.functions.conditions import IS_FAILED
 from holdfast.functions.money import exact_ratio
 from holdfast.functions.scoring import inactivity_days
@@ -171,7 +171,7 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
 def _summary(customers: DataFrame, rollups: Iterable[DataFrame], run: Run) -> DataFrame:
     totals = customers
     for rollup in rollups:
-        totals = totals.join(rollup, "customer_id", "left")
+        totals = totals.join(shuffled_if_large(rollup), "customer_id", "left")
     return with_signals(totals, run.as_of, run.model)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.frames import estimated_bytes, shuffle_partitions
+from holdfast.frames import estimated_bytes, shuffle_partitions, shuffled_if_large
 
 # The session setting that says from about how many rows a key is hot, and its default.
 HOT_ROWS_SETTING = "spark.holdfast.hotKeyRows"
@@ -113,6 +113,7 @@ class Salted:
 
     def join(self, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> Salted:
         """An inner, left, semi or anti join. Only the hot keys' lookup rows are copied per salt."""
+        lookup = shuffled_if_large(lookup)
         if self.hot_keys:
             last = F.when(_is_one_of(self.key, self.hot_keys), _salt_count(lookup) - 1).otherwise(0)
             lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last.cast("long"))))

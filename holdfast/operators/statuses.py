@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
-from holdfast.frames import union
+from holdfast.frames import shuffled_if_large, union
 from holdfast.functions.conditions import IS_FINISHED, IS_WAITING
 from holdfast.operators.skew import join_lookup
 from holdfast.settings import Period
@@ -45,7 +45,8 @@ def with_new_statuses(actions: DataFrame, latest: DataFrame) -> DataFrame:
         "last_change_id": "change_id",
     }
     updates = {own: F.expr(f"IF({is_newer}, latest.{new}, {own})") for own, new in sources.items()}
-    return actions.join(latest, "intervention_id", "left").withColumns(updates).drop("latest")
+    matched = actions.join(shuffled_if_large(latest), "intervention_id", "left")
+    return matched.withColumns(updates).drop("latest")
 
 
 def status_report(before: DataFrame, after: DataFrame) -> DataFrame:

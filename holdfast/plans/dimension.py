@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.frames import concurrently, union
+from holdfast.frames import concurrently, shuffled_if_large, union
 from holdfast.operators.audit import unlogged_entries
 from holdfast.operators.changes import apply_effects, effects, latest_effects
 from holdfast.operators.keys import with_unique_keys
@@ -48,11 +48,12 @@ def merge_changes(change: Change, changes: DataFrame) -> None:
     last_key = change.last_key(CUSTOMERS)
     with scratch_table(latest_effects(union([arrived, settled]), "settled"), "effects") as deciding:
         fresh = deciding.where("NOT settled")
-        newcomers = fresh.where("NOT removed").join(customers, "customer_id", "left_anti")
+        known = shuffled_if_large(customers.select("customer_id"))
+        newcomers = fresh.where("NOT removed").join(known, "customer_id", "left_anti")
         keys = with_unique_keys(newcomers.select("customer_id"), "new_sk", last_key, "customer_id")
         merged = (
             apply_effects(customers, fresh)
-            .join(keys, "customer_id", "left")
+            .join(shuffled_if_large(keys), "customer_id", "left")
             .selectExpr("coalesce(customer_sk, new_sk) AS customer_sk", "* EXCEPT (customer_sk)")
         )
         concurrently(

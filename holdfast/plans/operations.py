@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import shuffled_if_large
 from holdfast.functions.conditions import IS_WAITING
 from holdfast.functions.values import arrived_within
 from holdfast.plans.dimension import apply_changes
@@ -84,7 +85,7 @@ def _night_report(snapshot: Snapshot, run: Run, actions_after: int) -> DataFrame
     )
     return (
         snapshot.read(FEATURES)
-        .join(actions, "customer_id", "left")
+        .join(shuffled_if_large(actions), "customer_id", "left")
         .selectExpr(
             f"DATE '{run.as_of}' AS run_date",
             "customer_id",

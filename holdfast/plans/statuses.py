@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from holdfast.frames import concurrently
+from holdfast.frames import concurrently, shuffled_if_large
 from holdfast.operators.statuses import latest_changes, with_new_statuses, with_refusal
 from holdfast.plans.queue import read_queue
 from holdfast.schema import Table, text
@@ -28,7 +28,7 @@ def update_statuses(warehouse: Warehouse, changes: DataFrame, last_id: int | Non
         queue = read_queue(change)
         if last_id is not None:
             queue = queue.where(f"intervention_id <= {last_id}")
-        refused = change.read(REFUSED_STATUS_CHANGES)
+        refused = shuffled_if_large(change.read(REFUSED_STATUS_CHANGES).select("change_id"))
         unjudged = changes.distinct().join(refused, "change_id", "left_anti")
         with scratch_table(with_refusal(unjudged, queue), "status-changes") as judged:
             latest = latest_changes(judged.where("outcome IS NULL"))
@@ -42,5 +42,6 @@ def update_statuses(warehouse: Warehouse, changes: DataFrame, last_id: int | Non
 def _update(change: Change, table: Table, latest: DataFrame) -> None:
     """Rewrite one of the queue's tables, unless no change concerns it."""
     actions = change.read(table)
-    if change.has(table) and not latest.join(actions, "intervention_id", "left_semi").isEmpty():
+    ids = shuffled_if_large(actions.select("intervention_id"))
+    if change.has(table) and not latest.join(ids, "intervention_id", "left_semi").isEmpty():
         change.replace(table.unchecked(), with_new_statuses(actions, latest))

@@ -4,9 +4,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from holdfast import Extract, frames
 from holdfast.feeds import PAYMENT_FEED
+from holdfast.operators.skew import join_lookup
 from holdfast.plans.loading import decide
+from holdfast.plans.operations import run_night
 from holdfast.queries.catalog import QUERIES
 from holdfast.tables import CUSTOMERS, FACTS, PAYMENTS
 from tests.builders import RUN
@@ -100,3 +104,27 @@ def test_a_payment_load_scans_the_stored_tables_once(odd_warehouse, session_sett
 def test_only_payments_that_pass_the_filter_of_repeated_ids_are_sorted(plan):
     above, below = plan("repeated_payments").split("BroadcastHashJoin")
     assert "Sort" in above and "Sort" not in below
+
+
+@pytest.mark.parametrize(("size", "join"), [(100, "BroadcastHashJoin"), (150_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, tmp_path, capsys, size, join):
+    ids = spark.range(size).selectExpr("md5(string(id)) AS customer_id")
+    ids.write.parquet(f"{tmp_path}/ids")
+    join_lookup(ids, spark.read.parquet(f"{tmp_path}/ids"), ["customer_id"]).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == [join]
+
+
+def test_a_night_on_sizeable_tables_broadcasts_only_bloom_filters(
+    odd_warehouse, odd_dir, monkeypatch, capsys
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(frames, "estimated_bytes", lambda rows: 5_000_000)
+    run_night(odd_warehouse, Extract(odd_warehouse.spark, odd_dir), RUN).explain()
+    joins = re.findall(r"Broadcast\w+Join.*", capsys.readouterr().out)
+    assert joins and [join for join in joins if "_word" not in join] == []
