@@ -10,6 +10,7 @@ notices and folders are salted, since one of them may concern much of the corpus
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,8 +60,8 @@ def scan_licenses(
         passages = listed.select("row", F.inline("passages"))
         passages = passages.withColumn("passage", F.xxhash64("text"))
         distinct = passages.select("passage", "text").distinct()
-        matches = _best_matches(distinct, weights)
-        matches = scratch.table(matches.where(F.col("own.similarity") >= min_similarity), "matches")
+        matches = _best_matches(distinct, weights).where(F.col("own.similarity") >= min_similarity)
+        matches = scratch.table(_without_homonyms(matches, distinct, templates), "matches")
         matched = looked_up(passages, matches, "passage", "row").where("own IS NOT NULL")
         rank = F.struct("own.grants", "is_whole", "own")
         own = matched.groupBy("row").agg(F.max_by("own", rank).alias("own"))
@@ -180,8 +181,15 @@ def _headers(places: str) -> str:
 
 
 def _words(text: str) -> str:
-    spelled = f"replace(lower({text}), 'licence', 'license')"
-    return rf"regexp_extract_all({spelled}, r'\d+\.\d+|[\p{{L}}\d]+', 0)"
+    return _written_words(_folded(text))
+
+
+def _folded(text: str) -> str:
+    return f"replace(lower({text}), 'licence', 'license')"
+
+
+def _written_words(text: str) -> str:
+    return rf"regexp_extract_all({text}, r'\d+\.\d+|[\p{{L}}\d]+', 0)"
 
 
 def _terms(words: str) -> str:
@@ -220,19 +228,42 @@ def _best_matches(passages: DataFrame, template_weights: DataFrame) -> DataFrame
 
     The broadcast is as large as the templates, which the caller already holds in memory. A term
     that no template has, such as a name or a year, weighs as little as the commonest terms.
+    `lone_term` is the hash of the term that passage and template share, if there is only one.
     """
     terms = _term_frequencies(passages, "passage")
     weight = _unit_length(F.col("tf") * F.coalesce("idf", F.lit(1.0)), "passage")
     cosines = (
         terms.join(F.broadcast(template_weights), "term", "left")
         .withColumn("weight", weight)
-        .select("passage", "weight", F.inline("postings"))
+        .select("passage", "weight", F.xxhash64("term").alias("term"), F.inline("postings"))
         .groupBy("passage", "template", "license")
-        .agg(F.expr(f"round(sum(weight * template_weight), {_SIMILARITY_DIGITS}) AS similarity"))
+        .agg(
+            F.expr(f"round(sum(weight * template_weight), {_SIMILARITY_DIGITS}) AS similarity"),
+            F.expr("IF(count(*) = 1, max(term), NULL) AS lone_term"),
+        )
     )
-    best = cosines.groupBy("passage").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    best = cosines.groupBy("passage").agg(F.expr("max((similarity, license, lone_term)) AS best"))
     grants = (F.col("best.license") != RESERVED).alias("grants")
-    return best.select("passage", F.struct(grants, "best.*").alias("own"))
+    own = F.struct(grants, "best.similarity", "best.license")
+    return best.select("passage", own.alias("own"), "best.lone_term")
+
+
+def _without_homonyms(
+    matches: DataFrame, passages: DataFrame, templates: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The matches that are exact, rest on several terms, or on a word written as in a template.
+
+    A rare word can pass the threshold alone, and only its case tells "MIT" from the German "mit".
+    """
+    words = re.findall(r"\d+\.\d+|[^\W_]+", " ".join(map(" ".join, templates.values())))
+    written = "', '".join(sorted(set(words)))
+    is_shared = f"word -> word IN ('{written}') AND xxhash64({_folded('word')}) = lone_term"
+    as_written = f"exists({_written_words('text')}, {is_shared})"
+    return (
+        matches.join(passages, "passage")
+        .where(f"lone_term IS NULL OR own.similarity = 1 OR {as_written}")
+        .select("passage", "own")
+    )
 
 
 def _inherited(judged: DataFrame) -> DataFrame:

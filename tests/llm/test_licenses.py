@@ -80,6 +80,14 @@ def test_no_line_that_is_similar_enough_to_a_given_template_is_skipped(spark):
     assert verdicts["x"] == verdicts["LICENSE"] and len(verdicts["x"]) > 20
 
 
+def test_a_lone_word_names_a_licence_only_as_its_templates_write_it(spark):
+    lines = {"Mit.": None, "Komm mit.": None, "MIT": "MIT", MIT.lower(): "MIT"}
+    lines["Komm mit.\nAll rights reserved."] = RESERVED
+    rows = [(number, "r", "x.txt", line) for number, line in enumerate(lines)]
+    found = by_id(scan_licenses(frame(spark, rows, FILES)))
+    assert [row.license for _, row in sorted(found.items())] == list(lines.values())
+
+
 def test_a_whole_licence_file_outweighs_a_line_that_names_another_licence(spark):
     names = [name for name in TEMPLATES if name != RESERVED]
     rows = [(0, name, "src/x.py", "code") for name in names]
