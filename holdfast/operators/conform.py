@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import Feed
-from holdfast.frames import prefilter
 from holdfast.functions.values import any_of, first_label, is_limited, misfits
 from holdfast.operators.constraints import range_rules
 from holdfast.operators.skew import Salted, join_lookup
@@ -45,12 +44,12 @@ def settle_keys(
 ) -> DataFrame:
     """Decide the rows without a fault: the first row of each new key is loaded, the rest not.
 
-    With `customers`, rows that name none of them are refused beforehand.
+    With `customers`, rows that name none of them are refused beforehand. Only the `stored` rows
+    with a key of the feed matter, so a large table should go through `prefilter` first.
     """
     rows = validated if customers is None else _refuse_unknown_customers(validated, customers)
     salted = Salted.of(rows, feed.key, sized_by=validated)
-    stored_keys = prefilter(stored, validated, feed.key).select(feed.key).distinct()
-    taken = stored_keys.selectExpr("*", "true AS _stored")
+    taken = stored.select(feed.key).distinct().selectExpr("*", "true AS _stored")
     faultless_first = [F.isnotnull("outcome"), *_arrival_order(feed)]
     ranked = salted.join(taken).flag_first(faultless_first, "_first").rows()
     outcome = f"""CASE WHEN _stored THEN '{ALREADY_STORED}'

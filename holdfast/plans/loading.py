@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import CUSTOMER_FEED, FACT_FEEDS, PAYMENT_FEED, Feed
-from holdfast.frames import concurrently, stack, union
+from holdfast.frames import concurrently, prefilter, stack, union
 from holdfast.functions.money import money_sum
 from holdfast.operators import conform
 from holdfast.operators.audit import insert_entries
@@ -31,7 +31,7 @@ from holdfast.settings import Run
 from holdfast.sources.extract import Extract, Tables
 from holdfast.sources.partitions import Touched
 from holdfast.sources.warehouse import LOOSE_PARTS, Change, Snapshot, Warehouse
-from holdfast.sources.workspace import scratch_table
+from holdfast.sources.workspace import Scratch, scratch_table
 from holdfast.tables import AUDIT_LOG, CUSTOMERS, ESCALATIONS, TICKETS
 
 _BY_ROW, _BY_DELIVERY = "load", "load-deliveries"
@@ -62,9 +62,11 @@ class Load:
         return union([refused.drop("load_id"), loaded.withColumn("outcome", F.lit(conform.LOADED))])
 
 
-def insert(change: Change, table: Table, keyed: DataFrame, run: Run) -> None:
+def insert(
+    change: Change, table: Table, keyed: DataFrame, run: Run, rivals: DataFrame | None = None
+) -> None:
     """Append rows that have their keys, auditing new customers and escalating urgent tickets."""
-    stored = change.append(table, with_defaults(keyed, table, run.time))
+    stored = change.append(table, with_defaults(keyed, table, run.time), rivals)
     if table is CUSTOMERS:
         entries = with_defaults(insert_entries(stored), AUDIT_LOG, run.time)
         after = change.last_key(AUDIT_LOG)
@@ -75,22 +77,29 @@ def insert(change: Change, table: Table, keyed: DataFrame, run: Run) -> None:
         change.compact(ESCALATIONS, LOOSE_PARTS)
 
 
-def decide(snapshot: Snapshot, feed: Feed, rows: DataFrame, run: Run) -> DataFrame:
-    """Give each row of a feed its `outcome` against the warehouse as it stands."""
+def decide(
+    snapshot: Snapshot, feed: Feed, rows: DataFrame, run: Run, rivals: DataFrame | None = None
+) -> DataFrame:
+    """Give each row of a feed its `outcome` against the warehouse as it stands.
+
+    `rivals` are the stored keys that the rows may repeat, if they have been looked up already.
+    """
     customers = snapshot.read(CUSTOMERS) if feed.needs_known_customer else None
     validated = conform.validate(rows, feed, with_added_months(run, snapshot))
-    target = feed.target
-    if target.partition_by == ID_BUCKET and snapshot.folder_count(target):
-        stored = Touched.by(validated, target).read(snapshot, target)
-    else:
-        stored = snapshot.read(target)
-    return conform.settle_keys(validated, feed, stored, customers)
+    if rivals is None:
+        rivals = _rivals(snapshot, feed, validated)
+    return conform.settle_keys(validated, feed, rivals, customers)
 
 
 def load_rows(change: Change, feed: Feed, rows: DataFrame, load_id: str, run: Run) -> Load:
     """Decide the rows of a feed, append the accepted ones and quarantine the others."""
-    decided = decide(change, feed, rows.select(feed.raw.columns), run)
-    return _store(change, feed, decided, load_id, run, identity=feed.key)
+    rows, rivals = rows.select(feed.raw.columns), None
+    with Scratch() as scratch:
+        if feed.target.unique == feed.key:
+            # One scan of the table serves both the decision and the check of the write.
+            rivals = scratch.table(_rivals(change, feed, conform.validate(rows, feed, run)), "keys")
+        decided = decide(change, feed, rows, run, rivals)
+        return _store(change, feed, decided, load_id, run, identity=feed.key, rivals=rivals)
 
 
 def load_feed(
@@ -192,6 +201,16 @@ def _once(
     return load
 
 
+def _rivals(snapshot: Snapshot, feed: Feed, validated: DataFrame) -> DataFrame:
+    """All the stored keys that rows of the feed repeat, and a few others."""
+    target = feed.target
+    if target.partition_by == ID_BUCKET and snapshot.folder_count(target):
+        stored = Touched.by(validated, target).read(snapshot, target)
+    else:
+        stored = snapshot.read(target)
+    return prefilter(stored, validated, feed.key).select(feed.key)
+
+
 def _store(
     change: Change,
     feed: Feed,
@@ -199,6 +218,7 @@ def _store(
     load_id: str,
     run: Run,
     identity: str | None = None,
+    rivals: DataFrame | None = None,
 ) -> Load:
     target = feed.target
     after = change.last_key(target)
@@ -207,7 +227,7 @@ def _store(
         refused = rows.where(f"NOT {conform.IS_LOADED}").withColumn("load_id", F.lit(load_id))
         concurrently(
             change.spark,
-            lambda: insert(change, target, keyed, run),
+            lambda: insert(change, target, keyed, run, rivals),
             lambda: change.append(feed.quarantine, refused),
         )
     for table in (target, feed.quarantine):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.feeds import TICKET_FEED
-from holdfast.frames import concurrently
+from holdfast.frames import concurrently, prefilter
 from holdfast.operators import conform
 from holdfast.operators.corrections import merge_tickets
 from holdfast.operators.keys import with_unique_keys
@@ -39,7 +39,8 @@ def upsert_tickets(warehouse: Warehouse, feeds: Extract, run: Run) -> DataFrame:
         valid = validated.where("outcome IS NULL")
         invalid = validated.where("outcome IS NOT NULL").withColumn("load_id", F.lit(intake.name))
 
-        new = conform.settle_keys(valid, TICKET_FEED, stored).where(conform.IS_LOADED)
+        rivals = prefilter(stored, valid, TICKET_FEED.key)
+        new = conform.settle_keys(valid, TICKET_FEED, rivals).where(conform.IS_LOADED)
         keyed = with_unique_keys(new, TICKETS.serial, change.last_key(TICKETS), TICKET_FEED.key)
         with scratch_table(keyed.drop("outcome"), "new-tickets") as inserted:
             merged, *_ = concurrently(

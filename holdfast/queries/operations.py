@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.feeds import CUSTOMER_FEED, SESSION_FEED, TICKET_FEED, Feed
-from holdfast.frames import concurrently, from_records, row_counts, union
+from holdfast.frames import concurrently, from_records, prefilter, row_counts, union
 from holdfast.operators import conform
 from holdfast.operators.calendar import month_ends
 from holdfast.operators.constraints import with_defaults
@@ -90,7 +90,8 @@ def _attempt(
             nightly.refresh_summary(change, run)
     batch = conform.validate(warehouse.read(feed.raw), feed, run).where("outcome IS NULL")
     if repaired:
-        clashes = clashing_keys(feed.key, batch, warehouse.read(table), appended=True)
+        rivals = prefilter(warehouse.read(table), batch, feed.key)
+        clashes = clashing_keys(feed.key, batch, rivals, appended=True)
         batch = join_lookup(batch, clashes, [feed.key], "left_anti")
     try:
         with warehouse.change() as change:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from holdfast.frames import prefilter, union
+from holdfast.frames import union
 from holdfast.schema import Table
 from holdfast.sources.extract import with_derived_columns
 
@@ -63,11 +63,12 @@ def write_checked(rows: DataFrame, table: Table, path: str) -> Written:
 def clashing_keys(key: str, offered: DataFrame, stored: DataFrame, appended: bool) -> DataFrame:
     """The keys that a write would leave with several rows, and with more than they had.
 
-    Null keys never clash, nor do repeats that were stored already and are merely kept.
+    Null keys never clash, nor do repeats that were stored already and are merely kept. Only the
+    `stored` rows with an offered key matter, so a large table should go through `prefilter` first.
     """
     own = offered.where(f"{key} IS NOT NULL").selectExpr(key, "true AS is_offered")
     counts = (
-        union([own, prefilter(stored, own, key).selectExpr(key, "false AS is_offered")])
+        union([own, stored.selectExpr(key, "false AS is_offered")])
         .groupBy(key)
         .agg(F.expr("count_if(is_offered) AS offered"), F.expr("count_if(NOT is_offered) AS had"))
     )

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.frames import empty, union
+from holdfast.frames import empty, prefilter, union
 from holdfast.schema import Check, Table
 from holdfast.sources.checked_write import check_unique, write_checked
 from holdfast.sources.extract import Extract, Tables
@@ -184,8 +184,11 @@ class Snapshot(Tables):
     def last_key(self, table: Table) -> int:
         """The greatest serial key that the table holds or has held, 0 if none."""
         if table.name not in self._source_keys and self.reads_source(table):
-            greatest = self._source.read(table).agg(F.max(table.serial))
-            self._source_keys[table.name] = greatest.first()[0]
+            rows, known = self._source.read(table), self._stored(table).last_key
+            if known is not None:
+                # The source may have grown. Parquet statistics let the scan skip its older rows.
+                rows = rows.where(F.col(table.serial) > known)
+            self._source_keys[table.name] = rows.agg(F.max(table.serial)).first()[0]
         return self._greatest_key(table) or 0
 
     def _greatest_key(self, table: Table, also: int | None = None) -> int | None:
@@ -210,9 +213,13 @@ class Change(Snapshot):
     # Called once the change is published.
     afterwards: Callable[[Warehouse], None] | None = None
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored."""
-        return self._write(table, rows, _ADDED, beside=self._stored(table))
+    def append(self, table: Table, rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
+        """Add rows to a table and return them as stored.
+
+        A job that has looked up the stored keys in this change may pass them as `rivals`, which
+        spares the check of the unique key a scan. They must include every key that `rows` repeat.
+        """
+        return self._write(table, rows, _ADDED, beside=self._stored(table), rivals=rivals)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
@@ -249,7 +256,14 @@ class Change(Snapshot):
         """Publish nothing of this change."""
         self.discarded = True
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, beside: _Stored) -> DataFrame:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        beside: _Stored,
+        rivals: DataFrame | None = None,
+    ) -> DataFrame:
         """Write rows to a new part, and let the table be that part and what is `beside` it."""
         part = f"part={kind}-{uuid4().hex}"
         path = f"{self._warehouse.root}/{table.name}/{part}"
@@ -260,7 +274,9 @@ class Change(Snapshot):
             folders = [f"{part}/{partition}" for partition in partitions]
         stored = self._scan(table, folders)
         if table.unique and written.rows:
-            check_unique(table, stored, self._same_partitions(table, folders), kind == _ADDED)
+            if rivals is None:
+                rivals = prefilter(self._same_partitions(table, folders), stored, table.unique)
+            check_unique(table, stored, rivals, kind == _ADDED)
         self._manifest.tables[table.name] = _Stored(
             beside.folders + folders, beside.replaced, self._greatest_key(table, written.last_key)
         )

@@ -1,7 +1,9 @@
 import os
+import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast import Extract, Warehouse
 from holdfast.operators.skew import HOT_ROWS_SETTING
@@ -95,3 +97,24 @@ def as_if_large(session_settings):
     """Gives small tables the plans of large ones: hot keys set apart and no automatic broadcast."""
     with session_settings({HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def scanned(spark, session_settings, monkeypatch):
+    """A list that gets an input table's name for each scan of it in a write or a collect."""
+    names = []
+
+    def watch(owner, action, frame_of):
+        perform = getattr(owner, action)
+
+        def watched(self, *args, **options):
+            plan = frame_of(self)._jdf.queryExecution().sparkPlan().toString()
+            names.extend(re.findall(r"InMemoryFileIndex\S* paths\)\[\S*/(\w+)\.parquet\]", plan))
+            return perform(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    watch(type(spark.range(0)), "collect", lambda rows: rows)
+    with session_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        yield names

@@ -119,6 +119,17 @@ def test_keys_are_never_reused(spark, tmp_path, notes):
     assert warehouse.snapshot().last_key(NOTES) == 20
 
 
+def test_the_last_key_is_found_without_reading_known_source_rows_again(spark, tmp_path, notes):
+    file = write_table(tmp_path, NOTES, [{"note_id": key} for key in (7, None, 7, -1)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path))
+    with warehouse.change() as change:
+        change.append(NOTES, notes(change.last_key(NOTES) + 1))
+    # Damage made up for the test: the rows become unreadable, and the file's footer stays.
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + bytes(40) + content[44:])
+    assert warehouse.snapshot().last_key(NOTES) == 8
+
+
 def test_a_warehouse_can_start_from_another(spark, tmp_path, warehouse, notes):
     with warehouse.change() as change:
         change.append(NOTES, notes(1))
