enforce_unique_keys: prepare both writes to a table together

Symptom: Each of the eight writes worked everything out alone, and the final counts validated and repaired the batches once more.
Evidence: At 0.13 GB the profiler read 28,503,191 rows and shuffled 300 MB, with the three fact tables added up four times; the run was then stopped at the 1,500 MB limit of Spark's driver.
Fix: The two writes to a table share the validated batch, the last serial key and the per-customer fact totals, and a repair shares its look-up of stored ids with its write's check; each write still starts from the given tables and is checked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1050 -> 844 s, shuffle 2.92 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 249 -> 169 MB; at 6 GB of input CPU 3073 -> 2040 s, shuffle 18.34 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 27.23 -> 15.07 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 262 -> 253 MB; with hot keys, at 1 GB of input CPU 940 -> 705 s, shuffle 2.80 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 249 -> 169 MB.

@@ -72,6 +72,18 @@ class Facts(NamedTuple):
         ]
 
 
+class Totals(NamedTuple):
+    """Stands in for `Facts` that are added up already, so that several summaries can share them.
+
+    Each part holds contributions or their sums, and no two parts hold the same total.
+    """
+
+    parts: list[DataFrame]
+
+    def contributions(self) -> list[DataFrame]:
+        return self.parts
+
+
 def add_up(totals: DataFrame, *by: str, also: tuple[Column, ...] = ()) -> DataFrame:
     """Combine contributions, or totals, into one row per customer and value of `by`."""
     combined = [F.expr(f"{_TOTALS[name]}({name}) AS {name}") for name in _totals_in(totals)]
@@ -120,7 +132,7 @@ def score_signals(as_of: Column | date, model: ScoreModel) -> dict[str, Column]:
     }
 
 
-def risk_summary(customers: DataFrame, facts: Facts, run: Run) -> DataFrame:
+def risk_summary(customers: DataFrame, facts: Facts | Totals, run: Run) -> DataFrame:
     """Every customer with their five signals. Facts of unknown customers are ignored.
 
     Each fact table is reduced to one row per customer before it is joined. So one table's rows
@@ -144,9 +156,9 @@ def summary_with_sequel(customers: DataFrame, facts: Facts, run: Run, through: d
     return _summary(customers, rollups, run)
 
 
-def summarize(tables: Tables, run: Run) -> DataFrame:
-    """The `risk_summary` of all the customers and facts in `tables`."""
-    return risk_summary(tables.read(CUSTOMERS), Facts.read(tables), run)
+def summarize(tables: Tables, run: Run, totals: Totals | None = None) -> DataFrame:
+    """The `risk_summary` of all the customers and facts in `tables`, from `totals` if at hand."""
+    return risk_summary(tables.read(CUSTOMERS), totals or Facts.read(tables), run)
 
 
 def session_rollup(sessions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.scoring import with_revenue_at_risk, with_score
-from holdfast.operators.signals import summarize
+from holdfast.operators.signals import Totals, summarize
 from holdfast.plans import dashboard
 from holdfast.plans.monitoring import stage_timer
 from holdfast.plans.queue import queue_offers
@@ -36,8 +36,8 @@ def revenue_rows(features: DataFrame, run: Run) -> DataFrame:
     return with_defaults(priced, REVENUE_AT_RISK, run.time)
 
 
-def refresh_summary(change: Change, run: Run) -> DataFrame:
-    summary = summarize(change, run)
+def refresh_summary(change: Change, run: Run, totals: Totals | None = None) -> DataFrame:
+    summary = summarize(change, run, totals)
     return change.replace(RISK_SUMMARY, summary)
 
 

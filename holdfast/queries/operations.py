@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 from functools import partial
 from uuid import uuid4
@@ -15,7 +15,7 @@ from holdfast.operators import conform
 from holdfast.operators.calendar import month_ends
 from holdfast.operators.constraints import with_defaults
 from holdfast.operators.keys import with_unique_keys
-from holdfast.operators.signals import Facts, risk_summary
+from holdfast.operators.signals import Facts, Totals, customer_totals, risk_summary
 from holdfast.operators.skew import join_lookup
 from holdfast.plans import dashboard, nightly
 from holdfast.plans.operations import run_night
@@ -26,6 +26,7 @@ from holdfast.settings import Period, Run
 from holdfast.sources.checked_write import DuplicateKeys, clashing_keys
 from holdfast.sources.extract import Extract
 from holdfast.sources.warehouse import Change
+from holdfast.sources.workspace import materialize
 from holdfast.tables import CUSTOMERS, RISK_SUMMARY
 
 
@@ -74,28 +75,49 @@ def enforce_unique_keys(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     """Write feeds past the loaders, with and without their clashing keys; which writes stand."""
     writes = [(feed.target, feed) for feed in (CUSTOMER_FEED, SESSION_FEED, TICKET_FEED)]
     attempts = [
-        partial(_attempt, spark, data_dir, run, table, feed, repaired)
+        partial(_both_attempts, spark, data_dir, run, table, feed)
         for table, feed in [*writes, (RISK_SUMMARY, CUSTOMER_FEED)]
-        for repaired in (False, True)
     ]
     return union(concurrently(spark, *attempts))
 
 
-def _attempt(
-    spark: SparkSession, data_dir: str, run: Run, table: Table, feed: Feed, repaired: bool
+@dataclass(frozen=True)
+class _Start:
+    """The tables that both writes to one table start from, and what both need to know of them."""
+
+    folder: str
+    last_key: int | None = None
+    totals: Totals | None = None
+
+
+def _both_attempts(
+    spark: SparkSession, data_dir: str, run: Run, table: Table, feed: Feed
 ) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     if table is RISK_SUMMARY:
         with warehouse.change() as change:
-            nightly.refresh_summary(change, run)
+            totals = Totals([materialize(customer_totals(Facts.read(change)), "totals")])
+            nightly.refresh_summary(change, run, totals)
+        start = _Start(warehouse.root, totals=totals)
+    else:
+        start = _Start(data_dir, last_key=warehouse.snapshot().last_key(table))
     batch = conform.validate(warehouse.read(feed.raw), feed, run).where("outcome IS NULL")
-    if repaired:
-        rivals = prefilter(warehouse.read(table), batch, feed.key)
-        clashes = clashing_keys(feed.key, batch, rivals, appended=True)
-        batch = join_lookup(batch, clashes, [feed.key], "left_anti")
+    attempt = partial(_attempt, start, run, table, feed, materialize(batch, "batch"))
+    return union([attempt(repaired=False), attempt(repaired=True)])
+
+
+def _attempt(
+    start: _Start, run: Run, table: Table, feed: Feed, batch: DataFrame, repaired: bool
+) -> DataFrame:
+    warehouse, rivals = trial_warehouse(batch.sparkSession, start.folder), None
     try:
         with warehouse.change() as change:
-            _write_directly(change, table, batch, run)
+            if repaired:
+                stored = change.read(table).select(feed.key)
+                rivals = materialize(prefilter(stored, batch, feed.key), "keys")
+                clashes = clashing_keys(feed.key, batch, rivals, appended=True)
+                batch = join_lookup(batch, clashes, [feed.key], "left_anti")
+            batch = _write_directly(change, table, batch, run, start, rivals)
         clashing = 0
     except DuplicateKeys as refusal:
         clashing = refusal.clashing
@@ -109,10 +131,18 @@ def _attempt(
     )
 
 
-def _write_directly(change: Change, table: Table, batch: DataFrame, run: Run) -> None:
+def _write_directly(
+    change: Change,
+    table: Table,
+    batch: DataFrame,
+    run: Run,
+    start: _Start,
+    rivals: DataFrame | None,
+) -> DataFrame:
+    """Returns the batch, as stored if it was appended, so that counting it repeats no join."""
     if table is RISK_SUMMARY:
         customers = union([change.read(CUSTOMERS), batch])
-        change.replace(table, risk_summary(customers, Facts.read(change), run))
-    else:
-        keyed = with_unique_keys(batch, table.serial, change.last_key(table))
-        change.append(table, with_defaults(keyed, table, run.time))
+        change.replace(table, risk_summary(customers, start.totals, run))
+        return batch
+    keyed = with_unique_keys(batch, table.serial, start.last_key)
+    return change.append(table, with_defaults(keyed, table, run.time), rivals)

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast import Warehouse
+from holdfast import Extract, Warehouse
 from holdfast.feeds import CUSTOMER_FEED, SESSION_FEED, TICKET_FEED
 from holdfast.operators import conform
+from holdfast.operators.signals import Facts, Totals, customer_totals, summarize
 from holdfast.plans.loading import load_rows
+from holdfast.queries.catalog import QUERIES
 from holdfast.sources.checked_write import DuplicateKeys
+from holdfast.tables import PAYMENTS, RISK_SUMMARY
 from tests.builders import RUN, frame, rows_of, uid, values_of, write_table
 
 KEYED_FEEDS = (CUSTOMER_FEED, SESSION_FEED, TICKET_FEED)
@@ -52,3 +55,34 @@ def test_a_load_that_decides_wrongly_is_refused_by_the_write(spark, tmp_path, mo
         load(warehouse, SESSION_FEED, uid(1).upper(), uid(2), uid(2), uid(3))
     assert refusal.value.clashing == 2
     assert values_of(warehouse.read(SESSION_FEED.target), SESSION_FEED.key) == [uid(1)]
+
+
+def test_shared_totals_give_the_same_summary_as_the_facts(spark, odd_dir):
+    tables = Extract(spark, odd_dir)
+    shared = summarize(tables, RUN, Totals([customer_totals(Facts.read(tables))]))
+    expected = rows_of(summarize(tables, RUN), *RISK_SUMMARY.columns)
+    assert rows_of(shared, *RISK_SUMMARY.columns) == expected
+
+
+def test_direct_writes_add_up_the_facts_and_validate_a_batch_once(spark, tmp_path, scanned):
+    write_table(tmp_path, PAYMENTS, [])
+    # The customers do not clash, the sessions do, and no ticket is valid.
+    for feed, stored, offered in (
+        (CUSTOMER_FEED, [uid(1)], [uid(2), None]),
+        (SESSION_FEED, [uid(1), uid(1), None], [uid(1).upper(), uid(2), uid(2), uid(3), None]),
+        (TICKET_FEED, [uid(1), uid(1), None], [None, "malformed"]),
+    ):
+        write_table(tmp_path, feed.target, keyed(feed, *stored))
+        write_table(tmp_path, feed.raw, keyed(feed, *offered))
+    result = QUERIES["enforce_unique_keys"](spark, str(tmp_path))
+    assert rows_of(result) == [
+        ("dim_customers", "as_is", 1, 0, True, 2),
+        ("dim_customers", "repaired", 1, 0, True, 2),
+        ("fact_customer_activity", "as_is", 4, 2, False, 3),
+        ("fact_customer_activity", "repaired", 1, 0, True, 4),
+        ("fact_support_interactions", "as_is", 0, 0, True, 3),
+        ("fact_support_interactions", "repaired", 0, 0, True, 3),
+        ("risk_summary", "as_is", 1, 0, True, 2),
+        ("risk_summary", "repaired", 1, 0, True, 2),
+    ]
+    assert [scanned.count(one.name) for one in (PAYMENTS, SESSION_FEED, TICKET_FEED)] == [1, 1, 1]
