quality_gated_run: share scans between checks and between attempts

Symptom: Every quality check scanned its tables on its own, and both attempts added up the same sessions and tickets.
Evidence: At 0.13 GB the profiler read 16,009,492 rows through 39 exchanges; each check report alone scanned payments and customers three times and the summary five times.
Fix: Checks on the same evidence share one pass, with payments and customers tallied by customer and by month in one aggregation, and the attempts share one set of session and ticket totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 623 -> 470 s, shuffle 0.95 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 249 -> 202 MB; at 6 GB of input CPU 2102 -> 1730 s, shuffle 17.47 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 22.34 -> 15.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 344 -> 386 MB; with hot keys, at 1 GB of input CPU 552 -> 555 s, shuffle 0.87 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.28 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 249 -> 202 MB.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import labels
@@ -39,91 +41,123 @@ class Subject:
 class QualityCheck:
     """One assertion.
 
-    `evidence` gives rows with one number each, and the numbers add up to the violations. Leaving
-    the sum to the suite lets all checks share a single shuffle. A check that `needs_evidence`
-    fails when there are no such rows at all.
+    `violations` gives a number for each row of the `evidence`, and the numbers add up to the
+    check's result. Checks with the same `evidence` share one pass over it. A check that
+    `needs_evidence` fails when no row has a number at all.
     """
 
     check_id: int
     name: str
     evidence: Callable[[Subject], DataFrame]
+    violations: Callable[[], Column]
     needs_evidence: bool = False
 
 
-def _customers_without_features(subject: Subject) -> DataFrame:
-    return subject.customers.join(subject.features, "customer_id", "left_anti").selectExpr("1")
+_features, _revenue, _queue = map(attrgetter, ("features", "revenue", "queue"))
 
 
-def _scores_out_of_range(subject: Subject) -> DataFrame:
-    return _out_of_range(subject.features, "churn_risk_score", 100)
+def _tallies(subject: Subject) -> DataFrame:
+    """The tables' rows, counted once `by_customer` and once by month, from one scan of each."""
+    payments = subject.payments.selectExpr(
+        "customer_id",
+        "transaction_month AS month_start",
+        "1 AS payments",
+        "IF(amount < 0, 1, NULL) AS negative_payments",
+    )
+    rows = union(
+        [
+            payments,
+            subject.customers.selectExpr("customer_id", "1 AS customers"),
+            subject.features.selectExpr("customer_id", "1 AS features"),
+            subject.trail.selectExpr("1 AS audit_entries"),
+            month_calendar(payments.sparkSession, subject.period).select("month_start"),
+        ]
+    )
+    counted = ("payments", "negative_payments", "customers", "features", "audit_entries")
+    return rows.groupingSets([["customer_id"], ["month_start"]], "customer_id", "month_start").agg(
+        (F.grouping("customer_id") == 0).alias("by_customer"),
+        *(F.count(name).alias(name) for name in counted),
+    )
+
+
+def _customers_without_features() -> Column:
+    return _unmatched("customers", "features")
+
+
+def _scores_out_of_range() -> Column:
+    return _out_of_range("churn_risk_score", 100)
+
+
+def _probabilities_out_of_range() -> Column:
+    return _out_of_range("predicted_churn_probability", 1)
 
 
-def _probabilities_out_of_range(subject: Subject) -> DataFrame:
-    return _out_of_range(subject.revenue, "predicted_churn_probability", 1)
+def _unknown_bands() -> Column:
+    return _off_list("risk_level", labels.RISK_LEVELS)
 
 
-def _unknown_bands(subject: Subject) -> DataFrame:
-    return _off_list(subject.features, "risk_level", labels.RISK_LEVELS)
+def _unknown_priorities() -> Column:
+    return _off_list("intervention_priority", labels.ACTION_PRIORITIES)
 
 
-def _unknown_priorities(subject: Subject) -> DataFrame:
-    return _off_list(subject.queue, "intervention_priority", labels.ACTION_PRIORITIES)
+def _customers_scored_twice() -> Column:
+    return F.expr("int(by_customer AND features > 1)")
 
 
-def _customers_scored_twice(subject: Subject) -> DataFrame:
-    return subject.features.groupBy("customer_id").count().where("count > 1").selectExpr("1")
+def _orphan_payments() -> Column:
+    return _unmatched("payments", "customers")
 
 
-def _orphan_payments(subject: Subject) -> DataFrame:
-    per_customer = subject.payments.groupBy("customer_id").count()
-    return per_customer.join(subject.customers, "customer_id", "left_anti").select("count")
+def _negative_amounts() -> Column:
+    return F.expr("IF(by_customer, negative_payments, 0)")
 
 
-def _negative_amounts(subject: Subject) -> DataFrame:
-    return subject.payments.where("amount < 0").selectExpr("1")
+def _audit_shortfall() -> Column:
+    return F.expr("IF(by_customer, customers - audit_entries, 0)")
 
 
-def _audit_shortfall(subject: Subject) -> DataFrame:
-    return subject.customers.selectExpr("1").union(subject.trail.selectExpr("-1"))
+def _months_without_payments() -> Column:
+    return F.expr("int(month_start IS NOT NULL AND payments = 0)")
 
 
-def _months_without_payments(subject: Subject) -> DataFrame:
-    months = month_calendar(subject.payments.sparkSession, subject.period)
-    paid = subject.payments.selectExpr("transaction_month AS month_start").distinct()
-    return months.join(paid, "month_start", "left_anti").selectExpr("1")
+def _unmatched(rows: str, partners: str) -> Column:
+    """A customer id's `rows`, if it has no `partners`. As in a join, a null id matches nothing."""
+    return F.expr(f"IF(by_customer AND (customer_id IS NULL OR {partners} = 0), {rows}, 0)")
 
 
-def _out_of_range(rows: DataFrame, column: str, high: int) -> DataFrame:
-    values = rows.where(f"{column} IS NOT NULL")
-    return values.selectExpr(f"IF({column} BETWEEN 0 AND {high}, 0, 1)")
+def _out_of_range(column: str, high: int) -> Column:
+    return F.expr(f"int({column} NOT BETWEEN 0 AND {high})")
 
 
-def _off_list(rows: DataFrame, column: str, allowed: Iterable[str]) -> DataFrame:
-    return rows.where(~F.col(column).isin(*allowed)).selectExpr("1")
+def _off_list(column: str, allowed: Iterable[str]) -> Column:
+    return (~F.col(column).isin(*allowed)).cast("int")
 
 
 CHECKS = (
-    QualityCheck(1, "every customer has features", _customers_without_features),
-    QualityCheck(2, "scores lie within 0 to 100", _scores_out_of_range, True),
-    QualityCheck(3, "probabilities lie within 0 to 1", _probabilities_out_of_range, True),
-    QualityCheck(4, "risk levels are known bands", _unknown_bands),
-    QualityCheck(5, "action priorities are known", _unknown_priorities),
-    QualityCheck(6, "no customer has two feature rows", _customers_scored_twice),
-    QualityCheck(7, "every payment has a known customer", _orphan_payments),
-    QualityCheck(8, "no payment is negative", _negative_amounts),
-    QualityCheck(9, "the audit trail is as long as the dimension", _audit_shortfall),
-    QualityCheck(10, "every month has payments", _months_without_payments),
+    QualityCheck(1, "every customer has features", _tallies, _customers_without_features),
+    QualityCheck(2, "scores lie within 0 to 100", _features, _scores_out_of_range, True),
+    QualityCheck(3, "probabilities lie within 0 to 1", _revenue, _probabilities_out_of_range, True),
+    QualityCheck(4, "risk levels are known bands", _features, _unknown_bands),
+    QualityCheck(5, "action priorities are known", _queue, _unknown_priorities),
+    QualityCheck(6, "no customer has two feature rows", _tallies, _customers_scored_twice),
+    QualityCheck(7, "every payment has a known customer", _tallies, _orphan_payments),
+    QualityCheck(8, "no payment is negative", _tallies, _negative_amounts),
+    QualityCheck(9, "the audit trail is as long as the dimension", _tallies, _audit_shortfall),
+    QualityCheck(10, "every month has payments", _tallies, _months_without_payments),
 )
 
 
 def quality_report(subject: Subject, checks: Iterable[QualityCheck] = CHECKS) -> DataFrame:
     """One row per check: its number of violations and whether it passed."""
-    checks = tuple(checks)
-    evidence = union(
-        check.evidence(subject).toDF("n").selectExpr(f"{check.check_id} AS check_id", "bigint(n)")
-        for check in checks
+    checks, numbers = tuple(checks), defaultdict(list)
+    for check in checks:
+        numbers[check.evidence].append(check.violations().alias(str(check.check_id)))
+    evidence = union(rows(subject).select(own) for rows, own in numbers.items())
+    totals = (
+        evidence.agg(*(F.sum(name).alias(name) for name in evidence.columns))
+        .unpivot([], evidence.columns, "check_id", "total")
+        .selectExpr("int(check_id) AS check_id", "total")
     )
-    totals = evidence.groupBy("check_id").agg(F.expr("sum(n) AS total"))
     listed = from_records(
         subject.customers.sparkSession,
         [

@@ -71,6 +71,15 @@ class Facts(NamedTuple):
             _ticket_contributions(self.tickets),
         ]
 
+    def usage_totals(self) -> DataFrame:
+        """The totals of sessions and tickets, for every customer id that has any."""
+        sessions, _, tickets = self.contributions()
+        return add_up(union([add_up(sessions), add_up(tickets)]))
+
+    def with_usage(self, usage: DataFrame) -> Totals:
+        """The same facts, with their `usage_totals` in place of the sessions and tickets."""
+        return Totals([usage, _payment_contributions(self.payments)])
+
 
 class Totals(NamedTuple):
     """Stands in for `Facts` that are added up already, so that several summaries can share them.

@@ -17,6 +17,8 @@ from holdfast.plans.monitoring import stage_times
 from holdfast.plans.queue import queue_offers, read_queue
 from holdfast.queries.context import DEFAULT_RUN, scores, trial_warehouse
 from holdfast.settings import Run
+from holdfast.sources.warehouse import open_tables
+from holdfast.sources.workspace import materialize
 from holdfast.tables import ACTION_COLUMNS, FEATURES, REVENUE_AT_RISK, RISK_SUMMARY, STAGE_LOG
 
 _SUMMARY_COLUMNS = [name for name in RISK_SUMMARY.columns if name != "customer_sk"]
@@ -84,10 +86,11 @@ def nightly_run_restart(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 
 def quality_gated_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Try the gated run on the tables as they are and with their faulty rows set aside."""
+    usage = materialize(Facts.read(open_tables(spark, data_dir)).usage_totals(), "usage")
 
     def attempt(name: str, repair: bool) -> DataFrame:
         warehouse = trial_warehouse(spark, data_dir)
-        result = gate.run_gated(warehouse, run, repair=repair)
+        result = gate.run_gated(warehouse, run, repair=repair, usage=usage)
         seen = warehouse.snapshot()
         set_aside = (gate.SET_ASIDE_PAYMENTS, gate.SET_ASIDE_ACTIONS)
         return row_counts(

@@ -13,7 +13,7 @@ from holdfast.plans import gate
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.queue import read_queue
 from holdfast.plans.seeding import seed_warehouse
-from holdfast.tables import ACTIONS, FEATURES, PAYMENTS, REVENUE_AT_RISK, RISK_SUMMARY
+from holdfast.tables import ACTIONS, CUSTOMERS, FEATURES, PAYMENTS, REVENUE_AT_RISK, RISK_SUMMARY
 from tests.builders import RUN, frame, rows_of, values_of
 
 # The sample payments go back half a year.
@@ -86,6 +86,28 @@ def test_nulls_violate_nothing_but_range_checks_need_a_value(sound):
     assert failures(report) == [(2, 0), (3, 0)]
 
 
+def test_null_ids_match_nothing_and_repeated_ids_count_row_by_row(spark, sound):
+    def ids(*values):
+        return frame(spark, PAYMENTS, [{"customer_id": value} for value in values])
+
+    subject = replace(
+        gate.stored_run(sound.snapshot(), HALF_YEAR),
+        customers=ids("a", "a", "b", "b", None),
+        features=frame(spark, FEATURES, [{"customer_id": name} for name in ("a", None, None)]),
+        payments=ids("a", "c", "c", None, None).selectExpr("*", "date(NULL) AS transaction_month"),
+        trail=ids("a"),
+    )
+    assert failures(quality_report(subject)) == [(1, 3), (2, 0), (6, 1), (7, 4), (9, 4), (10, 6)]
+
+
+def test_the_checks_scan_payments_and_customers_once(sound, session_settings, capsys):
+    with session_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        quality_report(gate.stored_run(sound.snapshot(), HALF_YEAR)).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    for table in (PAYMENTS, CUSTOMERS):
+        assert sum(f"/{table.name}/" in scan for scan in scans) == 1
+
+
 def test_strict_mode_names_the_lowest_failing_check(spoiled):
     assert failures(gate.check_stored_run(spoiled, HALF_YEAR)) == [(5, 1), (7, 1), (8, 1)]
     with pytest.raises(QualityFailure, match="check 5 .* action priorities"):

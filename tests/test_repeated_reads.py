@@ -10,8 +10,9 @@ from holdfast.operators.signals import Facts, Totals, customer_totals, summarize
 from holdfast.plans.loading import load_rows
 from holdfast.queries.catalog import QUERIES
 from holdfast.sources.checked_write import DuplicateKeys
-from holdfast.tables import PAYMENTS, RISK_SUMMARY
+from holdfast.tables import FACTS, PAYMENTS, RISK_SUMMARY
 from tests.builders import RUN, frame, rows_of, uid, values_of, write_table
+from tests.comparison import assert_matches_statement
 
 KEYED_FEEDS = (CUSTOMER_FEED, SESSION_FEED, TICKET_FEED)
 
@@ -62,6 +63,9 @@ def test_shared_totals_give_the_same_summary_as_the_facts(spark, odd_dir):
     shared = summarize(tables, RUN, Totals([customer_totals(Facts.read(tables))]))
     expected = rows_of(summarize(tables, RUN), *RISK_SUMMARY.columns)
     assert rows_of(shared, *RISK_SUMMARY.columns) == expected
+    facts = Facts.read(tables)
+    partly_shared = summarize(tables, RUN, facts.with_usage(facts.usage_totals()))
+    assert rows_of(partly_shared, *RISK_SUMMARY.columns) == expected
 
 
 def test_direct_writes_add_up_the_facts_and_validate_a_batch_once(spark, tmp_path, scanned):
@@ -86,3 +90,10 @@ def test_direct_writes_add_up_the_facts_and_validate_a_batch_once(spark, tmp_pat
         ("risk_summary", "repaired", 1, 0, True, 2),
     ]
     assert [scanned.count(one.name) for one in (PAYMENTS, SESSION_FEED, TICKET_FEED)] == [1, 1, 1]
+
+
+def test_gated_attempts_add_up_sessions_and_tickets_once(spark, odd_dir, scanned):
+    result = QUERIES["quality_gated_run"](spark, odd_dir)
+    payments, sessions, tickets = (scanned.count(table.name) for table in FACTS)
+    assert payments <= 7 and sessions == tickets == 1
+    assert_matches_statement("quality_gated_run", result, odd_dir)
